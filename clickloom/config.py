@@ -1,7 +1,9 @@
-"""What differs from one site to the next."""
+"""What differs from one site, or one cluster, to the next."""
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 SITE_TIME_ZONE = "America/Sao_Paulo"
 
 
@@ -16,3 +18,22 @@ class AccountKeys:
 
 
 DEFAULT_ACCOUNT_KEYS = AccountKeys()
+
+
+@dataclass(frozen=True)
+class Setting:
+    """A size at which jobs change strategy. It is read from the Spark session and never changes a result."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# A key with more rows than this is spread over many tasks.
+HEAVY_KEY_ROWS = Setting("spark.clickloom.heavyKeyRows", 50_000)
+# A lookup that measures more than this is not broadcast.
+BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 32 * 2**20)
+# A chain with more states than this is solved by joins, not as a dense matrix.
+DENSE_CHAIN_STATES = Setting("spark.clickloom.denseChainStates", 1_000)

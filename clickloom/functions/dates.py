@@ -48,3 +48,8 @@ def iso_weekday(day: Column | str) -> Column:
 def slice_start(micros: Column, width: int) -> Column:
     """The start of the slice of `width` microseconds in which an instant lies."""
     return micros - F.pmod(micros, F.lit(width))
+
+
+def day_number(micros: Column | str) -> Column:
+    """The UTC day of an instant in microseconds, counted from 1970."""
+    return F.unix_date(utc_time(F.col(micros) if isinstance(micros, str) else micros).cast("date"))

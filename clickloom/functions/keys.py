@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.schemas import DEVICE_COLUMNS, GEO_COLUMNS, VISITOR
+from clickloom.schemas import DEVICE_COLUMNS, GEO_COLUMNS, TIMESTAMP, VISITOR
 
 # What stands in for a missing value, in keys and in dimensions.
 NOT_AVAILABLE = "N/A"
@@ -20,6 +20,8 @@ NO_CAMPAIGN = "(not set)"
 UNKNOWN_EVENT = "Unknown"
 NOT_PRO = "false"
 
+PRO = "true"
+
 SEPARATOR = "|"
 _LOW_63_BITS = 2**63 - 1
 
@@ -50,8 +52,9 @@ GEO_KEY = Key("sk_geo", dict.fromkeys(GEO_COLUMNS, NOT_AVAILABLE))
 DEVICE_KEY = Key("device_sk", dict.fromkeys(DEVICE_COLUMNS, NOT_AVAILABLE))
 EVENT_KEY = Key("event_sk", {"event_name": UNKNOWN_EVENT})
 PAGE_KEY = Key("page_sk", dict.fromkeys(("hostname", "page_url_clean", "page_path"), NOT_AVAILABLE))
+DIMENSION_KEYS = (TRAFFIC_KEY, GEO_KEY, DEVICE_KEY, EVENT_KEY, PAGE_KEY)
 
 
 def fact_id_text() -> Column:
     """The text behind fact_id: null if a part is null, and not unique, as its parts are not separated."""
-    return F.concat(VISITOR, F.col("event_timestamp").cast("string"), "event_name")
+    return F.concat(VISITOR, F.col(TIMESTAMP).cast("string"), "event_name")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.schemas import VISITOR
+from clickloom.schemas import FACT_DAY, VISITOR
 
 PAGE_VIEW = "page_view"
 SESSION_START = "session_start"
@@ -30,3 +30,18 @@ def count_events(name: str) -> Column:
 def count_visitors() -> Column:
     """Aggregate: the exact number of distinct visitors."""
     return F.count_distinct(VISITOR)
+
+
+def seen_between() -> tuple[Column, Column]:
+    """Aggregates: the first and the last day of a group of fact rows."""
+    return F.min(FACT_DAY).alias("first_seen"), F.max(FACT_DAY).alias("last_seen")
+
+
+def total(value: Column | str) -> Column:
+    """Aggregate: a sum that is 0, not null, when there is nothing to add up."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def one_if(condition: Column) -> Column:
+    """1 where the condition holds, and 0 where it is false or null."""
+    return F.when(condition, 1).otherwise(0)

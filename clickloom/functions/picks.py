@@ -7,19 +7,21 @@ pre-aggregated on the map side, works in a window, and can be merged with an ear
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickloom.schemas import TIMESTAMP
 
-def stamped(value: Column | str, time: Column | str = "event_timestamp") -> Column:
+
+def stamped(value: Column | str, time: Column | str = TIMESTAMP) -> Column:
     """The pair (time, value), or null where the value is null."""
     value, time = _column(value), _column(time)
     return F.when(value.isNotNull(), F.struct(time.alias("time"), value.alias("value")))
 
 
-def latest(value: Column | str, time: Column | str = "event_timestamp") -> Column:
+def latest(value: Column | str, time: Column | str = TIMESTAMP) -> Column:
     """Aggregate: the last non-null value; the greatest of several at that time."""
     return F.max(stamped(value, time))["value"]
 
 
-def earliest(value: Column | str, time: Column | str = "event_timestamp") -> Column:
+def earliest(value: Column | str, time: Column | str = TIMESTAMP) -> Column:
     """Aggregate: the first non-null value; the greatest of several at that time."""
     return latest(value, F.bitwise_not(time))
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.functions.dates import parse_day
+from clickloom.functions.measures import seen_between
 from clickloom.functions.picks import latest
 from clickloom.functions.text import cell_text, name_key
-from clickloom.operators.dimensions import seen_between
-from clickloom.operators.events import deliveries, has_valid_date, merge_deliveries
-from clickloom.operators.fact import FACT_DAY
-from clickloom.operators.params import Param
+from clickloom.operators.events import has_valid_date, pivot_events
+from clickloom.operators.params import Param, logs_any
+from clickloom.schemas import COMPANY, FACT_DAY, TIMESTAMP
 
-COMPANY = "user_company"
 SHEET_CELLS = ("account_tier", "market_segment", "account_manager")
 
 
@@ -22,8 +21,8 @@ def company_events(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) ->
     Neither sessions nor accounts matter here, and a delivery that names no company and no plan
     cannot change either, so most rows are left out before the shuffle.
     """
-    delivered = deliveries(rows.where(has_valid_date()), [Param(keys.company, COMPANY), Param(keys.plan, "user_plan")])
-    events = merge_deliveries(delivered.dropna(how="all", subset=[COMPANY, "user_plan"]))
+    params = [Param(keys.company, COMPANY), Param(keys.plan, "user_plan")]
+    events = pivot_events(rows.where(logs_any(rows, params) & has_valid_date()), params)
     return events.withColumn(FACT_DAY, parse_day("event_date"))
 
 
@@ -32,7 +31,7 @@ def company_totals(facts: DataFrame) -> DataFrame:
 
     `newest` describes the company's last event. Its plan counts even if it is null.
     """
-    newest = F.struct(FACT_DAY, "event_timestamp", "user_plan")
+    newest = F.struct(FACT_DAY, TIMESTAMP, "user_plan")
     return (
         facts.where(F.col(COMPANY).isNotNull())
         .groupBy(COMPANY)
@@ -42,8 +41,8 @@ def company_totals(facts: DataFrame) -> DataFrame:
 
 def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Combine the totals of old and new events; `change` tells what the batch did to each company."""
-    both = stored.select(*batch.columns, F.lit(False).alias("is_new")).unionByName(batch.withColumn("is_new", F.lit(True)))
-    change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")
+    both = stored.select(*batch.columns, F.lit(False).alias("new")).unionByName(batch.withColumn("new", F.lit(True)))
+    change = F.when(F.bool_and("new"), "inserted").when(F.bool_or("new"), "updated").otherwise("kept")
     return both.groupBy(COMPANY).agg(
         F.max("newest").alias("newest"),
         F.min("first_seen").alias("first_seen"),
@@ -66,7 +65,7 @@ def company_dimension(facts: DataFrame) -> DataFrame:
 
 
 def sheet_entries(sheet: DataFrame) -> DataFrame:
-    """The valid row for each company_key of the sheet: the last edited, then the lowest on the sheet."""
+    """The valid row for each company_key of the sheet: the last edited, then the farthest down."""
     entry = F.struct("edited_at", "sheet_row", *(cell_text(cell).alias(cell) for cell in SHEET_CELLS))
     winners = sheet.groupBy(name_key("company").alias("company_key")).agg(F.max(entry).alias("entry"))
     return winners.where(F.col("company_key").isNotNull()).select("company_key", "entry.*").drop("edited_at")
@@ -80,11 +79,13 @@ def fill_from_sheet(dimension: DataFrame, sheet: DataFrame) -> DataFrame:
 
 def plan_periods(facts: DataFrame) -> DataFrame:
     """Each company's plans as validity periods. The windows see one row per company and day at most."""
-    daily = facts.dropna(subset=[COMPANY, "user_plan"]).groupBy(COMPANY, FACT_DAY).agg(latest("user_plan").alias("user_plan"))
     by_day = Window.partitionBy(COMPANY).orderBy(FACT_DAY)
     by_version = Window.partitionBy(COMPANY).orderBy("version")
     return (
-        daily.withColumn("changed", ~F.col("user_plan").eqNullSafe(F.lag("user_plan").over(by_day)))
+        facts.where(F.col(COMPANY).isNotNull() & F.col("user_plan").isNotNull())
+        .groupBy(COMPANY, FACT_DAY)
+        .agg(latest("user_plan").alias("user_plan"))
+        .withColumn("changed", ~F.col("user_plan").eqNullSafe(F.lag("user_plan").over(by_day)))
         .withColumn("version", F.count_if("changed").over(by_day).cast("int"))
         .groupBy(COMPANY, "version", "user_plan")
         .agg(F.min(FACT_DAY).alias("valid_from"), F.count("*").alias("observed_days"))

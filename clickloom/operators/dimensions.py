@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import DEVICE_KEY, EVENT_KEY, GEO_KEY, PAGE_KEY, TRAFFIC_KEY, Key
-from clickloom.functions.measures import count_visitors
+from clickloom.functions.measures import count_visitors, seen_between
 from clickloom.functions.urls import url_parts
-from clickloom.operators.fact import FACT_DAY, with_traffic
+from clickloom.operators.fact import with_traffic
 from clickloom.operators.flatten import struct_fields
 from clickloom.operators.params import PAGE_LOCATION
+from clickloom.schemas import FACT_DAY
 
 
 def traffic_lookup(facts: DataFrame) -> DataFrame:
@@ -34,12 +35,8 @@ def device_lookup(raw: DataFrame) -> DataFrame:
 
 def page_lookup(raw: DataFrame) -> DataFrame:
     """Host, clean address and path for each page key."""
-    return _keyed_counts(raw.select(PAGE_LOCATION.of_nested_row()).withColumns(url_parts(PAGE_LOCATION.name)), PAGE_KEY)
-
-
-def seen_between() -> tuple[Column, Column]:
-    """Aggregates: the first and the last day of a group of fact rows."""
-    return F.min(FACT_DAY).alias("first_seen"), F.max(FACT_DAY).alias("last_seen")
+    urls = raw.select(PAGE_LOCATION.of_nested_row())
+    return _keyed_counts(urls.withColumns(url_parts(PAGE_LOCATION.name)), PAGE_KEY)
 
 
 def _event_count() -> Column:

@@ -1,33 +1,46 @@
 """The event fact: one row per event, with its session's traffic, its visitor's account and all keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.functions.dates import parse_day, utc_time
-from clickloom.functions.keys import DEVICE_KEY, EVENT_KEY, GEO_KEY, PAGE_KEY, TRAFFIC_KEY, fact_id_text, surrogate_key
+from clickloom.functions.keys import DIMENSION_KEYS, TRAFFIC_KEY, fact_id_text, surrogate_key
 from clickloom.functions.measures import has_visitor
 from clickloom.functions.urls import url_parts
-from clickloom.operators.events import deliveries, event_params, has_valid_date, merge_deliveries
+from clickloom.operators.events import (
+    deliveries,
+    event_params,
+    has_valid_date,
+    merge_deliveries,
+    packed_identity,
+    unpack,
+)
 from clickloom.operators.running import fill_down
 from clickloom.operators.skew import per_visitor, with_group_values
-from clickloom.schemas import EVENT_FACTS, VISITOR
+from clickloom.schemas import DEVICE_COLUMNS, EVENT_FACTS, FACT_DAY, TIMESTAMP, VISITOR
 from clickloom.sources.scratch import materialize
 
-FACT_DAY = "event_date_parsed"
 SESSION = (VISITOR, "session_id")
 
-# The traffic parameters, and the fact columns that hold them once they are filled.
-TRAFFIC_COLUMNS = {"source": "traffic_source_source", "medium": "traffic_source_medium", "campaign": "traffic_source_name"}
+# The traffic parameters, and the fact columns that hold them as filled and as logged.
+TRAFFIC_COLUMNS = {
+    "source": "traffic_source_source",
+    "medium": "traffic_source_medium",
+    "campaign": "traffic_source_name",
+}
+OWN_TRAFFIC_COLUMNS = {name: f"own_{name}" for name in TRAFFIC_COLUMNS}
+
+# What a fact row must keep, besides the published columns, for later deliveries to be merged into it.
+MERGE_COLUMNS = ("session_id", *OWN_TRAFFIC_COLUMNS.values(), "page_location", *DEVICE_COLUMNS)
 
 
 def build_fact(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
-    """The fact of all nested or flat rows that have a valid date.
+    """The fact of all nested or flat rows that have a valid date, with its MERGE_COLUMNS.
 
-    Ordinary visitors pass through a single shuffle. Besides the published columns the result has
-    session_id, which lets a later shard continue the sessions.
+    Ordinary visitors pass through a single shuffle.
     """
-    return per_visitor(valid_deliveries(rows, keys), fact_of_deliveries)
+    return per_visitor(valid_deliveries(rows, keys), fact_of_deliveries, counted=rows)
 
 
 def valid_deliveries(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
@@ -48,15 +61,16 @@ def events_of_deliveries(delivered: DataFrame, *, heavy: bool) -> DataFrame:
 
 def fact_of_events(events: DataFrame, *, heavy: bool) -> DataFrame:
     """The fact rows of some visitors, given all their events."""
-    return stamp_keys(backfill_user_id(fill_traffic(events, heavy=heavy), heavy=heavy))
+    return stamp_keys(unpack(fill_traffic(backfill_user_id(events, heavy=heavy), heavy=heavy)))
 
 
 def fill_traffic(events: DataFrame, *, heavy: bool) -> DataFrame:
-    """Carry source, medium and campaign forward through each session.
+    """Carry source, medium and campaign forward through each session, keeping the logged values as own_*.
 
     They are mostly logged on a session's first event only. Null visitors and null session ids group
     like any other value.
     """
+    events = events.withColumns({own: F.col(name) for name, own in OWN_TRAFFIC_COLUMNS.items()})
     return fill_down(events, list(TRAFFIC_COLUMNS), SESSION, heavy=heavy)
 
 
@@ -75,18 +89,38 @@ def stamp_keys(events: DataFrame) -> DataFrame:
     events = events.withColumns(url_parts("page_location"))
     derived = {
         "fact_id": surrogate_key(fact_id_text()),
-        **{key.name: key.column() for key in (TRAFFIC_KEY, GEO_KEY, DEVICE_KEY, EVENT_KEY, PAGE_KEY)},
+        **{key.name: key.column() for key in DIMENSION_KEYS},
         "date_sk": F.col("event_date"),
         FACT_DAY: parse_day("event_date"),
-        "event_ts_utc": utc_time(F.col("event_timestamp")),
+        "event_ts_utc": utc_time(F.col(TIMESTAMP)),
     }
-    return events.withColumns(derived).withColumnsRenamed(TRAFFIC_COLUMNS).select(*EVENT_FACTS.names, "session_id")
+    return events.withColumns(derived).withColumnsRenamed(TRAFFIC_COLUMNS).select(*EVENT_FACTS.names, *MERGE_COLUMNS)
+
+
+def as_deliveries(facts: DataFrame) -> DataFrame:
+    """Turn fact rows with their MERGE_COLUMNS back into deliveries that would give the same rows."""
+    logged = {own: name for name, own in OWN_TRAFFIC_COLUMNS.items()}
+    rows = facts.withColumnsRenamed({"date_sk": "event_date", "user_id": "user_id_param", **logged})
+    return rows.select(*packed_identity(rows), *(param.name for param in event_params()))
+
+
+def merge_copies(facts: DataFrame) -> DataFrame:
+    """One row for the copies that repeated appends left of each event, and how many they were.
+
+    Copies differ at most in user_id, of which the greatest is kept. fact_id cannot stand in for the
+    comparison, because different events may share it.
+    """
+    stored = [name for name in facts.columns if name != "copies"]
+    details = F.struct(*(name for name in stored if name not in (TIMESTAMP, "user_id"))).alias("details")
+    copies = F.sum("copies") if "copies" in facts.columns else F.count("*")
+    merged = facts.groupBy(TIMESTAMP, details).agg(F.max("user_id").alias("user_id"), copies.alias("copies"))
+    return merged.select("*", "details.*").select(*stored, "copies")
 
 
 def with_traffic(facts: DataFrame) -> DataFrame:
     """Add source, medium and campaign to fact rows, with nulls replaced as in the traffic key."""
-    defaults = TRAFFIC_KEY.defaults
-    return facts.withColumns({name: F.coalesce(stored, F.lit(defaults[name])) for name, stored in TRAFFIC_COLUMNS.items()})
+    default = TRAFFIC_KEY.defaults
+    return facts.withColumns({name: F.coalesce(kept, F.lit(default[name])) for name, kept in TRAFFIC_COLUMNS.items()})
 
 
 def with_event_day(facts: DataFrame) -> DataFrame:
@@ -94,6 +128,7 @@ def with_event_day(facts: DataFrame) -> DataFrame:
     return facts.withColumnRenamed(FACT_DAY, "event_day")
 
 
-def copy_identity(facts: DataFrame) -> list[str]:
-    """The columns in which the copies that repeated appends left of one event agree."""
-    return [name for name in facts.columns if name not in ("user_id", "copies")]
+def day_span(facts: DataFrame) -> tuple[Column, Column]:
+    """The first and the last day of the fact as constants, which filters can push down; null without rows."""
+    first, last = facts.agg(F.min(FACT_DAY), F.max(FACT_DAY)).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")

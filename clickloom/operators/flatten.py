@@ -6,25 +6,31 @@ from pyspark.sql import functions as F
 from clickloom.schemas import DEVICE_COLUMNS, GEO_COLUMNS, PARAM_VALUE, PLAIN_COLUMNS, STRUCT_COLUMNS
 
 # The only device and place columns of the narrow layout, in which older loads were written.
-NARROW_LAYOUT = ("device_category", "device_operating_system", "device_browser", "geo_country", "geo_region", "geo_city")
+NARROW_DEVICE = ("device_category", "device_operating_system", "device_browser")
+NARROW_GEO = ("geo_country", "geo_region", "geo_city")
 
 
 def struct_fields(*structs: str) -> list[Column]:
     """Each field of these structs as a column named struct_field. A null struct gives nulls."""
-    return [F.col(f"{name}.{field}").alias(f"{name}_{field}") for name in structs for field in STRUCT_COLUMNS[name].names]
+    paths = [(name, field) for name in structs for field in STRUCT_COLUMNS[name].names]
+    return [F.col(f"{name}.{field}").alias(f"{name}_{field}") for name, field in paths]
 
 
-def flatten_structs(raw: DataFrame) -> DataFrame:
+def spread_structs(raw: DataFrame) -> DataFrame:
     """The export with its structs spread over columns; still one row per delivered event."""
     return raw.select(*PLAIN_COLUMNS, *struct_fields(*STRUCT_COLUMNS), "event_params")
 
 
-def flatten_events(raw: DataFrame, narrow: bool = False) -> DataFrame:
+def flatten_events(raw: DataFrame) -> DataFrame:
     """One row per parameter, or one row with null parameter columns for an event that has none.
 
     Nothing is cleaned or dropped, and nothing is shuffled.
     """
-    entries = flatten_structs(raw).select("*", F.explode_outer("event_params").alias("entry"))
+    entries = spread_structs(raw).select("*", F.explode_outer("event_params").alias("entry"))
     values = {f"event_params_value_{field}": F.col(f"entry.value.{field}") for field in PARAM_VALUE.names}
-    flat = entries.withColumns({"event_params_key": F.col("entry.key"), **values}).drop("event_params", "entry")
-    return flat.drop(*(name for name in DEVICE_COLUMNS + GEO_COLUMNS if name not in NARROW_LAYOUT)) if narrow else flat
+    return entries.withColumns({"event_params_key": F.col("entry.key"), **values}).drop("event_params", "entry")
+
+
+def flatten_narrow(raw: DataFrame) -> DataFrame:
+    """The flat rows in the narrow layout."""
+    return flatten_events(raw).drop(*set(DEVICE_COLUMNS + GEO_COLUMNS).difference(NARROW_DEVICE, NARROW_GEO))

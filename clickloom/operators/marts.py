@@ -4,34 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import NOT_AVAILABLE, NOT_PRO
-from clickloom.functions.measures import PAGE_VIEW, SESSION_START, count_events, count_visitors, has_visitor, is_event
-from clickloom.functions.sketches import estimate_visitors
+from clickloom.functions.measures import PAGE_VIEW, SESSION_START, count_events, has_visitor, is_event
 from clickloom.operators.fact import with_event_day
 from clickloom.operators.skew import per_visitor, with_group_values
-from clickloom.schemas import VISITOR
+from clickloom.schemas import COMPANY, VISITOR
 
-MAIN_GRAIN = ("event_day", "event_sk", "sk_geo", "device_sk", "traffic_sk", "user_company", "user_plan", "is_pro_user_flag")
+MAIN_GRAIN = ("event_day", "event_sk", "sk_geo", "device_sk", "traffic_sk", COMPANY, "user_plan", "is_pro_user_flag")
 
 # The labels of a page view, and what each is when the reader showed none that day.
-LABEL_DEFAULTS = {"user_company": NOT_AVAILABLE, "is_pro_user_flag": NOT_PRO}
+LABEL_DEFAULTS = {COMPANY: NOT_AVAILABLE, "is_pro_user_flag": NOT_PRO}
 CONTENT_KEYS = ("page_sk", "traffic_sk", "sk_geo")
 CONTENT_GRAIN = ("event_day", *CONTENT_KEYS, *LABEL_DEFAULTS)
 
 
-def main_mart(facts: DataFrame, approximate: bool = False) -> DataFrame:
-    """Events, visitors and sessions by day, event type, place, device, traffic and the event's own account attributes.
+def main_mart(facts: DataFrame) -> DataFrame:
+    """Events, visitors and sessions by day, event type, place, device, traffic and the event's own account data."""
+    return main_totals(events_per_visitor(facts))
 
-    With `approximate`, visitors are estimated by a sketch, which saves one of the two shuffles.
-    """
-    visitors = estimate_visitors() if approximate else count_visitors()
-    return (
-        with_event_day(facts)
-        .groupBy(*MAIN_GRAIN)
-        .agg(
-            F.count("*").alias("event_count"),
-            visitors.alias("unique_users"),
-            count_events(SESSION_START).alias("session_starts"),
-        )
+
+def events_per_visitor(facts: DataFrame) -> DataFrame:
+    """The events and sessions of each visitor in each group of the main mart."""
+    counts = F.count("*").alias("event_count"), count_events(SESSION_START).alias("session_starts")
+    return with_event_day(facts).groupBy(*MAIN_GRAIN, VISITOR).agg(*counts)
+
+
+def main_totals(per_visitor_rows: DataFrame) -> DataFrame:
+    """The main mart from rows that are unique per group and visitor."""
+    return per_visitor_rows.groupBy(*MAIN_GRAIN).agg(
+        F.sum("event_count").alias("event_count"),
+        F.count(VISITOR).alias("unique_users"),
+        F.sum("session_starts").alias("session_starts"),
     )
 
 
@@ -46,10 +48,10 @@ def views_per_reader(facts: DataFrame, *, heavy: bool) -> DataFrame:
     return views.groupBy(*CONTENT_GRAIN, VISITOR).agg(F.count("*").alias("pageviews"))
 
 
-def content_totals(per_reader: DataFrame) -> DataFrame:
+def content_totals(per_reader_rows: DataFrame) -> DataFrame:
     """The content mart from rows that are unique per group and reader."""
     totals = F.sum("pageviews").alias("pageviews"), F.count(VISITOR).alias("unique_readers")
-    return per_reader.groupBy(*CONTENT_GRAIN).agg(*totals)
+    return per_reader_rows.groupBy(*CONTENT_GRAIN).agg(*totals)
 
 
 def label_sources(facts: DataFrame) -> DataFrame:
@@ -57,15 +59,21 @@ def label_sources(facts: DataFrame) -> DataFrame:
     return facts.where(is_event(PAGE_VIEW) | _shows_label())
 
 
-def label_page_views(facts: DataFrame, *, heavy: bool) -> DataFrame:
-    """The page views, each label replaced by the greatest that the reader showed on any event that day.
+def with_day_labels(rows: DataFrame, *, heavy: bool) -> DataFrame:
+    """Replace each label by the greatest on any row of that visitor and event_day.
 
-    A view without a visitor keeps its own labels. The view's own company is kept as own_company.
+    A row without a visitor keeps its own labels.
     """
-    shown = {f"_shown_{label}": F.max(label) for label in LABEL_DEFAULTS}
-    rows = with_group_values(with_event_day(facts), [VISITOR, "event_day"], shown, heavy=heavy)
-    labels = {label: F.when(has_visitor(), F.col(f"_shown_{label}")).otherwise(F.col(label)) for label in LABEL_DEFAULTS}
-    return rows.where(is_event(PAGE_VIEW)).withColumns({"own_company": F.col("user_company"), **labels}).drop(*shown)
+    shown = {label: f"_shown_{label}" for label in LABEL_DEFAULTS}
+    greatest = {name: F.max(label) for label, name in shown.items()}
+    labels = {label: F.when(has_visitor(), F.col(name)).otherwise(F.col(label)) for label, name in shown.items()}
+    return with_group_values(rows, [VISITOR, "event_day"], greatest, heavy=heavy).withColumns(labels).drop(*greatest)
+
+
+def label_page_views(facts: DataFrame, *, heavy: bool) -> DataFrame:
+    """The page views of some visitors with their labels of the day. The view's own company is kept as own_company."""
+    rows = with_event_day(facts).withColumn("own_company", F.col(COMPANY))
+    return with_day_labels(rows, heavy=heavy).where(is_event(PAGE_VIEW))
 
 
 def labelled_page_views(facts: DataFrame) -> DataFrame:
@@ -80,4 +88,4 @@ def labels_per_visitor_day(facts: DataFrame) -> DataFrame:
 
 
 def _shows_label() -> Column:
-    return F.col("user_company").isNotNull() | F.col("is_pro_user_flag").isNotNull()
+    return F.col(COMPANY).isNotNull() | F.col("is_pro_user_flag").isNotNull()

@@ -22,57 +22,55 @@ class Param:
     name: str
     kind: Literal["text", "integer", "integer_or_text"] = "text"
 
-    def value(self, text: Column, integer: Column) -> Column:
-        """What one entry contributes."""
-        if self.kind == "integer_or_text":
-            return F.coalesce(integer, parse_integer(text))
-        return text if self.kind == "text" else integer
-
     def entries(self) -> Column:
         """A nested row's entries under this key."""
         return F.filter("event_params", lambda entry: entry["key"] == self.key)
 
+    def texts(self) -> Column:
+        """All non-null texts under this key in a nested row, as an array."""
+        return F.array_compact(self.entries()["value"]["string_value"])
+
     def of_nested_row(self) -> Column:
         """The greatest value in a nested row."""
-        values = F.transform(
-            self.entries(), lambda entry: self.value(entry["value"]["string_value"], entry["value"]["int_value"])
-        )
-        return F.array_max(values).alias(self.name)
+        # Spark interprets lambdas, which is slow, so they are kept for the few rows that repeat the key.
+        keys = F.col("event_params.key")
+        first = F.array_position(keys, self.key).cast("int")
+        last = F.size(keys) + 1 - F.array_position(F.reverse(keys), self.key)
+        only = self._of_entry(F.get("event_params", first - 1))
+        greatest = F.array_max(F.transform(self.entries(), self._of_entry))
+        return F.when(first == last, only).when(first > 0, greatest).alias(self.name)
 
     def of_flat_row(self) -> Column:
         """The value in a flat row; null if the row belongs to another key."""
-        value = self.value(F.col("event_params_value_string_value"), F.col("event_params_value_int_value"))
+        value = self._value(F.col("event_params_value_string_value"), F.col("event_params_value_int_value"))
         return F.when(F.col("event_params_key") == self.key, value).alias(self.name)
 
+    def _of_entry(self, entry: Column) -> Column:
+        return self._value(entry["value"]["string_value"], entry["value"]["int_value"])
+
+    def _value(self, text: Column, integer: Column) -> Column:
+        if self.kind == "integer_or_text":
+            return F.coalesce(integer, parse_integer(text))
+        return text if self.kind == "text" else integer
+
 
 SESSION_ID = Param("ga_session_id", "session_id", "integer_or_text")
-TRAFFIC = (Param("source", "source"), Param("medium", "medium"), Param("campaign", "campaign"))
+SOURCE = Param("source", "source")
+TRAFFIC = (SOURCE, Param("medium", "medium"), Param("campaign", "campaign"))
 PAGE_LOCATION = Param("page_location", "page_location")
 ENGAGED_TIME = Param("engagement_time_msec", "engaged_msec", "integer")
 SCROLL_DEPTH = Param("percent_scrolled", "scroll_depth", "integer")
 
 
-def with_params(rows: DataFrame, params: Sequence[Param]) -> DataFrame:
-    """Add a column for each parameter to nested or flat rows, without exploding or shuffling them."""
-    if "event_params" not in rows.columns:
-        return rows.select("*", *(param.of_flat_row() for param in params))
-    if sum(param.kind == "text" for param in params) < 2:
-        return rows.select("*", *(param.of_nested_row() for param in params))
-
-    # Lambdas are interpreted, one pass for each key. Sorting a row's entries once, greatest first,
-    # makes each text parameter a lookup in generated code, which is many times faster.
-    pairs = F.arrays_zip(F.col("event_params.key").alias("key"), F.col("event_params.value.string_value").alias("text"))
-    ordered = rows.withColumn("_entries", F.sort_array(pairs, asc=False))
-    ordered = ordered.withColumns({"_keys": F.col("_entries.key"), "_texts": F.col("_entries.text")})
-
-    def column(param: Param) -> Column:
-        if param.kind != "text":
-            return param.of_nested_row()
-        return F.get("_texts", F.array_position("_keys", param.key).cast("int") - 1).alias(param.name)
-
-    return ordered.select(*rows.columns, *map(column, params))
+def param_columns(rows: DataFrame, params: Sequence[Param]) -> list[Column]:
+    """A column for each parameter of nested or flat rows. Neither needs exploding or shuffling."""
+    nested = "event_params" in rows.columns
+    return [param.of_nested_row() if nested else param.of_flat_row() for param in params]
 
 
-def logged_texts(key: str) -> Column:
-    """All non-null texts under `key` in a nested row, as an array."""
-    return F.array_compact(Param(key, key).entries()["value"]["string_value"])
+def logs_any(rows: DataFrame, params: Sequence[Param]) -> Column:
+    """Whether a nested or flat row has an entry under the key of one of these parameters."""
+    keys = [param.key for param in params]
+    if "event_params" in rows.columns:
+        return F.arrays_overlap("event_params.key", F.lit(keys))
+    return F.col("event_params_key").isin(keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.dates import MINUTE, slice_start
 from clickloom.functions.picks import stamped
+from clickloom.schemas import TIMESTAMP
 
 _SLICE = "_slice"
 
@@ -19,7 +20,7 @@ def with_running(
     *,
     heavy: bool,
     include_current: bool = True,
-    slice_width: int = MINUTE,
+    slice_width: int = 10 * MINUTE,
 ) -> DataFrame:
     """Replace each column in `aggregates` by its aggregate over the group's rows so far.
 
@@ -47,7 +48,7 @@ def with_running(
 
 
 def fill_down(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], time: str = "event_timestamp", *, heavy: bool
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], time: str = TIMESTAMP, *, heavy: bool
 ) -> DataFrame:
     """Replace a null by the group's latest value at or before that time, each column on its own.
 

@@ -5,34 +5,36 @@ with that by themselves, as Spark pre-aggregates before the shuffle. Windows and
 the heavy keys are counted first and take a route of their own. No row is dropped on either route.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from clickloom.schemas import VISITOR
 from clickloom.sources.scratch import materialize
 
-HEAVY_ROWS_SETTING = "spark.clickloom.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 50_000
 MOST_HEAVY_KEYS = 10_000
 
-BROADCAST_ROWS_SETTING = "spark.clickloom.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 100_000
-
 _SALT = "_salt"
 
 
+class VisitorTransform(Protocol):
+    """A transformation that treats each visitor on its own, and is told which route its rows are on."""
+
+    def __call__(self, rows: DataFrame, /, *, heavy: bool) -> DataFrame: ...
+
+
 def find_heavy(rows: DataFrame, key: str) -> Column | None:
     """A never-null test for the heavy values of `key`, or None if there are none.
 
     Only the key column is read, and at most MOST_HEAVY_KEYS values are fetched. Every other value
     has at most `spark.clickloom.heavyKeyRows` rows, or at most one row in MOST_HEAVY_KEYS.
     """
-    threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    counts = rows.groupBy(key).count().where(F.col("count") > threshold)
+    counts = rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS.of(rows.sparkSession))
     heaviest = [row[key] for row in counts.orderBy(F.desc("count")).limit(MOST_HEAVY_KEYS).collect()]
     if not heaviest:
         return None
@@ -40,47 +42,63 @@ def find_heavy(rows: DataFrame, key: str) -> Column | None:
     return F.col(key).isNull() | listed if None in heaviest else F.col(key).isNotNull() & listed
 
 
-def per_visitor(rows: DataFrame, transform: Callable[..., DataFrame]) -> DataFrame:
-    """Apply `transform(rows, heavy=...)`, which must treat each visitor on its own, to all visitors.
+def per_visitor(rows: DataFrame, transform: VisitorTransform, counted: DataFrame | None = None) -> DataFrame:
+    """Apply `transform` to all visitors.
 
     Ordinary visitors are shuffled once, by visitor, and every grouping and window in `transform`
     reuses that partitioning. Heavy visitors arrive unshuffled with `heavy=True`, which tells the
-    operators to spread each of them over many tasks.
+    operators to spread each of them over many tasks. If `rows` are costly to compute, pass the
+    table they come from as `counted`, and the heavy visitors are looked for there.
     """
-    is_heavy = find_heavy(rows, VISITOR)
+    is_heavy = find_heavy(rows if counted is None else counted, VISITOR)
     if is_heavy is None:
         return transform(rows.repartition(VISITOR), heavy=False)
     ordinary = transform(rows.where(~is_heavy).repartition(VISITOR), heavy=False)
     return ordinary.unionByName(transform(rows.where(is_heavy), heavy=True))
 
 
-def with_group_values(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], *, heavy: bool) -> DataFrame:
-    """Give every row the aggregates of its whole group. Null keys form groups like any other."""
+def with_group_values(rows: DataFrame, by: Sequence[str], values: Mapping[str, Column], *, heavy: bool) -> DataFrame:
+    """Give every row these aggregates of its whole group. Null keys form groups like any other."""
     if not heavy:
         group = Window.partitionBy(*by)
-        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-    values = rows.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    values, rows = materialize(values, "group-values"), rows.drop(*aggregates)
-    if fits_broadcast(values):
-        return null_safe_join(rows, F.broadcast(values), by, "left")
-    return salted_join(rows, values, by, "left", is_heavy=F.lit(True))
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in values.items()})
+    groups = rows.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in values.items()))
+    return Lookup(groups, by).join(rows.drop(*values), "left")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a lookup with few rows per key, salting the heavy values of the first key.
+class Lookup:
+    """A table with few rows per key, to which many rows can be joined however skewed they are.
 
-    Null keys match each other. `rows` is read twice, so it should be cheap to compute.
+    It is stored and measured once. If it fits `spark.clickloom.broadcastBytes` it is broadcast;
+    otherwise the join is shuffled with its heavy keys salted. Null keys match each other.
     """
-    is_heavy = find_heavy(rows, on[0])
-    return null_safe_join(rows, lookup, on, how) if is_heavy is None else salted_join(rows, lookup, on, how, is_heavy)
 
-
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, is_heavy: Column) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.rows = materialize(rows, "lookup")
+        self.keys = list(keys)
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+        self.row_count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
+        """`rows` with the lookup's other columns. `on` names the keys in `rows` if they are named otherwise."""
+        on = list(on or self.keys)
+        lookup = self.rows.withColumnsRenamed(dict(zip(self.keys, on, strict=True)))
+        if self.is_small:
+            return null_safe_join(rows, F.broadcast(lookup), on, how)
+        return salted_join(rows, lookup, on, find_heavy(rows, on[0]), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], is_heavy: Column | None, how: str = "inner"
+) -> DataFrame:
     """Spread the heavy keys of `rows` over all partitions, and repeat their lookup rows in each.
 
     The salt is the number of the input partition: unlike a random number it is the same when a task
     is retried, and unlike a hash it also splits a run of identical rows.
     """
+    if is_heavy is None:
+        return null_safe_join(rows, lookup, on, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = rows.withColumn(_SALT, F.when(is_heavy, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
@@ -92,8 +110,3 @@ def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     renamed = {key: f"_lookup_{key}" for key in on}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table of narrow rows is small enough to send to every executor."""
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

@@ -19,7 +19,11 @@ from pyspark.sql.types import (
 STRING, LONG, DOUBLE, TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
 
 VISITOR = "user_pseudo_id"
+TIMESTAMP = "event_timestamp"
 SHARD = "shard_day"
+FACT_DAY = "event_date_parsed"
+PAGE = "page_url_clean"
+COMPANY = "user_company"
 
 GEO_FIELDS = ("continent", "sub_continent", "country", "region", "city", "metro")
 DEVICE_FIELDS = (

@@ -18,6 +18,11 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return rows.select(*schema.names)
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, stored as the file or folder `<data_dir>/<name>.parquet`."""
-    return read_checked(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+    """One of the input tables, checked against its declared schema."""
+    return read_checked(spark, input_path(data_dir, name), INPUT_TABLES[name])

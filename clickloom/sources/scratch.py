@@ -34,9 +34,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     That cuts the lineage, lets several readers share the work, and shows the planner the true size.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -49,6 +47,13 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
         _remove_own(folder)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block, so that a job that runs for months leaves nothing behind."""
+    with temporary_folder(rows.sparkSession, "staged") as folder:
+        yield _write_and_read(rows, folder.path)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove what this application put into scratch. DataFrames that read from there become invalid."""
     with _lock:
@@ -57,6 +62,11 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_own(Folder(spark, path))
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _remove_own(folder: Folder) -> None:
     # Only ever given a folder that this module named, in this process.
     folder._storage.delete(folder._root, True)

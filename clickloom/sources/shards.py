@@ -1,6 +1,7 @@
 """Finding the daily shard that a run asks for."""
 
 from datetime import datetime, timedelta, timezone
+from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,11 +54,26 @@ def read_shard(spark: SparkSession, export: str, day: str) -> DataFrame | None:
     return None if shard.isEmpty() else shard
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> list[Any]:
+    """The non-null values of a day column, in order. There is at most one for each day of history."""
+    return sorted(value for (value,) in rows.select(day).distinct().collect() if value is not None)
+
+
 def shard_days(rows: DataFrame) -> list[str]:
-    """The shards that `rows` come from, in order. There is at most one for each day of history."""
-    return sorted(row[SHARD] for row in rows.select(SHARD).distinct().collect())
+    """The shards that `rows` come from, in order."""
+    return distinct_days(rows, SHARD)
+
+
+def newest_shard(rows: DataFrame) -> str | None:
+    """The last of the shards that `rows` come from; None without rows."""
+    return max(shard_days(rows), default=None)
 
 
 def in_shards(rows: DataFrame, days: list[str]) -> DataFrame:
     """The rows of these shards."""
     return rows.where(F.col(SHARD).isin(days))
+
+
+def with_reissues(export: DataFrame, reissues: DataFrame, reissued_days: list[str]) -> DataFrame:
+    """The export as it stands once each reissued shard has replaced its first version."""
+    return export.where(~F.col(SHARD).isin(reissued_days)).unionByName(reissues)

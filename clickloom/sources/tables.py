@@ -9,24 +9,26 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from clickloom.schemas import FLAT_EVENTS, SHARD
+from clickloom.schemas import FLAT_EVENTS, SHARD, check_schema
 from clickloom.sources.files import Folder, partition_value, text_partition
+from clickloom.sources.scratch import new_folder
+
+Notes = Mapping[str, Any]
 
 
 class ShardFolders:
     """A plain Parquet table with one folder per shard. A shard is loaded once its folder is in place."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = FLAT_EVENTS) -> None:
-        self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
 
@@ -52,21 +54,20 @@ class ShardFolders:
 
     def fingerprints(self) -> dict[str, str]:
         """For each shard a text that changes whenever its files do."""
-        files = defaultdict(list)
-        for file in sorted(self.read().inputFiles()):
-            folder, _, name = unquote(file).rpartition("/")
-            files[partition_value(folder)].append(name)
-        return {day: hashlib.sha256("/".join(names).encode()).hexdigest() for day, names in files.items()}
+        files = (unquote(file).rpartition("/") for file in self.read().inputFiles())
+        return _fingerprints((partition_value(folder), name) for folder, _, name in files)
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Columns are matched by name, and those that the rows lack are filled with typed nulls.
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in rows.columns}
-        return rows.withColumns(absent).select(*self.schema.names).write.partitionBy(SHARD)
+        check_schema(rows.schema, self.schema)
+        absent = set(self.schema.names).difference(rows.columns)
+        widened = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in absent})
+        return widened.select(*self.schema.names).write.partitionBy(SHARD)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: the folders that make it up, and what its writer noted."""
+    """One published state of a table: the folders that make it up, and what its writers noted."""
 
     number: int
     schema: dict[str, Any]
@@ -74,6 +75,9 @@ class Version:
     notes: dict[str, Any]
 
 
+_UNPUBLISHED = Version(0, {}, [], {})
+
+
 class VersionedTable:
     """A Parquet table whose changes become visible all at once.
 
@@ -84,70 +88,121 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
-        self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self._versions = self.folder / "_versions"
 
-    def current(self) -> Version | None:
-        """The latest version, or None if nothing has been published."""
+    def current(self) -> Version:
+        """The latest version; its number is 0 until something is published."""
         names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
+        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else _UNPUBLISHED
+
+    def exists(self) -> bool:
+        return self.current().number > 0
 
     def note(self, name: str, default: Any = None) -> Any:
-        """What the writer of the latest version noted under `name`."""
-        version = self.current()
-        return version.notes.get(name, default) if version else default
+        """What was last noted under `name`."""
+        return self.current().notes.get(name, default)
+
+    def partitions(self) -> list[str]:
+        """The partition values that the table holds, as text."""
+        return sorted(set(map(partition_value, self.current().folders)))
+
+    def fingerprints(self) -> dict[str, str]:
+        """For each partition a text that changes whenever it is written."""
+        return _fingerprints((partition_value(folder), folder) for folder in self.current().folders)
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The latest version, or some of its partitions. Later writes do not change the result."""
         version = self.current()
-        if version is None:
+        if not version.number:
             raise FileNotFoundError(f"no table has been published in {self.folder.path}")
-        folders = version.folders if partitions is None else _folders_of(version.folders, partitions)
+        folders = version.folders if partitions is None else _folders_of(version, partitions)
         return _read_folders(self.folder, folders, StructType.fromJson(version.schema), self.partition_by)
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Publish `rows` as the whole table."""
-        self._publish(rows, self.current(), [], notes)
+        self._publish(self.arrange(rows), self.current(), [], notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Publish `rows` in addition to the current ones."""
         version = self.current()
-        self._publish(rows, version, version.folders if version else [], notes)
+        self._publish(self.arrange(rows), version, version.folders, notes)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[Any], notes: Notes | None = None, arranged: bool = False
+    ) -> None:
+        """Publish `rows` in place of these partitions. One that gets no rows disappears.
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any], **notes: Any) -> None:
-        """Publish `rows` in place of these partitions. One that gets no rows disappears."""
+        Pass `arranged` to save a shuffle if the rows still lie as they were read from this table.
+        """
         version = self.current()
-        folders = version.folders if version else []
-        replaced = set(_folders_of(folders, partitions))
-        self._publish(rows, version, [folder for folder in folders if folder not in replaced], notes)
+        kept = sorted(set(version.folders).difference(_folders_of(version, partitions)))
+        self._publish(rows if arranged else self.arrange(rows), version, kept, notes)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they give few, evenly sized files. A very large partition is split over tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _publish(self, rows: DataFrame, base: Version | None, kept: list[str], notes: dict[str, Any]) -> None:
-        number = base.number + 1 if base else 1
-        name = f"write={number}-{uuid.uuid4().hex}"
+    def _publish(self, rows: DataFrame, base: Version, kept: list[str], notes: Notes | None) -> None:
+        name = f"write={base.number + 1}-{uuid.uuid4().hex}"
         target = self.folder / name
         if self.partition_by:
-            # Rebalancing gives few, evenly sized files, and splits a partition that is much larger than the rest.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target.path)
+            rows.write.partitionBy(self.partition_by).parquet(target.path)
             written = [f"{name}/{partition}" for partition in target.partition_names(self.partition_by)]
         else:
             rows.write.parquet(target.path)
             written = [name]
-        version = Version(number, rows.schema.jsonValue(), kept + written, notes)
-        self._versions.create_text(f"{number:010}.json", json.dumps(asdict(version)))
+        version = Version(base.number + 1, rows.schema.jsonValue(), kept + written, {**base.notes, **(notes or {})})
+        self._versions.create_text(f"{version.number:010}.json", json.dumps(asdict(version)))
+
+
+def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> VersionedTable:
+    """An empty table in this application's own folder on shared storage."""
+    return VersionedTable(spark, new_folder(spark, name), partition_by)
+
+
+def publish(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` as a new table and read it back."""
+    table = new_table(rows.sparkSession, name, partition_by)
+    table.overwrite(rows)
+    return table.read()
+
+
+def refresh(target: VersionedTable, source: VersionedTable, build: Callable[[DataFrame], DataFrame]) -> bool:
+    """Bring `target` up to date with `build(source)`, and tell whether anything had to be written.
+
+    Each partition of a partitioned target must depend only on the source's partition of the same
+    value. Just those whose source was written since the last refresh are rebuilt.
+    """
+    now, then = source.fingerprints(), target.note("source")
+    if now == then:
+        return False
+    if then is None or not target.partition_by:
+        target.overwrite(build(source.read()), {"source": now})
+    else:
+        changed = [value for value in now.keys() | then.keys() if now.get(value) != then.get(value)]
+        target.replace_partitions(build(source.read(changed)), changed, {"source": now})
+    return True
+
+
+def _fingerprints(names: Iterable[tuple[str, str]]) -> dict[str, str]:
+    digests = defaultdict(hashlib.sha256)
+    for partition, name in sorted(names):
+        digests[partition].update(name.encode())
+    return {partition: digest.hexdigest() for partition, digest in digests.items()}
 
 
-def _folders_of(folders: list[str], partitions: Iterable[Any]) -> list[str]:
+def _folders_of(version: Version, partitions: Iterable[Any]) -> list[str]:
     wanted = set(map(str, partitions))
-    return [folder for folder in folders if partition_value(folder) in wanted]
+    return [folder for folder in version.folders if partition_value(folder) in wanted]
 
 
 def _read_folders(root: Folder, folders: list[str], schema: StructType, partition_by: str | None) -> DataFrame:
-    reader = root.spark.read.schema(schema).option("basePath", root.path)
+    reader = root.spark.read.schema(schema)
     if not folders:
-        return root.spark.read.schema(schema).parquet()
-    rows = reader.parquet(*(f"{root.path}/{folder}" for folder in folders))
+        return reader.parquet()
+    rows = reader.option("basePath", root.path).parquet(*(f"{root.path}/{folder}" for folder in folders))
     if partition_by and schema[partition_by].dataType == StringType():
         rows = rows.withColumn(partition_by, text_partition(partition_by))
     return rows.select(*schema.names)
