@@ -32,6 +32,12 @@ def count_visitors() -> Column:
     return F.count_distinct(VISITOR)
 
 
+def count_slots(micros: Column, width: int, cycle: int) -> Column:
+    """Aggregate: how many slots of a cycle hold an instant, such as hours of the day. At most 64 fit its bit mask."""
+    slot = (F.pmod(micros, F.lit(cycle)) / width).cast("int")
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot)))
+
+
 def seen_between() -> tuple[Column, Column]:
     """Aggregates: the first and the last day of a group of fact rows."""
     return F.min(FACT_DAY).alias("first_seen"), F.max(FACT_DAY).alias("last_seen")

@@ -7,21 +7,24 @@ into panels that each have as much traffic as the anonymous. Only totals leave t
 event is tied to a person.
 """
 
+from functools import partial
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.dates import parse_day, slice_start
-from clickloom.functions.measures import SESSION_START, count_events, count_visitors, has_visitor, total
-from clickloom.models.automation import automated_visitors
+from clickloom.functions.measures import SESSION_START, count_events, has_visitor, total
 from clickloom.models.learning import as_vector, linear_term
 from clickloom.operators.journeys import VISIT_GAP
 from clickloom.operators.params import SESSION_ID
+from clickloom.quality.traffic import automated_visitors
 from clickloom.schemas import TIMESTAMP, VISITOR
+from clickloom.session import side_by_side
 from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
 
-_VISIBLE = ("events", "session_starts", "active_slices")
+_GRAIN = ("event_day", "platform")
 
 
 def anonymous_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,23 +34,25 @@ def anonymous_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_anonymous(raw: DataFrame) -> DataFrame:
     """The counted audience, without automated visitors, beside the estimate for the anonymous events."""
-    cells = materialize(_cells(raw), "cells")
+    cells = materialize(_cells(materialize(_activity(raw), "activity")), "cells")
     is_anonymous = F.col("panel").isNull()
-    visitors = _fit(cells.where(~is_anonymous), "visitors")
-    sessions = F.greatest(_fit(cells.where(~is_anonymous), "sessions"), visitors)
-    return cells.groupBy("event_day", "platform").agg(
+    fits = (partial(_fit, cells.where(~is_anonymous), target) for target in ("visitors", "sessions"))
+    events = total(F.when(is_anonymous, F.col("events")))
+    visitors, sessions = (
+        F.least(F.greatest(F.sum(F.when(is_anonymous, estimate)), F.lit(1.0)), events)
+        for estimate in side_by_side(raw.sparkSession, *fits)
+    )
+    return cells.groupBy(*_GRAIN).agg(
         F.sum("visitors").alias("known_visitors"),
         F.sum("sessions").alias("known_sessions"),
-        total(F.when(is_anonymous, F.col("events"))).alias("anonymous_events"),
-        total(F.when(is_anonymous, visitors)).alias("estimated_visitors"),
-        total(F.when(is_anonymous, sessions)).alias("estimated_sessions"),
+        events.alias("anonymous_events"),
+        visitors.alias("estimated_visitors"),
+        F.greatest(sessions, visitors).alias("estimated_sessions"),
     )
 
 
-def _cells(raw: DataFrame) -> DataFrame:
-    """What is visible of each cell of each panel, and who was in it. The anonymous have a null panel."""
-    known, anonymous = raw.agg(F.count(VISITOR), F.count_if(~has_visitor())).first()
-    panels = max(known // max(anonymous, 1), 1)
+def _activity(raw: DataFrame) -> DataFrame:
+    """The events of each visitor and session, or of the anonymous, by cell and half hour."""
     rows = raw.select(
         VISITOR,
         TIMESTAMP,
@@ -59,23 +64,37 @@ def _cells(raw: DataFrame) -> DataFrame:
     )
     people = automated_visitors(raw).join(rows.where(F.col("event_day").isNotNull()), "left_anti")
     events = people.groupBy(*people.columns[:-1]).agg(F.max("session_id").alias("session_id"))
-    panel = F.when(has_visitor(), F.pmod(F.xxhash64(VISITOR), F.lit(panels)))
-    return events.groupBy("event_day", "platform", "cell", panel.alias("panel")).agg(
-        F.count("*").alias("events"),
-        count_events(SESSION_START).alias("session_starts"),
-        F.count_distinct(slice_start(F.col(TIMESTAMP), VISIT_GAP)).alias("active_slices"),
-        count_visitors().alias("visitors"),
-        F.count_distinct(VISITOR, "session_id").alias("sessions"),
+    half_hour = slice_start(F.col(TIMESTAMP), VISIT_GAP).alias("slice")
+    return events.groupBy(*_GRAIN, "cell", half_hour, VISITOR, "session_id").agg(
+        F.count("*").alias("events"), count_events(SESSION_START).alias("session_starts")
     )
 
 
+def _cells(activity: DataFrame) -> DataFrame:
+    """What is visible of each cell of each panel, and who was in it. The anonymous have a null panel.
+
+    A visitor or session that moves between cells counts only in the one where it was busiest.
+    """
+    known, everyone = activity.agg(total(F.when(has_visitor(), F.col("events"))), total("events")).first()
+    panels = max(known // max(everyone - known, 1), 1)
+    activity = activity.withColumn("panel", F.when(has_visitor(), F.pmod(F.xxhash64(VISITOR), F.lit(panels))))
+
+    def homes(name: str, *ids: str) -> DataFrame:
+        busiest = F.max(F.struct("events", "cell"))["cell"].alias("cell")
+        return activity.dropna(subset=ids).groupBy(*_GRAIN, "panel", *ids).agg(busiest, F.lit(1).alias(name))
+
+    counted = homes("visitors", VISITOR).unionByName(homes("sessions", VISITOR, "session_id"), True)
+    sums = (total(name).alias(name) for name in ("events", "session_starts", "visitors", "sessions"))
+    slices = F.count_distinct("slice").alias("active_slices")
+    return activity.unionByName(counted, True).groupBy(*_GRAIN, "cell", "panel").agg(*sums, slices)
+
+
 def _fit(cells: DataFrame, target: str) -> Column:
-    """The estimate of `target` for a cell: at least 1, at most its events, and 1 if there is nothing to learn from."""
+    """The estimate of `target` for a cell; 1 if there is nothing to learn from."""
     lowest, highest = cells.agg(F.min(target), F.max(target)).first()
     if lowest == highest:
-        estimate = F.lit(highest)
-    else:
-        features = [F.col(name) for name in _VISIBLE]
-        model = LinearRegression(labelCol=target, solver="normal", regParam=1e-6).fit(cells.select(as_vector(features), target))
-        estimate = linear_term(features, model.coefficients.toArray(), model.intercept)
-    return F.least(F.greatest(estimate, F.lit(1.0)), "events")
+        return F.lit(highest or 1)
+    features = [F.col("events"), F.col("session_starts"), F.col("active_slices"), 1 / F.col("events")]
+    examples = cells.select(as_vector(features), target)
+    model = LinearRegression(labelCol=target, solver="normal", regParam=1e-6).fit(examples)
+    return linear_term(features, model.coefficients.toArray(), model.intercept)

@@ -57,7 +57,7 @@ def removal_effects(facts: DataFrame) -> DataFrame:
 
 
 def _step_counts(facts: DataFrame) -> DataFrame:
-    """How often paths go from `origin`, null at their start, to `source`: all paths, and those that end in a purchase."""
+    """How often paths go from `origin`, null at their start, to `source`: all paths, and those of buyers."""
     rows = with_traffic(facts.where(has_visitor() & is_event(SESSION_START, PURCHASE)))
     moments = rows.select(VISITOR, TIMESTAMP, F.when(is_event(SESSION_START), F.col("source")).alias("source"))
     return (

@@ -35,7 +35,8 @@ def recommend_pages(facts: DataFrame, pages: int = 10) -> DataFrame:
     """The best `pages` that each reader has not viewed, or all of them if there are fewer; position 1 is best."""
     reads = materialize(known_views(facts).select(VISITOR, PAGE).distinct(), "reads")
     read_already = reads.withColumn("score", F.lit(float("-inf")))
-    scores = _candidates(reads, pages).unionByName(read_already).groupBy(VISITOR, PAGE).agg(F.sum("score").alias("score"))
+    offers = _candidates(reads, pages).unionByName(read_already)
+    scores = offers.groupBy(VISITOR, PAGE).agg(F.sum("score").alias("score"))
     # Spark applies the limit on the position within each task before it brings a visitor's pages together.
     position = F.row_number().over(Window.partitionBy(VISITOR).orderBy(F.desc("score"), PAGE))
     ranked = scores.where(F.col("score") > 0).select(VISITOR, position.alias("position"), PAGE)
@@ -54,9 +55,8 @@ def _candidates(reads: DataFrame, pages: int) -> DataFrame:
     weight = F.when(F.col("shelf").isNull(), SITE_WEIGHT).otherwise(F.col("count")) / F.col("all_readers")
     deepest = F.least(F.col("first") + F.col("count") + (pages - 1), "last")
     # A crawler's stretch of a shelf is long, so it is cut into runs that different tasks expand.
-    runs = interests.withColumns({"weight": weight, "deepest": deepest}).select(
-        VISITOR, "shelf", "weight", "deepest", F.explode(F.sequence("first", "deepest", F.lit(_SLOTS_PER_ROW))).alias("run")
-    )
+    run = F.explode(F.sequence("first", deepest, F.lit(_SLOTS_PER_ROW))).alias("run")
+    runs = interests.select(VISITOR, "shelf", weight.alias("weight"), deepest.alias("deepest"), run)
     run_slots = F.sequence("run", F.least(F.col("run") + (_SLOTS_PER_ROW - 1), "deepest"))
     wanted = runs.repartition(VISITOR, "run").withColumn("slot", F.explode(run_slots))
     return slots.join(wanted).select(VISITOR, PAGE, (F.col("weight") * F.col("readers")).alias("score"))

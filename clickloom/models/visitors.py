@@ -103,9 +103,10 @@ def segment_readers(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = materialize(readers.groupBy(*measures).count().orderBy(*measures), "points").select(point, "count")
     if points.isEmpty():
         return readers.withColumn("segment", F.lit(0))
-    fits = [partial(KMeans(k=segments, weightCol="count", maxIter=50, seed=seed).fit, points) for seed in range(SEGMENT_STARTS)]
-    model = min(side_by_side(facts.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+    starts = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.02, seed=seed) for seed in range(SEGMENT_STARTS)]
+    models = side_by_side(facts.sparkSession, *(partial(start.fit, points) for start in starts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
 
     sizes = [center.tolist() for center in model.clusterCenters()]
-    numbers = F.lit([sorted(sizes).index(size) for size in sizes])
-    return model.transform(readers.select("*", point)).select(*readers.columns, numbers[F.col("prediction")].alias("segment"))
+    segment = F.lit([sorted(sizes).index(size) for size in sizes])[F.col("prediction")]
+    return model.transform(readers.select("*", point)).select(*readers.columns, segment.alias("segment"))

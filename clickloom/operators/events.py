@@ -18,7 +18,7 @@ from clickloom.schemas import DEVICE_COLUMNS, GEO_COLUMNS, TIMESTAMP, VISITOR
 _TEXT_DETAILS = ("event_name", "event_date", "platform", "stream_id")
 _VALUE = "event_value_in_usd"
 
-EVENT_IDENTITY = (VISITOR, TIMESTAMP, *_TEXT_DETAILS, _VALUE, *GEO_COLUMNS, *DEVICE_COLUMNS)
+NESTED_IDENTITY = (VISITOR, TIMESTAMP, *_TEXT_DETAILS, _VALUE, "geo", "device")
 PACKED_IDENTITY = (VISITOR, TIMESTAMP, "details")
 
 

@@ -1,13 +1,16 @@
 """Graph algorithms as repeated joins. Each pass is written to shared storage, which cuts the lineage."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.config import GRAPH_BLOCK_BYTES
 from clickloom.operators.skew import Lookup, find_heavy, salted_join
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import materialize, materialize_sized
 
 STEPS_PER_PASS = 10
 MOST_PASSES = 100
@@ -56,12 +59,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     shares = totals.join(links).select("node", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
     # A link without a share from each node to itself keeps the node, and its earlier ranks, in the join's result.
     stays = nodes.select("node", F.col("node").alias("target"))
-    flows = materialize(shares.unionByName(stays, allowMissingColumns=True), "flows")
+    flows, size = materialize_sized(shares.unionByName(stays, allowMissingColumns=True), "flows")
     is_hub = find_heavy(flows, "node")
 
-    ranks = nodes.select("node", F.lit(1.0).alias("rank_0"))
-    for _ in range(MOST_PASSES):
-        for _ in range(STEPS_PER_PASS):
+    ranks = _block_ranks(flows, is_hub, 1 + size // GRAPH_BLOCK_BYTES.of(flows.sparkSession), tolerance / 10)
+    for step_count in (1, *[STEPS_PER_PASS] * MOST_PASSES):
+        for _ in range(step_count):
             ranks = _step(ranks, flows, is_hub)
         steps = materialize(ranks, "ranks")
         rank, change = _extrapolate(steps)
@@ -72,6 +75,30 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     raise ArithmeticError(f"PageRank has not converged after {MOST_PASSES * STEPS_PER_PASS} steps")
 
 
+def _block_ranks(flows: DataFrame, is_hub: Column | None, blocks: int, tolerance: float) -> DataFrame:
+    """Ranks to start from: those that each block of neighbouring node names would have on its own.
+
+    Most links stay within a section of a site, so this saves many steps over the whole graph (BlockRank;
+    Kamvar et al., 2003). A hub's links might not fit a block, and are left to those steps.
+    """
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (parts := list(batches)):
+            return
+        block = pd.concat(parts)
+        sources, names = pd.factorize(block["node"])
+        targets = names.get_indexer(block["target"])
+        inside = (targets >= 0) & block["share"].notna().to_numpy()
+        sources, targets, shares = sources[inside], targets[inside], block["share"].to_numpy()[inside]
+        before, ranks = np.zeros(len(names)), np.ones(len(names))
+        while np.max((ranks - before) / ranks) > tolerance:
+            before, ranks = ranks, 1.0 + np.bincount(targets, shares * ranks[sources], len(names))
+        yield pd.DataFrame({"node": names, "rank_0": ranks})
+
+    bounded = flows if is_hub is None else flows.where(~is_hub | F.col("share").isNull())
+    return bounded.repartitionByRange(blocks, "node").mapInPandas(solve, "node string, rank_0 double")
+
+
 def _step(ranks: DataFrame, flows: DataFrame, is_hub: Column | None) -> DataFrame:
     """Add the next rank to those that each node has had in this pass."""
     earlier = ranks.columns[1:]

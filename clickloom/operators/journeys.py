@@ -21,7 +21,8 @@ def known_views(facts: DataFrame) -> DataFrame:
 def page_links(facts: DataFrame) -> DataFrame:
     """How often, and by how many visitors, one page was viewed right after another within a visit."""
     moves = per_visitor(known_views(facts).select(VISITOR, TIMESTAMP, PAGE), _moves_per_visitor)
-    return moves.groupBy("from_page", "to_page").agg(F.sum("count").alias("transitions"), F.count("*").alias("visitors"))
+    counts = F.sum("count").alias("transitions"), F.count("*").alias("visitors")
+    return moves.groupBy("from_page", "to_page").agg(*counts)
 
 
 def _moves_per_visitor(views: DataFrame, *, heavy: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import Lookup
+from clickloom.operators.skew import Lookup, shuffle_partitions
 from clickloom.sources.scratch import materialize
 
 TILE_ROWS = 256
@@ -36,10 +36,14 @@ def tiled_pairs(rows: DataFrame, by: Sequence[str], item: str) -> DataFrame:
     tiles = F.coalesce("_tiles", F.lit(1))
     tile = F.pmod(F.hash(item), tiles)
     payload = F.struct(*(name for name in rows.columns if name not in by))
-    left = tiled.select(*by, payload.alias("x"), tile.alias("_low"), F.explode(F.sequence(tile, tiles - 1)).alias("_high"))
-    right = tiled.select(*by, payload.alias("y"), tile.alias("_high"), F.explode(F.sequence(F.lit(0), tile)).alias("_low"))
+    from_here, up_to_here = F.explode(F.sequence(tile, tiles - 1)), F.explode(F.sequence(F.lit(0), tile))
+    left = tiled.select(*by, payload.alias("x"), tile.alias("_low"), from_here.alias("_high"))
+    right = tiled.select(*by, payload.alias("y"), tile.alias("_high"), up_to_here.alias("_low"))
 
-    x_first = F.col("x")[item] < F.col("y")[item]
-    pairs = left.join(right.hint("shuffle_hash"), [*by, "_low", "_high"]).where((F.col("_low") < F.col("_high")) | x_first)
+    # The join puts out far more than it takes in, so Spark must not merge its partitions by their input size.
+    on, tasks = [*by, "_low", "_high"], shuffle_partitions(rows)
+    joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("shuffle_hash"), on)
     x, y = F.col("x"), F.col("y")
+    x_first = x[item] < y[item]
+    pairs = joined.where((F.col("_low") < F.col("_high")) | x_first)
     return pairs.select(*by, F.when(x_first, x).otherwise(y).alias("a"), F.when(x_first, y).otherwise(x).alias("b"))

@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.dates import MINUTE, slice_start
+from clickloom.config import SLICE_SECONDS
+from clickloom.functions.dates import SECOND, slice_start
 from clickloom.functions.picks import stamped
 from clickloom.schemas import TIMESTAMP
 
@@ -20,7 +21,6 @@ def with_running(
     *,
     heavy: bool,
     include_current: bool = True,
-    slice_width: int = 10 * MINUTE,
 ) -> DataFrame:
     """Replace each column in `aggregates` by its aggregate over the group's rows so far.
 
@@ -34,7 +34,7 @@ def with_running(
     """
     time = order[0]
     if heavy:
-        rows = rows.withColumn(_SLICE, slice_start(F.col(time), slice_width))
+        rows = rows.withColumn(_SLICE, slice_start(F.col(time), SLICE_SECONDS.of(rows.sparkSession) * SECOND))
         earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         slices = rows.groupBy(*by, _SLICE).agg(*(merge(name).alias(name) for name, merge in aggregates.items()))
         inherited = slices.withColumns({name: merge(name).over(earlier) for name, merge in aggregates.items()})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from clickloom.schemas import VISITOR
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import materialize_sized
 
 MOST_HEAVY_KEYS = 10_000
 
@@ -28,6 +28,17 @@ class VisitorTransform(Protocol):
     def __call__(self, rows: DataFrame, /, *, heavy: bool) -> DataFrame: ...
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scanned: DataFrame, by: Column | str) -> DataFrame:
+    """Deal a small input over all cores, if it comes in pieces for fewer than half. A large one is not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, by) if scanned.rdd.getNumPartitions() < cores / 2 else scanned
+
+
 def find_heavy(rows: DataFrame, key: str) -> Column | None:
     """A never-null test for the heavy values of `key`, or None if there are none.
 
@@ -74,11 +85,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.rows = materialize(rows, "lookup")
+        self.rows, size = materialize_sized(rows, "lookup")
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
-        self.row_count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.is_small = (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+        self.is_small = size <= BROADCAST_BYTES.of(rows.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """`rows` with the lookup's other columns. `on` names the keys in `rows` if they are named otherwise."""
@@ -99,10 +108,10 @@ def salted_join(
     """
     if is_heavy is None:
         return null_safe_join(rows, lookup, on, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.withColumn(_SALT, F.when(is_heavy, F.spark_partition_id() % salts).otherwise(0))
+    salts = shuffle_partitions(rows)
+    salted = rows.withColumn(_SALT, F.when(is_heavy, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
-    return null_safe_join(spread, repeated, [*on, _SALT], how).drop(_SALT)
+    return null_safe_join(salted, repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.measures import total
 from clickloom.operators.fact import with_event_day
-from clickloom.operators.flatten import flatten_events
+from clickloom.plans.loads import load_shards
 from clickloom.plans.warehouse import Warehouse
 from clickloom.schemas import SHARD
 from clickloom.sources.readers import input_path, read_input
@@ -20,23 +20,23 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_input(spark, data_dir, "raw_events")
     day = newest_shard(raw)
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.flat.replace_days(flatten_events(raw.where(F.col(SHARD) < day)))
-    if not warehouse.run_day(input_path(data_dir, "raw_events"), day).shard_found:
-        warehouse.publish_fact()
-        warehouse.publish_marts()
+    load_shards(warehouse.flat, raw.where(F.col(SHARD) < day))
+    if day:
+        warehouse.run_day(input_path(data_dir, "raw_events"), day)
+    else:
+        warehouse.catch_up(raw)
     return control_totals(warehouse)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job between fact and marts, start it again, and show day by day that the tables agree."""
-    root = new_folder(spark, "warehouse")
+    raw, root = read_input(spark, data_dir, "raw_events"), new_folder(spark, "warehouse")
     stopped = Warehouse(spark, root)
-    stopped.flat.replace_days(flatten_events(read_input(spark, data_dir, "raw_events")))
+    load_shards(stopped.flat, raw)
     stopped.publish_fact()
 
     restarted = Warehouse(spark, root)
-    restarted.publish_fact()
-    restarted.publish_marts()
+    restarted.catch_up(raw)
     return daily_totals(restarted)
 
 

@@ -85,10 +85,12 @@ def _account_changes(stored: DataFrame, sign_ins: DataFrame) -> DataFrame:
 
 
 def _patch(fact: VersionedTable, changes: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The stored rows of the days in `changes` with their new accounts, and those days."""
+    """The stored rows of the days in `changes` with their new accounts, arranged for writing, and those days."""
     days = distinct_days(changes, FACT_DAY)
-    rows = Lookup(changes.select(VISITOR, "account").distinct(), [VISITOR]).join(fact.read(days), "left")
-    return rows.withColumn("user_id", F.coalesce("account", "user_id")).drop("account"), days
+    accounts = Lookup(changes.select(VISITOR, "account").distinct(), [VISITOR])
+    rows = accounts.join(fact.read(days), "left")
+    rows = rows.withColumn("user_id", F.coalesce("account", "user_id")).drop("account")
+    return rows if accounts.is_small else fact.arrange(rows), days
 
 
 def _context(events: DataFrame, closed: DataFrame, accounts: DataFrame) -> DataFrame:

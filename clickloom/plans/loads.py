@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import count_visitors, has_visitor
 from clickloom.operators.events import has_valid_date
 from clickloom.operators.flatten import flatten_events, flatten_narrow
+from clickloom.operators.skew import spread
 from clickloom.plans.quarantine import with_quarantine
 from clickloom.schemas import RAW_EVENTS, SHARD
 from clickloom.sources.readers import read_input
@@ -17,7 +18,7 @@ from clickloom.sources.tables import ShardFolders
 def flatten_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every shard to one row per event parameter, write each to its day's folder and read the table."""
     flat = _new_flat_table(spark)
-    flat.replace_days(flatten_events(read_input(spark, data_dir, "raw_events")))
+    load_shards(flat, read_input(spark, data_dir, "raw_events"))
     return flat.read()
 
 
@@ -50,7 +51,7 @@ def shard_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def admit() -> DataFrame:
         findings = materialize(shard_findings(raw), "findings")
-        accepted.replace_days(in_shards(raw, shard_days(findings.where("accepted"))))
+        accepted.replace_days(spread(in_shards(raw, shard_days(findings.where("accepted"))), SHARD))
         published = _rows_per_shard(accepted.read(), "published_rows")
         return findings.join(published, SHARD, "left").fillna({"published_rows": 0})
 
@@ -61,8 +62,8 @@ def reissued_shard_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load shards that were exported again over their first versions, and count what the table then holds."""
     reissues = read_input(spark, data_dir, "reissued_events")
     flat = _new_flat_table(spark)
-    flat.replace_days(flatten_events(read_input(spark, data_dir, "raw_events")))
-    flat.replace_days(flatten_events(reissues))
+    load_shards(flat, read_input(spark, data_dir, "raw_events"))
+    load_shards(flat, reissues)
     return _volume(flat, "event_name").withColumn("reissued", F.col(SHARD).isin(shard_days(reissues)))
 
 
@@ -70,7 +71,7 @@ def shard_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the shards that the flat table lacks, in a run that stops after a week's worth and is resumed."""
     raw, reissues = read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "reissued_events")
     flat = _new_flat_table(spark)
-    flat.replace_days(read_input(spark, data_dir, "flat_events"))
+    flat.replace_days(spread(read_input(spark, data_dir, "flat_events"), SHARD))
     present, reissued = flat.days(), shard_days(reissues)
 
     export = with_reissues(raw, reissues, reissued)
@@ -83,8 +84,8 @@ def shard_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append loads in the narrow layout to the wide flat table, and count how full the columns are per shard."""
     flat = _new_flat_table(spark)
-    flat.append(read_input(spark, data_dir, "flat_events"))
-    flat.append(flatten_narrow(read_input(spark, data_dir, "raw_events")))
+    flat.append(spread(read_input(spark, data_dir, "flat_events"), SHARD))
+    flat.append(flatten_narrow(spread(read_input(spark, data_dir, "raw_events"), SHARD)))
     return flat.read().groupBy(SHARD).agg(
         F.count("*").alias("flat_rows"),
         F.count("geo_city").alias("with_city"),
@@ -94,6 +95,11 @@ def flat_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_shards(flat: ShardFolders, raw: DataFrame) -> None:
+    """Flatten nested rows into the table, replacing the folder of each shard among them."""
+    flat.replace_days(flatten_events(spread(raw, SHARD)))
+
+
 def load_missing(flat: ShardFolders, export: DataFrame, at_most: int | None = None) -> list[str]:
     """Load the shards of the export that the table lacks, oldest first, and name them.
 
@@ -101,22 +107,21 @@ def load_missing(flat: ShardFolders, export: DataFrame, at_most: int | None = No
     """
     missing = sorted(set(shard_days(export)).difference(flat.days()))[:at_most]
     if missing:
-        flat.replace_days(flatten_events(in_shards(export, missing)))
+        load_shards(flat, in_shards(export, missing))
     return missing
 
 
 def append_requested(requests: DataFrame, raw: DataFrame, day_folders: ShardFolders, flat: ShardFolders) -> DataFrame:
-    """For each request, replace its shard's day folder and append that folder to `flat`.
+    """Replace the day folder of each requested shard, and append that folder to `flat` once per request.
 
-    Different shards do not affect each other, so all first requests are served by one pair of
-    writes, all second ones by the next, and so on. Returns the requests per shard, as `loads`.
+    Different shards do not affect each other, so all first requests are served by one append, all
+    second ones by the next, and so on. Returns the requests per shard, as `loads`.
     """
     loads = requests.groupBy(requested_day().alias(SHARD)).agg(F.count("*").alias("loads"))
     wanted = dict(in_shards(loads, shard_days(raw)).collect())
+    load_shards(day_folders, in_shards(raw, list(wanted)))
     for served in range(max(wanted.values(), default=0)):
-        days = [day for day, count in wanted.items() if count > served]
-        day_folders.replace_days(flatten_events(in_shards(raw, days)))
-        flat.append(day_folders.read(days))
+        flat.append(day_folders.read([day for day, count in wanted.items() if count > served]))
     return loads
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.events import has_valid_date
+from clickloom.schemas import SHARD
 from clickloom.session import side_by_side
 from clickloom.sources.shards import in_shards, shard_days
 from clickloom.sources.tables import new_table
@@ -13,6 +14,16 @@ from clickloom.sources.tables import new_table
 INVALID_DATE = "event_date is not a YYYYMMDD calendar day"
 
 
+class RefusedShard(ValueError):
+    """A shard has rows without a valid date, and the run was told not to go on without them."""
+
+
+def require_valid_dates(rows: DataFrame) -> None:
+    """Raise RefusedShard, with an example, unless all nested or flat rows have a valid date."""
+    if example := rows.where(~has_valid_date()).select(SHARD, "event_date").first():
+        raise RefusedShard(f"shard {example[SHARD]}: {INVALID_DATE}: {example['event_date']!r}")
+
+
 def quarantined(rows: DataFrame) -> DataFrame:
     """The nested or flat rows without a valid date, whole, with the reason.
 

@@ -19,8 +19,9 @@ from clickloom.operators.fact import build_fact
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.marts import content_mart, main_mart
 from clickloom.plans.fact_merge import merge_rows
-from clickloom.plans.quarantine import quarantined
-from clickloom.schemas import FACT_DAY
+from clickloom.plans.loads import load_missing
+from clickloom.plans.quarantine import quarantined, require_valid_dates
+from clickloom.schemas import EVENT_FACTS, FACT_DAY, in_order
 from clickloom.session import side_by_side
 from clickloom.sources.shards import read_shard, resolve_run_day
 from clickloom.sources.tables import ShardFolders, VersionedTable, refresh
@@ -50,18 +51,42 @@ class Warehouse:
         self.content_mart = VersionedTable(spark, f"{root}/content_mart", "event_day")
         self.company_dimension = VersionedTable(spark, f"{root}/company_dimension")
 
-    def run_day(self, export: str, run_date: str | None = None, now: datetime | None = None) -> RunReport:
+    def run_day(
+        self, export: str, run_date: str | None = None, now: datetime | None = None, strict: bool = False
+    ) -> RunReport:
         """The daily job: load one shard of the export, by default yesterday's, and publish all tables.
 
-        If the shard has not been delivered, nothing is written.
+        If the shard has not been delivered, nothing is written. Rows with an unreadable date are
+        quarantined, or with `strict` make the run fail before it writes anything.
         """
         day = resolve_run_day(run_date, now)
         shard = read_shard(self.spark, export, day)
         if shard is None:
             return RunReport(day, shard_found=False)
+        if strict:
+            require_valid_dates(shard)
         changed = (*self.load_shard(day, shard), *self.publish_fact(), *self.publish_marts())
         return RunReport(day, shard_found=True, changed=changed)
 
+    def catch_up(self, export: DataFrame) -> tuple[str, ...]:
+        """Load every shard that the flat table lacks, publish all tables, and name those that changed."""
+        loaded = ["flat"] if load_missing(self.flat, export) else []
+        return (*loaded, *self.publish_fact(), *self.publish_marts())
+
+    def read(self, name: str) -> DataFrame:
+        """One of the TABLES as its readers see it, which for the fact is without the columns kept for merging."""
+        rows = getattr(self, name).read()
+        return in_order(rows, EVENT_FACTS.names) if name == "fact" else rows
+
+    def create_views(self) -> None:
+        """Make the TABLES, as they are now, available to Spark SQL under their names."""
+        for name in self.TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions and failed writes left. The job never removes them itself."""
+        return [path for name in self.TABLES if name != "flat" for path in getattr(self, name).superseded()]
+
     def load_shard(self, day: str, shard: DataFrame) -> list[str]:
         """Flatten a shard into its day's folder, unless the folder already holds just these rows."""
         rows = flatten_events(shard)

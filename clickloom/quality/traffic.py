@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.dates import DAY, HOUR
-from clickloom.functions.measures import PAGE_VIEW, has_visitor, is_event
+from clickloom.functions.measures import PAGE_VIEW, count_slots, has_visitor, is_event
 from clickloom.operators.fact import day_span, with_event_day
 from clickloom.operators.running import with_running
-from clickloom.operators.skew import per_visitor
+from clickloom.operators.skew import Lookup, per_visitor
 from clickloom.schemas import TIMESTAMP, VISITOR
 from clickloom.sources.readers import read_input
 
@@ -36,18 +36,22 @@ def visitor_pace(events: DataFrame) -> DataFrame:
     return pace.withColumn("flagged", (F.col("peak_hour") >= AUTOMATED_HOURLY_PACE) | (F.col("clock_hours") == 24))
 
 
+def automated_visitors(events: DataFrame) -> Lookup:
+    """The visitors that `visitor_pace` flags."""
+    return Lookup(visitor_pace(events).where("flagged").select(VISITOR, "flagged"), [VISITOR])
+
+
 def _pace(events: DataFrame, *, heavy: bool) -> DataFrame:
     # A moment enters the sliding hour and leaves it an hour later. A running sum of those steps is
     # linear in the moments, whereas Spark would recount a sliding frame for every row.
     time = F.col(TIMESTAMP)
-    clock_hour = (F.pmod(time, F.lit(DAY)) / HOUR).cast("int")
     steps = events.distinct().withColumn("enters", F.explode(F.lit([True, False])))
     steps = steps.select(
         VISITOR,
+        TIMESTAMP,
         "enters",
         F.when(F.col("enters"), time).otherwise(time + HOUR).alias("time"),
         F.when(F.col("enters"), 1).otherwise(-1).alias("in_hour"),
-        F.call_function("shiftleft", F.lit(1), clock_hour).alias("clock_bit"),
     )
     return (
         with_running(steps, [VISITOR], ["time"], {"in_hour": F.sum}, heavy=heavy)
@@ -55,7 +59,7 @@ def _pace(events: DataFrame, *, heavy: bool) -> DataFrame:
         .agg(
             F.count_if("enters").alias("moments"),
             F.max("in_hour").alias("peak_hour"),
-            F.bit_count(F.bit_or("clock_bit")).alias("clock_hours"),
+            count_slots(time, HOUR, DAY).alias("clock_hours"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.dates import DAY, slice_start, utc_time
+from clickloom.functions.dates import DAY, SECOND, slice_start, utc_time
 from clickloom.functions.keys import DIRECT
 from clickloom.functions.measures import (
     BEGIN_CHECKOUT,
@@ -38,6 +38,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_sessions(read_input(spark, data_dir, "raw_events"))
 
 
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each page holds the readers who enter the site on it."""
+    return results_by_landing_page(summarize_sessions(read_input(spark, data_dir, "raw_events")))
+
+
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, readers, purchases and revenue per day and traffic channel."""
     return results_by_channel(read_input(spark, data_dir, "event_facts"))
@@ -79,6 +84,18 @@ def summarize_sessions(raw: DataFrame) -> DataFrame:
     return sessions.where(F.col("session_id").isNotNull())
 
 
+def results_by_landing_page(sessions: DataFrame) -> DataFrame:
+    """Depth and length of the summarized sessions that start on each page. A bounce has a single page view."""
+    pages = sessions.groupBy("landing_page").agg(
+        F.count("*").alias("sessions"),
+        count_visitors().alias("visitors"),
+        F.count_if(F.col("pageviews") == 1).alias("bounces"),
+        F.avg("pageviews").alias("mean_pageviews"),
+        F.avg((F.col("last_timestamp") - F.col("first_timestamp")) / SECOND).alias("mean_seconds"),
+    )
+    return pages.dropna(subset="landing_page").withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
 def results_by_channel(facts: DataFrame) -> DataFrame:
     """Daily results of each source, medium and campaign. Copies from reruns count once, and refunds not at all."""
     events = with_traffic(with_event_day(merge_copies(facts)))

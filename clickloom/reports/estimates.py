@@ -16,6 +16,8 @@ from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import publish
 
 NOTABLE_SHARE = 0.002
+# The sketch has this many counters for each URL that could be notable.
+COUNTERS_PER_URL = 10
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 PERCENTILES = (50, 90, 99)
@@ -58,7 +60,8 @@ def estimated_daily_users(facts: DataFrame) -> DataFrame:
 def daily_reach_sketches(facts: DataFrame) -> DataFrame:
     """Page views and a sketch of the readers, of at most a few kilobytes, per host and day."""
     views = with_event_day(facts).where(is_event(PAGE_VIEW)).fillna({"hostname": NOT_AVAILABLE})
-    return views.groupBy("hostname", "event_day").agg(F.count("*").alias("pageviews"), visitor_sketch().alias("readers"))
+    summary = F.count("*").alias("pageviews"), visitor_sketch().alias("readers")
+    return views.groupBy("hostname", "event_day").agg(*summary)
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
@@ -97,15 +100,14 @@ def source_overlap(facts: DataFrame) -> DataFrame:
 def notable_urls(raw: DataFrame, share: float = NOTABLE_SHARE) -> DataFrame:
     """The URLs with at least `share` of the views, without shuffling the rare ones.
 
-    A Misra-Gries summary finds at most 2 / share candidates, among them every such URL. A second
-    pass counts the candidates, and all other URLs as one.
+    Each task keeps a frequent-items sketch of fixed size, and only the sketches are merged. A count is
+    never too low, and too high by less than a third of `share`.
     """
-    urls = raw.where(is_event(PAGE_VIEW)).select(PAGE_LOCATION.of_nested_row().alias("url")).dropna()
-    (candidates,) = urls.freqItems(["url"], share / 2).first()
-    counts = urls.groupBy(F.when(F.col("url").isin(candidates), F.col("url")).alias("url")).count()
-    totals = counts.agg(F.collect_list(F.struct("url", "count")).alias("urls"), F.sum("count").alias("total_views"))
+    urls = raw.where(is_event(PAGE_VIEW)).select(PAGE_LOCATION.of_nested_row().alias("url"))
+    leading = F.call_function("approx_top_k", "url", F.lit(round(2 / share)), F.lit(round(COUNTERS_PER_URL / share)))
+    totals = urls.dropna().agg(leading.alias("urls"), F.count("*").alias("total_views"))
     listed = totals.select(F.inline("urls").alias("url", "approx_views"), "total_views")
-    return listed.where(F.col("url").isNotNull() & (F.col("approx_views") / F.col("total_views") >= share))
+    return listed.where(F.col("approx_views") / F.col("total_views") >= share)
 
 
 def engagement_quantiles(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -129,6 +130,11 @@ INPUT_TABLES = {
 }
 
 
+def in_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """These columns in this order. Unlike `select`, it does not call into the JVM to build each column."""
+    return rows.selectExpr(*(f"`{name}`" for name in names))
+
+
 def check_schema(found: StructType, declared: StructType) -> None:
     """Raise SchemaError, naming every fault, unless `found` can be read as `declared`.
 

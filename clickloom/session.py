@@ -1,20 +1,37 @@
-"""Creating a Spark session, and running independent jobs side by side in it."""
+"""Creating a Spark session, tuning it for a while, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# For tables with one folder per day.
+DAY_FOLDER_SETTINGS = {
+    # A small result still has a file for every day, which one task would write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # A task that holds few days writes them as they come, instead of sorting all its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A few months of folders are listed sooner without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **DAY_FOLDER_SETTINGS,
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them; any session will do."""
@@ -22,6 +39,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves unset, until the last block that wants them has ended."""
+    with _lock:
+        applied = [key for key in settings if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _open_blocks[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in applied:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 

@@ -1,5 +1,6 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+from copy import copy
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark skips the entries that start with a dot or an underscore.
+_VISIBLE = "[!._]*"
 
 
 class Folder:
@@ -15,30 +18,50 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._to_path = self._hadoop.Path
         self._root = self._to_path(self.path)
         self._storage = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._root = self._to_path(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._storage.exists(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._storage.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """What the folder holds, sorted, without hidden entries."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._storage.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(status.getPath().getName() for status in self._listing())
+
+    def count(self) -> int:
+        """How many names there are, without fetching each."""
+        return len(self._listing())
+
+    def signature(self) -> str:
+        """A text that changes when Spark adds to the folder or replaces it, as every write names its files anew."""
+        listing = self._listing()
+        return f"{len(listing)}:{listing[0].getPath().getName()}" if len(listing) else ""
+
+    def any_file(self) -> str | None:
+        """The path of one data file at or below this path, found without listing the whole tree."""
+        if self._storage.isFile(self._root):
+            return self.path
+        below = ((self / status.getPath().getName()).any_file() for status in self._listing())
+        return next(filter(None, below), None)
 
     def partition_names(self, column: str) -> list[str]:
         """The names of the subfolders that hold one value of `column` each."""
         return [name for name in self.names() if name.startswith(f"{column}=")]
 
     def read_text(self, name: str) -> str:
-        stream = self._storage.open(self._to_path(self._root, name))
+        stream = self._storage.open((self / name)._root)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -46,22 +69,25 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._to_path(self._root, f".{name}.draft")
-        stream = self._storage.create(draft, True)
+        draft = self / f".{name}.draft"
+        stream = self._storage.create(draft._root, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self._rename(draft, self._to_path(self._root, name))
+        draft._rename(self / name)
 
     def move_into(self, target: "Folder") -> None:
         """Make this folder a subfolder of `target`, in one step."""
         self._storage.mkdirs(target._root)
-        self._rename(self._root, self._to_path(target._root, self._root.getName()))
+        self._rename(target / self._root.getName())
+
+    def _rename(self, target: "Folder") -> None:
+        if target.exists() or not self._storage.rename(self._root, target._root):
+            raise FileExistsError(f"cannot create {target.path}: is another run writing there?")
 
-    def _rename(self, source, target) -> None:
-        if self._storage.exists(target) or not self._storage.rename(source, target):
-            raise FileExistsError(f"cannot create {target.toString()}: is another run writing there?")
+    def _listing(self):
+        return self._storage.listStatus(self._root, self._hadoop.GlobFilter(_VISIBLE)) if self.exists() else []
 
 
 def partition_value(path: str) -> str:

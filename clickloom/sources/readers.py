@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.schemas import INPUT_TABLES, check_schema
+from clickloom.schemas import INPUT_TABLES, check_schema, in_order
+from clickloom.sources.files import Folder
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -12,10 +13,10 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     The check looks at one file's footer. A later file with a wrong type fails the scan itself.
     """
     rows = spark.read.schema(schema).parquet(path)
-    for file in rows.inputFiles()[:1]:
+    if file := Folder(spark, path).any_file():
         in_file = StructType([field for field in schema if f"/{field.name}=" not in file])
         check_schema(spark.read.parquet(file).schema, in_file)
-    return rows.select(*schema.names)
+    return in_order(rows, schema.names)
 
 
 def input_path(data_dir: str, name: str) -> str:

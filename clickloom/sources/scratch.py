@@ -16,6 +16,8 @@ from clickloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -37,6 +39,13 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_sized(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the bytes of the rows' values: they are stored plain, so the files tell that."""
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, label))
+    stored = _write_and_read(rows, folder.path, **_PLAIN_PARQUET)
+    return stored, folder.size()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
     """A new folder that is removed when the block ends."""
@@ -62,8 +71,8 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_own(Folder(spark, path))
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

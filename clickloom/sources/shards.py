@@ -1,6 +1,8 @@
 """Finding the daily shard that a run asks for."""
 
+import re
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 from typing import Any
 from zoneinfo import ZoneInfo
 
@@ -16,6 +18,8 @@ from clickloom.sources.readers import read_checked
 
 DAY_PLACEHOLDER = "{day}"
 
+_ONE_SHARD = StructType([field for field in RAW_EVENTS if field.name != SHARD])
+
 
 def resolve_run_day(run_date: str | None = None, now: datetime | None = None, zone: str = SITE_TIME_ZONE) -> str:
     """The shard to load: `run_date` as given, or else yesterday in the site's time zone, as YYYYMMDD.
@@ -45,8 +49,7 @@ def read_shard(spark: SparkSession, export: str, day: str) -> DataFrame | None:
     if DAY_PLACEHOLDER not in export:
         one_shard = one_shard / f"{SHARD}={day}"
     if one_shard.exists():
-        without_day = StructType([field for field in RAW_EVENTS if field.name != SHARD])
-        shard = read_checked(spark, one_shard.path, without_day).select(F.lit(day).alias(SHARD), "*")
+        shard = read_checked(spark, one_shard.path, _ONE_SHARD).select(F.lit(day).alias(SHARD), "*")
     elif Folder(spark, export).exists():
         shard = read_checked(spark, export, RAW_EVENTS).where(F.col(SHARD) == day)
     else:
@@ -54,6 +57,17 @@ def read_shard(spark: SparkSession, export: str, day: str) -> DataFrame | None:
     return None if shard.isEmpty() else shard
 
 
+def read_export(spark: SparkSession, export: str) -> DataFrame:
+    """All shards of an export that is laid out as `read_shard` describes. A filter on shard_day prunes them."""
+    if DAY_PLACEHOLDER not in export:
+        return read_checked(spark, export, RAW_EVENTS)
+    parent, _, prefix = export.partition(DAY_PLACEHOLDER)[0].rpartition("/")
+    matches = (re.match(re.escape(prefix) + "([0-9]{8})", name) for name in Folder(spark, parent or ".").names())
+    shards = (read_shard(spark, export, day) for day in sorted({match[1] for match in matches if match}))
+    no_rows = spark.read.schema(RAW_EVENTS).parquet()
+    return reduce(DataFrame.unionByName, (shard for shard in shards if shard is not None), no_rows)
+
+
 def distinct_days(rows: DataFrame, day: Column | str) -> list[Any]:
     """The non-null values of a day column, in order. There is at most one for each day of history."""
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value is not None)

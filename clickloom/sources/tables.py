@@ -5,20 +5,18 @@ Loads go to `ShardFolders`, where a day's folder is replaced or added to. Derive
 delete the old table before the new one exists.
 """
 
-import hashlib
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from clickloom.schemas import FLAT_EVENTS, SHARD, check_schema
+from clickloom.schemas import FLAT_EVENTS, SHARD, check_schema, in_order
+from clickloom.session import DAY_FOLDER_SETTINGS, tuned
 from clickloom.sources.files import Folder, partition_value, text_partition
 from clickloom.sources.scratch import new_folder
 
@@ -46,23 +44,22 @@ class ShardFolders:
 
         Files are staged first and each folder is moved in whole, so a failed write loads nothing.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        _write_folders(self._widened(rows), self.folder, SHARD, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever their shards already hold. Appending twice doubles them."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        _write_folders(self._widened(rows), self.folder, SHARD, "append")
 
     def fingerprints(self) -> dict[str, str]:
         """For each shard a text that changes whenever its files do."""
-        files = (unquote(file).rpartition("/") for file in self.read().inputFiles())
-        return _fingerprints((partition_value(folder), name) for folder, _, name in files)
+        return {partition_value(name): (self.folder / name).signature() for name in self.folder.partition_names(SHARD)}
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _widened(self, rows: DataFrame) -> DataFrame:
         # Columns are matched by name, and those that the rows lack are filled with typed nulls.
         check_schema(rows.schema, self.schema)
         absent = set(self.schema.names).difference(rows.columns)
-        widened = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in absent})
-        return widened.select(*self.schema.names).write.partitionBy(SHARD)
+        nulls = {name: F.lit(None).cast(self.schema[name].dataType) for name in absent}
+        return in_order(rows.withColumns(nulls), self.schema.names)
 
 
 @dataclass(frozen=True)
@@ -91,11 +88,16 @@ class VersionedTable:
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self._versions = self.folder / "_versions"
+        self._last_read = _UNPUBLISHED
 
     def current(self) -> Version:
         """The latest version; its number is 0 until something is published."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else _UNPUBLISHED
+        number = self._last_read.number or self._versions.count()
+        while (self._versions / _version_file(number + 1)).exists():
+            number += 1
+        if number != self._last_read.number:
+            self._last_read = Version(**json.loads(self._versions.read_text(_version_file(number))))
+        return self._last_read
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -109,8 +111,15 @@ class VersionedTable:
         return sorted(set(map(partition_value, self.current().folders)))
 
     def fingerprints(self) -> dict[str, str]:
-        """For each partition a text that changes whenever it is written."""
-        return _fingerprints((partition_value(folder), folder) for folder in self.current().folders)
+        """For each partition a text that changes whenever it is written: the folder that it gained last."""
+        return {partition_value(folder): folder for folder in self.current().folders}
+
+    def superseded(self) -> list[str]:
+        """The paths that the latest version does not use. They may be removed while no job is running."""
+        writes = self.folder.names()
+        if self.partition_by:
+            writes = [f"{write}/{name}" for write in writes for name in (self.folder / write).names()]
+        return [f"{self.folder.path}/{name}" for name in sorted(set(writes).difference(self.current().folders))]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The latest version, or some of its partitions. Later writes do not change the result."""
@@ -137,7 +146,8 @@ class VersionedTable:
         Pass `arranged` to save a shuffle if the rows still lie as they were read from this table.
         """
         version = self.current()
-        kept = sorted(set(version.folders).difference(_folders_of(version, partitions)))
+        replaced = set(_folders_of(version, partitions))
+        kept = [folder for folder in version.folders if folder not in replaced]
         self._publish(rows if arranged else self.arrange(rows), version, kept, notes)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -148,13 +158,13 @@ class VersionedTable:
         name = f"write={base.number + 1}-{uuid.uuid4().hex}"
         target = self.folder / name
         if self.partition_by:
-            rows.write.partitionBy(self.partition_by).parquet(target.path)
+            _write_folders(rows, target, self.partition_by, "error")
             written = [f"{name}/{partition}" for partition in target.partition_names(self.partition_by)]
         else:
             rows.write.parquet(target.path)
             written = [name]
         version = Version(base.number + 1, rows.schema.jsonValue(), kept + written, {**base.notes, **(notes or {})})
-        self._versions.create_text(f"{version.number:010}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
 def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> VersionedTable:
@@ -186,11 +196,8 @@ def refresh(target: VersionedTable, source: VersionedTable, build: Callable[[Dat
     return True
 
 
-def _fingerprints(names: Iterable[tuple[str, str]]) -> dict[str, str]:
-    digests = defaultdict(hashlib.sha256)
-    for partition, name in sorted(names):
-        digests[partition].update(name.encode())
-    return {partition: digest.hexdigest() for partition, digest in digests.items()}
+def _version_file(number: int) -> str:
+    return f"{number:010}.json"
 
 
 def _folders_of(version: Version, partitions: Iterable[Any]) -> list[str]:
@@ -198,11 +205,17 @@ def _folders_of(version: Version, partitions: Iterable[Any]) -> list[str]:
     return [folder for folder in version.folders if partition_value(folder) in wanted]
 
 
+def _write_folders(rows: DataFrame, root: Folder, partition_by: str, mode: str) -> None:
+    with tuned(rows.sparkSession, DAY_FOLDER_SETTINGS):
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(root.path, mode, partition_by)
+
+
 def _read_folders(root: Folder, folders: list[str], schema: StructType, partition_by: str | None) -> DataFrame:
     reader = root.spark.read.schema(schema)
     if not folders:
         return reader.parquet()
-    rows = reader.option("basePath", root.path).parquet(*(f"{root.path}/{folder}" for folder in folders))
+    with tuned(root.spark, DAY_FOLDER_SETTINGS):
+        rows = reader.option("basePath", root.path).parquet(*(f"{root.path}/{folder}" for folder in folders))
     if partition_by and schema[partition_by].dataType == StringType():
         rows = rows.withColumn(partition_by, text_partition(partition_by))
-    return rows.select(*schema.names)
+    return in_order(rows, schema.names)

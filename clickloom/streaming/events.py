@@ -8,22 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.dates import day_number
 from clickloom.functions.measures import count_visitors
-from clickloom.operators.events import PACKED_IDENTITY, deliveries, unpack
+from clickloom.operators.events import NESTED_IDENTITY, PACKED_IDENTITY, deliveries, unpack
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.skew import null_safe_join
-from clickloom.schemas import FLAT_EVENTS, SHARD, TIMESTAMP
+from clickloom.schemas import FLAT_EVENTS, RAW_EVENTS, SHARD, TIMESTAMP
 from clickloom.sources.files import text_partition
-from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import new_folder, staged
 from clickloom.sources.tables import Notes, VersionedTable, new_table
-from clickloom.streaming.feeds import replay
+from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import checkpoint_of, each_batch_once
 
 
 def stream_flatten_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten export files as they land, and count what the flat table then holds per shard and parameter."""
     path = new_folder(spark, "flat")
-    replay(read_input(spark, data_dir, "raw_events"), partial(keep_flat_table, path=path))
+    replay_input(spark, data_dir, "raw_events", RAW_EVENTS.names, partial(keep_flat_table, path=path))
     flat = spark.read.schema(FLAT_EVENTS).parquet(path)
     return flat.groupBy(text_partition(SHARD).alias(SHARD), "event_params_key").agg(
         F.count("*").alias("flat_rows"),
@@ -36,8 +35,7 @@ def stream_flatten_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event on once, however often and however late it is delivered again."""
     events = new_table(spark, "events", "day")
-    raw = read_input(spark, data_dir, "raw_events").drop("event_params", "privacy_info", "user_ltv")
-    replay(raw, partial(keep_distinct_events, events=events))
+    replay_input(spark, data_dir, "raw_events", NESTED_IDENTITY, partial(keep_distinct_events, events=events))
     return events.read().drop("day")
 
 

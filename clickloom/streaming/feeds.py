@@ -1,42 +1,72 @@
 """Reading a landing folder as a stream, and replaying stored rows through a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from clickloom.functions.dates import day_number
+from clickloom.operators.skew import spread
 from clickloom.schemas import TIMESTAMP
+from clickloom.session import DAY_FOLDER_SETTINGS, tuned
+from clickloom.sources.readers import input_path, read_input
 from clickloom.sources.scratch import temporary_folder
 
+StreamJob = Callable[[DataFrame], DataStreamWriter]
+
 # Keeps a backlog from being taken in one batch.
 FILES_PER_BATCH = 5_000
+# Spark would otherwise skip a file that lands with a modification time a week before the newest.
+ANY_FILE_AGE = "36500d"
 REPLAY_DELIVERIES = 3
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in `path`, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_landing(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH, names: str = "*"
+) -> DataFrame:
+    """The Parquet files that land in `path` and match the pattern `names`, as a stream with a declared schema."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE, "pathGlobFilter": names}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def run_until_caught_up(writer: DataStreamWriter) -> None:
+    """Start a job from its checkpoint, and stop it once it has taken in what has landed."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay_input(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], job: StreamJob) -> None:
+    """Stream these columns of an input table through a job, in several batches and with a restart in between.
+
+    A table of many files is streamed where it lies. Only one with too few is copied, to cut it up.
+    """
+    rows = read_input(spark, data_dir, table)
+    files = rows.inputFiles()
+    if len(files) < REPLAY_DELIVERIES:
+        replay(rows.select(*columns), job)
+        return
+    for names in (min(files).rpartition("/")[2], "*"):
+        stream = read_landing(spark, input_path(data_dir, table), rows.schema, len(files) // 2, names)
+        run_until_caught_up(job(stream.select(*columns)))
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], delivery: Column | None = None) -> None:
-    """Let stored rows land as files in several deliveries, by default equally large and in order of time.
+def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> None:
+    """Let rows land as files in several deliveries: one per value of `by`, or equally large and in order of time.
 
-    The job is started when a delivery has landed and stops once it has caught up, so from the second
-    delivery on it resumes from its checkpoint. Select the columns that the job reads, as they are copied.
+    The job runs after each delivery, so from the second on it resumes from its checkpoint.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         staged, landing = folder / "staged", folder / "landing"
-        numbered = rows.withColumn("delivery", _time_order(rows) if delivery is None else delivery)
-        numbered.write.partitionBy("delivery").parquet(staged.path)
+        numbered = rows.withColumn("delivery", _time_order(rows) if by is None else F.col(by))
+        with tuned(spark, DAY_FOLDER_SETTINGS):
+            spread(numbered, day_number(TIMESTAMP)).write.partitionBy("delivery").parquet(staged.path)
         if not staged.names():
             rows.write.parquet((staged / "empty").path)
         for name in staged.names():
             (staged / name).move_into(landing)
-            stream = read_landing(spark, f"{landing.path}/*", rows.schema)
-            job(stream).trigger(availableNow=True).start().awaitTermination()
+            run_until_caught_up(job(read_landing(spark, f"{landing.path}/*", rows.schema)))
 
 
 def _time_order(rows: DataFrame) -> Column:

@@ -24,10 +24,9 @@ from clickloom.operators.marts import (
 from clickloom.operators.params import PAGE_LOCATION
 from clickloom.operators.skew import per_visitor
 from clickloom.schemas import COMPANY, FACT_DAY, PAGE, TIMESTAMP, VISITOR
-from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import staged
 from clickloom.sources.tables import Notes, VersionedTable, new_table, refresh
-from clickloom.streaming.feeds import replay
+from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, checkpoint_of, each_batch_once
 
 WINDOW_LENGTH = HOUR
@@ -39,32 +38,32 @@ _EVENT = (FACT_DAY, TIMESTAMP, VISITOR, "event_name")
 def stream_main_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily mart of events, visitors and sessions current while fact rows are appended."""
     counts, mart = new_table(spark, "visitor_counts", "event_day"), new_table(spark, "main_mart", "event_day")
-    facts = read_input(spark, data_dir, "event_facts").select(*_EVENT, *MAIN_GRAIN[1:])
-    replay(facts, partial(keep_main_mart, counts=counts, mart=mart))
+    job = partial(keep_main_mart, counts=counts, mart=mart)
+    replay_input(spark, data_dir, "event_facts", [*_EVENT, *MAIN_GRAIN[1:]], job)
     return mart.read()
 
 
 def stream_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the content mart current, relabelling counted views when a reader's labels show up later that day."""
     counts, mart = new_table(spark, "reader_counts", "event_day"), new_table(spark, "content_mart", "event_day")
-    facts = read_input(spark, data_dir, "event_facts").select(*_EVENT, *CONTENT_GRAIN[1:])
-    replay(facts, partial(keep_content_mart, counts=counts, mart=mart))
+    job = partial(keep_content_mart, counts=counts, mart=mart)
+    replay_input(spark, data_dir, "event_facts", [*_EVENT, *CONTENT_GRAIN[1:]], job)
     return mart.read()
 
 
 def stream_company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the company dimension current while fact rows are appended."""
     dimension = new_table(spark, "company_dimension")
-    facts = read_input(spark, data_dir, "event_facts").select(FACT_DAY, TIMESTAMP, COMPANY, "user_plan")
-    replay(facts, partial(keep_company_dimension, dimension=dimension))
+    job = partial(keep_company_dimension, dimension=dimension)
+    replay_input(spark, data_dir, "event_facts", [FACT_DAY, TIMESTAMP, COMPANY, "user_plan"], job)
     return dimension.read()
 
 
 def stream_page_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each page's views per hour, for hours that start every quarter of an hour."""
     windows = new_table(spark, "page_windows", "day")
-    raw = read_input(spark, data_dir, "raw_events").select(TIMESTAMP, "event_name", "event_params")
-    replay(raw, partial(keep_page_windows, windows=windows))
+    job = partial(keep_page_windows, windows=windows)
+    replay_input(spark, data_dir, "raw_events", [TIMESTAMP, "event_name", "event_params"], job)
     return windows.read().drop("day")
 
 

@@ -14,10 +14,9 @@ from clickloom.operators.fact import SESSION, TRAFFIC_COLUMNS
 from clickloom.operators.journeys import VISIT_GAP
 from clickloom.operators.params import SESSION_ID, TRAFFIC, Param, logs_any, param_columns
 from clickloom.schemas import TIMESTAMP, VISITOR
-from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import staged
 from clickloom.sources.tables import Notes, VersionedTable, new_table, refresh
-from clickloom.streaming.feeds import replay
+from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, each_batch_once
 
 # The number of buckets is part of a table's layout, and cannot change once the table exists.
@@ -28,8 +27,8 @@ VISITOR_BUCKETS = 16
 def stream_session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each session's current source, medium and campaign up to date as events arrive."""
     sessions = new_table(spark, "sessions", "bucket")
-    raw = read_input(spark, data_dir, "raw_events").select(VISITOR, TIMESTAMP, "event_params")
-    replay(raw, partial(keep_session_traffic, sessions=sessions))
+    job = partial(keep_session_traffic, sessions=sessions)
+    replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_params"], job)
     traffic = [F.col(name)["value"].alias(name) for name in TRAFFIC_COLUMNS]
     return sessions.read().select(*SESSION, *traffic, "last_timestamp", "row_count")
 
@@ -37,16 +36,15 @@ def stream_session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the map from visitor to account up to date as sign-ins arrive."""
     sign_ins, identities = new_table(spark, "sign_ins", "bucket"), new_table(spark, "identities", "bucket")
-    raw = read_input(spark, data_dir, "raw_events").select(VISITOR, TIMESTAMP, "event_params")
-    replay(raw, partial(keep_identity_map, sign_ins=sign_ins, identities=identities))
+    job = partial(keep_identity_map, sign_ins=sign_ins, identities=identities)
+    replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_params"], job)
     return identities.read().drop("bucket")
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving events into visits by 30 minutes of silence, without relying on the logged session id."""
     visits = new_table(spark, "visits", "day")
-    raw = read_input(spark, data_dir, "raw_events").select(VISITOR, TIMESTAMP, "event_name")
-    replay(raw, partial(keep_visits, visits=visits))
+    replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_name"], partial(keep_visits, visits=visits))
     return visits.read().drop("day")
 
 

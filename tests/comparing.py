@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from clickloom.definitions import KEY_FUNCTION
 from clickloom.schemas import INPUT_TABLES
@@ -14,6 +16,24 @@ from clickloom.schemas import INPUT_TABLES
 SPARK_HASH_SEED = 42
 
 
+@dataclass(frozen=True)
+class Result:
+    """The column names and all rows of a DataFrame."""
+
+    columns: list[str]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Result":
+        return cls(rows.columns, rows.collect())
+
+    def by(self, *key: str) -> dict:
+        """The rows by a key of one or several columns, which must be unique."""
+        rows = dict(zip(map(itemgetter(*key), self.rows), self.rows, strict=True))
+        assert len(rows) == len(self.rows), f"{key} is not unique"
+        return rows
+
+
 def key_of(text: str) -> int:
     """The surrogate key of a text, computed without Spark."""
     return xxhash.xxh64_intdigest(text.encode(), SPARK_HASH_SEED) % 2**63
@@ -29,12 +49,17 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: Result, sql: str, db: duckdb.DuckDBPyConnection) -> None:
     """The result has the columns and, in any order, the rows that the SQL gives."""
-    expected = open_tables(data_dir).execute(sql)
+    expected = db.execute(sql)
     names = [column[0] for column in expected.description]
-    assert sorted(result.columns) == sorted(names)
-    assert_same_rows(result.select(*names).collect(), expected.fetchall())
+    assert sorted(result.columns) == sorted(names), f"found {result.columns}, expected {names}"
+    assert_same_rows(map(itemgetter(*names), result.rows), expected.fetchall())
+
+
+def assert_rows(found: DataFrame, *expected: Sequence) -> None:
+    """The DataFrame has just these rows, in any order."""
+    assert_same_rows(found.collect(), expected)
 
 
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -42,7 +67,7 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
     found, expected = sorted(map(tuple, found), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for left, right in zip(found, expected, strict=False):
         assert len(left) == len(right) and all(map(_equal, left, right)), f"found {left}, expected {right}"
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
 def _sort_key(row: tuple) -> tuple:
