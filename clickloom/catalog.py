@@ -1,4 +1,4 @@
-"""The jobs that can be run by name: every public function of `(spark, data_dir)` in the job packages."""
+"""What can be run by name: every function of `(spark, data_dir)` in the job packages, and the streams."""
 
 import inspect
 import pkgutil
@@ -7,10 +7,26 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.schemas import EVENT_FACTS, RAW_EVENTS
+from clickloom.streaming import events, marts, visitors
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOB_PACKAGES = ("plans", "quality", "reports", "streaming", "models")
 
+# The table that each stream keeps current, with the layout of the files that it takes in.
+STREAMS = {
+    "flat": (events.keep_flat_table, RAW_EVENTS),
+    "events": (events.keep_distinct_events, RAW_EVENTS),
+    "sessions": (visitors.keep_session_traffic, RAW_EVENTS),
+    "identities": (visitors.keep_identity_map, RAW_EVENTS),
+    "visits": (visitors.keep_visits, RAW_EVENTS),
+    "page_windows": (marts.keep_page_windows, RAW_EVENTS),
+    "main_mart": (marts.keep_main_mart, EVENT_FACTS),
+    "content_mart": (marts.keep_content_mart, EVENT_FACTS),
+    "company_dimension": (marts.keep_company_dimension, EVENT_FACTS),
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, package by package."""
@@ -21,5 +37,15 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def stores_tables(job: Job) -> bool:
+    """Whether the job takes an `output_dir` in which to keep the tables that it writes."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _is_job(value: object) -> bool:
-    return inspect.isfunction(value) and list(inspect.signature(value).parameters) == ["spark", "data_dir"]
+    return inspect.isfunction(value) and _required_parameters(value) == ["spark", "data_dir"]
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -1,4 +1,4 @@
-"""The command line: keep a warehouse up to date, query it, or run any job by name."""
+"""The command line: keep a warehouse up to date, query it, follow a stream, or run any job by name."""
 
 import argparse
 import inspect
@@ -8,12 +8,14 @@ from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.catalog import all_jobs
+from clickloom.catalog import STREAMS, all_jobs, stores_tables
 from clickloom.config import SITE_TIME_ZONE, AccountKeys
 from clickloom.plans.warehouse import Warehouse
 from clickloom.session import build_session
 from clickloom.sources.scratch import release_scratch
 from clickloom.sources.shards import read_export, resolve_run_day
+from clickloom.sources.tables import Output
+from clickloom.streaming.feeds import read_landing, run_until_caught_up
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,10 +62,20 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     add("catch-up", _catch_up, export)
     add("superseded", _superseded, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")
+    stream = add("stream", _stream)
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")
+    stream.add_argument("--tables", required=True, help="the folder for the stream's tables and checkpoint")
+    stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
     run = add("run", _run, output)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
-    return parser.parse_args(argv)
+    run.add_argument("--tables", help="the folder in which to keep the tables that the job writes")
+
+    arguments = parser.parse_args(argv)
+    if arguments.command == "run" and arguments.tables and not stores_tables(all_jobs()[arguments.job]):
+        parser.error(f"{arguments.job} keeps no tables; use --output for its result")
+    return arguments
 
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -91,9 +103,20 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take the files that have landed into a table, each exactly once."""
+    keep, schema = STREAMS[arguments.table]
+    writer = keep(read_landing(spark, arguments.landing, schema), Output(spark, arguments.tables))
+    if arguments.every:
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        run_until_caught_up(writer)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job on a folder of input tables."""
-    _deliver(all_jobs()[arguments.job](spark, arguments.data), arguments.output)
+    options = {"output_dir": arguments.tables} if arguments.tables else {}
+    _deliver(all_jobs()[arguments.job](spark, arguments.data, **options), arguments.output)
 
 
 def _loading_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:

@@ -18,7 +18,7 @@ from clickloom.operators.events import (
 )
 from clickloom.operators.running import fill_down
 from clickloom.operators.skew import per_visitor, with_group_values
-from clickloom.schemas import DEVICE_COLUMNS, EVENT_FACTS, FACT_DAY, TIMESTAMP, VISITOR
+from clickloom.schemas import DEVICE_COLUMNS, EVENT_FACTS, FACT_DAY, TIMESTAMP, VISITOR, in_order
 from clickloom.sources.scratch import materialize
 
 SESSION = (VISITOR, "session_id")
@@ -94,7 +94,8 @@ def stamp_keys(events: DataFrame) -> DataFrame:
         FACT_DAY: parse_day("event_date"),
         "event_ts_utc": utc_time(F.col(TIMESTAMP)),
     }
-    return events.withColumns(derived).withColumnsRenamed(TRAFFIC_COLUMNS).select(*EVENT_FACTS.names, *MERGE_COLUMNS)
+    facts = events.withColumns(derived).withColumnsRenamed(TRAFFIC_COLUMNS)
+    return in_order(facts, [*EVENT_FACTS.names, *MERGE_COLUMNS])
 
 
 def as_deliveries(facts: DataFrame) -> DataFrame:

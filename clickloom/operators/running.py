@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.config import SLICE_SECONDS
 from clickloom.functions.dates import SECOND, slice_start
 from clickloom.functions.picks import stamped
+from clickloom.operators.skew import shuffle_partitions
 from clickloom.schemas import TIMESTAMP
 
 _SLICE = "_slice"
@@ -38,7 +39,9 @@ def with_running(
         earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         slices = rows.groupBy(*by, _SLICE).agg(*(merge(name).alias(name) for name, merge in aggregates.items()))
         inherited = slices.withColumns({name: merge(name).over(earlier) for name, merge in aggregates.items()})
-        rows, by = rows.unionByName(inherited, allowMissingColumns=True), [*by, _SLICE]
+        by = [*by, _SLICE]
+        # One key's rows compress so well that Spark, left to itself, would merge the slices into few tasks again.
+        rows = rows.unionByName(inherited, allowMissingColumns=True).repartition(shuffle_partitions(rows), *by)
 
     so_far = Window.partitionBy(*by).orderBy(*order)
     if not include_current:

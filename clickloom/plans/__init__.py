@@ -1,6 +1,6 @@
 """Jobs that load, build and maintain the stored tables.
 
-A function of `(spark, data_dir)` runs one job from the input tables in `data_dir`, writes into a new
-folder on shared storage, and returns what it reads back. The functions it is made of take the
-tables of a standing warehouse instead.
+A function of `(spark, data_dir, output_dir)` runs one job from the input tables in `data_dir`, writes
+its tables into `output_dir`, by default a new scratch folder, and returns what it reads back. The
+functions it is made of take the tables of a standing warehouse instead.
 """

@@ -17,50 +17,57 @@ from clickloom.operators.marts import (
 )
 from clickloom.operators.skew import per_visitor
 from clickloom.plans.quarantine import with_quarantine
-from clickloom.schemas import EVENT_FACTS, FACT_DAY
+from clickloom.schemas import EVENT_FACTS, FACT_DAY, in_order
 from clickloom.sources.readers import read_input
-from clickloom.sources.tables import publish
+from clickloom.sources.tables import Output
 
 
-def event_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_fact_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fact from the flat table: pivot parameters, fill traffic, backfill accounts and stamp keys."""
-    return _publish_from(read_input(spark, data_dir, "flat_events"), _published_fact, "fact", FACT_DAY)
+    flat = read_input(spark, data_dir, "flat_events")
+    return _publish_from(flat, Output(spark, output_dir), _published_fact, "fact", FACT_DAY)
 
 
-def raw_to_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_event_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fact straight from the nested export, without a row per parameter in between."""
-    return _publish_from(read_input(spark, data_dir, "raw_events"), _published_fact, "fact", FACT_DAY)
+    raw = read_input(spark, data_dir, "raw_events")
+    return _publish_from(raw, Output(spark, output_dir), _published_fact, "fact", FACT_DAY)
 
 
-def main_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily mart of events, visitors and sessions from the stored fact."""
-    return publish(main_mart(read_input(spark, data_dir, "event_facts")), "main_mart", "event_day")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("main_mart", main_mart(facts), "event_day")
 
 
-def raw_to_main_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_main_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily mart of events, visitors and sessions from the export, without storing the fact."""
-    return _publish_from(read_input(spark, data_dir, "raw_events"), main_mart_of_export, "main_mart", "event_day")
+    raw = read_input(spark, data_dir, "raw_events")
+    return _publish_from(raw, Output(spark, output_dir), main_mart_of_export, "main_mart", "event_day")
 
 
-def content_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily mart of page views and readers from the stored fact."""
-    return publish(content_mart(read_input(spark, data_dir, "event_facts")), "content_mart", "event_day")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("content_mart", content_mart(facts), "event_day")
 
 
-def raw_to_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_content_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily mart of page views and readers from the export, without storing the fact."""
-    return _publish_from(read_input(spark, data_dir, "raw_events"), content_mart_of_export, "content_mart", "event_day")
+    raw = read_input(spark, data_dir, "raw_events")
+    return _publish_from(raw, Output(spark, output_dir), content_mart_of_export, "content_mart", "event_day")
 
 
-def company_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_dimension_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each company's latest plan, first and last day and event volume from the stored fact."""
-    return publish(company_dimension(read_input(spark, data_dir, "event_facts")), "company_dimension")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("company_dimension", company_dimension(facts))
 
 
-def raw_to_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_company_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the company dimension from the export, counting each event once however often it came."""
     raw = read_input(spark, data_dir, "raw_events")
-    return _publish_from(raw, lambda rows: company_dimension(company_events(rows)), "company_dimension")
+    return _publish_from(raw, Output(spark, output_dir), company_dimension_of_export, "company_dimension")
 
 
 def main_mart_of_export(rows: DataFrame) -> DataFrame:
@@ -81,11 +88,16 @@ def content_mart_of_export(rows: DataFrame) -> DataFrame:
     return content_totals(per_visitor(valid_deliveries(rows), count, counted=rows))
 
 
+def company_dimension_of_export(rows: DataFrame) -> DataFrame:
+    """The company dimension of nested or flat rows."""
+    return company_dimension(company_events(rows))
+
+
 def _published_fact(rows: DataFrame) -> DataFrame:
-    return build_fact(rows).select(*EVENT_FACTS.names)
+    return in_order(build_fact(rows), EVENT_FACTS.names)
 
 
 def _publish_from(
-    rows: DataFrame, build: Callable[[DataFrame], DataFrame], name: str, partition_by: str | None = None
+    rows: DataFrame, output: Output, build: Callable[[DataFrame], DataFrame], name: str, partition_by: str | None = None
 ) -> DataFrame:
-    return with_quarantine(rows, lambda: publish(build(rows), name, partition_by))
+    return with_quarantine(rows, output, lambda: output.publish(name, build(rows), partition_by))

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.measures import total
 from clickloom.operators.fact import with_event_day
-from clickloom.plans.loads import load_shards
+from clickloom.plans.loads import load_missing
 from clickloom.plans.warehouse import Warehouse
 from clickloom.schemas import SHARD
 from clickloom.sources.readers import input_path, read_input
-from clickloom.sources.scratch import new_folder
 from clickloom.sources.shards import newest_shard
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the daily job for the newest shard, on a flat table that holds the older ones, and total each table."""
     raw = read_input(spark, data_dir, "raw_events")
     day = newest_shard(raw)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    load_shards(warehouse.flat, raw.where(F.col(SHARD) < day))
+    warehouse = Warehouse(spark, output_dir)
+    load_missing(warehouse.flat, raw.where(F.col(SHARD) < day))
     if day:
         warehouse.run_day(input_path(data_dir, "raw_events"), day)
     else:
@@ -28,14 +27,14 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(warehouse)
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop the job between fact and marts, start it again, and show day by day that the tables agree."""
-    raw, root = read_input(spark, data_dir, "raw_events"), new_folder(spark, "warehouse")
-    stopped = Warehouse(spark, root)
-    load_shards(stopped.flat, raw)
+    raw = read_input(spark, data_dir, "raw_events")
+    stopped = Warehouse(spark, output_dir)
+    load_missing(stopped.flat, raw)
     stopped.publish_fact()
 
-    restarted = Warehouse(spark, root)
+    restarted = Warehouse(spark, stopped.root)
     restarted.catch_up(raw)
     return daily_totals(restarted)
 

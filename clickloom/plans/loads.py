@@ -10,14 +10,14 @@ from clickloom.operators.skew import spread
 from clickloom.plans.quarantine import with_quarantine
 from clickloom.schemas import RAW_EVENTS, SHARD
 from clickloom.sources.readers import read_input
-from clickloom.sources.scratch import materialize, new_folder
+from clickloom.sources.scratch import materialize
 from clickloom.sources.shards import in_shards, requested_day, shard_days, with_reissues
-from clickloom.sources.tables import ShardFolders
+from clickloom.sources.tables import Output, ShardFolders
 
 
-def flatten_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_shard_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten every shard to one row per event parameter, write each to its day's folder and read the table."""
-    flat = _new_flat_table(spark)
+    flat = Output(spark, output_dir).shards("flat")
     load_shards(flat, read_input(spark, data_dir, "raw_events"))
     return flat.read()
 
@@ -34,9 +34,10 @@ def run_day_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scheduled_append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_append_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the requested shards by appending, to show how retries multiply rows under that rule."""
-    day_folders, flat = ShardFolders(spark, new_folder(spark, "day-folders")), _new_flat_table(spark)
+    output = Output(spark, output_dir)
+    day_folders, flat = output.shards("day_folders"), output.shards("flat")
     requests, raw = read_input(spark, data_dir, "run_requests"), read_input(spark, data_dir, "raw_events")
     loads = append_requested(requests, raw, day_folders, flat)
     return loads.join(_rows_per_shard(day_folders.read(), "folder_rows"), SHARD).join(
@@ -44,10 +45,10 @@ def scheduled_append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Inspect each shard, and pass on whole those whose event dates can all be read, and nothing of the others."""
-    raw = read_input(spark, data_dir, "raw_events")
-    accepted = ShardFolders(spark, new_folder(spark, "accepted"), RAW_EVENTS)
+    raw, output = read_input(spark, data_dir, "raw_events"), Output(spark, output_dir)
+    accepted = output.shards("accepted", RAW_EVENTS)
 
     def admit() -> DataFrame:
         findings = materialize(shard_findings(raw), "findings")
@@ -55,22 +56,22 @@ def shard_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         published = _rows_per_shard(accepted.read(), "published_rows")
         return findings.join(published, SHARD, "left").fillna({"published_rows": 0})
 
-    return with_quarantine(raw, admit)
+    return with_quarantine(raw, output, admit)
 
 
-def reissued_shard_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def reissued_shard_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load shards that were exported again over their first versions, and count what the table then holds."""
     reissues = read_input(spark, data_dir, "reissued_events")
-    flat = _new_flat_table(spark)
+    flat = Output(spark, output_dir).shards("flat")
     load_shards(flat, read_input(spark, data_dir, "raw_events"))
     load_shards(flat, reissues)
     return _volume(flat, "event_name").withColumn("reissued", F.col(SHARD).isin(shard_days(reissues)))
 
 
-def shard_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the shards that the flat table lacks, in a run that stops after a week's worth and is resumed."""
     raw, reissues = read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "reissued_events")
-    flat = _new_flat_table(spark)
+    flat = Output(spark, output_dir).shards("flat")
     flat.replace_days(spread(read_input(spark, data_dir, "flat_events"), SHARD))
     present, reissued = flat.days(), shard_days(reissues)
 
@@ -81,9 +82,9 @@ def shard_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return _volume(flat).select(SHARD, origin.otherwise("export").alias("origin"), "flat_rows", "visitors")
 
 
-def flat_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_schema_widening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append loads in the narrow layout to the wide flat table, and count how full the columns are per shard."""
-    flat = _new_flat_table(spark)
+    flat = Output(spark, output_dir).shards("flat")
     flat.append(spread(read_input(spark, data_dir, "flat_events"), SHARD))
     flat.append(flatten_narrow(spread(read_input(spark, data_dir, "raw_events"), SHARD)))
     return flat.read().groupBy(SHARD).agg(
@@ -137,10 +138,6 @@ def shard_findings(raw: DataFrame) -> DataFrame:
     return findings.withColumn("accepted", F.col("bad_dates") == 0)
 
 
-def _new_flat_table(spark: SparkSession) -> ShardFolders:
-    return ShardFolders(spark, new_folder(spark, "flat"))
-
-
 def _rows_per_shard(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(SHARD).agg(F.count("*").alias(name))
 

@@ -5,40 +5,47 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators.companies import company_dimension, fill_from_sheet, plan_periods
 from clickloom.operators.dimensions import device_lookup, event_lookup, geo_lookup, page_lookup, traffic_lookup
 from clickloom.sources.readers import read_input
-from clickloom.sources.tables import publish
+from clickloom.sources.tables import Output
 
 
-def traffic_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish source, medium and campaign for each traffic key."""
-    return publish(traffic_lookup(read_input(spark, data_dir, "event_facts")), "traffic_dimension")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("traffic_dimension", traffic_lookup(facts))
 
 
-def geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the place names, from continent to metro area, for each place key."""
-    return publish(geo_lookup(read_input(spark, data_dir, "event_facts")), "geo_dimension")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("geo_dimension", geo_lookup(facts))
 
 
-def event_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the name for each event key, with the days on which it was seen."""
-    return publish(event_lookup(read_input(spark, data_dir, "event_facts")), "event_dimension")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("event_dimension", event_lookup(facts))
 
 
-def device_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the device fields for each device key."""
-    return publish(device_lookup(read_input(spark, data_dir, "raw_events")), "device_dimension")
+    raw = read_input(spark, data_dir, "raw_events")
+    return Output(spark, output_dir).publish("device_dimension", device_lookup(raw))
 
 
-def page_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish host, clean address and path for each page key."""
-    return publish(page_lookup(read_input(spark, data_dir, "raw_events")), "page_dimension")
+    raw = read_input(spark, data_dir, "raw_events")
+    return Output(spark, output_dir).publish("page_dimension", page_lookup(raw))
 
 
-def company_sheet_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_sheet_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the company dimension with tier, segment and manager filled from the hand-kept sheet."""
     companies = company_dimension(read_input(spark, data_dir, "event_facts")).drop("current_plan", "first_seen")
-    return publish(fill_from_sheet(companies, read_input(spark, data_dir, "company_sheet")), "company_dimension")
+    filled = fill_from_sheet(companies, read_input(spark, data_dir, "company_sheet"))
+    return Output(spark, output_dir).publish("company_accounts", filled)
 
 
-def company_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_plan_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each company's plans as validity periods, where the dimension holds only the latest."""
-    return publish(plan_periods(read_input(spark, data_dir, "event_facts")), "company_plan_history")
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("company_plan_history", plan_periods(facts))

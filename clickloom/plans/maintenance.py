@@ -15,13 +15,13 @@ from clickloom.plans.quarantine import with_quarantine
 from clickloom.schemas import COMPANY, FACT_DAY, SHARD, TIMESTAMP, VISITOR
 from clickloom.sources.readers import read_input
 from clickloom.sources.shards import distinct_days, in_shards, newest_shard, shard_days, with_reissues
-from clickloom.sources.tables import VersionedTable, new_table, publish
+from clickloom.sources.tables import Output, VersionedTable
 
 
-def fact_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_daily_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fact without the newest shard, then merge that shard in rather than rebuild all history."""
-    raw = read_input(spark, data_dir, "raw_events")
-    fact = new_table(spark, "fact", FACT_DAY)
+    raw, output = read_input(spark, data_dir, "raw_events"), Output(spark, output_dir)
+    fact = output.table("fact", FACT_DAY)
 
     def build_and_merge() -> DataFrame:
         day = newest_shard(raw)
@@ -30,13 +30,13 @@ def fact_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_event_day(fact.read())
 
     traffic = [F.col(stored).alias(name) for name, stored in TRAFFIC_COLUMNS.items()]
-    merged = with_quarantine(raw, build_and_merge)
+    merged = with_quarantine(raw, output, build_and_merge)
     return merged.select(VISITOR, TIMESTAMP, "event_name", "event_day", "session_id", *traffic, "user_id")
 
 
-def fact_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_identity_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry the export's sign-ins back into the stored fact, keeping the first account of each row for audit."""
-    fact = new_table(spark, "fact", FACT_DAY)
+    fact = Output(spark, output_dir).table("fact", FACT_DAY)
     fact.overwrite(read_input(spark, data_dir, "event_facts").withColumn("old_user_id", F.col("user_id")))
     account = Param(DEFAULT_ACCOUNT_KEYS.user_id, "user_id").of_nested_row()
     merge_sign_ins(fact, read_input(spark, data_dir, "raw_events").select(VISITOR, account))
@@ -44,35 +44,37 @@ def fact_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read().select("fact_id", VISITOR, TIMESTAMP, "old_user_id", "user_id", changed.alias("changed"))
 
 
-def fact_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_history_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the fact anew without the copies that repeated appends left. The old table is only read."""
-    return publish(merge_copies(read_input(spark, data_dir, "event_facts")), "fact", FACT_DAY)
+    facts = read_input(spark, data_dir, "event_facts")
+    return Output(spark, output_dir).publish("fact", merge_copies(facts), FACT_DAY)
 
 
-def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a daily mart, then rewrite just the days that the reissued shards touch."""
     raw, reissues = read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "reissued_events")
-    mart = new_table(spark, "company_mart", "event_day")
+    output = Output(spark, output_dir)
+    mart = output.table("company_mart", "event_day")
 
     def build_and_restate() -> DataFrame:
         mart.overwrite(company_mart(raw))
         restate_mart(mart, raw, reissues)
         return mart.read()
 
-    return with_quarantine(with_reissues(raw, reissues, shard_days(reissues)), build_and_restate)
+    return with_quarantine(with_reissues(raw, reissues, shard_days(reissues)), output, build_and_restate)
 
 
-def company_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the company dimension from the stored fact, then upsert the events of the flat table."""
-    flat = read_input(spark, data_dir, "flat_events")
-    dimension = new_table(spark, "company_dimension")
+    flat, output = read_input(spark, data_dir, "flat_events"), Output(spark, output_dir)
+    dimension = output.table("company_totals")
 
     def build_and_upsert() -> DataFrame:
         dimension.overwrite(company_totals(read_input(spark, data_dir, "event_facts")))
         upsert_companies(dimension, flat, batch="flat_events")
         return with_current_plan(dimension.read())
 
-    return with_quarantine(flat, build_and_upsert)
+    return with_quarantine(flat, output, build_and_upsert)
 
 
 def company_mart(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:

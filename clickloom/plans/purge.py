@@ -11,12 +11,13 @@ from clickloom.quality.traffic import automated_visitors
 from clickloom.schemas import FACT_DAY
 from clickloom.sources.readers import read_input
 from clickloom.sources.shards import distinct_days
-from clickloom.sources.tables import VersionedTable, new_table, refresh
+from clickloom.sources.tables import Output, VersionedTable, refresh
 
 
-def automated_visitor_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def automated_visitor_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the automated visitors out of the stored fact and its main mart, and show each day before and after."""
-    fact, mart = new_table(spark, "fact", FACT_DAY), new_table(spark, "main_mart", "event_day")
+    output = Output(spark, output_dir)
+    fact, mart = output.table("fact", FACT_DAY), output.table("main_mart", "event_day")
     fact.overwrite(read_input(spark, data_dir, "event_facts"))
     refresh(mart, fact, main_mart)
     before = _daily_volume(mart.read(), "before")

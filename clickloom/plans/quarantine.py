@@ -9,7 +9,7 @@ from clickloom.operators.events import has_valid_date
 from clickloom.schemas import SHARD
 from clickloom.session import side_by_side
 from clickloom.sources.shards import in_shards, shard_days
-from clickloom.sources.tables import new_table
+from clickloom.sources.tables import Output
 
 INVALID_DATE = "event_date is not a YYYYMMDD calendar day"
 
@@ -33,8 +33,8 @@ def quarantined(rows: DataFrame) -> DataFrame:
     return in_shards(invalid, shard_days(invalid)).withColumn("reason", F.lit(INVALID_DATE))
 
 
-def with_quarantine(rows: DataFrame, job: Callable[[], DataFrame]) -> DataFrame:
-    """Run a job that leaves out the rows without a valid date, and meanwhile write those to a new side table."""
-    side_table = new_table(rows.sparkSession, "quarantine")
+def with_quarantine(rows: DataFrame, output: Output, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job that leaves out the rows without a valid date, and meanwhile write those to `quarantine`."""
+    side_table = output.table("quarantine")
     result, _ = side_by_side(rows.sparkSession, job, lambda: side_table.overwrite(quarantined(rows)))
     return result

@@ -24,7 +24,7 @@ from clickloom.plans.quarantine import quarantined, require_valid_dates
 from clickloom.schemas import EVENT_FACTS, FACT_DAY, in_order
 from clickloom.session import side_by_side
 from clickloom.sources.shards import read_shard, resolve_run_day
-from clickloom.sources.tables import ShardFolders, VersionedTable, refresh
+from clickloom.sources.tables import Output, VersionedTable, refresh
 
 
 @dataclass(frozen=True)
@@ -36,20 +36,20 @@ class RunReport:
     changed: tuple[str, ...] = ()
 
 
-class Warehouse:
+class Warehouse(Output):
     """The flat table, its quarantine, the fact, both marts and the company dimension, below one folder."""
 
     TABLES = ("flat", "quarantine", "fact", "main_mart", "content_mart", "company_dimension")
 
-    def __init__(self, spark: SparkSession, root: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> None:
+        super().__init__(spark, root)
         self.keys = keys
-        self.flat = ShardFolders(spark, f"{root}/flat")
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine")
-        self.fact = VersionedTable(spark, f"{root}/fact", FACT_DAY)
-        self.main_mart = VersionedTable(spark, f"{root}/main_mart", "event_day")
-        self.content_mart = VersionedTable(spark, f"{root}/content_mart", "event_day")
-        self.company_dimension = VersionedTable(spark, f"{root}/company_dimension")
+        self.flat = self.shards("flat")
+        self.quarantine = self.table("quarantine")
+        self.fact = self.table("fact", FACT_DAY)
+        self.main_mart = self.table("main_mart", "event_day")
+        self.content_mart = self.table("content_mart", "event_day")
+        self.company_dimension = self.table("company_dimension")
 
     def run_day(
         self, export: str, run_date: str | None = None, now: datetime | None = None, strict: bool = False

@@ -121,7 +121,8 @@ def attribute_purchases(facts: DataFrame) -> DataFrame:
         F.max("event_value_in_usd").alias("value_usd"), F.lit(True).alias("is_purchase")
     )
     buyers = Lookup(bought.select(VISITOR).distinct(), [VISITOR])
-    touches = buyers.join(facts.where(F.col("source") != DIRECT).select(VISITOR, TIMESTAMP, "source"), "left_semi")
+    referred = facts.where(F.col("source") != DIRECT).select(VISITOR, TIMESTAMP, "source")
+    touches = buyers.join(referred, "left_semi").distinct()
     timeline = purchases.unionByName(touches, True).unionByName(_source_count_steps(touches), True)
     return per_visitor(materialize(timeline, "timeline"), _read_timeline)
 

@@ -13,7 +13,7 @@ from clickloom.operators.params import ENGAGED_TIME, PAGE_LOCATION
 from clickloom.schemas import SHARD
 from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
-from clickloom.sources.tables import publish
+from clickloom.sources.tables import Output
 
 NOTABLE_SHARE = 0.002
 # The sketch has this many counters for each URL that could be notable.
@@ -28,9 +28,10 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_daily_users(read_input(spark, data_dir, "event_facts"))
 
 
-def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reach_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a reader sketch per host and day, and derive weekly, monthly and total reach from those alone."""
-    return reach_by_period(publish(daily_reach_sketches(read_input(spark, data_dir, "event_facts")), "reach_sketches"))
+    sketches = daily_reach_sketches(read_input(spark, data_dir, "event_facts"))
+    return reach_by_period(Output(spark, output_dir).publish("reach_sketches", sketches))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ delete the old table before the new one exists.
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,8 +130,8 @@ class VersionedTable:
         return _read_folders(self.folder, folders, StructType.fromJson(version.schema), self.partition_by)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Publish `rows` as the whole table."""
-        self._publish(self.arrange(rows), self.current(), [], notes)
+        """Publish `rows` as the whole table. What was noted about its earlier rows goes with them."""
+        self._publish(self.arrange(rows), replace(self.current(), notes={}), [], notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Publish `rows` in addition to the current ones."""
@@ -167,16 +167,29 @@ class VersionedTable:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
-def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> VersionedTable:
-    """An empty table in this application's own folder on shared storage."""
-    return VersionedTable(spark, new_folder(spark, name), partition_by)
+class Output:
+    """The folder in which a job keeps its tables; by default a new one in the application's scratch folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root or new_folder(spark, "output")
+
+    def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", partition_by)
 
+    def shards(self, name: str, schema: StructType = FLAT_EVENTS) -> ShardFolders:
+        return ShardFolders(self.spark, f"{self.root}/{name}", schema)
 
-def publish(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` as a new table and read it back."""
-    table = new_table(rows.sparkSession, name, partition_by)
-    table.overwrite(rows)
-    return table.read()
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table of this name, and read it back."""
+        table = self.table(name, partition_by)
+        table.overwrite(rows)
+        return table.read()
+
+
+def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> VersionedTable:
+    """An empty table in the application's scratch folder."""
+    return Output(spark).table(name, partition_by)
 
 
 def refresh(target: VersionedTable, source: VersionedTable, build: Callable[[DataFrame], DataFrame]) -> bool:

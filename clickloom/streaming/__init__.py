@@ -4,6 +4,7 @@ Shards arrive days late and are exported again weeks later, so no job sets a wat
 dropped as late. What grows with the events is therefore kept in partitioned tables, of which a batch
 reads and rewrites only the partitions it touches, and not in a state store that could never evict.
 
-A job returns its `DataStreamWriter`; the caller picks the trigger and starts it. A function of
-`(spark, data_dir)` replays an input table through one job and returns the table that results.
+A `keep_` function takes a stream and the `Output` for its tables and checkpoint, and returns a
+`DataStreamWriter`; the caller picks the trigger and starts it. A function of `(spark, data_dir)`
+replays an input table through one of them and returns the table that results.
 """

@@ -1,7 +1,5 @@
 """Taking in the export as it lands, in place of the daily load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,17 +11,16 @@ from clickloom.operators.flatten import flatten_events
 from clickloom.operators.skew import null_safe_join
 from clickloom.schemas import FLAT_EVENTS, RAW_EVENTS, SHARD, TIMESTAMP
 from clickloom.sources.files import text_partition
-from clickloom.sources.scratch import new_folder, staged
-from clickloom.sources.tables import Notes, VersionedTable, new_table
+from clickloom.sources.scratch import staged
+from clickloom.sources.tables import Notes, Output
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import checkpoint_of, each_batch_once
 
 
 def stream_flatten_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten export files as they land, and count what the flat table then holds per shard and parameter."""
-    path = new_folder(spark, "flat")
-    replay_input(spark, data_dir, "raw_events", RAW_EVENTS.names, partial(keep_flat_table, path=path))
-    flat = spark.read.schema(FLAT_EVENTS).parquet(path)
+    output = replay_input(spark, data_dir, "raw_events", RAW_EVENTS.names, keep_flat_table)
+    flat = spark.read.schema(FLAT_EVENTS).parquet(f"{output.root}/flat")
     return flat.groupBy(text_partition(SHARD).alias(SHARD), "event_params_key").agg(
         F.count("*").alias("flat_rows"),
         F.count("event_params_value_string_value").alias("string_values"),
@@ -34,22 +31,26 @@ def stream_flatten_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event on once, however often and however late it is delivered again."""
-    events = new_table(spark, "events", "day")
-    replay_input(spark, data_dir, "raw_events", NESTED_IDENTITY, partial(keep_distinct_events, events=events))
-    return events.read().drop("day")
+    output = replay_input(spark, data_dir, "raw_events", NESTED_IDENTITY, keep_distinct_events)
+    return output.table("events").read().drop("day")
+
 
+def keep_flat_table(raw: DataFrame, output: Output) -> DataStreamWriter:
+    """Append the flattened rows to `flat`, one folder per shard.
 
-def keep_flat_table(raw: DataFrame, path: str) -> DataStreamWriter:
-    """Append the flattened rows, one folder per shard. Spark's file sink makes each batch visible exactly once."""
+    Spark's file sink shows each batch exactly once to whoever reads `flat` as a whole.
+    """
+    path = f"{output.root}/flat"
     writer = flatten_events(raw).writeStream.format("parquet").partitionBy(SHARD)
     return writer.options(path=path, checkpointLocation=checkpoint_of(path))
 
 
-def keep_distinct_events(raw: DataFrame, events: VersionedTable) -> DataStreamWriter:
-    """Append the events that `events`, partitioned by `day`, does not hold yet.
+def keep_distinct_events(raw: DataFrame, output: Output) -> DataStreamWriter:
+    """Append the events that `events` does not hold yet.
 
     A second delivery has the timestamp of the first, so only the batch's span of time is searched.
     """
+    events = output.table("events", "day")
 
     def append_new(batch: DataFrame, notes: Notes) -> None:
         with staged(batch.distinct()) as arrived:

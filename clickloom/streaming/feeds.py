@@ -13,8 +13,9 @@ from clickloom.schemas import TIMESTAMP
 from clickloom.session import DAY_FOLDER_SETTINGS, tuned
 from clickloom.sources.readers import input_path, read_input
 from clickloom.sources.scratch import temporary_folder
+from clickloom.sources.tables import Output
 
-StreamJob = Callable[[DataFrame], DataStreamWriter]
+StreamJob = Callable[[DataFrame, Output], DataStreamWriter]
 
 # Keeps a backlog from being taken in one batch.
 FILES_PER_BATCH = 5_000
@@ -36,7 +37,7 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay_input(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], job: StreamJob) -> None:
+def replay_input(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], job: StreamJob) -> Output:
     """Stream these columns of an input table through a job, in several batches and with a restart in between.
 
     A table of many files is streamed where it lies. Only one with too few is copied, to cut it up.
@@ -44,19 +45,21 @@ def replay_input(spark: SparkSession, data_dir: str, table: str, columns: Sequen
     rows = read_input(spark, data_dir, table)
     files = rows.inputFiles()
     if len(files) < REPLAY_DELIVERIES:
-        replay(rows.select(*columns), job)
-        return
+        return replay(rows.select(*columns), job)
+    output = Output(spark)
     for names in (min(files).rpartition("/")[2], "*"):
         stream = read_landing(spark, input_path(data_dir, table), rows.schema, len(files) // 2, names)
-        run_until_caught_up(job(stream.select(*columns)))
+        run_until_caught_up(job(stream.select(*columns), output))
+    return output
 
 
-def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> None:
+def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> Output:
     """Let rows land as files in several deliveries: one per value of `by`, or equally large and in order of time.
 
     The job runs after each delivery, so from the second on it resumes from its checkpoint.
     """
     spark = rows.sparkSession
+    output = Output(spark)
     with temporary_folder(spark, "replay") as folder:
         staged, landing = folder / "staged", folder / "landing"
         numbered = rows.withColumn("delivery", _time_order(rows) if by is None else F.col(by))
@@ -66,7 +69,8 @@ def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> None:
             rows.write.parquet((staged / "empty").path)
         for name in staged.names():
             (staged / name).move_into(landing)
-            run_until_caught_up(job(read_landing(spark, f"{landing.path}/*", rows.schema)))
+            run_until_caught_up(job(read_landing(spark, f"{landing.path}/*", rows.schema), output))
+    return output
 
 
 def _time_order(rows: DataFrame) -> Column:

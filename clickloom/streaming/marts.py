@@ -25,7 +25,7 @@ from clickloom.operators.params import PAGE_LOCATION
 from clickloom.operators.skew import per_visitor
 from clickloom.schemas import COMPANY, FACT_DAY, PAGE, TIMESTAMP, VISITOR
 from clickloom.sources.scratch import staged
-from clickloom.sources.tables import Notes, VersionedTable, new_table, refresh
+from clickloom.sources.tables import Notes, Output, refresh
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, checkpoint_of, each_batch_once
 
@@ -37,41 +37,35 @@ _EVENT = (FACT_DAY, TIMESTAMP, VISITOR, "event_name")
 
 def stream_main_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily mart of events, visitors and sessions current while fact rows are appended."""
-    counts, mart = new_table(spark, "visitor_counts", "event_day"), new_table(spark, "main_mart", "event_day")
-    job = partial(keep_main_mart, counts=counts, mart=mart)
-    replay_input(spark, data_dir, "event_facts", [*_EVENT, *MAIN_GRAIN[1:]], job)
-    return mart.read()
+    output = replay_input(spark, data_dir, "event_facts", [*_EVENT, *MAIN_GRAIN[1:]], keep_main_mart)
+    return output.table("main_mart").read()
 
 
 def stream_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the content mart current, relabelling counted views when a reader's labels show up later that day."""
-    counts, mart = new_table(spark, "reader_counts", "event_day"), new_table(spark, "content_mart", "event_day")
-    job = partial(keep_content_mart, counts=counts, mart=mart)
-    replay_input(spark, data_dir, "event_facts", [*_EVENT, *CONTENT_GRAIN[1:]], job)
-    return mart.read()
+    output = replay_input(spark, data_dir, "event_facts", [*_EVENT, *CONTENT_GRAIN[1:]], keep_content_mart)
+    return output.table("content_mart").read()
 
 
 def stream_company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the company dimension current while fact rows are appended."""
-    dimension = new_table(spark, "company_dimension")
-    job = partial(keep_company_dimension, dimension=dimension)
-    replay_input(spark, data_dir, "event_facts", [FACT_DAY, TIMESTAMP, COMPANY, "user_plan"], job)
-    return dimension.read()
+    columns = [FACT_DAY, TIMESTAMP, COMPANY, "user_plan"]
+    output = replay_input(spark, data_dir, "event_facts", columns, keep_company_dimension)
+    return output.table("company_dimension").read()
 
 
 def stream_page_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each page's views per hour, for hours that start every quarter of an hour."""
-    windows = new_table(spark, "page_windows", "day")
-    job = partial(keep_page_windows, windows=windows)
-    replay_input(spark, data_dir, "raw_events", [TIMESTAMP, "event_name", "event_params"], job)
-    return windows.read().drop("day")
+    output = replay_input(spark, data_dir, "raw_events", [TIMESTAMP, "event_name", "event_params"], keep_page_windows)
+    return output.table("page_windows").read().drop("day")
 
 
-def keep_main_mart(facts: DataFrame, counts: VersionedTable, mart: VersionedTable) -> DataStreamWriter:
-    """Add to `counts`, which has a row per group and visitor, and total its changed days into `mart`.
+def keep_main_mart(facts: DataFrame, output: Output) -> DataStreamWriter:
+    """Add to `visitor_counts`, which has a row per group and visitor, and total its changed days into `main_mart`.
 
-    Thus a visitor seen in several batches counts once. Both tables are partitioned by event_day.
+    Thus a visitor seen in several batches counts once.
     """
+    counts, mart = output.table("visitor_counts", "event_day"), output.table("main_mart", "event_day")
     changes = with_event_day(facts).select(
         *MAIN_GRAIN, VISITOR, F.lit(1).alias("event_count"), one_if(is_event(SESSION_START)).alias("session_starts")
     )
@@ -79,11 +73,12 @@ def keep_main_mart(facts: DataFrame, counts: VersionedTable, mart: VersionedTabl
     return each_batch_once(changes, counts, totals.add, then=partial(refresh, mart, counts, main_totals))
 
 
-def keep_content_mart(facts: DataFrame, counts: VersionedTable, mart: VersionedTable) -> DataStreamWriter:
-    """Add to `counts`, which keeps views under their own labels, and label its changed days anew into `mart`.
+def keep_content_mart(facts: DataFrame, output: Output) -> DataStreamWriter:
+    """Add views under their own labels to `reader_counts`, and label its changed days anew into `content_mart`.
 
-    Thus counts under outdated labels are withdrawn. Both tables are partitioned by event_day.
+    Thus counts under outdated labels are withdrawn.
     """
+    counts, mart = output.table("reader_counts", "event_day"), output.table("content_mart", "event_day")
     is_view = is_event(PAGE_VIEW)
     keys = [F.when(is_view, F.col(key)).alias(key) for key in CONTENT_KEYS]
     changes = with_event_day(label_sources(facts)).select(
@@ -101,12 +96,13 @@ def _relabelled_mart(counts: DataFrame) -> DataFrame:
     return content_totals(per_visitor(counts, relabel))
 
 
-def keep_company_dimension(facts: DataFrame, dimension: VersionedTable) -> DataStreamWriter:
-    """Upsert the companies that each batch changes.
+def keep_company_dimension(facts: DataFrame, output: Output) -> DataStreamWriter:
+    """Upsert the companies that each batch changes into `company_dimension`.
 
     The totals are one row per company, so Spark's state store holds them. It emits whole rows, which
     makes applying a batch twice harmless.
     """
+    dimension = output.table("company_dimension")
 
     def upsert(batch: DataFrame, _number: int) -> None:
         with staged(with_current_plan(batch)) as changed:
@@ -118,8 +114,9 @@ def keep_company_dimension(facts: DataFrame, dimension: VersionedTable) -> DataS
     return writer.option("checkpointLocation", checkpoint_of(dimension.folder.path))
 
 
-def keep_page_windows(raw: DataFrame, windows: VersionedTable) -> DataStreamWriter:
-    """Add page views to the sliding windows they lie in, partitioned by the `day` on which a window starts."""
+def keep_page_windows(raw: DataFrame, output: Output) -> DataStreamWriter:
+    """Add page views to the sliding `page_windows` they lie in, which are stored by the day on which they start."""
+    windows = output.table("page_windows", "day")
     views = raw.where(is_event(PAGE_VIEW)).select(
         slice_start(F.col(TIMESTAMP), WINDOW_STEP).alias("step"), url_clean(PAGE_LOCATION.of_nested_row()).alias(PAGE)
     )

@@ -15,7 +15,7 @@ from clickloom.operators.journeys import VISIT_GAP
 from clickloom.operators.params import SESSION_ID, TRAFFIC, Param, logs_any, param_columns
 from clickloom.schemas import TIMESTAMP, VISITOR
 from clickloom.sources.scratch import staged
-from clickloom.sources.tables import Notes, VersionedTable, new_table, refresh
+from clickloom.sources.tables import Notes, Output, refresh
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, each_batch_once
 
@@ -23,33 +23,31 @@ from clickloom.streaming.sinks import RunningTotals, each_batch_once
 SESSION_BUCKETS = 366
 VISITOR_BUCKETS = 16
 
+_LOGGED = (VISITOR, TIMESTAMP, "event_params")
+
 
 def stream_session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each session's current source, medium and campaign up to date as events arrive."""
-    sessions = new_table(spark, "sessions", "bucket")
-    job = partial(keep_session_traffic, sessions=sessions)
-    replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_params"], job)
+    sessions = replay_input(spark, data_dir, "raw_events", _LOGGED, keep_session_traffic).table("sessions")
     traffic = [F.col(name)["value"].alias(name) for name in TRAFFIC_COLUMNS]
     return sessions.read().select(*SESSION, *traffic, "last_timestamp", "row_count")
 
 
 def stream_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the map from visitor to account up to date as sign-ins arrive."""
-    sign_ins, identities = new_table(spark, "sign_ins", "bucket"), new_table(spark, "identities", "bucket")
-    job = partial(keep_identity_map, sign_ins=sign_ins, identities=identities)
-    replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_params"], job)
-    return identities.read().drop("bucket")
+    output = replay_input(spark, data_dir, "raw_events", _LOGGED, keep_identity_map)
+    return output.table("identities").read().drop("bucket")
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving events into visits by 30 minutes of silence, without relying on the logged session id."""
-    visits = new_table(spark, "visits", "day")
-    replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_name"], partial(keep_visits, visits=visits))
-    return visits.read().drop("day")
+    output = replay_input(spark, data_dir, "raw_events", [VISITOR, TIMESTAMP, "event_name"], keep_visits)
+    return output.table("visits").read().drop("day")
 
 
-def keep_session_traffic(raw: DataFrame, sessions: VersionedTable) -> DataStreamWriter:
-    """Upsert sessions, partitioned by `bucket`. Each traffic value keeps its time, so an older one never wins."""
+def keep_session_traffic(raw: DataFrame, output: Output) -> DataStreamWriter:
+    """Upsert into `sessions`. Each traffic value is stored with its time, so that an older one never wins."""
+    sessions = output.table("sessions", "bucket")
     rows = raw.select(VISITOR, TIMESTAMP, *param_columns(raw, [SESSION_ID, *TRAFFIC]))
     # A session id is usually its start in seconds, so the sessions of one batch share few buckets.
     bucket = F.pmod(F.floor(F.col("session_id") / (DAY // SECOND)), F.lit(SESSION_BUCKETS))
@@ -64,10 +62,9 @@ def keep_session_traffic(raw: DataFrame, sessions: VersionedTable) -> DataStream
     return each_batch_once(changes, sessions, RunningTotals(sessions, merges).add)
 
 
-def keep_identity_map(
-    raw: DataFrame, sign_ins: VersionedTable, identities: VersionedTable, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
-) -> DataStreamWriter:
-    """Upsert pairs of visitor and account into `sign_ins`, and derive `identities`; both partitioned by `bucket`."""
+def keep_identity_map(raw: DataFrame, output: Output, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataStreamWriter:
+    """Upsert pairs of visitor and account into `sign_ins`, and derive the changed buckets of `identities`."""
+    sign_ins, identities = output.table("sign_ins", "bucket"), output.table("identities", "bucket")
     account = Param(keys.user_id, "user_id")
     changes = raw.where(has_visitor() & logs_any(raw, [account])).select(
         VISITOR,
@@ -87,11 +84,12 @@ def _identities(sign_ins: DataFrame) -> DataFrame:
     )
 
 
-def keep_visits(raw: DataFrame, visits: VersionedTable) -> DataStreamWriter:
-    """Extend, join and add visits, partitioned by the `day` on which they end.
+def keep_visits(raw: DataFrame, output: Output) -> DataStreamWriter:
+    """Extend, join and add `visits`, which are stored by the day on which they end.
 
     A visit that ended more than the gap before the batch's first row cannot change, and is not read.
     """
+    visits = output.table("visits", "day")
 
     def extend(batch: DataFrame, notes: Notes) -> None:
         if not visits.exists():

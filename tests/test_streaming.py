@@ -1,18 +1,19 @@
 """Streams whose rows come in the worst order, and streams that fail in the middle of a batch."""
 
 import os
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clickloom import cli
+from clickloom.catalog import STREAMS
 from clickloom.functions.dates import DAY, HOUR, MINUTE
-from clickloom.schemas import EVENT_FACTS, RAW_EVENTS
-from clickloom.sources.tables import VersionedTable, new_table
-from clickloom.streaming.events import keep_distinct_events, keep_flat_table
+from clickloom.schemas import RAW_EVENTS
+from clickloom.sources.tables import Output, VersionedTable
+from clickloom.streaming.events import keep_distinct_events
 from clickloom.streaming.feeds import read_landing, replay, run_until_caught_up
-from clickloom.streaming.marts import keep_company_dimension, keep_content_mart, keep_main_mart
+from clickloom.streaming.marts import keep_content_mart
 from clickloom.streaming.visitors import keep_session_traffic, keep_visits
 from tests.comparing import assert_rows
 from tests.rows import START, event_facts, fact_row, raw_events, raw_row, write_rows
@@ -22,71 +23,82 @@ DELIVERY = "user_id"
 
 
 def test_late_row_joins_two_visits_across_midnight(spark):
-    midnight, visits = 12 * HOUR, new_table(spark, "visits", "day")
+    midnight = 12 * HOUR
     times = {midnight - 30 * MINUTE: "1", midnight + 30 * MINUTE: "1", midnight + HOUR + 1: "1", midnight: "2"}
     rows = raw_events(spark, *(raw_row("u", time, user_id=delivery) for time, delivery in times.items()))
-    replay(rows, partial(keep_visits, visits=visits), DELIVERY)
-    found = visits.read().select(F.col("first_timestamp") - START - midnight, "row_count")
+    visits = replay(rows, keep_visits, DELIVERY).table("visits").read()
+    found = visits.select(F.col("first_timestamp") - START - midnight, "row_count")
     assert_rows(found, (-30 * MINUTE, 3), (HOUR + 1, 1))
 
 
 def test_label_that_comes_later_withdraws_the_earlier_count(spark):
-    counts, mart = new_table(spark, "counts", "event_day"), new_table(spark, "mart", "event_day")
     view, login = fact_row("u", 0, user_id="1"), fact_row("u", 1, "login", user_id="2", user_company="Acme")
-    replay(event_facts(spark, view, login), partial(keep_content_mart, counts=counts, mart=mart), DELIVERY)
-    assert_rows(mart.read().select("user_company", "pageviews", "unique_readers"), ("Acme", 1, 1))
+    mart = replay(event_facts(spark, view, login), keep_content_mart, DELIVERY).table("content_mart").read()
+    assert_rows(mart.select("user_company", "pageviews", "unique_readers"), ("Acme", 1, 1))
 
 
 def test_older_row_fills_gaps_in_a_session_but_replaces_nothing(spark):
-    sessions = new_table(spark, "sessions", "bucket")
     newer, older = {"source": "newer"}, {"source": "older", "medium": "older"}
     rows = raw_events(spark, raw_row("u", DAY, newer, user_id="1"), raw_row("u", 0, older, user_id="2"))
-    replay(rows, partial(keep_session_traffic, sessions=sessions), DELIVERY)
-    assert_rows(sessions.read().select("source.value", "medium.value", "row_count"), ("newer", "older", 2))
+    sessions = replay(rows, keep_session_traffic, DELIVERY).table("sessions").read()
+    assert_rows(sessions.select("source.value", "medium.value", "row_count"), ("newer", "older", 2))
 
 
 def test_event_is_passed_on_once_even_if_it_comes_again_a_year_later(spark):
-    events = new_table(spark, "events", "day")
     rows = [raw_row(None, time, user_id=str(delivery)) for delivery, time in enumerate([0, 365 * DAY, 0])]
-    replay(raw_events(spark, *rows), partial(keep_distinct_events, events=events), DELIVERY)
-    assert_rows(events.read().select("event_timestamp"), [START], [START + 365 * DAY])
+    events = replay(raw_events(spark, *rows), keep_distinct_events, DELIVERY).table("events").read()
+    assert_rows(events.select("event_timestamp"), [START], [START + 365 * DAY])
 
 
-def test_file_is_taken_in_once_however_old_it_looks(spark, tmp_path):
+def test_command_line_takes_a_file_in_once_however_old_it_looks(spark, tmp_path):
+    arguments = cli.parse(["stream", "flat", "--landing", str(tmp_path / "landing"), "--tables", str(tmp_path)])
     for name, modified in (("fresh", None), ("restored from an archive", (0, 0))):
         os.utime(write_rows(tmp_path / "landing" / f"{name}.parquet", [raw_row(name, 0)], RAW_EVENTS), modified)
-        landing = read_landing(spark, str(tmp_path / "landing"), RAW_EVENTS)
-        run_until_caught_up(keep_flat_table(landing, str(tmp_path / "flat")))
+        arguments.action(spark, arguments)
     visitors = spark.read.parquet(str(tmp_path / "flat")).select("user_pseudo_id")
     assert_rows(visitors, ["fresh"], ["restored from an archive"])
 
 
-class FailsAfterPublishing(VersionedTable):
-    """A table whose first write is published, after which the job fails before Spark learns of that."""
-
-    def overwrite(self, rows, notes=None) -> None:
-        super().overwrite(rows, notes)
-        if self.current().number == 1:
-            raise RuntimeError("made-up failure")
-
-
-def fail_and_restart(spark, tmp_path, job) -> None:
-    """Run a job over two files of one row each, one batch per file."""
+class FailsOnce(Output):
+    """The first write is published, and then the job fails before Spark learns of that."""
+
+    has_failed = False
+
+    def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
+        table = super().table(name, partition_by)
+        table.overwrite, table.append = self._then_fail(table.overwrite), self._then_fail(table.append)
+        return table
+
+    def _then_fail(self, write):
+        def write_and_fail(*arguments) -> None:
+            write(*arguments)
+            if not self.has_failed:
+                self.has_failed = True
+                raise RuntimeError("made-up failure")
+
+        return write_and_fail
+
+
+@pytest.mark.parametrize(
+    ("table", "figure", "expected"),
+    [
+        ("events", "count(*)", 2),
+        ("sessions", "sum(row_count)", 2),
+        ("identities", "sum(accounts)", 2),
+        ("visits", "sum(row_count)", 2),
+        ("page_windows", "sum(pageviews)", 8),
+        ("main_mart", "array(sum(event_count), sum(unique_users))", [2, 1]),
+        ("content_mart", "array(sum(pageviews), sum(unique_readers))", [2, 1]),
+        ("company_dimension", "sum(lifetime_events)", 2),
+    ],
+)
+def test_batch_that_is_offered_again_after_a_failure_counts_once(spark, tmp_path, table, figure, expected):
+    keep, schema = STREAMS[table]
     for time in (0, 1):
-        write_rows(tmp_path / "landing" / f"{time}.parquet", [fact_row("u", time, user_company="Acme")], EVENT_FACTS)
-    landing = read_landing(spark, str(tmp_path / "landing"), EVENT_FACTS, files_per_batch=1)
+        row = fact_row("u", time, user_company="Acme") | raw_row("u", time, {"page_location": "", "user_id": str(time)})
+        write_rows(tmp_path / f"{time}.parquet", [row], schema)
+    landing, output = read_landing(spark, str(tmp_path), schema, files_per_batch=1), FailsOnce(spark)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        run_until_caught_up(job(landing))
-    run_until_caught_up(job(landing))
-
-
-def test_batch_that_is_offered_again_is_not_counted_again(spark, tmp_path):
-    counts, mart = FailsAfterPublishing(spark, f"{tmp_path}/counts", "event_day"), new_table(spark, "mart", "event_day")
-    fail_and_restart(spark, tmp_path, partial(keep_main_mart, counts=counts, mart=mart))
-    assert_rows(mart.read().select("event_count", "unique_users"), (2, 1))
-
-
-def test_company_state_is_rolled_back_with_a_failed_batch(spark, tmp_path):
-    dimension = FailsAfterPublishing(spark, f"{tmp_path}/dimension")
-    fail_and_restart(spark, tmp_path, partial(keep_company_dimension, dimension=dimension))
-    assert_rows(dimension.read().select("user_company", "lifetime_events"), ("Acme", 2))
+        run_until_caught_up(keep(landing, output))
+    run_until_caught_up(keep(landing, output))
+    assert_rows(output.table(table).read().selectExpr(figure), [expected])

@@ -8,13 +8,15 @@ import pytest
 
 from clickloom import cli
 from clickloom.functions.dates import DAY
+from clickloom.plans.builds import raw_to_event_fact
 from clickloom.plans.daily import control_totals, daily_totals
 from clickloom.plans.loads import load_missing
 from clickloom.plans.quarantine import INVALID_DATE, RefusedShard
 from clickloom.plans.warehouse import RunReport, Warehouse
 from clickloom.schemas import EVENT_FACTS, RAW_EVENTS
+from clickloom.sources.tables import Output
 from tests.comparing import assert_rows
-from tests.rows import files_below, raw_events, raw_row, write_rows
+from tests.rows import files_below, raw_events, raw_row, write_inputs, write_rows
 
 FIRST, SECOND = "20240301", "20240302"
 EXPORT = [
@@ -83,6 +85,14 @@ def test_restart_does_just_what_the_failed_run_left(spark, warehouse, export, ro
     assert_rows(daily_totals(restarted), (date(2024, 3, 1), 2, 2, 1, 1))
 
 
+def test_rebuild_into_the_same_folder_leaves_one_copy_and_the_quarantine(spark, root, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", raw_events=EXPORT)
+    assert [raw_to_event_fact(spark, inputs, root).count() for _ in range(2)] == [3, 3]
+    kept = Output(spark, root)
+    assert kept.table("fact").read().columns == EVENT_FACTS.names
+    assert_rows(kept.table("quarantine").read().select("event_date", "reason"), ("20241301", INVALID_DATE))
+
+
 def test_backfill_goes_on_where_it_stopped(spark, warehouse):
     export = raw_events(spark, *EXPORT)
     assert [load_missing(warehouse.flat, export, at_most=1) for _ in range(3)] == [[FIRST], [SECOND], []]
@@ -105,3 +115,5 @@ def test_command_line_says_what_every_job_does(capsys):
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert "daily_run" in purposes
     assert all(purpose.endswith(".") for purpose in purposes.values())
+    readme = Path(__file__).parent.with_name("README.md").read_text(encoding="utf-8")
+    assert [name for name in purposes if f"`{name}`" not in readme] == []
