@@ -87,7 +87,8 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load every shard that the warehouse lacks and publish all tables."""
-    changed = _loading_warehouse(spark, arguments).catch_up(read_export(spark, arguments.export))
+    warehouse = _loading_warehouse(spark, arguments)
+    changed = warehouse.catch_up(read_export(spark, arguments.export, skip=warehouse.flat.days()))
     print(json.dumps({"changed": changed}))
 
 

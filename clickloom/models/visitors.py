@@ -103,7 +103,7 @@ def segment_readers(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = materialize(readers.groupBy(*measures).count().orderBy(*measures), "points").select(point, "count")
     if points.isEmpty():
         return readers.withColumn("segment", F.lit(0))
-    starts = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.02, seed=seed) for seed in range(SEGMENT_STARTS)]
+    starts = [KMeans(k=segments, weightCol="count", maxIter=100, seed=seed) for seed in range(SEGMENT_STARTS)]
     models = side_by_side(facts.sparkSession, *(partial(start.fit, points) for start in starts))
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
 

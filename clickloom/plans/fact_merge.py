@@ -4,6 +4,8 @@ New deliveries reach old rows in two ways. They may repeat, complete or precede
 changes the traffic of later events in their sessions; the days on which that can happen are *open*
 and are derived again. And a new sign-in changes user_id on all of its visitor's rows, however old;
 days that are *outdated* in just that way are patched. All other days keep their files.
+
+No mart reads user_id, so a patched day keeps its fingerprint and the marts do not rebuild it.
 """
 
 from datetime import date
@@ -47,7 +49,8 @@ def merge_rows(
     rederived, (patched, outdated_days) = side_by_side(
         rows.sparkSession, rederive, lambda: _patch(fact, accounts.where(is_closed))
     )
-    fact.replace_partitions(rederived.unionByName(patched), open_days + outdated_days, notes, arranged=True)
+    merged = rederived.unionByName(patched)
+    fact.replace_partitions(merged, open_days + outdated_days, notes, arranged=True, quiet=outdated_days)
 
 
 def merge_sign_ins(fact: VersionedTable, sign_ins: DataFrame) -> list[date]:
@@ -58,7 +61,7 @@ def merge_sign_ins(fact: VersionedTable, sign_ins: DataFrame) -> list[date]:
     accounts = _account_changes(fact.read(), sign_ins.where(F.col("user_id").isNotNull()))
     patched, days = _patch(fact, accounts.where(F.col(FACT_DAY).isNotNull()))
     if days:
-        fact.replace_partitions(patched, days, arranged=True)
+        fact.replace_partitions(patched, days, arranged=True, quiet=days)
     return days
 
 

@@ -10,7 +10,6 @@ from clickloom.operators.skew import spread
 from clickloom.plans.quarantine import with_quarantine
 from clickloom.schemas import RAW_EVENTS, SHARD
 from clickloom.sources.readers import read_input
-from clickloom.sources.scratch import materialize
 from clickloom.sources.shards import in_shards, requested_day, shard_days, with_reissues
 from clickloom.sources.tables import Output, ShardFolders
 
@@ -51,7 +50,7 @@ def shard_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     accepted = output.shards("accepted", RAW_EVENTS)
 
     def admit() -> DataFrame:
-        findings = materialize(shard_findings(raw), "findings")
+        findings = output.publish("shard_findings", shard_findings(raw))
         accepted.replace_days(spread(in_shards(raw, shard_days(findings.where("accepted"))), SHARD))
         published = _rows_per_shard(accepted.read(), "published_rows")
         return findings.join(published, SHARD, "left").fillna({"published_rows": 0})

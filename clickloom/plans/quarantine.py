@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.events import has_valid_date
 from clickloom.schemas import SHARD
 from clickloom.session import side_by_side
+from clickloom.sources.scratch import scratch_scope
 from clickloom.sources.shards import in_shards, shard_days
 from clickloom.sources.tables import Output
 
@@ -34,7 +35,11 @@ def quarantined(rows: DataFrame) -> DataFrame:
 
 
 def with_quarantine(rows: DataFrame, output: Output, job: Callable[[], DataFrame]) -> DataFrame:
-    """Run a job that leaves out the rows without a valid date, and meanwhile write those to `quarantine`."""
+    """Run a job that leaves out the rows without a valid date, and meanwhile write those to `quarantine`.
+
+    The job must return rows of the tables that it wrote, as its intermediate results are removed.
+    """
     side_table = output.table("quarantine")
-    result, _ = side_by_side(rows.sparkSession, job, lambda: side_table.overwrite(quarantined(rows)))
+    with scratch_scope(output.spark):
+        result, _ = side_by_side(output.spark, job, lambda: side_table.overwrite(quarantined(rows)))
     return result

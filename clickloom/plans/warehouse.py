@@ -23,6 +23,7 @@ from clickloom.plans.loads import load_missing
 from clickloom.plans.quarantine import quarantined, require_valid_dates
 from clickloom.schemas import EVENT_FACTS, FACT_DAY, in_order
 from clickloom.session import side_by_side
+from clickloom.sources.scratch import scratch_scope
 from clickloom.sources.shards import read_shard, resolve_run_day
 from clickloom.sources.tables import Output, VersionedTable, refresh
 
@@ -128,7 +129,8 @@ class Warehouse(Output):
         return added != []
 
     def _run(self, **stages: Callable[[], bool]) -> list[str]:
-        wrote = side_by_side(self.spark, *stages.values())
+        with scratch_scope(self.spark):
+            wrote = side_by_side(self.spark, *stages.values())
         return [name for name, changed in zip(stages, wrote, strict=True) if changed]
 
 

@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false", "
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -28,7 +30,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     with _lock:
         if application not in _own_folders:
             _own_folders[application] = f"{_shared_root(spark).rstrip('/')}/clickloom-{uuid.uuid4().hex}"
-        return f"{_own_folders[application]}/{label}-{uuid.uuid4().hex}"
+        return f"{_scope.get() or _own_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -47,22 +49,17 @@ def materialize_sized(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A new folder that is removed when the block ends."""
-    folder = Folder(spark, new_folder(spark, label))
+def scratch_scope(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder that takes all that the block puts into scratch, and is removed when the block ends."""
+    folder = Folder(spark, new_folder(spark, "scope"))
+    outer = _scope.set(folder.path)
     try:
         yield folder
     finally:
+        _scope.reset(outer)
         _remove_own(folder)
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block, so that a job that runs for months leaves nothing behind."""
-    with temporary_folder(rows.sparkSession, "staged") as folder:
-        yield _write_and_read(rows, folder.path)
-
-
 def release_scratch(spark: SparkSession) -> None:
     """Remove what this application put into scratch. DataFrames that read from there become invalid."""
     with _lock:

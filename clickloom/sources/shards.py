@@ -1,6 +1,7 @@
 """Finding the daily shard that a run asks for."""
 
 import re
+from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 from typing import Any
@@ -57,13 +58,14 @@ def read_shard(spark: SparkSession, export: str, day: str) -> DataFrame | None:
     return None if shard.isEmpty() else shard
 
 
-def read_export(spark: SparkSession, export: str) -> DataFrame:
-    """All shards of an export that is laid out as `read_shard` describes. A filter on shard_day prunes them."""
+def read_export(spark: SparkSession, export: str, skip: Collection[str] = ()) -> DataFrame:
+    """All shards, but those to `skip`, of an export that is laid out as `read_shard` describes."""
     if DAY_PLACEHOLDER not in export:
-        return read_checked(spark, export, RAW_EVENTS)
+        return read_checked(spark, export, RAW_EVENTS).where(~F.col(SHARD).isin(list(skip)))
     parent, _, prefix = export.partition(DAY_PLACEHOLDER)[0].rpartition("/")
     matches = (re.match(re.escape(prefix) + "([0-9]{8})", name) for name in Folder(spark, parent or ".").names())
-    shards = (read_shard(spark, export, day) for day in sorted({match[1] for match in matches if match}))
+    days = {match[1] for match in matches if match}.difference(skip)
+    shards = (read_shard(spark, export, day) for day in sorted(days))
     no_rows = spark.read.schema(RAW_EVENTS).parquet()
     return reduce(DataFrame.unionByName, (shard for shard in shards if shard is not None), no_rows)
 

@@ -7,7 +7,7 @@ delete the old table before the new one exists.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -20,7 +20,7 @@ from clickloom.session import DAY_FOLDER_SETTINGS, tuned
 from clickloom.sources.files import Folder, partition_value, text_partition
 from clickloom.sources.scratch import new_folder
 
-Notes = Mapping[str, Any]
+Notes = dict[str, Any]
 
 
 class ShardFolders:
@@ -69,10 +69,11 @@ class Version:
     number: int
     schema: dict[str, Any]
     folders: list[str]
+    fingerprints: dict[str, str]
     notes: dict[str, Any]
 
 
-_UNPUBLISHED = Version(0, {}, [], {})
+_UNPUBLISHED = Version(0, {}, [], {}, {})
 
 
 class VersionedTable:
@@ -111,8 +112,8 @@ class VersionedTable:
         return sorted(set(map(partition_value, self.current().folders)))
 
     def fingerprints(self) -> dict[str, str]:
-        """For each partition a text that changes whenever it is written: the folder that it gained last."""
-        return {partition_value(folder): folder for folder in self.current().folders}
+        """For each partition a text that changes whenever tables that were made from it have to follow."""
+        return self.current().fingerprints
 
     def superseded(self) -> list[str]:
         """The paths that the latest version does not use. They may be removed while no job is running."""
@@ -139,22 +140,31 @@ class VersionedTable:
         self._publish(self.arrange(rows), version, version.folders, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Any], notes: Notes | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Any],
+        notes: Notes | None = None,
+        *,
+        arranged: bool = False,
+        quiet: Iterable[Any] = (),
     ) -> None:
         """Publish `rows` in place of these partitions. One that gets no rows disappears.
 
         Pass `arranged` to save a shuffle if the rows still lie as they were read from this table.
+        The `quiet` partitions keep their fingerprints, for a change that no dependent table can see.
         """
         version = self.current()
         replaced = set(_folders_of(version, partitions))
         kept = [folder for folder in version.folders if folder not in replaced]
-        self._publish(rows if arranged else self.arrange(rows), version, kept, notes)
+        self._publish(rows if arranged else self.arrange(rows), version, kept, notes, quiet)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they give few, evenly sized files. A very large partition is split over tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _publish(self, rows: DataFrame, base: Version, kept: list[str], notes: Notes | None) -> None:
+    def _publish(
+        self, rows: DataFrame, base: Version, kept: list[str], notes: Notes | None, quiet: Iterable[Any] = ()
+    ) -> None:
         name = f"write={base.number + 1}-{uuid.uuid4().hex}"
         target = self.folder / name
         if self.partition_by:
@@ -163,7 +173,10 @@ class VersionedTable:
         else:
             rows.write.parquet(target.path)
             written = [name]
-        version = Version(base.number + 1, rows.schema.jsonValue(), kept + written, {**base.notes, **(notes or {})})
+        folders, changed = kept + written, set(map(partition_value, written)).difference(map(str, quiet))
+        unchanged = {value: text for value, text in base.fingerprints.items() if value not in changed}
+        fingerprints = {value: unchanged.get(value, name) for value in map(partition_value, folders)}
+        version = Version(base.number + 1, rows.schema.jsonValue(), folders, fingerprints, base.notes | (notes or {}))
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 

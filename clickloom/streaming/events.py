@@ -11,7 +11,7 @@ from clickloom.operators.flatten import flatten_events
 from clickloom.operators.skew import null_safe_join
 from clickloom.schemas import FLAT_EVENTS, RAW_EVENTS, SHARD, TIMESTAMP
 from clickloom.sources.files import text_partition
-from clickloom.sources.scratch import staged
+from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import Notes, Output
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import checkpoint_of, each_batch_once
@@ -53,11 +53,12 @@ def keep_distinct_events(raw: DataFrame, output: Output) -> DataStreamWriter:
     events = output.table("events", "day")
 
     def append_new(batch: DataFrame, notes: Notes) -> None:
-        with staged(batch.distinct()) as arrived:
-            if events.exists():
-                days, first, last = arrived.agg(F.collect_set("day"), F.min(TIMESTAMP), F.max(TIMESTAMP)).first()
-                known = deliveries(events.read(days).where(F.col(TIMESTAMP).between(first, last)))
-                arrived = null_safe_join(arrived, known, PACKED_IDENTITY, "left_anti")
-            events.append(unpack(arrived), notes)
+        arrived = batch.distinct()
+        if events.exists():
+            arrived = materialize(arrived, "arrived")
+            days, first, last = arrived.agg(F.collect_set("day"), F.min(TIMESTAMP), F.max(TIMESTAMP)).first()
+            known = deliveries(events.read(days).where(F.col(TIMESTAMP).between(first, last)))
+            arrived = null_safe_join(arrived, known, PACKED_IDENTITY, "left_anti")
+        events.append(unpack(arrived), notes)
 
     return each_batch_once(deliveries(raw).withColumn("day", day_number(TIMESTAMP)), events, append_new)

@@ -12,7 +12,7 @@ from clickloom.operators.skew import spread
 from clickloom.schemas import TIMESTAMP
 from clickloom.session import DAY_FOLDER_SETTINGS, tuned
 from clickloom.sources.readers import input_path, read_input
-from clickloom.sources.scratch import temporary_folder
+from clickloom.sources.scratch import scratch_scope
 from clickloom.sources.tables import Output
 
 StreamJob = Callable[[DataFrame, Output], DataStreamWriter]
@@ -60,7 +60,7 @@ def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> Output:
     """
     spark = rows.sparkSession
     output = Output(spark)
-    with temporary_folder(spark, "replay") as folder:
+    with scratch_scope(spark) as folder:
         staged, landing = folder / "staged", folder / "landing"
         numbered = rows.withColumn("delivery", _time_order(rows) if by is None else F.col(by))
         with tuned(spark, DAY_FOLDER_SETTINGS):

@@ -24,7 +24,7 @@ from clickloom.operators.marts import (
 from clickloom.operators.params import PAGE_LOCATION
 from clickloom.operators.skew import per_visitor
 from clickloom.schemas import COMPANY, FACT_DAY, PAGE, TIMESTAMP, VISITOR
-from clickloom.sources.scratch import staged
+from clickloom.sources.scratch import materialize, scratch_scope
 from clickloom.sources.tables import Notes, Output, refresh
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, checkpoint_of, each_batch_once
@@ -105,8 +105,10 @@ def keep_company_dimension(facts: DataFrame, output: Output) -> DataStreamWriter
     dimension = output.table("company_dimension")
 
     def upsert(batch: DataFrame, _number: int) -> None:
-        with staged(with_current_plan(batch)) as changed:
+        changed = with_current_plan(batch)
+        with scratch_scope(output.spark):
             if dimension.exists():
+                changed = materialize(changed, "changed")
                 changed = dimension.read().join(changed, COMPANY, "left_anti").unionByName(changed)
             dimension.overwrite(changed)
 

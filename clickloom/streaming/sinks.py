@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.sources.scratch import staged
+from clickloom.sources.scratch import materialize, scratch_scope
 from clickloom.sources.shards import distinct_days
 from clickloom.sources.tables import Notes, VersionedTable
 
@@ -29,9 +29,10 @@ def each_batch_once(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number > table.note("batch", -1):
-            write(batch, {"batch": number})
-        then()
+        with scratch_scope(batch.sparkSession):
+            if number > table.note("batch", -1):
+                write(batch, {"batch": number})
+            then()
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_of(table.folder.path))
 
@@ -48,9 +49,9 @@ class RunningTotals:
         if not self.table.exists():
             self.table.overwrite(self._combine(rows), notes)
             return
-        with staged(self._combine(rows)) as changes:
-            touched = distinct_days(changes, self.table.partition_by)
-            self.table.replace_partitions(self._combine(self.table.read(touched).unionByName(changes)), touched, notes)
+        changes = materialize(self._combine(rows), "changes")
+        touched = distinct_days(changes, self.table.partition_by)
+        self.table.replace_partitions(self._combine(self.table.read(touched).unionByName(changes)), touched, notes)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         key = [name for name in rows.columns if name not in self.merges]

@@ -14,7 +14,7 @@ from clickloom.operators.fact import SESSION, TRAFFIC_COLUMNS
 from clickloom.operators.journeys import VISIT_GAP
 from clickloom.operators.params import SESSION_ID, TRAFFIC, Param, logs_any, param_columns
 from clickloom.schemas import TIMESTAMP, VISITOR
-from clickloom.sources.scratch import staged
+from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import Notes, Output, refresh
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, each_batch_once
@@ -95,11 +95,10 @@ def keep_visits(raw: DataFrame, output: Output) -> DataStreamWriter:
         if not visits.exists():
             visits.overwrite(_join_stretches(_stretches(batch)), notes)
             return
-        with staged(_stretches(batch)) as stretches:
-            (start,) = stretches.agg(F.min("first_timestamp")).first()
-            days = [day for day in visits.partitions() if start is not None and int(day) >= (start - VISIT_GAP) // DAY]
-            joined = _join_stretches(visits.read(days).drop("day").unionByName(stretches))
-            visits.replace_partitions(joined, days, notes)
+        stretches = materialize(_stretches(batch), "stretches")
+        (start,) = stretches.agg(F.min("first_timestamp")).first()
+        days = [day for day in visits.partitions() if start is not None and int(day) >= (start - VISIT_GAP) // DAY]
+        visits.replace_partitions(_join_stretches(visits.read(days).drop("day").unionByName(stretches)), days, notes)
 
     return each_batch_once(raw.where(has_visitor()).select(VISITOR, TIMESTAMP, "event_name"), visits, extend)
 

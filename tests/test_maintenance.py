@@ -12,7 +12,8 @@ from clickloom.plans.fact_merge import merge_rows, merge_sign_ins
 from clickloom.plans.maintenance import company_mart, restate_mart, upsert_companies
 from clickloom.plans.purge import remove_visitors
 from clickloom.schemas import FACT_DAY
-from clickloom.sources.tables import VersionedTable, new_table
+from clickloom.sources.files import partition_value
+from clickloom.sources.tables import Version, VersionedTable, new_table
 from tests.awkward import awkward_tables
 from tests.comparing import assert_rows
 from tests.rows import event_facts, fact_row, raw_events, raw_row, table_of
@@ -24,8 +25,9 @@ def stored(rows, partition_by: str | None = FACT_DAY) -> VersionedTable:
     return table
 
 
-def untouched(table: VersionedTable, fingerprints: dict[str, str]) -> list[str]:
-    return sorted(dict(table.fingerprints().items() & fingerprints.items()))
+def untouched(table: VersionedTable, before: Version) -> list[str]:
+    """The partitions that still have the files that they had."""
+    return sorted(map(partition_value, set(before.folders).intersection(table.current().folders)))
 
 
 def test_merge_reaches_old_days_only_through_sessions_and_accounts(spark):
@@ -40,7 +42,7 @@ def test_merge_reaches_old_days_only_through_sessions_and_accounts(spark):
         raw_row("late", 2 * DAY, {"ga_session_id": 1, "source": "search"}),
     ]
     fact = stored(build_fact(raw_events(spark, *old)))
-    before = fact.fingerprints()
+    before = fact.current()
     for _ in range(2):
         merge_rows(fact, raw_events(spark, *new))
         expected = [("signs in", "new", None), ("stays", "kept", "mail"), ("late", None, "search")] * 2
@@ -68,7 +70,7 @@ def test_sign_ins_rewrite_only_days_with_an_outdated_account(either_route):
 def test_restatement_rewrites_the_days_of_both_versions_of_a_shard(spark):
     export = raw_events(spark, raw_row("u", 0), raw_row("u", DAY, shard_day="20240303"), raw_row("u", 3 * DAY))
     mart = stored(company_mart(export), "event_day")
-    before = mart.fingerprints()
+    before = mart.current()
     restate_mart(mart, export, raw_events(spark, raw_row("v", 3 * DAY, shard_day="20240303")))
     assert_rows(mart.read().select("event_day", "unique_users"), (date(2024, 3, 1), 1), (date(2024, 3, 4), 2))
     assert untouched(mart, before) == ["2024-03-01"]
@@ -90,7 +92,7 @@ def test_batch_is_upserted_once(spark):
 def test_removing_visitors_rewrites_only_their_days(either_route):
     rows = [fact_row("crawler", 0), fact_row(None, 0), fact_row("crawler", DAY), fact_row("reader", 2 * DAY)]
     fact = stored(event_facts(either_route, *rows))
-    before = fact.fingerprints()
+    before = fact.current()
     remove_visitors(fact, Lookup(table_of(either_route, "user_pseudo_id string", ["crawler"]), ["user_pseudo_id"]))
     assert_rows(fact.read().select("user_pseudo_id"), [None], ["reader"])
     assert untouched(fact, before) == ["2024-03-03"]

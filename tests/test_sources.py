@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from clickloom.schemas import RAW_EVENTS, SchemaError
 from clickloom.session import side_by_side, tuned
 from clickloom.sources.readers import read_checked
-from clickloom.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder, staged
+from clickloom.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder, scratch_scope
 from clickloom.sources.shards import read_export, read_shard, resolve_run_day, shard_days
 from tests.comparing import assert_rows
 from tests.rows import raw_row, write_rows
@@ -50,6 +50,7 @@ def test_shards_are_found_in_each_layout(spark, tmp_path, file, export):
     assert_rows(shard.select("shard_day", "user_pseudo_id"), ("20240302", "of 20240302"))
     assert read_shard(spark, export, "20240303") is None
     assert shard_days(read_export(spark, export)) == ["20240301", "20240302"]
+    assert shard_days(read_export(spark, export, skip=["20240301"])) == ["20240302"]
 
 
 def test_absent_columns_read_as_null_and_unknown_ones_are_ignored(spark, tmp_path):
@@ -75,10 +76,16 @@ def test_wrong_layout_is_refused_with_its_faults_named(spark, tmp_path, stored,
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
-    with staged(spark.range(3)) as rows:
-        files = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+
+
+def test_scope_removes_what_was_stored_within_it_in_any_thread_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        stored = [materialize(kept), *side_by_side(spark, lambda: materialize(kept))]
+        files = [Path(file.removeprefix("file://")) for rows in stored for file in rows.inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+    assert materialize(kept).count() == 3
 
 
 def test_cluster_without_a_shared_folder_is_refused():

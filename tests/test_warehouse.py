@@ -59,6 +59,14 @@ def test_days_add_up_and_a_rerun_writes_nothing(warehouse, export, root):
     assert files_below(root) == files
 
 
+def test_sign_in_rewrites_an_old_day_of_the_fact_but_not_of_the_marts(spark, warehouse):
+    for row in (raw_row("reader", 0), raw_row("reader", DAY, {"user_id": "account"})):
+        warehouse.catch_up(raw_events(spark, row))
+    assert_rows(warehouse.read("fact").select("user_id"), ["account"], ["account"])
+    assert_rows(daily_totals(warehouse), (date(2024, 3, 1), 1, 1, 0, 1), (date(2024, 3, 2), 1, 1, 0, 1))
+    assert warehouse.main_mart.superseded() == warehouse.content_mart.superseded() == []
+
+
 def test_missing_or_refused_shard_writes_nothing(warehouse, export, root):
     assert warehouse.run_day(export, "20240303") == RunReport("20240303", shard_found=False)
     assert not warehouse.run_day(f"{export}-nowhere", FIRST).shard_found
