@@ -24,7 +24,7 @@ def visitor_groups(raw: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) ->
     A visitor is represented by its least account. Only visitors with several accounts then make
     edges, so the graph that has to be contracted is a small part of the whole.
     """
-    links = materialize(per_visitor(_links(raw, keys), _with_anchor, counted=raw), "links")
+    links = materialize(per_visitor(materialize(_links(raw, keys), "links"), _with_anchor), "anchored")
     signed_in = links.where(F.col("account").isNotNull())
     components = connected_components(signed_in.select("anchor", "account").toDF("a", "b"))
     members = Lookup(components, ["node"]).join(signed_in, "left", on=["anchor"])

@@ -5,10 +5,12 @@ with that by themselves, as Spark pre-aggregates before the shuffle. Windows and
 the heavy keys are counted first and take a route of their own. No row is dropped on either route.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil, log
 from operator import and_
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,14 +41,19 @@ def spread(scanned: DataFrame, by: Column | str) -> DataFrame:
     return scanned.repartition(cores, by) if scanned.rdd.getNumPartitions() < cores / 2 else scanned
 
 
-def find_heavy(rows: DataFrame, key: str) -> Column | None:
-    """A never-null test for the heavy values of `key`, or None if there are none.
+def count_heavy(rows: DataFrame, key: Column | str) -> dict[Any, int]:
+    """The heavy values of `key` with their numbers of rows.
 
-    Only the key column is read, and at most MOST_HEAVY_KEYS values are fetched. Every other value
-    has at most `spark.clickloom.heavyKeyRows` rows, or at most one row in MOST_HEAVY_KEYS.
+    Only the key is read, and at most MOST_HEAVY_KEYS values are fetched. Every other value has at
+    most `spark.clickloom.heavyKeyRows` rows, or at most one row in MOST_HEAVY_KEYS.
     """
     counts = rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS.of(rows.sparkSession))
-    heaviest = [row[key] for row in counts.orderBy(F.desc("count")).limit(MOST_HEAVY_KEYS).collect()]
+    return dict(counts.orderBy(F.desc("count")).limit(MOST_HEAVY_KEYS).collect())
+
+
+def find_heavy(rows: DataFrame, key: str) -> Column | None:
+    """A never-null test for the heavy values of `key`, or None if there are none."""
+    heaviest = count_heavy(rows, key)
     if not heaviest:
         return None
     listed = F.col(key).isin([value for value in heaviest if value is not None])
@@ -95,22 +102,37 @@ class Lookup:
         lookup = self.rows.withColumnsRenamed(dict(zip(self.keys, on, strict=True)))
         if self.is_small:
             return null_safe_join(rows, F.broadcast(lookup), on, how)
-        return salted_join(rows, lookup, on, find_heavy(rows, on[0]), how)
+        return salted_join(rows, lookup, on, find_salts(rows, on), how)
+
+
+def find_salts(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key has to be split, or None if no key is heavy.
+
+    The parts grow with the key's rows, so repeating a lookup row for each adds little to the join.
+    They are rounded up to powers of four, which keeps the expression short.
+    """
+    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    rows_per_part, most_parts = max(HEAVY_KEY_ROWS.of(rows.sparkSession), 1), shuffle_partitions(rows)
+    keys_by_parts = defaultdict(list)
+    for value, count in count_heavy(rows, key).items():
+        keys_by_parts[min(4 ** ceil(log(count / rows_per_part, 4)), most_parts)].append(value)
+    if not keys_by_parts:
+        return None
+    return F.coalesce(*(F.when(key.isin(values), parts) for parts, values in keys_by_parts.items()), F.lit(1))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], is_heavy: Column | None, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Column | None, how: str = "inner"
 ) -> DataFrame:
-    """Spread the heavy keys of `rows` over all partitions, and repeat their lookup rows in each.
+    """Split each key of `rows` into the parts that `find_salts` gave, and repeat its lookup rows for each.
 
     The salt is the number of the input partition: unlike a random number it is the same when a task
     is retried, and unlike a hash it also splits a run of identical rows.
     """
-    if is_heavy is None:
+    if salts is None:
         return null_safe_join(rows, lookup, on, how)
-    salts = shuffle_partitions(rows)
-    salted = rows.withColumn(_SALT, F.when(is_heavy, F.spark_partition_id() % salts).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, repeated, [*on, _SALT], how).drop(_SALT)
 
 

@@ -165,7 +165,7 @@ def funnel_by_entry_day(facts: DataFrame) -> DataFrame:
     steps = rows.groupBy(VISITOR, "event_name", F.when(~is_event(PAGE_VIEW), F.col(TIMESTAMP)).alias("moment")).agg(
         F.min(TIMESTAMP).alias(TIMESTAMP), F.min(F.when(is_event(PAGE_VIEW), F.col(FACT_DAY))).alias("entry_day")
     )
-    entries = per_visitor(steps, _walk_funnel, counted=rows).where(is_event(PAGE_VIEW))
+    entries = per_visitor(materialize(steps, "steps"), _walk_funnel).where(is_event(PAGE_VIEW))
     return entries.groupBy("entry_day").agg(*(F.count(step).alias(step) for step in FUNNEL.values()))
 
 

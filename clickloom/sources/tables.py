@@ -200,11 +200,6 @@ class Output:
         return table.read()
 
 
-def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> VersionedTable:
-    """An empty table in the application's scratch folder."""
-    return Output(spark).table(name, partition_by)
-
-
 def refresh(target: VersionedTable, source: VersionedTable, build: Callable[[DataFrame], DataFrame]) -> bool:
     """Bring `target` up to date with `build(source)`, and tell whether anything had to be written.
 

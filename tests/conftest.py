@@ -25,6 +25,11 @@ AS_IF_LARGE = {
 }
 
 
+def pytest_collection_modifyitems(items):
+    """The tests that wait for whole jobs go last, so that the others run meanwhile."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def application(tmp_path_factory):
     settings = {

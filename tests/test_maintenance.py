@@ -13,14 +13,14 @@ from clickloom.plans.maintenance import company_mart, restate_mart, upsert_compa
 from clickloom.plans.purge import remove_visitors
 from clickloom.schemas import FACT_DAY
 from clickloom.sources.files import partition_value
-from clickloom.sources.tables import Version, VersionedTable, new_table
+from clickloom.sources.tables import Output, Version, VersionedTable
 from tests.awkward import awkward_tables
 from tests.comparing import assert_rows
 from tests.rows import event_facts, fact_row, raw_events, raw_row, table_of
 
 
 def stored(rows, partition_by: str | None = FACT_DAY) -> VersionedTable:
-    table = new_table(rows.sparkSession, "table", partition_by)
+    table = Output(rows.sparkSession).table("table", partition_by)
     table.overwrite(rows)
     return table
 

@@ -10,7 +10,7 @@ from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from clickloom.functions.dates import MINUTE
 from clickloom.operators.pairs import TILE_ROWS, tiled_pairs, with_rank
 from clickloom.operators.running import with_running
-from clickloom.operators.skew import Lookup, find_heavy, per_visitor, spread
+from clickloom.operators.skew import Lookup, find_heavy, find_salts, per_visitor, spread
 from clickloom.reports.content import related_pages
 from tests.comparing import assert_rows
 from tests.rows import table_of
@@ -55,6 +55,14 @@ def test_join_to_a_large_lookup_is_spread_over_tasks(skewed, spark):
     assert all(row.size == (ROWS / 3 if row.user_pseudo_id is None else ROWS / 300) for row in rows)
 
 
+def test_key_is_split_by_its_rows_and_not_by_the_size_of_the_cluster(skewed, spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    parts = skewed.select(F.isnull("user_pseudo_id"), find_salts(skewed, ["user_pseudo_id"]))
+    assert_rows(parts.distinct(), (True, 16), (False, 1))
+    assert find_salts(skewed, ["user_pseudo_id", "event_timestamp"]) is None
+
+
 def test_lookup_is_measured_by_its_values_however_well_they_compress(spark):
     spark.conf.set(BROADCAST_BYTES.name, "100000")
     assert Lookup(spark.range(100).withColumn("text", F.lit("x")), ["id"]).is_small
