@@ -39,5 +39,5 @@ BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 16 * 2**20)
 SLICE_SECONDS = Setting("spark.clickloom.sliceSeconds", 600)
 # A graph is cut into blocks of about this many bytes of links, each of which one task can hold.
 GRAPH_BLOCK_BYTES = Setting("spark.clickloom.graphBlockBytes", 128 * 2**20)
-# A chain with more states than this is solved by joins, not as a dense matrix.
+# This many of a chain's states are solved as a dense matrix, and all others by joins.
 DENSE_CHAIN_STATES = Setting("spark.clickloom.denseChainStates", 1_000)

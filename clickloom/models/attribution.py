@@ -5,12 +5,11 @@ solving one chain per source, all removal effects are read from the chain's fund
 expected visits to each source from each source (Kemeny and Snell, Finite Markov Chains).
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.config import DENSE_CHAIN_STATES
 from clickloom.functions.measures import PURCHASE, SESSION_START, has_visitor, is_event, total
+from clickloom.operators.chains import NEGLIGIBLE, solve_chain
 from clickloom.operators.fact import with_traffic
 from clickloom.operators.running import with_previous
 from clickloom.operators.skew import Lookup, per_visitor, with_group_values
@@ -18,9 +17,6 @@ from clickloom.schemas import TIMESTAMP, VISITOR
 from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
 
-# A probability below this is an artefact of floating-point arithmetic.
-NEGLIGIBLE = 1e-13
-
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each traffic source by how much the chance of a purchase falls without it."""
@@ -30,24 +26,23 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def removal_effects(facts: DataFrame) -> DataFrame:
     """Per source: its touches, and the chance of a purchase with and without it."""
     steps = materialize(_step_counts(facts), "steps")
-    is_start = F.col("origin").isNull()
-    paths, purchases, source_count = steps.agg(
-        total(F.when(is_start, F.col("steps"))), total(F.when(is_start, F.col("buying"))), F.count_distinct("source")
-    ).first()
+    starts, onward = steps.where(F.col("origin").isNull()), steps.where(F.col("origin").isNotNull())
+    paths, purchases = starts.agg(total("steps"), total("buying")).first()
 
     # The buyers who arrive at a source and do not move on have bought there.
-    departures = steps.where(~is_start).select(F.col("origin").alias("source"), F.lit(0), -F.col("buying"))
-    sources = steps.select("source", "steps", "buying").union(departures).groupBy("source").agg(
-        F.sum("steps").alias("touches"), (F.sum("buying") / F.sum("steps")).alias("buys")
+    balance = steps.select("source", "steps", "buying").union(onward.select("origin", F.lit(0), -F.col("buying")))
+    totals = balance.groupBy("source").agg(F.sum("steps").alias("touches"), F.sum("buying").alias("purchases"))
+    sources = Lookup(totals, ["source"])
+    leaving = onward.drop("buying").union(sources.rows.select("source", F.lit(None), "purchases"))
+    moves = sources.join(leaving.toDF("origin", "target", "steps"), on=["origin"]).select(
+        "origin", "target", (F.col("steps") / F.col("touches")).alias("chance")
     )
-    leaving = steps.join(sources.select(F.col("source").alias("origin"), "touches"), "origin")
-    moves = leaving.select("origin", "source", (F.col("steps") / F.col("touches")).alias("chance"))
-    solve = _solve_dense if source_count <= DENSE_CHAIN_STATES.of(facts.sparkSession) else _solve_by_joins
+    solved = solve_chain(sources.rows.select("source", "touches").toDF("state", "weight"), moves)
 
     base = F.lit(purchases / max(paths, 1))
     remaining = base - F.col("touches") / paths / F.col("visits") * F.col("wins")
     without = F.when(remaining > NEGLIGIBLE, F.least(remaining, base)).otherwise(0.0)
-    return sources.join(solve(moves, sources), "source").select(
+    return sources.rows.join(solved.withColumnRenamed("state", "source"), "source").select(
         "source",
         "touches",
         base.alias("base_probability"),
@@ -72,35 +67,3 @@ def _paths(moments: DataFrame, *, heavy: bool) -> DataFrame:
     moments = with_group_values(moments, [VISITOR], {"bought_at": F.min(F.when(is_purchase, time))}, heavy=heavy)
     touches = moments.where(~is_purchase & (bought_at.isNull() | (time <= bought_at))).distinct()
     return with_previous(touches, [VISITOR], [TIMESTAMP, "source"], heavy=heavy)
-
-
-def _solve_dense(moves: DataFrame, sources: DataFrame) -> DataFrame:
-    """Starting at each source: the expected `visits` to it, and the chance that the path `wins` a purchase."""
-    buys = dict(sources.select("source", "buys").collect())
-    index = {source: position for position, source in enumerate(buys)}
-    staying = np.eye(len(index))
-    for origin, source, chance in moves.collect():
-        staying[index[origin], index[source]] -= chance
-    visits = np.linalg.inv(staying)
-    solved = zip(index, visits.diagonal().tolist(), (visits @ np.array(list(buys.values()))).tolist(), strict=True)
-    return moves.sparkSession.createDataFrame(list(solved), "source string, visits double, wins double")
-
-
-def _solve_by_joins(moves: DataFrame, sources: DataFrame) -> DataFrame:
-    """The result of `_solve_dense` for any number of sources. Each pass doubles the length of the paths covered."""
-    visits = sources.select(F.col("source").alias("origin"), "source", F.lit(1.0).alias("chance"))
-    leap = materialize(moves, "leap")
-    while not leap.isEmpty():
-        further = visits.unionByName(_chained(visits, leap))
-        visits = materialize(further.groupBy("origin", "source").agg(F.sum("chance").alias("chance")), "visits")
-        leap = materialize(_chained(leap, leap).where(F.col("chance") > NEGLIGIBLE**2), "leap")
-    return Lookup(sources, ["source"]).join(visits).groupBy("origin").agg(
-        F.sum(F.when(F.col("origin") == F.col("source"), F.col("chance"))).alias("visits"),
-        F.sum(F.col("chance") * F.col("buys")).alias("wins"),
-    ).withColumnRenamed("origin", "source")
-
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The product of two sparse matrices."""
-    paths = first.toDF("origin", "via", "before").join(second.toDF("via", "source", "after"), "via")
-    return paths.groupBy("origin", "source").agg(F.sum(F.col("before") * F.col("after")).alias("chance"))

@@ -19,7 +19,7 @@ AS_IF_LARGE = {
     config.HEAVY_KEY_ROWS.name: "30",
     config.BROADCAST_BYTES.name: "0",
     config.GRAPH_BLOCK_BYTES.name: "4000",
-    config.DENSE_CHAIN_STATES.name: "0",
+    config.DENSE_CHAIN_STATES.name: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }

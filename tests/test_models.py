@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.config import DENSE_CHAIN_STATES
 from clickloom.functions.dates import HOUR, slice_start
 from clickloom.models.anonymous import estimate_anonymous
 from clickloom.models.automation import score_sessions
 from clickloom.models.visitors import is_held_out, subscriber_scores
+from clickloom.operators.chains import solve_chain
 from clickloom.operators.events import has_valid_date
 from clickloom.operators.graphs import connected_components
 from clickloom.quality.traffic import automated_visitors
 from clickloom.sources.readers import read_input
+from tests.comparing import assert_rows
 
 on_both_tables = pytest.mark.parametrize("tables", ["sf0.1", "awkward"])
 
@@ -104,6 +107,17 @@ def test_removal_effects_equal_solving_one_chain_per_source(result, db):
         assert row[1:] == pytest.approx((touches[source], base, without, 1 - without / base), abs=1e-9)
 
 
+def test_chain_with_far_too_many_states_for_a_dense_matrix(spark):
+    """A hub leads to any of many spokes, and each spoke back with chance 1/2 and to the goal with 1/4."""
+    spokes = 50_000
+    spark.conf.set(DENSE_CHAIN_STATES.name, "3")
+    states = spark.range(-1, spokes).selectExpr("string(id) AS state", "-id AS weight")
+    per_spoke = f"stack(3, '-1', state, 1 / {spokes}, state, '-1', 1 / 2, state, NULL, 1 / 4)"
+    moves = states.where("weight <= 0").selectExpr(f"{per_spoke} AS (origin, target, chance)")
+    solved = solve_chain(states, moves).groupBy(F.round("visits", 10), F.round("wins", 10)).count()
+    assert_rows(solved, (2.0, 0.5, 1), (1 + 1 / spokes, 0.5, spokes))
+
+
 @on_both_tables
 @pytest.mark.parametrize("job", ["pro_propensity"])
 def test_subscribers_score_higher(result, db, tables):
