@@ -7,6 +7,7 @@ the heavy keys are counted first and take a route of their own. No row is droppe
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from copy import copy
 from functools import reduce
 from math import ceil, log
 from operator import and_
@@ -96,6 +97,12 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = size <= BROADCAST_BYTES.of(rows.sparkSession)
 
+    def by(self, *keys: str) -> "Lookup":
+        """The same stored rows under other keys."""
+        other = copy(self)
+        other.keys = list(keys)
+        return other
+
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """`rows` with the lookup's other columns. `on` names the keys in `rows` if they are named otherwise."""
         on = list(on or self.keys)

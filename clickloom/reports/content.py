@@ -54,40 +54,50 @@ def related_pages(facts: DataFrame) -> DataFrame:
     This is an exact prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). Of any two visitors who
     share a pair, the less busy one is not the busiest reader of either page. So each page's busiest
     reader is left out when candidates are formed, which spares pairing all that a crawler fetched,
-    and is then looked up for each candidate.
+    and is then looked up for each candidate. Pages travel as numbers until the pairs are known.
     """
-    reads = known_views(facts).groupBy(VISITOR, PAGE).agg(F.collect_set(FACT_DAY).alias("days"))
+    reads = known_views(facts).groupBy(VISITOR, F.col(PAGE).alias("page")).agg(F.collect_set(FACT_DAY).alias("days"))
     reads = materialize(reads, "reads")
-    reads = Lookup(reads.groupBy(VISITOR).agg(F.count("*").alias("pages")), [VISITOR]).join(reads)
-    busiest = F.max(F.struct("pages", VISITOR))[VISITOR]
-    pages = Lookup(reads.groupBy(PAGE).agg(F.count("*").alias("readers"), busiest.alias("busiest")), [PAGE])
+    loads = Lookup(reads.groupBy(VISITOR).agg(F.count("*").alias("load")), [VISITOR])
+    busiest = F.max(F.struct("load", VISITOR))[VISITOR]
+    audiences = loads.join(reads).groupBy("page").agg(F.count("*").alias("readers"), busiest.alias("busiest"))
+    pages = Lookup(audiences.withColumn("id", F.monotonically_increasing_id()), ["page"])
 
     others = pages.join(reads).where(F.col(VISITOR) != F.col("busiest"))
-    baskets = others.select(VISITOR, F.explode("days").alias("day"), PAGE)
-    candidates = (
-        tiled_pairs(baskets, [VISITOR, "day"], PAGE)
-        .groupBy(F.col("a")[PAGE].alias("page_a"), F.col("b")[PAGE].alias("page_b"))
-        .agg(F.count_distinct(VISITOR).alias("shared_readers"))
+    baskets = materialize(others.select(VISITOR, F.explode("days").alias("day"), "id"), "baskets")
+    candidates = materialize(
+        tiled_pairs(baskets, [VISITOR, "day"], "id")
+        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        .agg(F.count_distinct(VISITOR).alias("shared_readers")),
+        "candidates",
     )
-    for side in "ab":
-        names = {"readers": f"readers_{side}", "busiest": f"busiest_{side}"}
-        candidates = pages.join(candidates, on=[f"page_{side}"]).withColumnsRenamed(names)
-    candidates = materialize(candidates, "candidates")
-
-    pair = ["page_a", "page_b", "readers_a", "readers_b"]
-    shares = candidates.select(*pair, "shared_readers").unionByName(_shares_of_busiest(candidates, reads, pages, pair))
-    counted = shares.groupBy(*pair).agg(F.sum("shared_readers").alias("shared_readers"))
-    cosine = F.col("shared_readers") / F.sqrt(F.col("readers_a").cast("double") * F.col("readers_b"))
-    return counted.where(F.col("shared_readers") >= 2).select(
-        "page_a", "page_b", "shared_readers", "readers_a", "readers_b", cosine.alias("cosine")
+    shares = candidates.unionByName(_shares_of_busiest(candidates, reads, pages))
+    counted = shares.groupBy("id_a", "id_b").agg(F.sum("shared_readers").alias("shared_readers"))
+    pairs = _described(counted.where(F.col("shared_readers") >= 2), pages, "page", "readers")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return pairs.select(
+        first["page"].alias("page_a"),
+        second["page"].alias("page_b"),
+        "shared_readers",
+        first["readers"].alias("readers_a"),
+        second["readers"].alias("readers_b"),
+        (F.col("shared_readers") / F.sqrt(F.col("a.readers").cast("double") * F.col("b.readers"))).alias("cosine"),
     )
 
 
-def _shares_of_busiest(candidates: DataFrame, reads: DataFrame, pages: Lookup, pair: list[str]) -> DataFrame:
+def _shares_of_busiest(candidates: DataFrame, reads: DataFrame, pages: Lookup) -> DataFrame:
     """A row for each candidate pair and each of its pages' busiest readers who read both on one day."""
-    left_out = pages.rows.select(F.col("busiest").alias(VISITOR)).distinct()
-    days_read = Lookup(reads.join(left_out, VISITOR, "left_semi").select(PAGE, VISITOR, "days"), [PAGE, VISITOR])
-    probes = candidates.withColumn(VISITOR, F.explode(F.array_distinct(F.array("busiest_a", "busiest_b"))))
+    left_out = Lookup(pages.rows.select(F.col("busiest").alias(VISITOR)).distinct(), [VISITOR])
+    days_read = Lookup(pages.join(left_out.join(reads, "left_semi")).select("id", VISITOR, "days"), ["id", VISITOR])
+    readers = F.explode(F.array_distinct(F.array("a.busiest", "b.busiest")))
+    probes = _described(candidates, pages, "busiest").select("id_a", "id_b", readers.alias(VISITOR))
+    for side in "ab":
+        probes = days_read.join(probes, on=[f"id_{side}", VISITOR]).withColumnRenamed("days", f"days_{side}")
+    return probes.where(F.arrays_overlap("days_a", "days_b")).select("id_a", "id_b", F.lit(1).alias("shared_readers"))
+
+
+def _described(pairs: DataFrame, pages: Lookup, *columns: str) -> DataFrame:
+    """Add these columns of a pair's two pages as the structs `a` and `b`."""
     for side in "ab":
-        probes = days_read.join(probes, on=[f"page_{side}", VISITOR]).withColumnRenamed("days", f"days_{side}")
-    return probes.where(F.arrays_overlap("days_a", "days_b")).select(*pair, F.lit(1).alias("shared_readers"))
+        pairs = pages.by("id").join(pairs, on=[f"id_{side}"]).select(*pairs.columns, F.struct(*columns).alias(side))
+    return pairs
