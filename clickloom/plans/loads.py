@@ -70,9 +70,9 @@ def reissued_shard_replace(spark: SparkSession, data_dir: str, output_dir: str |
 def shard_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the shards that the flat table lacks, in a run that stops after a week's worth and is resumed."""
     raw, reissues = read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "reissued_events")
-    flat = Output(spark, output_dir).shards("flat")
-    flat.replace_days(spread(read_input(spark, data_dir, "flat_events"), SHARD))
-    present, reissued = flat.days(), shard_days(reissues)
+    loaded, flat = read_input(spark, data_dir, "flat_events"), Output(spark, output_dir).shards("flat")
+    flat.replace_days(spread(loaded, SHARD))
+    present, reissued = shard_days(loaded), shard_days(reissues)
 
     export = with_reissues(raw, reissues, reissued)
     load_missing(flat, export, at_most=7)

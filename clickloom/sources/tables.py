@@ -117,10 +117,11 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The paths that the latest version does not use. They may be removed while no job is running."""
-        writes = self.folder.names()
-        if self.partition_by:
-            writes = [f"{write}/{name}" for write in writes for name in (self.folder / write).names()]
-        return [f"{self.folder.path}/{name}" for name in sorted(set(writes).difference(self.current().folders))]
+        current = self.current().folders
+        partly_used = {folder.partition("/")[0] for folder in current if "/" in folder}
+        stored = set(self.folder.names()) - partly_used
+        stored.update(f"{write}/{name}" for write in partly_used for name in (self.folder / write).names())
+        return [f"{self.folder.path}/{name}" for name in sorted(stored.difference(current))]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The latest version, or some of its partitions. Later writes do not change the result."""

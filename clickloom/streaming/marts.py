@@ -24,6 +24,7 @@ from clickloom.operators.marts import (
 from clickloom.operators.params import PAGE_LOCATION
 from clickloom.operators.skew import per_visitor
 from clickloom.schemas import COMPANY, FACT_DAY, PAGE, TIMESTAMP, VISITOR
+from clickloom.session import tuned
 from clickloom.sources.scratch import materialize, scratch_scope
 from clickloom.sources.tables import Notes, Output, refresh
 from clickloom.streaming.feeds import replay_input
@@ -31,6 +32,7 @@ from clickloom.streaming.sinks import RunningTotals, checkpoint_of, each_batch_o
 
 WINDOW_LENGTH = HOUR
 WINDOW_STEP = 15 * MINUTE
+COMPANY_STATE_PARTITIONS = 8
 
 _EVENT = (FACT_DAY, TIMESTAMP, VISITOR, "event_name")
 
@@ -50,7 +52,8 @@ def stream_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the company dimension current while fact rows are appended."""
     columns = [FACT_DAY, TIMESTAMP, COMPANY, "user_plan"]
-    output = replay_input(spark, data_dir, "event_facts", columns, keep_company_dimension)
+    with tuned(spark, {"spark.sql.shuffle.partitions": str(COMPANY_STATE_PARTITIONS)}):
+        output = replay_input(spark, data_dir, "event_facts", columns, keep_company_dimension)
     return output.table("company_dimension").read()
 
 
@@ -100,7 +103,8 @@ def keep_company_dimension(facts: DataFrame, output: Output) -> DataStreamWriter
     """Upsert the companies that each batch changes into `company_dimension`.
 
     The totals are one row per company, so Spark's state store holds them. It emits whole rows, which
-    makes applying a batch twice harmless.
+    makes applying a batch twice harmless. Each shuffle partition saves its state after every batch,
+    so start the stream with few.
     """
     dimension = output.table("company_dimension")
 

@@ -11,7 +11,7 @@ from clickloom.catalog import STREAMS
 from clickloom.functions.dates import DAY, HOUR, MINUTE
 from clickloom.schemas import RAW_EVENTS
 from clickloom.sources.tables import Output, VersionedTable
-from clickloom.streaming.events import keep_distinct_events
+from clickloom.streaming.events import keep_distinct_events, stream_flatten_ingest
 from clickloom.streaming.feeds import read_landing, replay, run_until_caught_up
 from clickloom.streaming.marts import keep_content_mart
 from clickloom.streaming.visitors import keep_session_traffic, keep_visits
@@ -50,6 +50,13 @@ def test_event_is_passed_on_once_even_if_it_comes_again_a_year_later(spark):
     assert_rows(events.select("event_timestamp"), [START], [START + 365 * DAY])
 
 
+def test_export_with_a_folder_per_shard_is_streamed_where_it_lies(spark, tmp_path):
+    export = raw_events(spark, *(raw_row("u", day * DAY, {"source": "mail"}) for day in range(3)))
+    export.repartition(2).write.partitionBy("shard_day").parquet(str(tmp_path / "raw_events.parquet"))
+    counts = stream_flatten_ingest(spark, str(tmp_path))
+    assert_rows(counts, *((f"2024030{day}", "source", 1, 1, 0, 1) for day in "123"))
+
+
 def test_command_line_takes_a_file_in_once_however_old_it_looks(spark, tmp_path):
     arguments = cli.parse(["stream", "flat", "--landing", str(tmp_path / "landing"), "--tables", str(tmp_path)])
     for name, modified in (("fresh", None), ("restored from an archive", (0, 0))):

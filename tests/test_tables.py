@@ -92,6 +92,7 @@ def test_table_can_be_rewritten_from_itself_while_a_reader_keeps_its_version(spa
     assert_rows(other_process.read(), ("01", 9), ("03", 3))
     assert [path.rpartition("/")[2] for path in table.superseded()] == ["shard_day=01", "shard_day=02"]
     assert not any(path in file for path in table.superseded() for file in table.read().inputFiles())
+    assert VersionedTable(spark, table.folder.path).superseded() == table.superseded()
 
 
 def test_refresh_rebuilds_just_the_partitions_whose_source_changed(spark, tmp_path, table, rows):
