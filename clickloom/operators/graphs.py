@@ -22,16 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): in each pass every node merges into
     the neighbour with the least hash. The graph only ever shrinks, and the number of passes is
-    logarithmic in the size of the largest component, however long its chains are.
+    logarithmic in the size of the largest component, however long its chains are. In every second
+    pass a node with a single neighbour merges into that one, which folds up a hub's leaves at once.
     """
     merges: list[Lookup] = []
     for seed in count():
         edges = materialize(_simple(edges), "edges")
         if merges and edges.isEmpty():
             break
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-        ends = edges.select(lower.alias("lower"), F.explode(F.array("a", "b")).alias("node"))
-        merges.append(Lookup(ends.groupBy("node").agg(F.min("lower")["id"].alias("component")), ["node"]))
+        merges.append(Lookup(_merge_targets(edges, seed), ["node"]))
         for end in "ab":
             edges = merges[-1].join(edges, on=[end]).drop(end).withColumnRenamed("component", end)
 
@@ -44,6 +43,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+    ends = edges.select(lower.alias("lower"), F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    target = F.min("lower")["id"]
+    if seed % 2:
+        target = F.when(F.count("*") == 1, F.first("neighbour")).otherwise(target)
+    return ends.groupBy("node").agg(target.alias("component"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -52,10 +52,11 @@ def test_identity_groups_are_what_a_search_reaches(result, db):
         assert row[1:] == (min(visitors), len(visitors), len(group) - len(visitors))
 
 
-def test_long_chains_are_one_component_each(spark):
-    edges = spark.range(400).selectExpr("string(id) AS a", "string(id + 2) AS b")
+def test_long_chains_and_a_wide_hub_are_one_component_each(spark):
+    edges = spark.range(-1_000, 400).selectExpr("string(id) AS a", "string(if(id < 0, -1, id + 2)) AS b")
     members = connected_components(edges).groupBy("component").agg(F.collect_set(F.col("node").cast("int"))).collect()
-    assert sorted(sorted(nodes) for _, nodes in members) == [list(range(0, 402, 2)), list(range(1, 402, 2))]
+    expected = [range(-1_000, 0), range(0, 402, 2), range(1, 402, 2)]
+    assert sorted(sorted(nodes) for _, nodes in members) == list(map(list, expected))
 
 
 @on_both_tables
