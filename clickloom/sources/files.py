@@ -32,6 +32,10 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._root)
 
+    def qualified(self) -> str:
+        """The path with its file system, as any process can open it."""
+        return self._storage.makeQualified(self._root).toString()
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._storage.getContentSummary(self._root).getLength()
@@ -67,12 +71,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self / f".{name}.draft"
         stream = self._storage.create(draft._root, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft._rename(self / name)

@@ -24,21 +24,32 @@ _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster shares. Only a session that runs in one process may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] == "local":
+        return _local_root().name
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _own_folders:
-            _own_folders[application] = f"{_shared_root(spark).rstrip('/')}/clickloom-{uuid.uuid4().hex}"
+            _own_folders[application] = f"{shared_root(spark)}/clickloom-{uuid.uuid4().hex}"
         return f"{_scope.get() or _own_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back.
 
     That cuts the lineage, lets several readers share the work, and shows the planner the true size.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return _write_and_read(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
 def materialize_sized(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -68,8 +79,8 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_own(Folder(spark, path))
 
 
-def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    rows.write.options(**options).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -78,16 +89,6 @@ def _remove_own(folder: Folder) -> None:
     folder._storage.delete(folder._root, True)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.startswith("local"):
-        return _local_root().name
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-
-
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="clickloom-", ignore_cleanup_errors=True)

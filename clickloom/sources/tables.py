@@ -178,7 +178,7 @@ class VersionedTable:
         unchanged = {value: text for value, text in base.fingerprints.items() if value not in changed}
         fingerprints = {value: unchanged.get(value, name) for value in map(partition_value, folders)}
         version = Version(base.number + 1, rows.schema.jsonValue(), folders, fingerprints, base.notes | (notes or {}))
-        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._versions.create_file(_version_file(version.number), json.dumps(asdict(version)).encode())
 
 
 class Output:

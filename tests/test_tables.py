@@ -120,7 +120,7 @@ def test_unpublished_table_cannot_be_read(table):
 
 def test_second_writer_of_one_version_is_refused(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.create_text("1.json", "first")
+    folder.create_file("1.json", b"first")
     with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "second")
+        folder.create_file("1.json", b"second")
     assert folder.read_text("1.json") == "first"
