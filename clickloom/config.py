@@ -33,11 +33,11 @@ class Setting:
 
 # A key with more rows than this is spread over many tasks.
 HEAVY_KEY_ROWS = Setting("spark.clickloom.heavyKeyRows", 50_000)
+# A list of heavy keys that measures more than this is joined by shuffling.
+HEAVY_KEY_BYTES = Setting("spark.clickloom.heavyKeyBytes", 64 * 2**20)
 # A lookup that measures more than this is not broadcast.
 BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 16 * 2**20)
 # A heavy key's timeline is cut into slices of this length, which run in parallel.
 SLICE_SECONDS = Setting("spark.clickloom.sliceSeconds", 600)
-# A graph is cut into blocks of about this many bytes of links, each of which one task can hold.
-GRAPH_BLOCK_BYTES = Setting("spark.clickloom.graphBlockBytes", 128 * 2**20)
 # This many of a chain's states are solved as a dense matrix, and all others by joins.
 DENSE_CHAIN_STATES = Setting("spark.clickloom.denseChainStates", 1_000)

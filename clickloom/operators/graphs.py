@@ -1,17 +1,13 @@
 """Graph algorithms as repeated joins. Each pass is written to shared storage, which cuts the lineage."""
 
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.config import GRAPH_BLOCK_BYTES
-from clickloom.operators.skew import Lookup, find_salts, salted_join
-from clickloom.sources.scratch import materialize, materialize_sized
+from clickloom.operators.skew import HeavyKeys, Lookup, salted_join
+from clickloom.sources.scratch import materialize
 
 STEPS_PER_PASS = 10
 MOST_PASSES = 100
@@ -68,13 +64,13 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     shares = totals.join(links).select("node", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
     # A link without a share from each node to itself keeps the node, and its earlier ranks, in the join's result.
     stays = nodes.select("node", F.col("node").alias("target"))
-    flows, size = materialize_sized(shares.unionByName(stays, allowMissingColumns=True), "flows")
-    salts = find_salts(flows, ["node"])
+    flows = materialize(shares.unionByName(stays, allowMissingColumns=True), "flows")
+    hubs = HeavyKeys(flows, ["node"])
 
-    ranks = _block_ranks(flows, salts, 1 + size // GRAPH_BLOCK_BYTES.of(flows.sparkSession), tolerance / 10)
-    for step_count in (1, *[STEPS_PER_PASS] * MOST_PASSES):
-        for _ in range(step_count):
-            ranks = _step(ranks, flows, salts)
+    ranks = nodes.select("node", F.lit(1.0).alias("rank_0"))
+    for _ in range(MOST_PASSES):
+        for _ in range(STEPS_PER_PASS):
+            ranks = _step(ranks, flows, hubs)
         steps = materialize(ranks, "ranks")
         rank, change = _extrapolate(steps)
         worst, total = steps.agg(F.max(F.abs(change) / rank), F.sum(rank)).first()
@@ -84,37 +80,13 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     raise ArithmeticError(f"PageRank has not converged after {MOST_PASSES * STEPS_PER_PASS} steps")
 
 
-def _block_ranks(flows: DataFrame, salts: Column | None, blocks: int, tolerance: float) -> DataFrame:
-    """Ranks to start from: those that each block of neighbouring node names would have on its own.
-
-    Most links stay within a section of a site, so this saves many steps over the whole graph (BlockRank;
-    Kamvar et al., 2003). A hub's links might not fit a block, and are left to those steps.
-    """
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        block = pa.Table.from_batches(parts)
-        names = pc.unique(block["node"])
-        inside = block.filter(pc.is_in(block["target"], names)).drop_null()
-        sources, targets = (pc.index_in(inside[end], names).to_numpy() for end in ("node", "target"))
-        shares = inside["share"].to_numpy()
-        before, ranks = np.zeros(len(names)), np.ones(len(names))
-        while np.max((ranks - before) / ranks) > tolerance:
-            before, ranks = ranks, 1.0 + np.bincount(targets, shares * ranks[sources], len(names))
-        yield pa.record_batch({"node": names, "rank_0": ranks})
-
-    bounded = flows if salts is None else flows.where((salts == 1) | F.col("share").isNull())
-    return bounded.repartitionByRange(blocks, "node").mapInArrow(solve, "node string, rank_0 double")
-
-
-def _step(ranks: DataFrame, flows: DataFrame, salts: Column | None) -> DataFrame:
+def _step(ranks: DataFrame, flows: DataFrame, hubs: HeavyKeys) -> DataFrame:
     """Add the next rank to those that each node has had in this pass."""
     earlier = ranks.columns[1:]
     share = F.col("share")
     inflow = F.sum(F.coalesce(share, F.lit(0.0)) * F.col(earlier[-1]))
     kept = [F.max(F.when(share.isNull(), F.col(name))).alias(name) for name in earlier]
-    joined = salted_join(flows, ranks.hint("shuffle_hash"), ["node"], salts)
+    joined = salted_join(flows, ranks.hint("shuffle_hash"), hubs)
     return joined.groupBy(F.col("target").alias("node")).agg(*kept, (1 + inflow).alias(f"rank_{len(earlier)}"))
 
 

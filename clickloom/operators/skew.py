@@ -5,24 +5,23 @@ with that by themselves, as Spark pre-aggregates before the shuffle. Windows and
 the heavy keys are counted first and take a route of their own. No row is dropped on either route.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from copy import copy
 from functools import reduce
-from math import ceil, log
 from operator import and_
-from typing import Any, Protocol
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_ROWS
+from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_BYTES, HEAVY_KEY_ROWS
 from clickloom.schemas import VISITOR
-from clickloom.sources.scratch import materialize_sized
+from clickloom.sources.scratch import materialize, materialize_sized
 
-MOST_HEAVY_KEYS = 10_000
+PARTS = "_parts"
 
 _SALT = "_salt"
+_HEAVY = "is_heavy_visitor"
 
 
 class VisitorTransform(Protocol):
@@ -36,29 +35,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scanned: DataFrame, by: Column | str) -> DataFrame:
-    """Deal a small input over all cores, if it comes in pieces for fewer than half. A large one is not shuffled."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, by) if scanned.rdd.getNumPartitions() < cores / 2 else scanned
+class HeavyKeys:
+    """All keys with more than `spark.clickloom.heavyKeyRows` rows, as a stored table. False if there are none."""
 
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        limit = HEAVY_KEY_ROWS.of(rows.sparkSession)
+        counts = rows.groupBy(*on).agg(F.count("*").alias(PARTS)).where(F.col(PARTS) > limit)
+        parts = F.least(F.ceil(F.col(PARTS) / max(limit, 1)), F.lit(shuffle_partitions(rows))).cast("int")
+        self.rows, self._size = materialize_sized(counts.withColumn(PARTS, parts), "heavy-keys")
+        self.on = list(on)
+        self._found = not self.rows.isEmpty()
 
-def count_heavy(rows: DataFrame, key: Column | str) -> dict[Any, int]:
-    """The heavy values of `key` with their numbers of rows.
-
-    Only the key is read, and at most MOST_HEAVY_KEYS values are fetched. Every other value has at
-    most `spark.clickloom.heavyKeyRows` rows, or at most one row in MOST_HEAVY_KEYS.
-    """
-    counts = rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS.of(rows.sparkSession))
-    return dict(counts.orderBy(F.desc("count")).limit(MOST_HEAVY_KEYS).collect())
+    def __bool__(self) -> bool:
+        return self._found
 
-
-def find_heavy(rows: DataFrame, key: str) -> Column | None:
-    """A never-null test for the heavy values of `key`, or None if there are none."""
-    heaviest = count_heavy(rows, key)
-    if not heaviest:
-        return None
-    listed = F.col(key).isin([value for value in heaviest if value is not None])
-    return F.col(key).isNull() | listed if None in heaviest else F.col(key).isNotNull() & listed
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the number of PARTS into which a row's key is split, which grows with its rows; null unless heavy."""
+        if self._size <= HEAVY_KEY_BYTES.of(rows.sparkSession):
+            return null_safe_join(rows, F.broadcast(self.rows), self.on, "left")
+        return _split_join(rows, self.rows, self.on, F.lit(shuffle_partitions(rows)), "left")
 
 
 def per_visitor(rows: DataFrame, transform: VisitorTransform, counted: DataFrame | None = None) -> DataFrame:
@@ -67,13 +62,16 @@ def per_visitor(rows: DataFrame, transform: VisitorTransform, counted: DataFrame
     Ordinary visitors are shuffled once, by visitor, and every grouping and window in `transform`
     reuses that partitioning. Heavy visitors arrive unshuffled with `heavy=True`, which tells the
     operators to spread each of them over many tasks. If `rows` are costly to compute, pass the
-    table they come from as `counted`, and the heavy visitors are looked for there.
+    table they come from as `counted`: the heavy visitors are looked for there, and `rows` are computed once.
     """
-    is_heavy = find_heavy(rows if counted is None else counted, VISITOR)
-    if is_heavy is None:
+    heavy = HeavyKeys(rows if counted is None else counted, [VISITOR])
+    if not heavy:
         return transform(rows.repartition(VISITOR), heavy=False)
-    ordinary = transform(rows.where(~is_heavy).repartition(VISITOR), heavy=False)
-    return ordinary.unionByName(transform(rows.where(is_heavy), heavy=True))
+    rows = heavy.mark(rows).withColumn(_HEAVY, F.col(PARTS).isNotNull()).drop(PARTS)
+    if counted is not None:
+        rows = materialize(rows, "routes", partition_by=_HEAVY)
+    ordinary = transform(rows.where(~F.col(_HEAVY)).drop(_HEAVY).repartition(VISITOR), heavy=False)
+    return ordinary.unionByName(transform(rows.where(_HEAVY).drop(_HEAVY), heavy=True))
 
 
 def with_group_values(rows: DataFrame, by: Sequence[str], values: Mapping[str, Column], *, heavy: bool) -> DataFrame:
@@ -109,37 +107,21 @@ class Lookup:
         lookup = self.rows.withColumnsRenamed(dict(zip(self.keys, on, strict=True)))
         if self.is_small:
             return null_safe_join(rows, F.broadcast(lookup), on, how)
-        return salted_join(rows, lookup, on, find_salts(rows, on), how)
+        return salted_join(rows, lookup, HeavyKeys(rows, on), how)
 
 
-def find_salts(rows: DataFrame, on: Sequence[str]) -> Column | None:
-    """Into how many parts a row's key has to be split, or None if no key is heavy.
+def salted_join(rows: DataFrame, lookup: DataFrame, heavy: HeavyKeys, how: str = "inner") -> DataFrame:
+    """Split each heavy key of `rows` into its parts, and repeat its lookup rows for each."""
+    if not heavy:
+        return null_safe_join(rows, lookup, heavy.on, how)
+    return _split_join(heavy.mark(rows), heavy.mark(lookup), heavy.on, F.coalesce(PARTS, F.lit(1)), how, PARTS)
 
-    The parts grow with the key's rows, so repeating a lookup row for each adds little to the join.
-    They are rounded up to powers of four, which keeps the expression short.
-    """
-    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    rows_per_part, most_parts = max(HEAVY_KEY_ROWS.of(rows.sparkSession), 1), shuffle_partitions(rows)
-    keys_by_parts = defaultdict(list)
-    for value, count in count_heavy(rows, key).items():
-        keys_by_parts[min(4 ** ceil(log(count / rows_per_part, 4)), most_parts)].append(value)
-    if not keys_by_parts:
-        return None
-    return F.coalesce(*(F.when(key.isin(values), parts) for parts, values in keys_by_parts.items()), F.lit(1))
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Column | None, how: str = "inner"
-) -> DataFrame:
-    """Split each key of `rows` into the parts that `find_salts` gave, and repeat its lookup rows for each.
-
-    The salt is the number of the input partition: unlike a random number it is the same when a task
-    is retried, and unlike a hash it also splits a run of identical rows.
-    """
-    if salts is None:
-        return null_safe_join(rows, lookup, on, how)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+def _split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], parts: Column, how: str, *used: str) -> DataFrame:
+    # The salt is the number of the input partition: unlike a random number it is the same when a task
+    # is retried, and unlike a hash it also splits a run of identical rows.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % parts).drop(*used)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1))).drop(*used)
     return null_safe_join(salted, repeated, [*on, _SALT], how).drop(_SALT)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clickloom.functions.measures import count_visitors, has_visitor
 from clickloom.operators.events import has_valid_date
 from clickloom.operators.flatten import flatten_events, flatten_narrow
-from clickloom.operators.skew import spread
 from clickloom.plans.quarantine import with_quarantine
 from clickloom.schemas import RAW_EVENTS, SHARD
 from clickloom.sources.readers import read_input
@@ -51,7 +50,7 @@ def shard_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def admit() -> DataFrame:
         findings = output.publish("shard_findings", shard_findings(raw))
-        accepted.replace_days(spread(in_shards(raw, shard_days(findings.where("accepted"))), SHARD))
+        accepted.replace_days(_by_shard(in_shards(raw, shard_days(findings.where("accepted")))))
         published = _rows_per_shard(accepted.read(), "published_rows")
         return findings.join(published, SHARD, "left").fillna({"published_rows": 0})
 
@@ -71,7 +70,7 @@ def shard_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Backfill the shards that the flat table lacks, in a run that stops after a week's worth and is resumed."""
     raw, reissues = read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "reissued_events")
     loaded, flat = read_input(spark, data_dir, "flat_events"), Output(spark, output_dir).shards("flat")
-    flat.replace_days(spread(loaded, SHARD))
+    flat.replace_days(_by_shard(loaded))
     present, reissued = shard_days(loaded), shard_days(reissues)
 
     export = with_reissues(raw, reissues, reissued)
@@ -84,8 +83,8 @@ def shard_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None =
 def flat_schema_widening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append loads in the narrow layout to the wide flat table, and count how full the columns are per shard."""
     flat = Output(spark, output_dir).shards("flat")
-    flat.append(spread(read_input(spark, data_dir, "flat_events"), SHARD))
-    flat.append(flatten_narrow(spread(read_input(spark, data_dir, "raw_events"), SHARD)))
+    flat.append(_by_shard(read_input(spark, data_dir, "flat_events")))
+    flat.append(flatten_narrow(_by_shard(read_input(spark, data_dir, "raw_events"))))
     return flat.read().groupBy(SHARD).agg(
         F.count("*").alias("flat_rows"),
         F.count("geo_city").alias("with_city"),
@@ -97,7 +96,7 @@ def flat_schema_widening(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def load_shards(flat: ShardFolders, raw: DataFrame) -> None:
     """Flatten nested rows into the table, replacing the folder of each shard among them."""
-    flat.replace_days(flatten_events(spread(raw, SHARD)))
+    flat.replace_days(flatten_events(_by_shard(raw)))
 
 
 def load_missing(flat: ShardFolders, export: DataFrame, at_most: int | None = None) -> list[str]:
@@ -137,6 +136,11 @@ def shard_findings(raw: DataFrame) -> DataFrame:
     return findings.withColumn("accepted", F.col("bad_dates") == 0)
 
 
+def _by_shard(rows: DataFrame) -> DataFrame:
+    """Rows arranged for evenly sized files, before flattening multiplies them. A large shard is split over tasks."""
+    return rows.hint("rebalance", SHARD)
+
+
 def _rows_per_shard(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(SHARD).agg(F.count("*").alias(name))
 

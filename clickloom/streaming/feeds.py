@@ -2,16 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from clickloom.functions.dates import day_number
-from clickloom.operators.skew import spread
 from clickloom.schemas import TIMESTAMP
 from clickloom.session import DAY_FOLDER_SETTINGS, tuned
-from clickloom.sources.readers import input_path, read_input
+from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import scratch_scope
 from clickloom.sources.tables import Output
 
@@ -38,42 +36,26 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
 
 
 def replay_input(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], job: StreamJob) -> Output:
-    """Stream these columns of an input table through a job, in several batches and with a restart in between.
-
-    A table of many files is streamed where it lies. Only one with too few is copied, to cut it up.
-    """
-    rows = read_input(spark, data_dir, table)
-    files = rows.inputFiles()
-    if len(files) < REPLAY_DELIVERIES:
-        return replay(rows.select(*columns), job)
-    output = Output(spark)
-    for names in (min(files).rpartition("/")[2], "*"):
-        stream = read_landing(spark, input_path(data_dir, table), rows.schema, len(files) // 2, names)
-        run_until_caught_up(job(stream.select(*columns), output))
-    return output
+    """Stream these columns of an input table through a job, in several batches and with restarts in between."""
+    return replay(read_input(spark, data_dir, table).select(*columns), job)
 
 
 def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> Output:
-    """Let rows land as files in several deliveries: one per value of `by`, or equally large and in order of time.
+    """Let rows land as files in several deliveries: one per value of `by`, or else dealt at random.
 
-    The job runs after each delivery, so from the second on it resumes from its checkpoint.
+    Dealt at random, most rows come after later ones, which is the hardest order for a stream. The job
+    runs after each delivery, in batches of FILES_PER_BATCH, and from the second on resumes from its checkpoint.
     """
     spark = rows.sparkSession
     output = Output(spark)
+    delivery = F.col(by) if by else F.pmod(F.xxhash64(TIMESTAMP), F.lit(REPLAY_DELIVERIES))
     with scratch_scope(spark) as folder:
         staged, landing = folder / "staged", folder / "landing"
-        numbered = rows.withColumn("delivery", _time_order(rows) if by is None else F.col(by))
         with tuned(spark, DAY_FOLDER_SETTINGS):
-            spread(numbered, day_number(TIMESTAMP)).write.partitionBy("delivery").parquet(staged.path)
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
         if not staged.names():
             rows.write.parquet((staged / "empty").path)
         for name in staged.names():
             (staged / name).move_into(landing)
             run_until_caught_up(job(read_landing(spark, f"{landing.path}/*", rows.schema), output))
     return output
-
-
-def _time_order(rows: DataFrame) -> Column:
-    shares = [number / REPLAY_DELIVERIES for number in range(1, REPLAY_DELIVERIES)]
-    cuts = rows.approxQuantile(TIMESTAMP, shares, 0.01)
-    return sum(((F.col(TIMESTAMP) > cut).cast("int") for cut in cuts), F.lit(0))

@@ -18,7 +18,6 @@ from tests.rows import write_inputs
 AS_IF_LARGE = {
     config.HEAVY_KEY_ROWS.name: "30",
     config.BROADCAST_BYTES.name: "0",
-    config.GRAPH_BLOCK_BYTES.name: "4000",
     config.DENSE_CHAIN_STATES.name: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -73,7 +72,13 @@ def folder_of(tmp_path_factory):
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
-    return lambda tables: built.get(tables) or str(Path(os.environ["TEST_DATA_DIR"], tables))
+    return lambda tables: built.get(tables) or sample_folder(tables)
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise LookupError("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_ROWS
+from clickloom.config import BROADCAST_BYTES, HEAVY_KEY_BYTES, HEAVY_KEY_ROWS
 from clickloom.functions.dates import MINUTE
 from clickloom.operators.pairs import TILE_ROWS, tiled_pairs, with_rank
 from clickloom.operators.running import with_running
-from clickloom.operators.skew import Lookup, find_heavy, find_salts, per_visitor, spread
+from clickloom.operators.skew import PARTS, HeavyKeys, Lookup, per_visitor
 from clickloom.reports.content import related_pages
 from tests.comparing import assert_rows
 from tests.rows import table_of
@@ -58,9 +58,9 @@ def test_join_to_a_large_lookup_is_spread_over_tasks(skewed, spark):
 def test_key_is_split_by_its_rows_and_not_by_the_size_of_the_cluster(skewed, spark):
     spark.conf.set("spark.sql.shuffle.partitions", "300")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
-    parts = skewed.select(F.isnull("user_pseudo_id"), find_salts(skewed, ["user_pseudo_id"]))
-    assert_rows(parts.distinct(), (True, 16), (False, 1))
-    assert find_salts(skewed, ["user_pseudo_id", "event_timestamp"]) is None
+    parts = HeavyKeys(skewed, ["user_pseudo_id"]).mark(skewed).select(F.isnull("user_pseudo_id"), PARTS)
+    assert_rows(parts.distinct(), (True, 6), (False, None))
+    assert not HeavyKeys(skewed, ["user_pseudo_id", "event_timestamp"])
 
 
 def test_lookup_is_measured_by_its_values_however_well_they_compress(spark):
@@ -73,15 +73,17 @@ def test_lookup_is_measured_by_its_values_however_well_they_compress(spark):
 def test_every_row_is_either_heavy_or_not(spark, heavy):
     spark.conf.set(HEAVY_KEY_ROWS.name, "2")
     rows = table_of(spark, "key string", ["a"], ["b"], [None], [heavy], [heavy])
-    verdicts = rows.distinct().select("key", find_heavy(rows, "key"))
+    verdicts = HeavyKeys(rows, ["key"]).mark(rows.distinct()).select("key", F.isnotnull(PARTS))
     assert_rows(verdicts, *((key, key == heavy) for key in ("a", "b", None)))
-    assert find_heavy(rows.distinct(), "key") is None
+    assert not HeavyKeys(rows.distinct(), ["key"])
 
 
-def test_only_input_in_too_few_pieces_is_shuffled(spark):
-    enough = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(enough, "id") is enough
-    assert spread(enough.coalesce(1), "id").rdd.getNumPartitions() == enough.rdd.getNumPartitions()
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_no_heavy_key_is_left_out_however_many_there_are(spark, broadcast_bytes):
+    spark.conf.set(HEAVY_KEY_ROWS.name, "2")
+    spark.conf.set(HEAVY_KEY_BYTES.name, broadcast_bytes)
+    rows = spark.range(70_000).select((F.col("id") % 25_000).alias("key"))
+    assert_rows(HeavyKeys(rows, ["key"]).mark(rows).groupBy(PARTS).count(), (2, 60_000), (None, 10_000))
 
 
 def test_tiles_give_each_pair_once(spark):

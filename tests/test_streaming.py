@@ -50,7 +50,7 @@ def test_event_is_passed_on_once_even_if_it_comes_again_a_year_later(spark):
     assert_rows(events.select("event_timestamp"), [START], [START + 365 * DAY])
 
 
-def test_export_with_a_folder_per_shard_is_streamed_where_it_lies(spark, tmp_path):
+def test_export_with_a_folder_per_shard_can_be_replayed(spark, tmp_path):
     export = raw_events(spark, *(raw_row("u", day * DAY, {"source": "mail"}) for day in range(3)))
     export.repartition(2).write.partitionBy("shard_day").parquet(str(tmp_path / "raw_events.parquet"))
     counts = stream_flatten_ingest(spark, str(tmp_path))
