@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_simple(edges), "edges")
         if merges and edges.isEmpty():
             break
-        merges.append(Lookup(_merge_targets(edges, seed), ["node"]))
+        merges.append(Lookup(_merge_targets(edges, seed), ["node"], nulls_match=False))
         for end in "ab":
             edges = merges[-1].join(edges, on=[end]).drop(end).withColumnRenamed("component", end)
 

@@ -87,12 +87,13 @@ class Lookup:
     """A table with few rows per key, to which many rows can be joined however skewed they are.
 
     It is stored and measured once. If it fits `spark.clickloom.broadcastBytes` it is broadcast;
-    otherwise the join is shuffled with its heavy keys salted. Null keys match each other.
+    otherwise the join is shuffled with its heavy keys salted. Null keys match each other, unless
+    `nulls_match` is off, which leaves their rows out and lets Spark broadcast integer keys far more compactly.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.rows, size = materialize_sized(rows, "lookup")
-        self.keys = list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], nulls_match: bool = True) -> None:
+        self.rows, size = materialize_sized(rows if nulls_match else rows.dropna(subset=keys), "lookup")
+        self.keys, self.nulls_match = list(keys), nulls_match
         self.is_small = size <= BROADCAST_BYTES.of(rows.sparkSession)
 
     def by(self, *keys: str) -> "Lookup":
@@ -105,9 +106,9 @@ class Lookup:
         """`rows` with the lookup's other columns. `on` names the keys in `rows` if they are named otherwise."""
         on = list(on or self.keys)
         lookup = self.rows.withColumnsRenamed(dict(zip(self.keys, on, strict=True)))
-        if self.is_small:
-            return null_safe_join(rows, F.broadcast(lookup), on, how)
-        return salted_join(rows, lookup, HeavyKeys(rows, on), how)
+        if not self.is_small:
+            return salted_join(rows, lookup, HeavyKeys(rows, on), how)
+        return _equi_join(rows, F.broadcast(lookup), on, how, self.nulls_match)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, heavy: HeavyKeys, how: str = "inner") -> DataFrame:
@@ -127,6 +128,11 @@ def _split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], parts: Co
 
 def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null, keeping the key columns of `rows`."""
+    return _equi_join(rows, lookup, on, how, nulls_match=True)
+
+
+def _equi_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in on}
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    sides = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    matches = reduce(and_, (own.eqNullSafe(other) if nulls_match else own == other for own, other in sides))
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
