@@ -2,7 +2,6 @@
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.tasks import add_columns, utf8
-from clickloom.llm.vocabularies import broadcast_file
+from clickloom.llm.vocabularies import on_each_worker
 
 # The split pattern of GPT-2. Each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,11 +64,6 @@ class Codec:
         return self._encodings[pattern]
 
 
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> Codec:
-    return Codec(rank_file)
-
-
 def encode_texts(docs: DataFrame, rank_path: str, with_decoded: bool = False) -> DataFrame:
     """`docs` with the `ids` of each whole text in place of `text`, and on request their `decoded` bytes.
 
@@ -77,10 +71,10 @@ def encode_texts(docs: DataFrame, rank_path: str, with_decoded: bool = False) ->
     The new columns replace any of the same names, and all others stay. Every row stays, repeated or not.
     A null text has no ids, like an empty one, and bytes that are not UTF-8 read as U+FFFD.
     """
-    ranks = broadcast_file(docs.sparkSession, rank_path)
+    get_codec = on_each_worker(docs.sparkSession, rank_path, Codec)
 
     def encode(texts: pa.Array) -> list[list]:
-        codec = _codec(ranks.value)
+        codec = get_codec()
         ids = [codec.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
         return [ids, list(map(codec.decode, ids))] if with_decoded else [ids]
 
@@ -93,10 +87,10 @@ def decode_ids(rows: DataFrame, rank_path: str) -> DataFrame:
 
     The bytes are not read as text, because a list that was cut to length may end within a character.
     """
-    ranks = broadcast_file(rows.sparkSession, rank_path)
+    get_codec = on_each_worker(rows.sparkSession, rank_path, Codec)
 
     def decode(lists: pa.Array) -> list[list[bytes]]:
-        return [[_codec(ranks.value).decode(ids.values.drop_null().to_numpy()) for ids in lists]]
+        return [[get_codec().decode(ids.values.drop_null().to_numpy()) for ids in lists]]
 
     ids = F.coalesce("ids", F.array()).cast("array<int>")
     return add_columns(rows, ids, "decoded binary", decode, drop=["ids"])

@@ -15,10 +15,9 @@ from clickloom.llm.quality import PASS_MARK, fit_quality, is_held_out, score_qua
 from clickloom.llm.search import build_index, search
 from clickloom.llm.sharding import assign_shards
 from clickloom.llm.substrings import remove_repeats
-from clickloom.llm.tasks import store
+from clickloom.llm.tasks import lookup, store
 from clickloom.llm.vocabularies import vocabulary_path
 from clickloom.llm.warc import read_warc, write_warc
-from clickloom.operators.skew import Lookup
 from clickloom.sources.readers import input_path
 from clickloom.sources.scratch import new_folder
 
@@ -38,7 +37,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     records = store(read_warc(spark, folder, with_payload=False), "records")
     wanted = records.select(F.col("refers_to").alias("record_id")).dropna().distinct()
     originals = records.join(wanted, "record_id").groupBy("record_id").agg(F.max("page_id").alias("original"))
-    resolved = Lookup(originals, ["record_id"]).join(records, "left", on=["refers_to"])
+    resolved = lookup(originals, "record_id").join(records, "left", on=["refers_to"])
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
     return resolved.select("page_id", "payload_bytes", digest, "record_type", F.col("original").alias("refers_to"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, ranges
 from clickloom.llm.minhash import Resemblance, band_buckets, shingle_sets
-from clickloom.llm.tasks import add_columns, store, unused_name, utf8
+from clickloom.llm.tasks import add_columns, lookup, store, unused_name, utf8
 from clickloom.operators.graphs import connected_components
 from clickloom.operators.skew import Lookup
 
@@ -37,7 +37,7 @@ def near_duplicate_classes(
     sketches = store(_sketches(texts, rule), "sketches")
     distinct, copies = _fold_equal_sets(sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()))
     members = _shared_buckets(distinct)
-    sets = _sets_of(Lookup(members.select("doc_id").distinct(), ["doc_id"]).join(texts), rule)
+    sets = _sets_of(lookup(members.select("doc_id").distinct(), "doc_id").join(texts), rule)
 
     leaves = members.where(F.col("doc_id") != F.col("centre"))
     by_stars = store(connected_components(_confirmed_stars(leaves, sets, rule).union(copies)), "components")
@@ -46,7 +46,7 @@ def near_duplicate_classes(
 
     linked = by_stars.select("node").union(merges.select("node")).distinct()
     linked = store(_relabelled(_relabelled(linked, "node", by_stars), "component", merges), "components")
-    names = Lookup(linked.groupBy("component").agg(F.min("node").alias("component_id")), ["component"])
+    names = lookup(linked.groupBy("component").agg(F.min("node").alias("component_id")), "component")
     classes = names.join(linked).select(F.col("node").alias("doc_id"), "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(classes, "doc_id", "left").select(
@@ -79,7 +79,7 @@ def _fold_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set, and edges to it from the others."""
     first, count = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     distinct = store(sketches.groupBy("digest").agg(first, count, F.first("buckets").alias("buckets")), "sets")
-    firsts = Lookup(distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("a")), ["digest"])
+    firsts = lookup(distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("a")), "digest")
     return distinct, firsts.join(sketches).select("a", F.col("doc_id").alias("b"))
 
 
@@ -87,7 +87,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of each bucket that has several, with the smallest of them as its `centre`."""
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"))
-    return store(Lookup(buckets.where(F.col("size") > 1).drop("size"), ["bucket"]).join(members), "buckets")
+    return store(lookup(buckets.where(F.col("size") > 1).drop("size"), "bucket").join(members), "buckets")
 
 
 def _sets_of(texts: DataFrame, rule: Resemblance) -> Lookup:
@@ -95,7 +95,7 @@ def _sets_of(texts: DataFrame, rule: Resemblance) -> Lookup:
         shingles, offsets = shingle_sets(column, rule.shingle_words)
         return [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
 
-    return Lookup(add_columns(texts, utf8(), "shingles array<long>", shingle, drop=["text"]), ["doc_id"])
+    return lookup(add_columns(texts, utf8(), "shingles array<long>", shingle, drop=["text"]), "doc_id")
 
 
 def _confirmed_stars(leaves: DataFrame, sets: Lookup, rule: Resemblance) -> DataFrame:
@@ -115,7 +115,7 @@ def _relabelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
 def _across_components(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in more than one component."""
     spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return Lookup(spans.where("several").select(key), [key]).join(rows)
+    return lookup(spans.where("several").select(key), key).join(rows)
 
 
 def _unsettled(leaves: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -150,7 +150,7 @@ def _links_between(leaves: DataFrame, sets: DataFrame, rule: Resemblance, tile_s
         F.ceil(F.sum("size") / tile_shingles).alias("columns"),
     )
     layouts = buckets.where(F.col("rows") > 0).groupBy("members", "largest", "rows", "columns")
-    placed = Lookup(layouts.agg(F.min("bucket").alias("bucket")), ["bucket"]).join(leaves)
+    placed = lookup(layouts.agg(F.min("bucket").alias("bucket")), "bucket").join(leaves)
 
     rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     row = F.when(F.col("component") != F.col("largest"), F.pmod(F.xxhash64("doc_id"), rows))

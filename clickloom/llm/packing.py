@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.llm.arrays import offsets_of, owners, pack, ranges, unpack
-from clickloom.llm.tasks import add_columns, block_count, block_of, ship_library, slices, text_bytes, unused_name, utf8
-from clickloom.llm.tokens import ID_TYPE, word_tokenizer
-from clickloom.llm.vocabularies import broadcast_file
+from clickloom.llm.tasks import add_columns, block_count, block_of, prepare_session, slices, text_bytes, unused_name, utf8
+from clickloom.llm.tokens import ID_TYPE, WordTokenizer
+from clickloom.llm.vocabularies import on_each_worker
 from clickloom.operators.skew import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
@@ -63,11 +63,11 @@ def cut_pieces(
     its `ids` as little-endian unsigned 32-bit numbers. A null or empty text gives one piece with the end
     id alone. Every row gives its pieces, also with a null or repeated doc_id. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
-    definition = broadcast_file(docs.sparkSession, tokenizer_path)
+    prepare_session(docs.sparkSession)
+    get_tokenizer = on_each_worker(docs.sparkSession, tokenizer_path, WordTokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition.value)
+        tokenizer = get_tokenizer()
         for batch in slices(batches):
             ids, offsets = tokenizer.encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import run_offsets, tally
-from clickloom.llm.tasks import block_count, block_of, ship_library, store, text_bytes
+from clickloom.llm.tasks import block_count, block_of, prepare_session, store, text_bytes
 from clickloom.llm.wand import Bm25, Searcher, Shard, term_counts
 from clickloom.session import tuned
 
@@ -95,7 +95,7 @@ def search(
 
 
 def _dealt(rows: DataFrame, key: str, block_bytes: int, tasks: int) -> tuple[DataFrame, int]:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     rows = rows.where(F.col(key).isNotNull())
     blocks = block_count(text_bytes(rows), block_bytes, tasks)
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")

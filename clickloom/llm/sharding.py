@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from clickloom.llm.tasks import store, unused_name, utf8
-from clickloom.operators.skew import Lookup, shuffle_partitions
+from clickloom.llm.tasks import lookup, store, unused_name, utf8
+from clickloom.operators.skew import shuffle_partitions
 
 TARGET_BYTES = 2**30
 # Equal texts are cut apart only if together they are larger than this share of a shard.
@@ -85,7 +85,7 @@ def _widths(dimensions: int) -> list[Column]:
 def _with_groups(rows: DataFrame, whole_bytes: float) -> DataFrame:
     """Move equal texts to one point. A `member` tells them apart only in a group too large to stay whole."""
     groups = rows.groupBy(*_TEXT).agg(F.min(F.struct("doc_id", "point")).alias("first"), F.count("*").alias("copies"))
-    grouped = Lookup(groups.where(F.col("copies") > 1), _TEXT).join(rows, "left")
+    grouped = lookup(groups.where(F.col("copies") > 1), *_TEXT).join(rows, "left")
     member = F.when(F.col("copies") * F.col("size") > whole_bytes, F.col("doc_id"))
     return grouped.select("doc_id", *_TEXT, F.coalesce("first.point", "point").alias("point"), member.alias("member"))
 
@@ -96,13 +96,13 @@ def _split(nodes: DataFrame, extents: Sequence[float | None]) -> DataFrame:
     widths = F.array(*(F.coalesce(width, F.lit(0.0)) for width in relative))
     axes = nodes.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).cast("int").alias("axis"))
     key = F.struct(F.element_at("point", F.col("axis")).alias("value"), "text_hash", "member")
-    keyed = Lookup(axes, ["shard"]).join(nodes).withColumn("key", key).drop("axis")
+    keyed = lookup(axes, "shard").join(nodes).withColumn("key", key).drop("axis")
     rows, blocks = _sorted_blocks(keyed, ["key"], F.sum("size"))
 
     lower = F.floor(F.col("leaves") / 2).cast("int")
     before, weight, goal = F.col("before"), F.col("weight"), F.col("goal")
     blocks = blocks.withColumn("goal", F.sum("weight").over(Window.partitionBy("shard")) / F.col("leaves") * lower)
-    middle = Lookup(blocks.where((before <= goal) & (goal < before + weight)).drop("leaves"), ["shard", "block"])
+    middle = lookup(blocks.where((before <= goal) & (goal < before + weight)).drop("leaves"), "shard", "block")
     keys = middle.join(rows).groupBy("shard", "before", "goal", "key").agg(F.sum("size").alias("weight"))
     keys = keys.withColumn("end", before + F.sum("weight").over(Window.partitionBy("shard").orderBy("key")))
     # The key that straddles the median goes to the side that holds more of it.
@@ -114,14 +114,14 @@ def _split(nodes: DataFrame, extents: Sequence[float | None]) -> DataFrame:
         "shard": F.when(is_low, F.col("shard")).otherwise(F.col("shard") + lower),
         "leaves": F.when(is_low, lower).otherwise(F.col("leaves") - lower),
     }
-    return Lookup(medians, ["shard"]).join(rows).withColumns(halves).select(*nodes.columns)
+    return lookup(medians, "shard").join(rows).withColumns(halves).select(*nodes.columns)
 
 
 def _with_slots(leaves: DataFrame) -> DataFrame:
     order = ["doc_id", "text_hash"]
     rows, blocks = _sorted_blocks(leaves.withColumn("leaves", F.lit(1)), order, F.count("*"))
     number = F.row_number().over(Window.partitionBy("shard", "block").orderBy(*order))
-    placed = Lookup(blocks.select("shard", "block", "before"), ["shard", "block"]).join(rows)
+    placed = lookup(blocks.select("shard", "block", "before"), "shard", "block").join(rows)
     return placed.select(*leaves.columns, (F.col("before") + number - 1).alias("slot"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import fold_windows, owners, pack, run_offsets, unpack
-from clickloom.llm.tasks import add_columns, block_count, block_of, ship_library, store, text_bytes, unused_name, utf8
+from clickloom.llm.tasks import add_columns, block_count, block_of, prepare_session, store, text_bytes, unused_name, utf8
 from clickloom.llm.words import Words, window_hashes
 from clickloom.operators.skew import shuffle_partitions
 
@@ -67,7 +67,7 @@ def repeated_spans(
     """
     if min_words < 1 or (max_words or min_words) < min_words:
         raise ValueError("windows need 1 <= min_words <= max_words")
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     passages = docs.select(*_identity(), F.lit(0).cast("long").alias("start"), utf8().alias("text"))
     spans = []
     for level in _levels(min_words):

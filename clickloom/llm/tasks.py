@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 import clickloom
+from clickloom.operators.skew import Lookup
 from clickloom.session import tuned
 from clickloom.sources.files import Folder
 from clickloom.sources.scratch import materialize, shared_root
@@ -27,18 +28,22 @@ SLICE_BYTES = 2**20
 # Work is not cut finer than this just to keep all cores busy.
 LEAST_BLOCK_BYTES = 2**17
 
-_STORE_SETTINGS = {
-    # Once a step's result is on shared storage, nothing will read its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Spark's usual batches hold thousands of rows, which for texts takes hundreds of megabytes in each task.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+# Once a step's result is on shared storage, nothing will read its shuffle files again.
+_STORE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, where it need not be installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors, and give the session those TEXT_SETTINGS that it leaves unset.
+
+    The settings stay, because results are computed after their operator has returned. They change no result.
+    """
+    for key, value in TEXT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     context, package = spark.sparkContext, Path(clickloom.__file__).parent
     with _lock:
         # A library that was imported from an archive has come with --py-files.
@@ -60,6 +65,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def lookup(rows: DataFrame, *keys: str) -> Lookup:
+    """`rows` stored for joins that survive hot keys. A null key matches nothing."""
+    with tuned(rows.sparkSession, _STORE_SETTINGS):
+        return Lookup(rows, keys, nulls_match=False)
+
+
 def utf8(name: str = "text") -> Column:
     """The bytes of a text column. Null has none."""
     return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
@@ -99,7 +110,7 @@ def add_columns(
 
     They replace columns of the same names. The columns to `drop` are not sent to Python.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     added, name = StructType.fromDDL(schema), unused_name()
     given = rows.withColumn(name, source).drop(*added.names, *drop)
     result = StructType([*given.drop(name).schema, *added])

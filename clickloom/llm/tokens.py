@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -59,12 +58,6 @@ class WordTokenizer:
         return known
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: bytes) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker."""
-    return WordTokenizer(definition)
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     splits_as_is = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")

@@ -1,14 +1,23 @@
 """Finding a tokenizer's file, and getting it to the executors."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MOST_FILE_BYTES = 128 * 2**20
 
+# A Python worker forgets a broadcast when it gets a task that has no use for it, and then frees this too.
+_built: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The file of this name in `folder`, or else in the folder that TOKENIZER_DIR names."""
@@ -18,8 +27,17 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
-    """The bytes of a vocabulary file, which only the machine that submits the job needs to have."""
+def on_each_worker(spark: SparkSession, path: str, build: Callable[[bytes], Built]) -> Callable[[], Built]:
+    """A function for tasks, which gives what `build` makes of the file, made once for all tasks of a worker.
+
+    Only the machine that submits the job needs to have the file.
+    """
     if Path(path).stat().st_size > MOST_FILE_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return partial(_build_once, spark.sparkContext.broadcast(Path(path).read_bytes()), build)
+
+
+def _build_once(file: Broadcast, build: Callable[[bytes], Built]) -> Built:
+    if file not in _built:
+        _built[file] = build(file.value)
+    return _built[file]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.llm.tasks import SLICE_BYTES, ship_library, slices, store, utf8
+from clickloom.llm.tasks import SLICE_BYTES, lookup, prepare_session, slices, store, utf8
 from clickloom.llm.warc_records import (
     DamagedRecord,
     Record,
@@ -30,7 +30,6 @@ from clickloom.llm.warc_records import (
     labelled_digest,
     read_records,
 )
-from clickloom.operators.skew import Lookup
 from clickloom.sources.files import Folder
 
 RECORDS = pa.schema(
@@ -66,7 +65,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured
     Each partition gives one archive, which gets its name only once it is whole, so a task may run again.
     An empty table gives none.
     """
-    ship_library(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     folder = Folder(pages.sparkSession, path)
     if folder.count():
         raise FileExistsError(f"{path} is not empty")
@@ -85,7 +84,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
-    marked = Lookup(repeated.drop("pages"), ["content"]).join(rows, "left")
+    marked = lookup(repeated.drop("pages"), "content").join(rows, "left")
     return store(marked.mapInArrow(write, "archive string, records long"), "archives")
 
 
@@ -96,7 +95,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True, strict:
     `payload_bytes` and `payload_digest` describe the payload of the record that it `refers_to`. What a
     record does not state is null. Damage fails the job, or unless `strict` gives a row with an `error`.
     """
-    ship_library(spark)
+    prepare_session(spark)
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], from_arrow_schema(RECORDS))
 
@@ -114,7 +113,7 @@ def restore_pages(records: DataFrame) -> DataFrame:
     responses = store(records.where(F.col("record_type") == "response"), "responses")
     revisits = store(records.where(F.col("record_type") == "revisit").select("page_id", "url", "refers_to"), "revisits")
     wanted = responses.join(revisits.select(F.col("refers_to").alias("record_id")).distinct(), "record_id")
-    originals = Lookup(wanted.groupBy("record_id").agg(F.max("payload").alias("payload")), ["record_id"])
+    originals = lookup(wanted.groupBy("record_id").agg(F.max("payload").alias("payload")), "record_id")
     columns = "page_id", "url", F.col("payload").cast("string").alias("html")
     return responses.select(*columns).union(originals.join(revisits, "left", on=["refers_to"]).select(*columns))
 
