@@ -6,31 +6,32 @@ therefore scores few documents and seldom returns any.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import run_offsets, tally
+from clickloom.llm.arrays import pack, run_offsets, tally
 from clickloom.llm.tasks import block_count, block_of, prepare_session, store, text_bytes
 from clickloom.llm.wand import Bm25, Searcher, Shard, term_counts
 from clickloom.session import tuned
 
-SHARD_BYTES = 24 * 2**20
-QUERY_BLOCK_BYTES = 12 * 2**20
-WAVE_GROWTH = 8
+SHARD_BYTES = 12 * 2**20
+QUERY_BLOCK_BYTES = 8 * 2**20
+FIRST_WAVE_SHARDS = 3
+WAVE_GROWTH = 5
 
 _SHARD = (
-    "shard long, doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<long>,"
-    " docs array<int>, counts array<int>"
+    "shard long, doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<int>,"
+    " docs binary, counts binary"
 )
-_QUERY_BLOCK = "block long, query_ids array<long>, offsets array<long>, places array<int>, vocabulary array<long>"
-_HITS = "query_id long, doc_id long, score double"
+_QUERY_BLOCK = "block long, query_ids array<long>, offsets array<long>, places binary, vocabulary array<long>"
+_HITS = "query_id long, doc_ids array<long>, scores array<double>"
 # A row holds megabytes, so Parquet must not gather many before it looks at their size.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "spark.sql.parquet.columnarReaderBatchSize": "1"}
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,12 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
     left out. Each repeated row is a document of its own. Other columns are ignored.
     """
     texts, shard_count = _dealt(docs, "doc_id", shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
-    with tuned(docs.sparkSession, _LARGE_ROWS):
-        shards = store(texts.groupBy("block").applyInArrow(_index_shard, _SHARD), "index")
-        lists = shards.select(F.inline(F.arrays_zip("terms", "sizes")).alias("term", "size"))
-        frequencies = store(lists.groupBy("term").agg(F.sum("size").alias("frequency")), "frequencies")
-        documents, mean_length = shards.select(F.explode("lengths")).agg(F.count("col"), F.avg("col")).first()
+    waves = (F.when(F.col("shard") < end, number) for number, end in enumerate(_wave_ends(shard_count)))
+    shards = texts.groupBy("block").applyInArrow(_index_shard, _SHARD).withColumn("wave", F.coalesce(*waves))
+    shards = _store_large_rows(shards.drop("shard"), "index", partition_by="wave")
+    lists = shards.select(F.inline(F.arrays_zip("terms", "sizes")).alias("term", "size"))
+    frequencies = store(lists.groupBy("term").agg(F.sum("size").alias("frequency")), "frequencies")
+    documents, mean_length = shards.select(F.explode("lengths")).agg(F.count("col"), F.avg("col")).first()
     return Index(shards, shard_count, frequencies, documents, mean_length or 1.0)
 
 
@@ -80,17 +82,17 @@ def search(
     def search_shards(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pairs:
             for row in range(batch.num_rows):
-                yield _search_shard({name: batch[name][row].values for name in batch.schema.names}, scoring, k)
+                yield _search_shard({name: batch[name][row] for name in batch.schema.names}, scoring, k)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
-    with tuned(queries.sparkSession, _LARGE_ROWS):
-        blocks = _query_blocks(queries, index.frequencies, block_bytes)
-        for first, end in _waves(index.shard_count):
-            shards = index.shards.where(F.col("shard").between(first, end - 1)).drop("shard")
-            # Each block of queries meets each shard. Tasks read both from storage, so neither is shuffled.
-            hits = shards.crossJoin(_with_thresholds(blocks, best, k)).mapInArrow(search_shards, _HITS)
-            best = store(hits.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k), "hits")
+    blocks, best = _query_blocks(queries, index.frequencies, block_bytes), None
+    for wave, _ in enumerate(_wave_ends(index.shard_count)):
+        # Each block of queries meets each shard. Tasks read both from storage, so neither is shuffled.
+        pairs = index.shards.where(F.col("wave") == wave).crossJoin(_with_thresholds(blocks, best, k) if wave else blocks)
+        lists = pairs.mapInArrow(search_shards, _HITS)
+        hits = lists.select("query_id", F.inline(F.arrays_zip("doc_ids", "scores")).alias("doc_id", "score"))
+        hits = hits.union(best.drop("rank")) if wave else hits
+        best = store(hits.withColumn("rank", rank).where(F.col("rank") <= k), "hits")
     return best.select("query_id", "rank", "doc_id", "score")
 
 
@@ -102,20 +104,40 @@ def _dealt(rows: DataFrame, key: str, block_bytes: int, tasks: int) -> tuple[Dat
     return rows.select(block_of(blocks, key).alias("block"), F.col(key).cast("long"), text), blocks
 
 
-def _waves(shard_count: int) -> Iterator[tuple[int, int]]:
-    first, end = 0, 1
-    while first < shard_count:
-        yield first, end
-        first, end = end, end * WAVE_GROWTH
+def _wave_ends(shard_count: int) -> list[int]:
+    """The number of shards that have been searched after each wave."""
+    ends = [FIRST_WAVE_SHARDS]
+    while ends[-1] < shard_count:
+        ends.append(ends[-1] * WAVE_GROWTH)
+    return ends
 
 
-def _one_row(key: str, value: pa.Scalar, arrays: dict[str, np.ndarray]) -> pa.Table:
-    lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-    return pa.table({key: pa.repeat(value, 1), **lists})
+def _store_large_rows(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    with tuned(rows.sparkSession, _LARGE_ROWS):
+        return store(rows, label, partition_by)
+
+
+def _one_row(key: dict[str, pa.Scalar], lists: dict[str, np.ndarray], **numbers: np.ndarray) -> pa.Table:
+    """A row of arrays. The long ones, of small `numbers`, are kept as bytes in the narrowest type that holds them."""
+    packed = {name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in numbers.items()}
+    return pa.table(
+        {
+            **{name: pa.repeat(value, 1) for name, value in key.items()},
+            **{name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()},
+            **{name: pack(values, np.array([0, len(values)])) for name, values in packed.items()},
+        }
+    )
+
+
+def _numbers(packed: pa.BinaryScalar, count: int) -> np.ndarray:
+    data = packed.as_buffer()
+    return np.frombuffer(data, f"u{data.size // count if count else 1}")
 
 
 def _index_shard(docs: pa.Table) -> pa.Table:
-    return _one_row("shard", docs["block"][0], vars(Shard.of(docs)))
+    shard = Shard.of(docs)
+    lists = {"doc_ids": shard.doc_ids, "lengths": shard.lengths, "terms": shard.terms, "sizes": np.int32(shard.sizes)}
+    return _one_row({"shard": docs["block"][0]}, lists, docs=shard.docs, counts=shard.counts)
 
 
 def _gather_queries(queries: pa.Table) -> pa.Table:
@@ -126,16 +148,17 @@ def _gather_queries(queries: pa.Table) -> pa.Table:
     same_query = run_offsets(query_ids)
     terms, _, offsets = tally(terms, offsets[same_query])
     vocabulary, places = np.unique(terms, return_inverse=True)
-    arrays = {"query_ids": query_ids[same_query[:-1]], "offsets": offsets, "places": places.astype(np.int32)}
-    return _one_row("block", queries["block"][0], {**arrays, "vocabulary": vocabulary})
+    lists = {"query_ids": query_ids[same_query[:-1]], "offsets": offsets, "vocabulary": vocabulary}
+    return _one_row({"block": queries["block"][0]}, lists, places=places)
 
 
 def _query_blocks(queries: DataFrame, frequencies: DataFrame, block_bytes: int) -> DataFrame:
     texts, _ = _dealt(queries, "query_id", block_bytes, tasks=2)
-    blocks = store(texts.groupBy("block").applyInArrow(_gather_queries, _QUERY_BLOCK), "queries")
+    blocks = _store_large_rows(texts.groupBy("block").applyInArrow(_gather_queries, _QUERY_BLOCK), "queries")
     terms = blocks.select("block", F.explode("vocabulary").alias("term")).join(frequencies, "term", "left")
     in_order = F.sort_array(F.collect_list(F.struct("term", F.coalesce("frequency", F.lit(0)).alias("frequency"))))
-    return store(blocks.join(terms.groupBy("block").agg(in_order["frequency"].alias("frequencies")), "block"), "queries")
+    known = terms.groupBy("block").agg(in_order["frequency"].alias("frequencies"))
+    return _store_large_rows(blocks.join(known, "block"), "queries")
 
 
 def _with_thresholds(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -144,14 +167,16 @@ def _with_thresholds(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
     queries = queries.join(best.where(F.col("rank") == k), "query_id", "left")
     in_order = F.sort_array(F.collect_list(F.struct("query_id", F.coalesce("score", F.lit(0.0)).alias("score"))))
     thresholds = queries.groupBy("block").agg(in_order["score"].alias("thresholds"))
-    return store(blocks.join(thresholds, "block").drop("block"), "queries")
-
-
-def _search_shard(row: dict[str, pa.Array], scoring: Bm25, k: int) -> pa.RecordBatch:
-    given = {name: values.to_numpy() for name, values in row.items()}
-    shard = Shard(*(given[field.name] for field in fields(Shard)))
-    searcher = Searcher(shard, given["vocabulary"], given["frequencies"], scoring)
-    queries = zip(pairwise(given["offsets"].tolist()), given["thresholds"].tolist(), strict=True)
-    doc_ids, scores = zip(*(searcher.top(given["places"][start:end], k, least) for (start, end), least in queries))
-    query_ids = np.repeat(given["query_ids"], list(map(len, doc_ids)))
-    return pa.record_batch({"query_id": query_ids, "doc_id": np.concatenate(doc_ids), "score": np.concatenate(scores)})
+    return _store_large_rows(blocks.join(thresholds, "block"), "queries")
+
+
+def _search_shard(row: dict[str, pa.Scalar], scoring: Bm25, k: int) -> pa.RecordBatch:
+    """One row for each query of the block to which the shard has something to add."""
+    lists = {name: value.values.to_numpy() for name, value in row.items() if isinstance(value, pa.ListScalar)}
+    postings = (_numbers(row[name], lists["sizes"].sum()) for name in ("docs", "counts"))
+    shard = Shard(lists["doc_ids"], lists["lengths"], lists["terms"], lists["sizes"], *postings)
+    searcher = Searcher(shard, lists["vocabulary"], lists["frequencies"], scoring)
+    queries = np.split(_numbers(row["places"], lists["offsets"][-1]).astype(np.intp), lists["offsets"][1:-1])
+    doc_ids, scores = zip(*map(searcher.top, queries, repeat(k), lists.get("thresholds", repeat(0.0))))
+    hits = {"doc_ids": pa.array(doc_ids, pa.list_(pa.int64())), "scores": pa.array(scores, pa.list_(pa.float64()))}
+    return pa.record_batch({"query_id": lists["query_ids"], **hits}).filter([len(found) > 0 for found in doc_ids])

@@ -59,10 +59,10 @@ def prepare_session(spark: SparkSession) -> None:
         _supplied.add(context.applicationId)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` into shared storage, free the disk that their shuffles took, and read them back."""
     with tuned(rows.sparkSession, _STORE_SETTINGS):
-        return materialize(rows, label)
+        return materialize(rows, label, partition_by)
 
 
 def lookup(rows: DataFrame, *keys: str) -> Lookup:
