@@ -7,7 +7,7 @@ from clickloom.functions.measures import count_visitors, has_visitor
 from clickloom.operators.events import has_valid_date
 from clickloom.operators.flatten import flatten_events, flatten_narrow
 from clickloom.plans.quarantine import with_quarantine
-from clickloom.schemas import RAW_EVENTS, SHARD
+from clickloom.schemas import SHARD
 from clickloom.sources.readers import read_input
 from clickloom.sources.shards import in_shards, requested_day, shard_days, with_reissues
 from clickloom.sources.tables import Output, ShardFolders
@@ -46,12 +46,11 @@ def scheduled_append_loads(spark: SparkSession, data_dir: str, output_dir: str |
 def shard_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Inspect each shard, and pass on whole those whose event dates can all be read, and nothing of the others."""
     raw, output = read_input(spark, data_dir, "raw_events"), Output(spark, output_dir)
-    accepted = output.shards("accepted", RAW_EVENTS)
 
     def admit() -> DataFrame:
         findings = output.publish("shard_findings", shard_findings(raw))
-        accepted.replace_days(_by_shard(in_shards(raw, shard_days(findings.where("accepted")))))
-        published = _rows_per_shard(accepted.read(), "published_rows")
+        accepted = output.publish("accepted", in_shards(raw, shard_days(findings.where("accepted"))), SHARD)
+        published = _rows_per_shard(accepted, "published_rows")
         return findings.join(published, SHARD, "left").fillna({"published_rows": 0})
 
     return with_quarantine(raw, output, admit)

@@ -10,6 +10,7 @@ from clickloom.operators.skew import Lookup
 from clickloom.quality.traffic import automated_visitors
 from clickloom.schemas import FACT_DAY
 from clickloom.sources.readers import read_input
+from clickloom.sources.scratch import materialize
 from clickloom.sources.shards import distinct_days
 from clickloom.sources.tables import Output, VersionedTable, refresh
 
@@ -20,7 +21,7 @@ def automated_visitor_purge(spark: SparkSession, data_dir: str, output_dir: str
     fact, mart = output.table("fact", FACT_DAY), output.table("main_mart", "event_day")
     fact.overwrite(read_input(spark, data_dir, "event_facts"))
     refresh(mart, fact, main_mart)
-    before = _daily_volume(mart.read(), "before")
+    before = materialize(_daily_volume(mart.read(), "before"), "before")
 
     remove_visitors(fact, automated_visitors(fact.read()))
     refresh(mart, fact, main_mart)

@@ -81,10 +81,21 @@ class Folder:
             stream.close()
         draft._rename(self / name)
 
-    def move_into(self, target: "Folder") -> None:
-        """Make this folder a subfolder of `target`, in one step."""
-        self._storage.mkdirs(target._root)
-        self._rename(target / self._root.getName())
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder another path, in one step."""
+        self._storage.mkdirs(target._root.getParent())
+        self._rename(target)
+
+    def merge_into(self, target: "Folder") -> None:
+        """Move the whole folder to `target`, or its entries if that exists."""
+        if not target.exists():
+            self.move_to(target)
+        for name in self.names():
+            (self / name)._rename(target / name)
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this run has named and filled itself."""
+        self._storage.delete(self._root, True)
 
     def _rename(self, target: "Folder") -> None:
         if target.exists() or not self._storage.rename(self._root, target._root):

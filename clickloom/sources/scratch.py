@@ -68,7 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Folder]:
         yield folder
     finally:
         _scope.reset(outer)
-        _remove_own(folder)
+        folder.remove()
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -76,7 +76,7 @@ def release_scratch(spark: SparkSession) -> None:
     with _lock:
         path = _own_folders.pop(spark.sparkContext.applicationId, None)
     if path:
-        _remove_own(Folder(spark, path))
+        Folder(spark, path).remove()
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
@@ -84,11 +84,6 @@ def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None,
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _remove_own(folder: Folder) -> None:
-    # Only ever given a folder that this module named, in this process.
-    folder._storage.delete(folder._root, True)
-
-
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="clickloom-", ignore_cleanup_errors=True)

@@ -8,7 +8,7 @@ delete the old table before the new one exists.
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,32 +64,47 @@ class ShardFolders:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: the folders that make it up, and what its writers noted."""
+    """One published state of a table, and what its writers noted.
+
+    `folders` names each partition after the writes that filled it, as `write/partition`. This version's
+    `write` has `replaced` some partitions, or the whole table if that is None.
+    """
 
     number: int
     schema: dict[str, Any]
     folders: list[str]
     fingerprints: dict[str, str]
     notes: dict[str, Any]
+    write: str = ""
+    replaced: list[str] | None = None
 
 
 _UNPUBLISHED = Version(0, {}, [], {}, {})
 
 
+def history_of(table_path: str) -> str:
+    """The hidden folder beside a table, which holds all of it that is not its current rows."""
+    parent, slash, name = str(table_path).rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.history"
+
+
 class VersionedTable:
-    """A Parquet table whose changes become visible all at once.
+    """A plain Parquet folder that any tool can read, and that a failed write leaves as it was.
 
-    Every write goes to a new folder. A small version file, created last, lists the folders that are
-    current. A stop at any point thus leaves the previous version readable, and nothing is deleted.
-    The notes of a version are published with its data, which lets a job tell exactly whether some
-    input has been applied. A table has one writer at a time.
+    Rows are first written beside the table. A small version file then commits the change, and folders are
+    renamed into place; if a stop interrupts that, whoever opens the table next completes it. What was
+    replaced is set aside, not deleted. The notes of a version are committed with its data, which lets a
+    job tell exactly whether some input has been applied. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
-        self._versions = self.folder / "_versions"
+        history = Folder(spark, history_of(path))
+        self._versions, self._staged, self._retired = history / "versions", history / "staged", history / "retired"
         self._last_read = _UNPUBLISHED
+        self._own_writes: set[str] = set()
+        self._own_retirements: list[Folder] = []
 
     def current(self) -> Version:
         """The latest version; its number is 0 until something is published."""
@@ -97,7 +112,9 @@ class VersionedTable:
         while (self._versions / _version_file(number + 1)).exists():
             number += 1
         if number != self._last_read.number:
-            self._last_read = Version(**json.loads(self._versions.read_text(_version_file(number))))
+            version = Version(**json.loads(self._versions.read_text(_version_file(number))))
+            self._move_into_place(version)
+            self._last_read = version
         return self._last_read
 
     def exists(self) -> bool:
@@ -116,29 +133,31 @@ class VersionedTable:
         return self.current().fingerprints
 
     def superseded(self) -> list[str]:
-        """The paths that the latest version does not use. They may be removed while no job is running."""
-        current = self.current().folders
-        partly_used = {folder.partition("/")[0] for folder in current if "/" in folder}
-        stored = set(self.folder.names()) - partly_used
-        stored.update(f"{write}/{name}" for write in partly_used for name in (self.folder / write).names())
-        return [f"{self.folder.path}/{name}" for name in sorted(stored.difference(current))]
+        """The folders of replaced rows and of failed writes. They may be removed while no job is running."""
+        self.current()
+        folders = (parent / name for parent in (self._retired, self._staged) for name in parent.names())
+        return [folder.path for folder in folders if folder.count()]
+
+    def remove_own_superseded(self) -> None:
+        """Delete the replaced rows that this very object wrote and set aside. Those of other runs stay."""
+        while self._own_retirements:
+            self._own_retirements.pop().remove()
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The latest version, or some of its partitions. Later writes do not change the result."""
+        """The table, or some of its partitions. The result is valid until one of them is replaced."""
         version = self.current()
         if not version.number:
             raise FileNotFoundError(f"no table has been published in {self.folder.path}")
-        folders = version.folders if partitions is None else _folders_of(version, partitions)
-        return _read_folders(self.folder, folders, StructType.fromJson(version.schema), self.partition_by)
+        names = _partition_names(version.folders if partitions is None else _folders_of(version, partitions))
+        return _read_folders(self.folder, names, StructType.fromJson(version.schema), self.partition_by)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Publish `rows` as the whole table. What was noted about its earlier rows goes with them."""
-        self._publish(self.arrange(rows), replace(self.current(), notes={}), [], notes)
+        self.stage(self.arrange(rows), None, notes)()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Publish `rows` in addition to the current ones."""
-        version = self.current()
-        self._publish(self.arrange(rows), version, version.folders, notes)
+        self.stage(self.arrange(rows), [], notes)()
 
     def replace_partitions(
         self,
@@ -154,31 +173,69 @@ class VersionedTable:
         Pass `arranged` to save a shuffle if the rows still lie as they were read from this table.
         The `quiet` partitions keep their fingerprints, for a change that no dependent table can see.
         """
-        version = self.current()
-        replaced = set(_folders_of(version, partitions))
-        kept = [folder for folder in version.folders if folder not in replaced]
-        self._publish(rows if arranged else self.arrange(rows), version, kept, notes, quiet)
+        self.stage(rows if arranged else self.arrange(rows), partitions, notes, quiet)()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they give few, evenly sized files. A very large partition is split over tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _publish(
-        self, rows: DataFrame, base: Version, kept: list[str], notes: Notes | None, quiet: Iterable[Any] = ()
-    ) -> None:
-        name = f"write={base.number + 1}-{uuid.uuid4().hex}"
-        target = self.folder / name
-        if self.partition_by:
-            _write_folders(rows, target, self.partition_by, "error")
-            written = [f"{name}/{partition}" for partition in target.partition_names(self.partition_by)]
-        else:
-            rows.write.parquet(target.path)
-            written = [name]
-        folders, changed = kept + written, set(map(partition_value, written)).difference(map(str, quiet))
+    def stage(
+        self, rows: DataFrame, replacing: Iterable[Any] | None, notes: Notes | None = None, quiet: Iterable[Any] = ()
+    ) -> Callable[[], None]:
+        """Write arranged rows that are to replace these partitions, or the whole table if None.
+
+        Nothing changes until the returned function is called, so several tables can be published together.
+        """
+        base = self.current()
+        write = f"{base.number + 1}-{uuid.uuid4().hex}"
+        gone = base.folders if replacing is None else _folders_of(base, replacing)
+        kept = sorted(set(base.folders).difference(gone))
+        written = self._write(rows, write, is_whole=not kept)
+        changed = set(map(partition_value, written)).difference(map(str, quiet))
         unchanged = {value: text for value, text in base.fingerprints.items() if value not in changed}
-        fingerprints = {value: unchanged.get(value, name) for value in map(partition_value, folders)}
-        version = Version(base.number + 1, rows.schema.jsonValue(), folders, fingerprints, base.notes | (notes or {}))
-        self._versions.create_file(_version_file(version.number), json.dumps(asdict(version)).encode())
+        fingerprints = {value: unchanged.get(value, write) for value in map(partition_value, kept + written)}
+        noted = ({} if replacing is None else base.notes) | (notes or {})
+        replaced = _partition_names(gone) if kept else None
+        version = Version(base.number + 1, rows.schema.jsonValue(), kept + written, fingerprints, noted, write, replaced)
+
+        def commit() -> None:
+            self._versions.create_file(_version_file(version.number), json.dumps(asdict(version)).encode())
+            self.current()
+            if gone and self._own_writes.issuperset(folder.partition("/")[0] for folder in gone):
+                self._own_retirements.append(self._retired / write)
+            self._own_writes.add(write)
+
+        return commit
+
+    def _write(self, rows: DataFrame, write: str, is_whole: bool) -> list[str]:
+        target = self._staged / write
+        if not self.partition_by:
+            rows.write.parquet(target.path)
+            return [write]
+        _write_folders(rows, target, self.partition_by, "error")
+        names = target.partition_names(self.partition_by)
+        if is_whole and not names:
+            # Other tools need a file to learn the columns of an empty table.
+            rows.sparkSession.read.schema(rows.schema).parquet().write.parquet(target.path, "append")
+        return [f"{write}/{name}" for name in names]
+
+    def _move_into_place(self, version: Version) -> None:
+        """Do those renames of a committed version that are still to be done."""
+        staged, retired = self._staged / version.write, self._retired / version.write
+        if version.replaced is None:
+            if staged.exists():
+                if self.folder.exists():
+                    self.folder.move_to(retired)
+                staged.move_to(self.folder)
+            return
+        arriving = set(staged.names())
+        arrived = set(_partition_names(version.folders)) - arriving
+        leaving = set(version.replaced) - arrived
+        for name in sorted(arriving | leaving):
+            if name in leaving and (self.folder / name).exists():
+                (self.folder / name).move_to(retired / name)
+            if name in arriving:
+                (staged / name).merge_into(self.folder / name)
 
 
 class Output:
@@ -222,6 +279,10 @@ def _version_file(number: int) -> str:
     return f"{number:010}.json"
 
 
+def _partition_names(folders: Iterable[str]) -> list[str]:
+    return sorted({folder.partition("/")[2] for folder in folders})
+
+
 def _folders_of(version: Version, partitions: Iterable[Any]) -> list[str]:
     wanted = set(map(str, partitions))
     return [folder for folder in version.folders if partition_value(folder) in wanted]

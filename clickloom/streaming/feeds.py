@@ -23,10 +23,10 @@ REPLAY_DELIVERIES = 3
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH, names: str = "*"
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in `path` and match the pattern `names`, as a stream with a declared schema."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE, "pathGlobFilter": names}
+    """The Parquet files that land in `path`, as a stream with a declared schema."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
@@ -56,6 +56,6 @@ def replay(rows: DataFrame, job: StreamJob, by: str | None = None) -> Output:
         if not staged.names():
             rows.write.parquet((staged / "empty").path)
         for name in staged.names():
-            (staged / name).move_into(landing)
+            (staged / name).move_to(landing / name)
             run_until_caught_up(job(read_landing(spark, f"{landing.path}/*", rows.schema), output))
     return output

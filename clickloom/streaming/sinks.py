@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.sources.scratch import materialize, scratch_scope
 from clickloom.sources.shards import distinct_days
-from clickloom.sources.tables import Notes, VersionedTable
+from clickloom.sources.tables import Notes, VersionedTable, history_of
 
 
 def checkpoint_of(table_path: str) -> str:
-    """Where the stream that writes a table keeps its progress: inside the table, so that the two stay together."""
-    return f"{table_path}/_checkpoint"
+    """Where the stream that writes a table keeps its progress."""
+    return f"{history_of(table_path)}/checkpoint"
 
 
 def each_batch_once(

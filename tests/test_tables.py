@@ -83,18 +83,57 @@ def test_failed_write_leaves_the_old_version_and_does_not_block_the_next(table,
     assert_rows(table.read(), ("01", 1), ("01", 5))
 
 
-def test_table_can_be_rewritten_from_itself_while_a_reader_keeps_its_version(spark, table, rows):
-    table.overwrite(rows(("01", 1), ("02", 2), ("03", 3)))
+def plain(table: VersionedTable) -> DataFrame:
+    """The table as any tool reads its folder."""
+    rows = table.folder.spark.read.parquet(table.folder.path)
+    assert sorted(rows.columns) == ["shard_day", "value"]
+    return rows.select("shard_day", "value")
+
+
+def test_table_can_be_rewritten_from_itself_and_sets_the_old_rows_aside(spark, table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
     other_process = VersionedTable(spark, table.folder.path, "shard_day")
-    before = other_process.read()
-    table.replace_partitions(table.read(["01"]).withColumn("value", F.lit(9)), ["01", "02"])
-    assert_rows(before, ("01", 1), ("02", 2), ("03", 3))
-    assert_rows(other_process.read(), ("01", 9), ("03", 3))
-    assert [path.rpartition("/")[2] for path in table.superseded()] == ["shard_day=01", "shard_day=02"]
-    assert not any(path in file for path in table.superseded() for file in table.read().inputFiles())
+    assert_rows(other_process.read(), ("a", 1), ("b", 2), ("c", 3))
+    table.replace_partitions(table.read(["a"]).withColumn("value", F.lit(9)), ["a", "b"])
+    assert_rows(other_process.read(), ("a", 9), ("c", 3))
+    assert_rows(plain(table), ("a", 9), ("c", 3))
+    assert_rows(spark.read.parquet(*table.superseded()), (1, "a"), (2, "b"))
     assert VersionedTable(spark, table.folder.path).superseded() == table.superseded()
 
 
+@pytest.mark.parametrize("partition_by", ["shard_day", None])
+def test_folder_holds_one_copy_after_reruns_and_stops(spark, tmp_path, rows, partition_by):
+    def run() -> VersionedTable:
+        return VersionedTable(spark, str(tmp_path / "table"), partition_by)
+
+    run().overwrite(rows())
+    assert_rows(plain(run()))
+    run().append(rows(("a", 1)))
+    run().overwrite(rows(("a", 2)))
+    run().stage(rows(("a", 3)), None)
+    run().append(rows(("a", 4), ("b", 5)))
+    assert_rows(plain(run()), ("a", 2), ("a", 4), ("b", 5))
+
+
+@pytest.mark.parametrize(("replacing", "renames"), [(None, 1), ("ab", 0), ("ab", 1), ("ab", 2)])
+def test_stop_between_renames_is_completed_by_whoever_comes_next(spark, table, rows, monkeypatch, replacing, renames):
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
+    commit, move, allowed = table.stage(rows(("a", 9)), replacing), Folder.move_to, iter(range(renames))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move_to", lambda *paths: (next(allowed), move(*paths)))
+        commit()
+    assert VersionedTable(spark, table.folder.path).current().number == 2
+    assert_rows(plain(table), ("a", 9), *([("c", 3)] if replacing else []))
+
+
+def test_only_rows_that_the_same_run_wrote_are_ever_deleted(spark, table, rows):
+    VersionedTable(spark, table.folder.path, "shard_day").overwrite(rows(("a", 1)))
+    for value in (2, 3):
+        table.overwrite(rows(("a", value)))
+    table.remove_own_superseded()
+    assert_rows(spark.read.parquet(*table.superseded()), (1, "a"))
+
+
 def test_refresh_rebuilds_just_the_partitions_whose_source_changed(spark, tmp_path, table, rows):
     def add_up(source: DataFrame) -> DataFrame:
         return source.groupBy("shard_day").agg(F.sum("value").alias("total"))

@@ -10,7 +10,7 @@ from clickloom import cli
 from clickloom.functions.dates import DAY
 from clickloom.plans.builds import raw_to_event_fact
 from clickloom.plans.daily import control_totals, daily_totals
-from clickloom.plans.loads import load_missing
+from clickloom.plans.loads import load_missing, shard_validation
 from clickloom.plans.quarantine import INVALID_DATE, RefusedShard
 from clickloom.plans.warehouse import RunReport, Warehouse
 from clickloom.schemas import EVENT_FACTS, RAW_EVENTS
@@ -96,11 +96,19 @@ def test_restart_does_just_what_the_failed_run_left(spark, warehouse, export, ro
 def test_rebuild_into_the_same_folder_leaves_one_copy_and_the_quarantine(spark, root, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", raw_events=EXPORT)
     assert [raw_to_event_fact(spark, inputs, root).count() for _ in range(2)] == [3, 3]
+    plain = spark.read.parquet(f"{root}/fact")
+    assert (plain.count(), sorted(plain.columns)) == (3, sorted(EVENT_FACTS.names))
     kept = Output(spark, root)
     assert kept.table("fact").read().columns == EVENT_FACTS.names
     assert_rows(kept.table("quarantine").read().select("event_date", "reason"), ("20241301", INVALID_DATE))
 
 
+def test_shard_that_is_refused_later_is_withdrawn(spark, root, tmp_path):
+    for name, export in (("sound", EXPORT[:-1]), ("broken", EXPORT)):
+        findings = shard_validation(spark, write_inputs(tmp_path / name, raw_events=export), root)
+    assert_rows(findings.select("shard_day", "accepted", "published_rows"), (FIRST, True, 2), (SECOND, False, 0))
+
+
 def test_backfill_goes_on_where_it_stopped(spark, warehouse):
     export = raw_events(spark, *EXPORT)
     assert [load_missing(warehouse.flat, export, at_most=1) for _ in range(3)] == [[FIRST], [SECOND], []]
