@@ -3,10 +3,12 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.config import AccountKeys
 from clickloom.schemas import EVENT_FACTS, RAW_EVENTS
 from clickloom.streaming import events, marts, visitors
 
@@ -42,6 +44,11 @@ def stores_tables(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
+def with_keys(job: Callable, keys: AccountKeys) -> Callable:
+    """A job or stream that reads account parameters under these names, if it reads any."""
+    return partial(job, keys=keys) if "keys" in inspect.signature(job).parameters else job
+
+
 def _is_job(value: object) -> bool:
     return inspect.isfunction(value) and _required_parameters(value) == ["spark", "data_dir"]
 

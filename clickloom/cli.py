@@ -8,9 +8,10 @@ from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.catalog import STREAMS, all_jobs, stores_tables
+from clickloom.catalog import STREAMS, all_jobs, stores_tables, with_keys
 from clickloom.config import SITE_TIME_ZONE, AccountKeys
-from clickloom.plans.warehouse import Warehouse
+from clickloom.plans.environment import account_keys, run_from_environment, setting
+from clickloom.plans.warehouse import FLAT_TABLE, Warehouse
 from clickloom.session import build_session
 from clickloom.sources.scratch import release_scratch
 from clickloom.sources.shards import read_export, resolve_run_day
@@ -37,11 +38,12 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     """The arguments of a command. Their `action` takes a session and the arguments, and carries it out."""
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the folder of the published tables")
-    export = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    warehouse.add_argument("--flat-table", default=setting("flat_table", FLAT_TABLE), help="the flat table's name")
+    site = argparse.ArgumentParser(add_help=False)
+    for name, key in asdict(account_keys()).items():
+        site.add_argument(f"--{name.replace('_', '-')}-key", dest=name, default=key, help=f"the parameter for {name}")
+    export = argparse.ArgumentParser(add_help=False, parents=[warehouse, site])
     export.add_argument("--export", required=True, help="the nested export: a table, or a path with {day} in it")
-    for key in fields(AccountKeys):
-        option = f"--{key.name.replace('_', '-')}-key"
-        export.add_argument(option, dest=key.name, default=key.default, help=f"the parameter that logs {key.name}")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
 
@@ -59,15 +61,16 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     daily.add_argument("--run-date", help="the shard as YYYYMMDD; yesterday by default")
     daily.add_argument("--time-zone", default=SITE_TIME_ZONE, help="where it has to be yesterday")
     daily.add_argument("--strict", action="store_true", help="refuse a shard that has an unreadable event date")
+    add("scheduled", _scheduled)
     add("catch-up", _catch_up, export)
     add("superseded", _superseded, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")
-    stream = add("stream", _stream)
+    stream = add("stream", _stream, site)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")
     stream.add_argument("--tables", required=True, help="the folder for the stream's tables and checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
-    run = add("run", _run, output)
+    run = add("run", _run, output, site)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--tables", help="the folder in which to keep the tables that the job writes")
@@ -85,6 +88,11 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(asdict(report)))
 
 
+def _scheduled(spark: SparkSession, _arguments: argparse.Namespace) -> None:
+    """Run the daily job as the CLICKLOOM_ environment variables describe it."""
+    print(json.dumps(asdict(run_from_environment(spark))))
+
+
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load every shard that the warehouse lacks and publish all tables."""
     warehouse = _loading_warehouse(spark, arguments)
@@ -94,19 +102,20 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Name the folders of the warehouse that no current table uses."""
-    for path in Warehouse(spark, arguments.warehouse).superseded():
+    for path in Warehouse(spark, arguments.warehouse, flat_table=arguments.flat_table).superseded():
         print(path)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Query the tables of the warehouse with Spark SQL."""
-    Warehouse(spark, arguments.warehouse).create_views()
+    Warehouse(spark, arguments.warehouse, flat_table=arguments.flat_table).create_views()
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Take the files that have landed into a table, each exactly once."""
     keep, schema = STREAMS[arguments.table]
+    keep = with_keys(keep, _keys(arguments))
     writer = keep(read_landing(spark, arguments.landing, schema), Output(spark, arguments.tables))
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
@@ -117,12 +126,16 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job on a folder of input tables."""
     options = {"output_dir": arguments.tables} if arguments.tables else {}
-    _deliver(all_jobs()[arguments.job](spark, arguments.data, **options), arguments.output)
+    job = with_keys(all_jobs()[arguments.job], _keys(arguments))
+    _deliver(job(spark, arguments.data, **options), arguments.output)
+
+
+def _keys(arguments: argparse.Namespace) -> AccountKeys:
+    return AccountKeys(*(getattr(arguments, key.name) for key in fields(AccountKeys)))
 
 
 def _loading_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    keys = AccountKeys(**{key.name: getattr(arguments, key.name) for key in fields(AccountKeys)})
-    return Warehouse(spark, arguments.warehouse, keys)
+    return Warehouse(spark, arguments.warehouse, _keys(arguments), arguments.flat_table)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -13,9 +13,9 @@ from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
 
 
-def identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_graph(spark: SparkSession, data_dir: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """Group visitors over any number of shared accounts, where the fact's backfill looks only one step."""
-    return visitor_groups(read_input(spark, data_dir, "raw_events"))
+    return visitor_groups(read_input(spark, data_dir, "raw_events"), keys)
 
 
 def visitor_groups(raw: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:

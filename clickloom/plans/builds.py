@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.operators.companies import company_dimension, company_events
 from clickloom.operators.fact import build_fact, fact_of_deliveries, valid_deliveries
 from clickloom.operators.marts import (
@@ -22,16 +23,20 @@ from clickloom.sources.readers import read_input
 from clickloom.sources.tables import Output
 
 
-def event_fact_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_fact_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the fact from the flat table: pivot parameters, fill traffic, backfill accounts and stamp keys."""
     flat = read_input(spark, data_dir, "flat_events")
-    return _publish_from(flat, Output(spark, output_dir), _published_fact, "fact", FACT_DAY)
+    return _publish_from(flat, keys, Output(spark, output_dir), _published_fact, "fact", FACT_DAY)
 
 
-def raw_to_event_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_to_event_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the fact straight from the nested export, without a row per parameter in between."""
     raw = read_input(spark, data_dir, "raw_events")
-    return _publish_from(raw, Output(spark, output_dir), _published_fact, "fact", FACT_DAY)
+    return _publish_from(raw, keys, Output(spark, output_dir), _published_fact, "fact", FACT_DAY)
 
 
 def main_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,10 +45,12 @@ def main_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Output(spark, output_dir).publish("main_mart", main_mart(facts), "event_day")
 
 
-def raw_to_main_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_to_main_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the daily mart of events, visitors and sessions from the export, without storing the fact."""
     raw = read_input(spark, data_dir, "raw_events")
-    return _publish_from(raw, Output(spark, output_dir), main_mart_of_export, "main_mart", "event_day")
+    return _publish_from(raw, keys, Output(spark, output_dir), main_mart_of_export, "main_mart", "event_day")
 
 
 def content_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,10 +59,12 @@ def content_mart_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Output(spark, output_dir).publish("content_mart", content_mart(facts), "event_day")
 
 
-def raw_to_content_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_to_content_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the daily mart of page views and readers from the export, without storing the fact."""
     raw = read_input(spark, data_dir, "raw_events")
-    return _publish_from(raw, Output(spark, output_dir), content_mart_of_export, "content_mart", "event_day")
+    return _publish_from(raw, keys, Output(spark, output_dir), content_mart_of_export, "content_mart", "event_day")
 
 
 def company_dimension_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,40 +73,47 @@ def company_dimension_build(spark: SparkSession, data_dir: str, output_dir: str
     return Output(spark, output_dir).publish("company_dimension", company_dimension(facts))
 
 
-def raw_to_company_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_to_company_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the company dimension from the export, counting each event once however often it came."""
     raw = read_input(spark, data_dir, "raw_events")
-    return _publish_from(raw, Output(spark, output_dir), company_dimension_of_export, "company_dimension")
+    return _publish_from(raw, keys, Output(spark, output_dir), company_dimension_of_export, "company_dimension")
 
 
-def main_mart_of_export(rows: DataFrame) -> DataFrame:
+def main_mart_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """The main mart of nested or flat rows. Counting per visitor reuses the shuffle that builds the fact."""
 
     def count(delivered: DataFrame, *, heavy: bool) -> DataFrame:
         return events_per_visitor(fact_of_deliveries(delivered, heavy=heavy))
 
-    return main_totals(per_visitor(valid_deliveries(rows), count, counted=rows))
+    return main_totals(per_visitor(valid_deliveries(rows, keys), count, counted=rows))
 
 
-def content_mart_of_export(rows: DataFrame) -> DataFrame:
+def content_mart_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """The content mart of nested or flat rows. Labelling and counting reuse the shuffle that builds the fact."""
 
     def count(delivered: DataFrame, *, heavy: bool) -> DataFrame:
         return views_per_reader(label_sources(fact_of_deliveries(delivered, heavy=heavy)), heavy=heavy)
 
-    return content_totals(per_visitor(valid_deliveries(rows), count, counted=rows))
+    return content_totals(per_visitor(valid_deliveries(rows, keys), count, counted=rows))
 
 
-def company_dimension_of_export(rows: DataFrame) -> DataFrame:
+def company_dimension_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """The company dimension of nested or flat rows."""
-    return company_dimension(company_events(rows))
+    return company_dimension(company_events(rows, keys))
 
 
-def _published_fact(rows: DataFrame) -> DataFrame:
-    return in_order(build_fact(rows), EVENT_FACTS.names)
+def _published_fact(rows: DataFrame, keys: AccountKeys) -> DataFrame:
+    return in_order(build_fact(rows, keys), EVENT_FACTS.names)
 
 
 def _publish_from(
-    rows: DataFrame, output: Output, build: Callable[[DataFrame], DataFrame], name: str, partition_by: str | None = None
+    rows: DataFrame,
+    keys: AccountKeys,
+    output: Output,
+    build: Callable[[DataFrame, AccountKeys], DataFrame],
+    name: str,
+    partition_by: str | None = None,
 ) -> DataFrame:
-    return with_quarantine(rows, output, lambda: output.publish(name, build(rows), partition_by))
+    return with_quarantine(rows, output, lambda: output.publish(name, build(rows, keys), partition_by))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.functions.measures import total
 from clickloom.operators.fact import with_event_day
 from clickloom.plans.loads import load_missing
@@ -14,11 +15,13 @@ from clickloom.sources.readers import input_path, read_input
 from clickloom.sources.shards import newest_shard
 
 
-def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Run the daily job for the newest shard, on a flat table that holds the older ones, and total each table."""
     raw = read_input(spark, data_dir, "raw_events")
     day = newest_shard(raw)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, keys)
     load_missing(warehouse.flat, raw.where(F.col(SHARD) < day))
     if day:
         warehouse.run_day(input_path(data_dir, "raw_events"), day)
@@ -27,14 +30,16 @@ def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return control_totals(warehouse)
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_run_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Stop the job between fact and marts, start it again, and show day by day that the tables agree."""
     raw = read_input(spark, data_dir, "raw_events")
-    stopped = Warehouse(spark, output_dir)
+    stopped = Warehouse(spark, output_dir, keys)
     load_missing(stopped.flat, raw)
     stopped.publish_fact()
 
-    restarted = Warehouse(spark, stopped.root)
+    restarted = Warehouse(spark, stopped.root, keys)
     restarted.catch_up(raw)
     return daily_totals(restarted)
 

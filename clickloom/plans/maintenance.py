@@ -18,15 +18,17 @@ from clickloom.sources.shards import distinct_days, in_shards, newest_shard, sha
 from clickloom.sources.tables import Output, VersionedTable
 
 
-def fact_daily_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_daily_increment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the fact without the newest shard, then merge that shard in rather than rebuild all history."""
     raw, output = read_input(spark, data_dir, "raw_events"), Output(spark, output_dir)
     fact = output.table("fact", FACT_DAY)
 
     def build_and_merge() -> DataFrame:
         day = newest_shard(raw)
-        fact.overwrite(build_fact(raw.where(F.col(SHARD) < day)))
-        merge_rows(fact, raw.where(F.col(SHARD) == day))
+        fact.overwrite(build_fact(raw.where(F.col(SHARD) < day), keys))
+        merge_rows(fact, raw.where(F.col(SHARD) == day), keys)
         return with_event_day(fact.read())
 
     traffic = [F.col(stored).alias(name) for name, stored in TRAFFIC_COLUMNS.items()]
@@ -34,11 +36,13 @@ def fact_daily_increment(spark: SparkSession, data_dir: str, output_dir: str | N
     return merged.select(VISITOR, TIMESTAMP, "event_name", "event_day", "session_id", *traffic, "user_id")
 
 
-def fact_identity_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_identity_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Carry the export's sign-ins back into the stored fact, keeping the first account of each row for audit."""
     fact = Output(spark, output_dir).table("fact", FACT_DAY)
     fact.overwrite(read_input(spark, data_dir, "event_facts").withColumn("old_user_id", F.col("user_id")))
-    account = Param(DEFAULT_ACCOUNT_KEYS.user_id, "user_id").of_nested_row()
+    account = Param(keys.user_id, "user_id").of_nested_row()
     merge_sign_ins(fact, read_input(spark, data_dir, "raw_events").select(VISITOR, account))
     changed = ~F.col("user_id").eqNullSafe(F.col("old_user_id"))
     return fact.read().select("fact_id", VISITOR, TIMESTAMP, "old_user_id", "user_id", changed.alias("changed"))
@@ -50,28 +54,32 @@ def fact_history_compaction(spark: SparkSession, data_dir: str, output_dir: str
     return Output(spark, output_dir).publish("fact", merge_copies(facts), FACT_DAY)
 
 
-def mart_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mart_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish a daily mart, then rewrite just the days that the reissued shards touch."""
     raw, reissues = read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "reissued_events")
     output = Output(spark, output_dir)
     mart = output.table("company_mart", "event_day")
 
     def build_and_restate() -> DataFrame:
-        mart.overwrite(company_mart(raw))
-        restate_mart(mart, raw, reissues)
+        mart.overwrite(company_mart(raw, keys))
+        restate_mart(mart, raw, reissues, keys)
         return mart.read()
 
     return with_quarantine(with_reissues(raw, reissues, shard_days(reissues)), output, build_and_restate)
 
 
-def company_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_dimension_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> DataFrame:
     """Publish the company dimension from the stored fact, then upsert the events of the flat table."""
     flat, output = read_input(spark, data_dir, "flat_events"), Output(spark, output_dir)
     dimension = output.table("company_totals")
 
     def build_and_upsert() -> DataFrame:
         dimension.overwrite(company_totals(read_input(spark, data_dir, "event_facts")))
-        upsert_companies(dimension, flat, batch="flat_events")
+        upsert_companies(dimension, flat, "flat_events", keys)
         return with_current_plan(dimension.read())
 
     return with_quarantine(flat, output, build_and_upsert)
@@ -85,19 +93,23 @@ def company_mart(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> D
     )
 
 
-def restate_mart(mart: VersionedTable, export: DataFrame, reissues: DataFrame) -> None:
+def restate_mart(
+    mart: VersionedTable, export: DataFrame, reissues: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> None:
     """Rebuild the days of `company_mart` that have rows in the first or the new version of a reissued shard."""
     shards = shard_days(reissues)
     days = distinct_days(in_shards(export, shards).unionByName(reissues), parse_day("event_date"))
     on_those_days = F.col("event_date").isin([day.isoformat().replace("-", "") for day in days])
-    mart.replace_partitions(company_mart(with_reissues(export, reissues, shards).where(on_those_days)), days)
+    mart.replace_partitions(company_mart(with_reissues(export, reissues, shards).where(on_those_days), keys), days)
 
 
-def upsert_companies(dimension: VersionedTable, rows: DataFrame, batch: str) -> bool:
+def upsert_companies(
+    dimension: VersionedTable, rows: DataFrame, batch: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS
+) -> bool:
     """Add the events of nested or flat rows to stored `company_totals`, unless a batch of that name is in them."""
     applied = dimension.note("batches", [])
     if batch in applied:
         return False
-    merged = merge_totals(dimension.read(), company_totals(company_events(rows)))
+    merged = merge_totals(dimension.read(), company_totals(company_events(rows, keys)))
     dimension.overwrite(merged, {"batches": [*applied, batch]})
     return True

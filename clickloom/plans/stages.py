@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.config import DEFAULT_ACCOUNT_KEYS
+from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.operators.events import deliveries, event_params, pivot_events
 from clickloom.operators.fact import (
     OWN_TRAFFIC_COLUMNS,
@@ -19,9 +19,9 @@ from clickloom.schemas import PAGE, TIMESTAMP, VISITOR
 from clickloom.sources.readers import read_input
 
 
-def event_param_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_param_pivot(spark: SparkSession, data_dir: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """The flat table as one row per event, with a typed column for each parameter that the fact needs."""
-    return pivot_events(read_input(spark, data_dir, "flat_events"), event_params())
+    return pivot_events(read_input(spark, data_dir, "flat_events"), event_params(keys))
 
 
 def traffic_fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def traffic_fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*SESSION, TIMESTAMP, "event_name", *OWN_TRAFFIC_COLUMNS.values(), *TRAFFIC_COLUMNS)
 
 
-def user_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_id_backfill(spark: SparkSession, data_dir: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """Each row's account as logged, as the fact fills it, and as filled without mixing up anonymous events."""
-    account = Param(DEFAULT_ACCOUNT_KEYS.user_id, "user_id_param")
+    account = Param(keys.user_id, "user_id_param")
     rows = read_input(spark, data_dir, "raw_events").select(VISITOR, TIMESTAMP, "event_name", account.of_nested_row())
     return per_visitor(rows, backfill_user_id).withColumnRenamed(account.name, "own_user_id")
 

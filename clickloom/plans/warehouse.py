@@ -27,6 +27,8 @@ from clickloom.sources.scratch import scratch_scope
 from clickloom.sources.shards import read_shard, resolve_run_day
 from clickloom.sources.tables import Output, VersionedTable, refresh
 
+FLAT_TABLE = "flat"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -42,10 +44,16 @@ class Warehouse(Output):
 
     TABLES = ("flat", "quarantine", "fact", "main_mart", "content_mart", "company_dimension")
 
-    def __init__(self, spark: SparkSession, root: str | None = None, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        keys: AccountKeys = DEFAULT_ACCOUNT_KEYS,
+        flat_table: str = FLAT_TABLE,
+    ) -> None:
         super().__init__(spark, root)
         self.keys = keys
-        self.flat = self.shards("flat")
+        self.flat = self.shards(flat_table)
         self.quarantine = self.table("quarantine")
         self.fact = self.table("fact", FACT_DAY)
         self.main_mart = self.table("main_mart", "event_day")

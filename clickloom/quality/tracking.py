@@ -27,9 +27,9 @@ def session_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_id_origins(read_input(spark, data_dir, "raw_events"))
 
 
-def consent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_coverage(spark: SparkSession, data_dir: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """Traffic by consent state, and how many rows without a visitor id still name an account."""
-    return consent_states(read_input(spark, data_dir, "raw_events"))
+    return consent_states(read_input(spark, data_dir, "raw_events"), keys)
 
 
 def fact_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,9 @@ def stream_session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.read().select(*SESSION, *traffic, "last_timestamp", "row_count")
 
 
-def stream_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_identity_map(spark: SparkSession, data_dir: str, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
     """Keep the map from visitor to account up to date as sign-ins arrive."""
-    output = replay_input(spark, data_dir, "raw_events", _LOGGED, keep_identity_map)
+    output = replay_input(spark, data_dir, "raw_events", _LOGGED, partial(keep_identity_map, keys=keys))
     return output.table("identities").read().drop("bucket")
 
 
