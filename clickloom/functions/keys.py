@@ -4,7 +4,7 @@ A key depends on its text alone, so the fact and each dimension compute it indep
 lookup and no sequence to coordinate.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -58,3 +58,9 @@ DIMENSION_KEYS = (TRAFFIC_KEY, GEO_KEY, DEVICE_KEY, EVENT_KEY, PAGE_KEY)
 def fact_id_text() -> Column:
     """The text behind fact_id: null if a part is null, and not unique, as its parts are not separated."""
     return F.concat(VISITOR, F.col(TIMESTAMP).cast("string"), "event_name")
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of a whole row, in a type whose sum over any table cannot overflow."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")

@@ -1,6 +1,6 @@
 """The company dimension, its history, and the hand-kept sheet that completes it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
@@ -26,7 +26,7 @@ def company_events(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) ->
     return events.withColumn(FACT_DAY, parse_day("event_date"))
 
 
-def company_totals(facts: DataFrame) -> DataFrame:
+def company_totals(facts: DataFrame, *by: str) -> DataFrame:
     """What is known of each company, in a form that `merge_totals` can combine with more.
 
     `newest` describes the company's last event. Its plan counts even if it is null.
@@ -34,7 +34,7 @@ def company_totals(facts: DataFrame) -> DataFrame:
     newest = F.struct(FACT_DAY, TIMESTAMP, "user_plan")
     return (
         facts.where(F.col(COMPANY).isNotNull())
-        .groupBy(COMPANY)
+        .groupBy(COMPANY, *by)
         .agg(F.max(newest).alias("newest"), *seen_between(), F.count("*").alias("lifetime_events"))
     )
 
@@ -43,13 +43,12 @@ def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Combine the totals of old and new events; `change` tells what the batch did to each company."""
     both = stored.select(*batch.columns, F.lit(False).alias("new")).unionByName(batch.withColumn("new", F.lit(True)))
     change = F.when(F.bool_and("new"), "inserted").when(F.bool_or("new"), "updated").otherwise("kept")
-    return both.groupBy(COMPANY).agg(
-        F.max("newest").alias("newest"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("lifetime_events").alias("lifetime_events"),
-        change.alias("change"),
-    )
+    return both.groupBy(COMPANY).agg(*_combined_totals(), change.alias("change"))
+
+
+def _combined_totals() -> list[Column]:
+    merges = {"newest": F.max, "first_seen": F.min, "last_seen": F.max, "lifetime_events": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
 def with_current_plan(totals: DataFrame) -> DataFrame:
@@ -60,8 +59,21 @@ def with_current_plan(totals: DataFrame) -> DataFrame:
 
 def company_dimension(facts: DataFrame) -> DataFrame:
     """One row per company, with empty columns for what only the account sheet knows."""
-    placeholders = dict.fromkeys(SHEET_CELLS, F.lit(None).cast("string"))
-    return with_current_plan(company_totals(facts)).withColumns(placeholders)
+    return _as_dimension(company_totals(facts))
+
+
+def company_days(facts: DataFrame) -> DataFrame:
+    """The totals of each company and day, which depend on that day's fact rows alone."""
+    return company_totals(facts, FACT_DAY)
+
+
+def dimension_of_days(days: DataFrame) -> DataFrame:
+    """The company dimension from `company_days`."""
+    return _as_dimension(days.groupBy(COMPANY).agg(*_combined_totals()))
+
+
+def _as_dimension(totals: DataFrame) -> DataFrame:
+    return with_current_plan(totals).withColumns(dict.fromkeys(SHEET_CELLS, F.lit(None).cast("string")))
 
 
 def sheet_entries(sheet: DataFrame) -> DataFrame:

@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.functions.dates import parse_day
+from clickloom.functions.keys import row_hash
 from clickloom.operators.events import merge_deliveries
-from clickloom.operators.fact import OWN_TRAFFIC_COLUMNS, SESSION, as_deliveries, fact_of_events, valid_deliveries
-from clickloom.operators.skew import Lookup, per_visitor
+from clickloom.operators.fact import (
+    OWN_TRAFFIC_COLUMNS,
+    SESSION,
+    as_deliveries,
+    build_fact,
+    fact_of_events,
+    valid_deliveries,
+)
+from clickloom.operators.skew import Lookup, null_safe_join, per_visitor
 from clickloom.schemas import FACT_DAY, TIMESTAMP, VISITOR
 from clickloom.session import side_by_side
 from clickloom.sources.scratch import materialize
@@ -35,9 +43,12 @@ def merge_rows(
     delivered = materialize(valid_deliveries(rows, keys), "delivered")
     stored = fact.read()
     sign_ins = delivered.select(VISITOR, F.col("user_id_param").alias("user_id"))
-    open_days, accounts = side_by_side(
-        rows.sparkSession, lambda: _open_days(stored, delivered), lambda: _account_changes(stored, sign_ins)
-    )
+
+    def account_changes() -> DataFrame:
+        visitors = Lookup(delivered.select(VISITOR).distinct(), [VISITOR])
+        return _account_changes(visitors.join(stored.select(VISITOR, FACT_DAY, "user_id"), "left_semi"), sign_ins)
+
+    open_days, accounts = side_by_side(rows.sparkSession, lambda: _open_days(fact, delivered), account_changes)
     is_closed = F.col(FACT_DAY).isNotNull() & ~F.col(FACT_DAY).isin(open_days)
 
     def rederive() -> DataFrame:
@@ -65,13 +76,36 @@ def merge_sign_ins(fact: VersionedTable, sign_ins: DataFrame) -> list[date]:
     return days
 
 
-def _open_days(stored: DataFrame, delivered: DataFrame) -> list[date]:
-    """The days of the new rows, and those with an event that the earliest new row does not follow."""
-    arrivals = delivered.groupBy(parse_day("details.event_date")).agg(F.min(TIMESTAMP)).collect()
+def rederive_visitors(
+    fact: VersionedTable, visitors: Lookup, rows: DataFrame, keys: AccountKeys, notes: Notes | None = None
+) -> None:
+    """Derive these visitors' facts again from all nested or flat rows, and rewrite the days on which they differ.
+
+    Unlike a merge, this also takes back what rows that are gone had brought.
+    """
+    derived = materialize(build_fact(visitors.join(rows, "left_semi"), keys), "derived")
+    stored = visitors.join(fact.read(), "left_semi")
+    both = derived.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+    balance = both.groupBy(FACT_DAY).agg(F.sum(row_hash(derived.columns) * F.col("sign")).alias("balance"))
+    days = distinct_days(balance.where(F.col("balance") != 0), FACT_DAY)
+    others = visitors.join(fact.read(days), "left_anti")
+    fact.replace_partitions(others.unionByName(derived.where(F.col(FACT_DAY).isin(days))), days, notes)
+
+
+def _open_days(fact: VersionedTable, delivered: DataFrame) -> list[date]:
+    """The days of the new rows, and those on which one of their sessions goes on after them.
+
+    A new row may give a stored event another session id, so the sessions that such events leave count too.
+    """
+    arrivals = dict(delivered.groupBy(parse_day("details.event_date")).agg(F.min(TIMESTAMP)).collect())
     if not arrivals:
         return []
-    new_days, starts = zip(*arrivals, strict=True)
-    return sorted({*new_days, *distinct_days(stored.where(F.col(TIMESTAMP) >= min(starts)), FACT_DAY)})
+    moment, columns = [VISITOR, TIMESTAMP], [*SESSION, TIMESTAMP]
+    met = null_safe_join(fact.read(arrivals).select(*columns), delivered.select(*moment), moment, "left_semi")
+    starts = delivered.select(*columns).union(met).groupBy(*SESSION).agg(F.min(TIMESTAMP).alias("start"))
+    later = fact.read().where(F.col(TIMESTAMP) >= min(arrivals.values())).select(*columns, FACT_DAY)
+    reached = Lookup(starts, SESSION).join(later).where(F.col(TIMESTAMP) >= F.col("start"))
+    return sorted({*arrivals, *distinct_days(reached, FACT_DAY)})
 
 
 def _account_changes(stored: DataFrame, sign_ins: DataFrame) -> DataFrame:

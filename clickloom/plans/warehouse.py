@@ -5,7 +5,7 @@ the source as it is now and does only what is missing. So the job may stop at an
 started again, and a start with nothing new writes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
-from clickloom.operators.companies import company_dimension
+from clickloom.functions.keys import row_hash
+from clickloom.operators.companies import company_days, dimension_of_days
 from clickloom.operators.fact import build_fact
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.marts import content_mart, main_mart
-from clickloom.plans.fact_merge import merge_rows
+from clickloom.operators.skew import Lookup
+from clickloom.plans.fact_merge import merge_rows, rederive_visitors
 from clickloom.plans.loads import load_missing
 from clickloom.plans.quarantine import quarantined, require_valid_dates
-from clickloom.schemas import EVENT_FACTS, FACT_DAY, in_order
+from clickloom.schemas import EVENT_FACTS, FACT_DAY, SHARD, VISITOR, in_order
 from clickloom.session import side_by_side
 from clickloom.sources.scratch import scratch_scope
 from clickloom.sources.shards import read_shard, resolve_run_day
@@ -59,6 +61,8 @@ class Warehouse(Output):
         self.main_mart = self.table("main_mart", "event_day")
         self.content_mart = self.table("content_mart", "event_day")
         self.company_dimension = self.table("company_dimension")
+        self._company_days = self.table("company_days", FACT_DAY)
+        self._reissued_visitors = self.table("reissued_visitors", SHARD)
 
     def run_day(
         self, export: str, run_date: str | None = None, now: datetime | None = None, strict: bool = False
@@ -74,7 +78,7 @@ class Warehouse(Output):
             return RunReport(day, shard_found=False)
         if strict:
             require_valid_dates(shard)
-        changed = (*self.load_shard(day, shard), *self.publish_fact(), *self.publish_marts())
+        changed = (*self.load_shard(day, shard), *self.publish_fact({day: shard}), *self.publish_marts())
         return RunReport(day, shard_found=True, changed=changed)
 
     def catch_up(self, export: DataFrame) -> tuple[str, ...]:
@@ -94,39 +98,59 @@ class Warehouse(Output):
 
     def superseded(self) -> list[str]:
         """The folders that only earlier versions and failed writes left. The job never removes them itself."""
-        return [path for name in self.TABLES if name != "flat" for path in getattr(self, name).superseded()]
+        tables = (table for table in vars(self).values() if isinstance(table, VersionedTable))
+        return [path for table in tables for path in table.superseded()]
 
     def load_shard(self, day: str, shard: DataFrame) -> list[str]:
         """Flatten a shard into its day's folder, unless the folder already holds just these rows."""
         rows = flatten_events(shard)
-        if day in self.flat.days() and _checksum(rows) == _checksum(self.flat.read([day])):
-            return []
+        if day in self.flat.days():
+            first = self.flat.read([day])
+            if _checksum(rows) == _checksum(first):
+                return []
+            # Whose facts rest on the rows that are about to go is noted while it can still be seen.
+            replaced = [*self._reissued_visitors.note("replaced", []), [day, self.flat.fingerprints()[day]]]
+            self._reissued_visitors.append(first.select(SHARD, VISITOR).distinct(), {"replaced": replaced})
         self.flat.replace_days(rows)
         return ["flat"]
 
-    def publish_fact(self) -> list[str]:
+    def publish_fact(self, nested: Mapping[str, DataFrame] | None = None) -> list[str]:
         """Bring the fact and the quarantine up to date with the flat table, and name those that changed.
 
-        Added shards are merged in. A replaced shard may have taken rows away, which calls for a rebuild.
+        Added shards are merged in, and the visitors of a reissued one are derived again. A shard that is at
+        hand in its `nested` form is merged from that, which has a fraction of the rows.
         """
         shards = self.flat.fingerprints()
-        return self._run(fact=partial(self._update_fact, shards), quarantine=partial(self._update_quarantine, shards))
+        fact = partial(self._update_fact, shards, nested or {})
+        return self._run(fact=fact, quarantine=partial(self._update_quarantine, shards))
 
     def publish_marts(self) -> list[str]:
         """Bring the marts and the company dimension up to date with the fact, and name those that changed."""
         return self._run(
             main_mart=partial(refresh, self.main_mart, self.fact, main_mart),
             content_mart=partial(refresh, self.content_mart, self.fact, content_mart),
-            company_dimension=partial(refresh, self.company_dimension, self.fact, company_dimension),
+            company_dimension=self._update_companies,
         )
 
-    def _update_fact(self, shards: dict[str, str]) -> bool:
-        added = _added_shards(self.fact, shards)
-        if added is None:
-            self.fact.overwrite(build_fact(self.flat.read(), self.keys), {"shards": shards})
-        elif added:
-            merge_rows(self.fact, self.flat.read(added), self.keys, {"shards": shards})
-        return added != []
+    def _update_companies(self) -> bool:
+        refresh(self._company_days, self.fact, company_days)
+        return refresh(self.company_dimension, self._company_days, dimension_of_days)
+
+    def _update_fact(self, shards: dict[str, str], nested: Mapping[str, DataFrame]) -> bool:
+        applied, notes = self.fact.note("shards"), {"shards": shards}
+        if applied == shards:
+            return False
+        gone = (applied or {}).items() - shards.items()
+        new = sorted(dict(shards.items() - (applied or {}).items()))
+        # Of a shard that was replaced behind the warehouse's back, nobody knows whose rows it had.
+        if applied is None or not gone <= set(map(tuple, self._reissued_visitors.note("replaced", []))):
+            self.fact.overwrite(build_fact(self.flat.read(), self.keys), notes)
+        elif gone:
+            visitors = self._reissued_visitors.read(dict(gone)).select(VISITOR).union(self.flat.read(new).select(VISITOR))
+            rederive_visitors(self.fact, Lookup(visitors.distinct(), [VISITOR]), self.flat.read(), self.keys, notes)
+        else:
+            merge_rows(self.fact, nested[new[0]] if new == list(nested)[:1] else self.flat.read(new), self.keys, notes)
+        return True
 
     def _update_quarantine(self, shards: dict[str, str]) -> bool:
         added = _added_shards(self.quarantine, shards)
@@ -152,6 +176,4 @@ def _added_shards(table: VersionedTable, shards: dict[str, str]) -> list[str] |
 
 def _checksum(rows: DataFrame) -> tuple:
     """The number of rows and the sum of their hashes, which does not depend on their order."""
-    # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first())
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash(rows.columns))).first())

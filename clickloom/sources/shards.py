@@ -3,7 +3,6 @@
 import re
 from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
-from functools import reduce
 from typing import Any
 from zoneinfo import ZoneInfo
 
@@ -59,15 +58,20 @@ def read_shard(spark: SparkSession, export: str, day: str) -> DataFrame | None:
 
 
 def read_export(spark: SparkSession, export: str, skip: Collection[str] = ()) -> DataFrame:
-    """All shards, but those to `skip`, of an export that is laid out as `read_shard` describes."""
+    """All shards, but those to `skip`, of an export that is laid out as `read_shard` describes, in one scan."""
     if DAY_PLACEHOLDER not in export:
         return read_checked(spark, export, RAW_EVENTS).where(~F.col(SHARD).isin(list(skip)))
     parent, _, prefix = export.partition(DAY_PLACEHOLDER)[0].rpartition("/")
     matches = (re.match(re.escape(prefix) + "([0-9]{8})", name) for name in Folder(spark, parent or ".").names())
-    days = {match[1] for match in matches if match}.difference(skip)
-    shards = (read_shard(spark, export, day) for day in sorted(days))
-    no_rows = spark.read.schema(RAW_EVENTS).parquet()
-    return reduce(DataFrame.unionByName, (shard for shard in shards if shard is not None), no_rows)
+    days = sorted({match[1] for match in matches if match}.difference(skip))
+    paths = [path for day in days if Folder(spark, path := export.replace(DAY_PLACEHOLDER, day)).exists()]
+    if not paths:
+        return spark.read.schema(RAW_EVENTS).parquet()
+    read_checked(spark, paths[-1], _ONE_SHARD)
+    before_day = re.sub("^[^/]*(//[^/]*)?", "", Folder(spark, parent or ".").qualified()).rstrip("/") + f"/{prefix}"
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    day = F.regexp_extract(file, rf"\Q{before_day}\E([0-9]{{8}})", 1)
+    return spark.read.schema(_ONE_SHARD).parquet(*paths).select(day.alias(SHARD), *_ONE_SHARD.names)
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[Any]:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.dates import DAY
@@ -50,6 +51,22 @@ def test_merge_reaches_old_days_only_through_sessions_and_accounts(spark):
     assert untouched(fact, before) == ["2024-03-02"]
 
 
+@pytest.mark.parametrize("visitor", ["unknown", "reader", None])
+def test_row_with_a_bad_clock_opens_only_its_own_day(spark, visitor):
+    old = [raw_row(name, day * DAY, {"ga_session_id": day}) for day in range(3) for name in ("reader", None)]
+    fact = stored(build_fact(raw_events(spark, *old)))
+    before = fact.current()
+    merge_rows(fact, raw_events(spark, raw_row(visitor, 2 * DAY, {"ga_session_id": 2}, event_timestamp=1)))
+    assert untouched(fact, before) == ["2024-03-01", "2024-03-02"]
+
+
+def test_event_that_moves_to_another_session_takes_its_traffic_along(spark):
+    old = [raw_row("u", 0, {"ga_session_id": 1, "source": "mail"}), raw_row("u", DAY, {"ga_session_id": 1})]
+    fact = stored(build_fact(raw_events(spark, *old)))
+    merge_rows(fact, raw_events(spark, raw_row("u", 0, {"ga_session_id": 2})))
+    assert_rows(fact.read().select("session_id", "traffic_source_source"), (2, "mail"), (1, None))
+
+
 def test_merging_a_shard_from_the_middle_equals_a_rebuild_in_every_column(spark):
     raw = raw_events(spark, *awkward_tables(seed=2)["raw_events"])
     is_missed = F.col("shard_day") == "20240304"

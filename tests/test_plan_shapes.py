@@ -3,8 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from clickloom.config import HEAVY_KEY_ROWS
 from clickloom.operators.companies import company_dimension
 from clickloom.operators.events import event_params, pivot_events
 from clickloom.operators.fact import build_fact
@@ -55,6 +56,21 @@ def test_fact_is_pivoted_without_exploding_and_reads_only_what_it_needs(plan_of)
     assert not re.search("privacy_info|user_ltv|batch_page_id", plan)
 
 
+def test_with_a_heavy_visitor_the_export_is_pivoted_once(spark, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer: DataFrameWriter, *arguments, **options) -> None:
+        if writer._spark is spark:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    spark.conf.set(HEAVY_KEY_ROWS.name, "50")
+    final = plan_of(build_fact, "raw_events")
+    assert "Union" in final
+    assert sum(len(re.findall("FileScan.*event_params", plan)) for plan in [*plans, final]) == 1
+
+
 def test_event_name_is_filtered_in_the_scan(plan_of):
     plan = plan_of(views_by_hour, "event_facts")
     assert "EqualTo(event_name,page_view)" in plan

@@ -84,6 +84,16 @@ def test_reissued_shard_takes_back_what_its_first_version_brought(spark, warehou
     assert warehouse.read("quarantine").isEmpty()
 
 
+def test_reissue_leaves_the_files_of_unrelated_days_alone(spark, warehouse, root, tmp_path):
+    rows = [raw_row("reader", day * DAY, {"company": "Acme"}) for day in range(2)]
+    warehouse.catch_up(raw_events(spark, *rows, raw_row("withdrawn", DAY, {"company": "Acme"})))
+    first_day = {path: time for path, time in files_below(root).items() if "=2024-03-01" in str(path)}
+    warehouse.run_day(write_rows(tmp_path / "reissue.parquet", rows[1:], RAW_EVENTS), SECOND)
+    assert {path.parts[-3] for path in first_day} == {"fact", "main_mart", "content_mart", "company_days"}
+    assert first_day.items() <= files_below(root).items()
+    assert_rows(warehouse.read("company_dimension").select("user_company", "lifetime_events"), ("Acme", 2))
+
+
 def test_restart_does_just_what_the_failed_run_left(spark, warehouse, export, root, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("clickloom.plans.warehouse.content_mart", lambda facts: 1 / 0)
