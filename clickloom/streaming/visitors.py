@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,7 @@ from clickloom.operators.journeys import VISIT_GAP
 from clickloom.operators.params import SESSION_ID, TRAFFIC, Param, logs_any, param_columns
 from clickloom.schemas import TIMESTAMP, VISITOR
 from clickloom.sources.scratch import materialize
+from clickloom.sources.shards import distinct_days
 from clickloom.sources.tables import Notes, Output, refresh
 from clickloom.streaming.feeds import replay_input
 from clickloom.streaming.sinks import RunningTotals, each_batch_once
@@ -53,7 +54,7 @@ def keep_session_traffic(raw: DataFrame, output: Output) -> DataStreamWriter:
     bucket = F.pmod(F.floor(F.col("session_id") / (DAY // SECOND)), F.lit(SESSION_BUCKETS))
     changes = rows.select(
         *SESSION,
-        F.coalesce(bucket, F.lit(-1)).alias("bucket"),
+        F.coalesce(bucket, -1 - _visitor_bucket()).alias("bucket"),
         *(stamped(name).alias(name) for name in TRAFFIC_COLUMNS),
         F.col(TIMESTAMP).alias("last_timestamp"),
         F.lit(1).alias("row_count"),
@@ -63,23 +64,38 @@ def keep_session_traffic(raw: DataFrame, output: Output) -> DataStreamWriter:
 
 
 def keep_identity_map(raw: DataFrame, output: Output, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataStreamWriter:
-    """Upsert pairs of visitor and account into `sign_ins`, and derive the changed buckets of `identities`."""
+    """Append the pairs of visitor and account that are news to `sign_ins`, and derive their buckets of `identities`.
+
+    Most sign-ins repeat a known pair at a later time, and write nothing.
+    """
     sign_ins, identities = output.table("sign_ins", "bucket"), output.table("identities", "bucket")
     account = Param(keys.user_id, "user_id")
     changes = raw.where(has_visitor() & logs_any(raw, [account])).select(
         VISITOR,
-        F.pmod(F.xxhash64(VISITOR), F.lit(VISITOR_BUCKETS)).alias("bucket"),
+        _visitor_bucket().alias("bucket"),
         F.explode(account.texts()).alias("user_id"),
         F.col(TIMESTAMP).alias("first_signed_in"),
     )
-    pairs = RunningTotals(sign_ins, {"first_signed_in": F.min})
-    return each_batch_once(changes, sign_ins, pairs.add, then=partial(refresh, identities, sign_ins, _identities))
+
+    def append_news(batch: DataFrame, notes: Notes) -> None:
+        pairs = batch.groupBy(VISITOR, "user_id", "bucket").agg(F.min("first_signed_in").alias("first_signed_in"))
+        if sign_ins.exists():
+            known = sign_ins.read()
+            same = [pairs[name] == known[name] for name in (VISITOR, "user_id")]
+            pairs = pairs.join(known, [*same, known["first_signed_in"] <= pairs["first_signed_in"]], "left_anti")
+        sign_ins.append(pairs, notes)
+
+    return each_batch_once(changes, sign_ins, append_news, then=partial(refresh, identities, sign_ins, _identities))
+
+
+def _visitor_bucket() -> Column:
+    return F.pmod(F.xxhash64(VISITOR), F.lit(VISITOR_BUCKETS))
 
 
 def _identities(sign_ins: DataFrame) -> DataFrame:
     return sign_ins.groupBy(VISITOR, "bucket").agg(
         F.max("user_id").alias("user_id"),
-        F.count("*").alias("accounts"),
+        F.count_distinct("user_id").alias("accounts"),
         F.min("first_signed_in").alias("first_signed_in"),
     )
 
@@ -87,7 +103,7 @@ def _identities(sign_ins: DataFrame) -> DataFrame:
 def keep_visits(raw: DataFrame, output: Output) -> DataStreamWriter:
     """Extend, join and add `visits`, which are stored by the day on which they end.
 
-    A visit that ended more than the gap before the batch's first row cannot change, and is not read.
+    Only the days with a visit that a new row of its visitor comes within the gap of are rewritten.
     """
     visits = output.table("visits", "day")
 
@@ -97,12 +113,22 @@ def keep_visits(raw: DataFrame, output: Output) -> DataStreamWriter:
             return
         stretches = materialize(_stretches(batch), "stretches")
         (start,) = stretches.agg(F.min("first_timestamp")).first()
-        days = [day for day in visits.partitions() if start is not None and int(day) >= (start - VISIT_GAP) // DAY]
+        recent = [day for day in visits.partitions() if start is not None and int(day) >= (start - VISIT_GAP) // DAY]
+        days = distinct_days(_touched(visits.read(recent), stretches), "day")
         visits.replace_partitions(_join_stretches(visits.read(days).drop("day").unionByName(stretches)), days, notes)
 
     return each_batch_once(raw.where(has_visitor()).select(VISITOR, TIMESTAMP, "event_name"), visits, extend)
 
 
+def _touched(visits: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The visits that lie within the gap of their visitor's new rows of some day."""
+    spans = stretches.groupBy(VISITOR, day_number("first_timestamp")).agg(
+        (F.min("first_timestamp") - VISIT_GAP).alias("from"), (F.max("last_timestamp") + VISIT_GAP).alias("to")
+    )
+    near = (F.col("last_timestamp") >= F.col("from")) & (F.col("first_timestamp") <= F.col("to"))
+    return visits.join(spans, VISITOR).where(near)
+
+
 def _stretches(rows: DataFrame) -> DataFrame:
     """Rows within one slice as long as the gap are in one visit, which leaves any visitor 48 rows a day at most."""
     return rows.groupBy(VISITOR, slice_start(F.col(TIMESTAMP), VISIT_GAP).alias("slice")).agg(

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -66,6 +67,41 @@ def test_command_line_takes_a_file_in_once_however_old_it_looks(spark, tmp_path)
     assert_rows(visitors, ["fresh"], ["restored from an archive"])
 
 
+@pytest.mark.parametrize(
+    ("table", "late_row", "rows_written"),
+    [
+        ("identities", raw_row("u7", 9 * DAY, {"user_id": "account"}), 0),
+        ("visits", raw_row("u7", -300 * DAY), 1),
+        ("visits", raw_row("u0", 1), 100),
+        ("sessions", raw_row("u7", -300 * DAY, {"ga_session_id": -86_400}), 1),
+    ],
+)
+def test_small_batch_leaves_the_rest_of_a_large_state_alone(spark, tmp_path, table, late_row, rows_written):
+    stored = [
+        raw_row(f"u{number}", day * DAY, {"user_id": "account", "ga_session_id": day * 86_400})
+        for number in range(100)
+        for day in range(5)
+    ]
+    output, files = Output(spark, str(tmp_path)), []
+    for name, rows in (("first", stored), ("second", [late_row])):
+        write_rows(tmp_path / "landing" / f"{name}.parquet", rows, RAW_EVENTS)
+        run_until_caught_up(STREAMS[table][0](read_landing(spark, str(tmp_path / "landing"), RAW_EVENTS), output))
+        files.append(set((tmp_path / table).rglob("*.parquet")))
+    assert sum(pq.read_metadata(file).num_rows for file in files[1] - files[0]) == rows_written
+
+
+def test_replay_delivers_rows_after_later_ones(spark):
+    spans = []
+
+    def note_spans(stream, output):
+        writer = stream.writeStream.option("checkpointLocation", f"{output.root}/checkpoint")
+        return writer.foreachBatch(lambda batch, _: spans.append(sorted(time for (time,) in batch.collect())))
+
+    replay(spark.range(30).toDF("event_timestamp"), note_spans)
+    assert sorted(sum(spans, [])) == list(range(30))
+    assert len(spans) == 3 and spans[-1][0] < spans[0][-1]
+
+
 class FailsOnce(Output):
     """The first write is published, and then the job fails before Spark learns of that."""
 
