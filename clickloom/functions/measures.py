@@ -32,10 +32,15 @@ def count_visitors() -> Column:
     return F.count_distinct(VISITOR)
 
 
-def count_slots(micros: Column, width: int, cycle: int) -> Column:
-    """Aggregate: how many slots of a cycle hold an instant, such as hours of the day. At most 64 fit its bit mask."""
+def slot_mask(micros: Column, width: int, cycle: int) -> Column:
+    """Aggregate: a bit for each slot of a cycle that holds an instant, such as an hour of the day. At most 64 fit."""
     slot = (F.pmod(micros, F.lit(cycle)) / width).cast("int")
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot)))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot))
+
+
+def count_slots(micros: Column, width: int, cycle: int) -> Column:
+    """Aggregate: how many slots of a cycle hold an instant."""
+    return F.bit_count(slot_mask(micros, width, cycle))
 
 
 def seen_between() -> tuple[Column, Column]:

@@ -1,9 +1,10 @@
 """Unread pages for each visitor, from what the readers of the same sections viewed.
 
 Pages stand on *shelves* in order of their readers: one shelf for each section, and one for the whole
-site. A page's score for a visitor is its share of a shelf's readers, times how many pages of that
-section the visitor has read. A visitor who has read n pages of a shelf finds its best k unread ones
-among the first n + k. So the work is linear in the reads, and no visitor is compared with all pages.
+site. A page's score for a visitor adds up its share of the readers of both its shelves, the section's
+counting as often as the visitor has read pages there. A visitor who has read n pages of a shelf finds
+its best k unread ones among the first n + k, and a page that is behind k of those on both its shelves
+cannot win. So the ranking is exact, the work is linear in the reads, and nobody is compared with all pages.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,32 +35,31 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_pages(facts: DataFrame, pages: int = 10) -> DataFrame:
     """The best `pages` that each reader has not viewed, or all of them if there are fewer; position 1 is best."""
     reads = materialize(known_views(facts).select(VISITOR, PAGE).distinct(), "reads")
-    read_already = reads.withColumn("score", F.lit(float("-inf")))
-    offers = _candidates(reads, pages).unionByName(read_already)
-    scores = offers.groupBy(VISITOR, PAGE).agg(F.sum("score").alias("score"))
-    # Spark applies the limit on the position within each task before it brings a visitor's pages together.
-    position = F.row_number().over(Window.partitionBy(VISITOR).orderBy(F.desc("score"), PAGE))
-    ranked = scores.where(F.col("score") > 0).select(VISITOR, position.alias("position"), PAGE)
-    return ranked.where(F.col("position") <= pages)
-
-
-def _candidates(reads: DataFrame, pages: int) -> DataFrame:
-    """The front of each shelf that a visitor reads from, scored, deep enough to hold `pages` unread ones."""
     readers = _on_shelves(reads.groupBy(PAGE).agg(F.count("*").alias("readers")))
-    slots = Lookup(with_rank(readers, ["shelf", F.desc("readers"), PAGE], "slot"), ["slot", "shelf"])
+    slots = Lookup(with_rank(readers, ["shelf", F.desc("readers"), PAGE], "slot"), ["slot"])
     shelves = slots.rows.groupBy("shelf").agg(
         F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("readers").alias("all_readers")
     )
     interests = Lookup(shelves, ["shelf"]).join(_on_shelves(reads).groupBy(VISITOR, "shelf").count())
+    interests = Lookup(interests, [VISITOR, "shelf"])
+
+    offers = slots.join(_front_slots(interests.rows, pages)).groupBy(VISITOR, PAGE).agg(F.max("readers").alias("readers"))
+    unread = offers.join(reads, [VISITOR, PAGE], "left_anti").withColumn("shelf", url_section(PAGE))
+    weight = F.coalesce(F.col("count") / F.col("all_readers"), F.lit(0.0)) + SITE_WEIGHT / max(reads.count(), 1)
+    # Spark applies the limit on the position within each task before it brings a visitor's pages together.
+    position = F.row_number().over(Window.partitionBy(VISITOR).orderBy(F.desc(weight * F.col("readers")), PAGE))
+    ranked = interests.join(unread, "left").select(VISITOR, position.alias("position"), PAGE)
+    return ranked.where(F.col("position") <= pages)
+
 
-    weight = F.when(F.col("shelf").isNull(), SITE_WEIGHT).otherwise(F.col("count")) / F.col("all_readers")
+def _front_slots(interests: DataFrame, pages: int) -> DataFrame:
+    """The front of each shelf that a visitor reads from, deep enough to hold `pages` unread ones."""
     deepest = F.least(F.col("first") + F.col("count") + (pages - 1), "last")
     # A crawler's stretch of a shelf is long, so it is cut into runs that different tasks expand.
     run = F.explode(F.sequence("first", deepest, F.lit(_SLOTS_PER_ROW))).alias("run")
-    runs = interests.select(VISITOR, "shelf", weight.alias("weight"), deepest.alias("deepest"), run)
     run_slots = F.sequence("run", F.least(F.col("run") + (_SLOTS_PER_ROW - 1), "deepest"))
-    wanted = runs.repartition(VISITOR, "run").withColumn("slot", F.explode(run_slots))
-    return slots.join(wanted).select(VISITOR, PAGE, (F.col("weight") * F.col("readers")).alias("score"))
+    runs = interests.select(VISITOR, deepest.alias("deepest"), run).repartition(VISITOR, "run")
+    return runs.select(VISITOR, F.explode(run_slots).alias("slot"))
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:

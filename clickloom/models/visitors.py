@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.keys import NOT_PRO, PRO
 from clickloom.functions.measures import PAGE_VIEW, has_visitor, is_event
-from clickloom.models.learning import as_vector, category_tests, fit_probability
+from clickloom.models.learning import as_vector, trait, with_probability
 from clickloom.operators.fact import day_span
 from clickloom.schemas import FACT_DAY, PAGE, TIMESTAMP, VISITOR
 from clickloom.session import side_by_side
@@ -23,6 +23,8 @@ SEGMENT_STARTS = 6
 
 # Account, company, plan and flag are absent on purpose: they are logged only for those who sign in.
 HABIT_COLUMNS = ("event_name", "hostname", "traffic_source_source", "platform")
+# A habit weighs as the root of its share of the visitor's events, rounded up to this many steps.
+HABIT_STEPS = 16
 
 
 def pro_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +64,8 @@ def return_scores(facts: DataFrame, within_days: int = RETURN_WITHIN_DAYS) -> Da
 def _score_visitors(facts: DataFrame, cutoff: Column, label: str, shows_label: Column) -> DataFrame:
     """Learn whether any row of a visitor shows the label, from what the visitor did up to the cutoff."""
     facts = facts.where(has_visitor())
-    habits = category_tests(facts.where(F.col(FACT_DAY) <= cutoff), HABIT_COLUMNS)
     days = facts.groupBy(VISITOR, F.datediff(cutoff, FACT_DAY).alias("age")).agg(
-        F.max(shows_label).alias(label),
-        F.count("*").alias("events"),
-        *(F.count_if(test).alias(name) for name, test in habits.items()),
+        F.max(shows_label).alias(label), F.count("*").alias("events")
     )
     age = F.when(F.col("age") >= 0, F.col("age"))
     rhythm = {
@@ -78,13 +77,24 @@ def _score_visitors(facts: DataFrame, cutoff: Column, label: str, shows_label: C
     visitors = days.groupBy(VISITOR).agg(
         F.max(label).alias(label),
         *(aggregate.alias(name) for name, aggregate in rhythm.items()),
-        *(F.sum(F.when(age.isNotNull(), F.col(name))).alias(name) for name in ("events", *habits)),
+        F.sum(F.when(age.isNotNull(), F.col("events"))).alias("events"),
     )
-    visitors = materialize(visitors.where(F.col("active_days") > 0).withColumn("held_out", is_held_out()), "visitors")
-    amounts = {name: F.log1p(name) for name in ("events", *rhythm)}
-    shares = {name: F.col(name) / F.col("events") for name in habits}
-    score = fit_probability(visitors, amounts | shares, label)
-    return visitors.select(VISITOR, label, "held_out", score.alias("score"))
+    habits = _habits(facts.where(F.col(FACT_DAY) <= cutoff))
+
+    def repeated(habit: Column) -> Column:
+        return F.array_repeat(habit["slot"], F.ceil(HABIT_STEPS * F.sqrt(habit["count"] / F.col("events"))).cast("int"))
+
+    known = {"held_out": is_held_out(), "traits": F.flatten(F.transform("habits", repeated))}
+    visitors = materialize(visitors.join(habits, VISITOR).withColumns(known).drop("habits"), "visitors")
+    amounts = [F.log1p(name) for name in ("events", *rhythm)]
+    return with_probability(visitors, amounts, label).select(VISITOR, label, "held_out", "score")
+
+
+def _habits(facts: DataFrame) -> DataFrame:
+    """Each visitor's events by every value of the HABIT_COLUMNS. Hashing them first bounds a crawler's list."""
+    slots = F.array(*(F.pmod(F.hash(trait(name)), F.lit(2**16)) for name in HABIT_COLUMNS))
+    counts = facts.select(VISITOR, F.explode(slots).alias("slot")).groupBy(VISITOR, "slot").count()
+    return counts.groupBy(VISITOR).agg(F.collect_list(F.struct("slot", "count")).alias("habits"))
 
 
 def segment_readers(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:

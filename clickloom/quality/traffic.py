@@ -1,10 +1,10 @@
 """Traffic that distorts the marts: automated visitors and sudden jumps."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.dates import DAY, HOUR
-from clickloom.functions.measures import PAGE_VIEW, count_slots, has_visitor, is_event
+from clickloom.functions.dates import DAY, HOUR, day_number
+from clickloom.functions.measures import PAGE_VIEW, has_visitor, is_event, slot_mask
 from clickloom.operators.fact import day_span, with_event_day
 from clickloom.operators.running import with_running
 from clickloom.operators.skew import Lookup, per_visitor
@@ -32,13 +32,23 @@ def visitor_pace(events: DataFrame) -> DataFrame:
 
     A visitor is flagged for an inhuman hour, or for never sleeping.
     """
-    pace = per_visitor(events.where(has_visitor()).select(VISITOR, TIMESTAMP), _pace)
-    return pace.withColumn("flagged", (F.col("peak_hour") >= AUTOMATED_HOURLY_PACE) | (F.col("clock_hours") == 24))
+    return _paces(events).withColumn("flagged", _too_busy("clock_hours")).drop("hours_in_one_day")
 
 
 def automated_visitors(events: DataFrame) -> Lookup:
-    """The visitors that `visitor_pace` flags."""
-    return Lookup(visitor_pace(events).where("flagged").select(VISITOR, "flagged"), [VISITOR])
+    """The visitors with an inhuman hour, or that were active in all 24 hours of one UTC day.
+
+    Over a long history any reader may be seen at each hour of the clock, so that alone proves nothing.
+    """
+    return Lookup(_paces(events).where(_too_busy("hours_in_one_day")).select(VISITOR), [VISITOR])
+
+
+def _too_busy(hours: str) -> Column:
+    return (F.col("peak_hour") >= AUTOMATED_HOURLY_PACE) | (F.col(hours) == 24)
+
+
+def _paces(events: DataFrame) -> DataFrame:
+    return per_visitor(events.where(has_visitor()).select(VISITOR, TIMESTAMP), _pace)
 
 
 def _pace(events: DataFrame, *, heavy: bool) -> DataFrame:
@@ -55,11 +65,18 @@ def _pace(events: DataFrame, *, heavy: bool) -> DataFrame:
     )
     return (
         with_running(steps, [VISITOR], ["time"], {"in_hour": F.sum}, heavy=heavy)
-        .groupBy(VISITOR)
+        .groupBy(VISITOR, day_number(TIMESTAMP))
         .agg(
             F.count_if("enters").alias("moments"),
             F.max("in_hour").alias("peak_hour"),
-            count_slots(time, HOUR, DAY).alias("clock_hours"),
+            slot_mask(time, HOUR, DAY).alias("hours"),
+        )
+        .groupBy(VISITOR)
+        .agg(
+            F.sum("moments").alias("moments"),
+            F.max("peak_hour").alias("peak_hour"),
+            F.bit_count(F.bit_or("hours")).alias("clock_hours"),
+            F.max(F.bit_count("hours")).alias("hours_in_one_day"),
         )
     )
 

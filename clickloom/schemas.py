@@ -120,6 +120,12 @@ COMPANY_SHEET = _struct(
 
 RUN_REQUESTS = _struct(("run_id", "started_at"), run_id=LONG, started_at=TIME, run_date=STRING)
 
+ERASURE_REQUESTS = _struct(
+    ("request_id", "requested_at"), request_id=LONG, requested_at=TIME, **_strings("user_pseudo_id", "user_id")
+)
+
+SESSION_LABELS = _struct(("label_id",), label_id=LONG, user_pseudo_id=STRING, session_id=LONG, automated=BooleanType())
+
 INPUT_TABLES = {
     "raw_events": RAW_EVENTS,
     "reissued_events": RAW_EVENTS,
@@ -127,6 +133,9 @@ INPUT_TABLES = {
     "event_facts": EVENT_FACTS,
     "company_sheet": COMPANY_SHEET,
     "run_requests": RUN_REQUESTS,
+    "erasure_requests": ERASURE_REQUESTS,
+    "audit_events": RAW_EVENTS,
+    "session_labels": SESSION_LABELS,
 }
 
 

@@ -63,6 +63,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "event_facts": _facts(random, 700),
         "company_sheet": _sheet(random),
         "run_requests": _requests(),
+        "erasure_requests": _erasures(),
+        "audit_events": _export(random, [8], 150),
+        "session_labels": _verdicts(random),
     }
 
 
@@ -163,3 +166,17 @@ def _requests() -> list[dict]:
     asked = [(start, None) for start in starts]
     asked += [(local_midnight, day) for day in ("", "20240306", "20240306 ", "2024-03-01", "20991231")]
     return [{"run_id": number, "started_at": start, "run_date": day} for number, (start, day) in enumerate(asked)]
+
+
+def _erasures() -> list[dict]:
+    named = [("gone", None), ("gone", ""), ("", None), (None, None), ("U12", "nobody"), (None, "account-2")]
+    named += [(None, f"account-{number}") for number in range(20, 50)]
+    return [
+        {"request_id": number, "requested_at": clock(0), "user_pseudo_id": visitor, "user_id": account}
+        for number, (visitor, account) in enumerate(named)
+    ]
+
+
+def _verdicts(random: Random) -> list[dict]:
+    choices = {"user_pseudo_id": VISITORS, "session_id": [1, 2, 3, None], "automated": [True, False, None]}
+    return [{"label_id": number, **{name: random.choice(of) for name, of in choices.items()}} for number in range(80)]

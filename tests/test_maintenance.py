@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.functions.dates import DAY
+from clickloom.functions.dates import DAY, HOUR
 from clickloom.operators.companies import company_totals, with_current_plan
 from clickloom.operators.fact import build_fact
 from clickloom.operators.skew import Lookup
 from clickloom.plans.fact_merge import merge_rows, merge_sign_ins
 from clickloom.plans.maintenance import company_mart, restate_mart, upsert_companies
 from clickloom.plans.purge import remove_visitors
+from clickloom.quality.traffic import automated_visitors
 from clickloom.schemas import FACT_DAY
 from clickloom.sources.files import partition_value
 from clickloom.sources.tables import Output, Version, VersionedTable
@@ -106,6 +107,12 @@ def test_batch_is_upserted_once(spark):
     )
 
 
+def test_slow_reader_who_was_seen_at_every_hour_of_the_clock_is_not_purged(either_route):
+    paces = {"reader": 15 * DAY + HOUR, "crawler": HOUR}
+    rows = [fact_row(visitor, 12 * HOUR + step * pace) for visitor, pace in paces.items() for step in range(24)]
+    assert_rows(automated_visitors(event_facts(either_route, *rows)).rows, ["crawler"])
+
+
 def test_removing_visitors_rewrites_only_their_days(either_route):
     rows = [fact_row("crawler", 0), fact_row(None, 0), fact_row("crawler", DAY), fact_row("reader", 2 * DAY)]
     fact = stored(event_facts(either_route, *rows))

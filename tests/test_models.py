@@ -1,6 +1,7 @@
 """Graph analyses against brute force, and learned models on rows that they have not seen."""
 
 from collections import Counter, defaultdict
+from heapq import nsmallest
 from itertools import pairwise
 
 import numpy as np
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from clickloom.config import DENSE_CHAIN_STATES
 from clickloom.functions.dates import HOUR, slice_start
+from clickloom.functions.urls import url_section
 from clickloom.models.anonymous import estimate_anonymous
 from clickloom.models.automation import score_sessions
-from clickloom.models.visitors import is_held_out, subscriber_scores
+from clickloom.models.recommendations import SITE_WEIGHT
+from clickloom.models.visitors import HABIT_COLUMNS, is_held_out, return_scores, subscriber_scores
 from clickloom.operators.chains import solve_chain
 from clickloom.operators.events import has_valid_date
+from clickloom.operators.fact import day_span
 from clickloom.operators.graphs import connected_components
 from clickloom.quality.traffic import automated_visitors
 from clickloom.sources.readers import read_input
 from tests.comparing import assert_rows
+from tests.rows import event_facts, fact_row, table_of
 
 on_both_tables = pytest.mark.parametrize("tables", ["sf0.1", "awkward"])
 
@@ -151,6 +156,25 @@ def test_returning_readers_score_higher(result, db, tables):
     assert tables == "awkward" or area_under_curve(result.rows, "returned") >= 0.7
 
 
+@pytest.mark.parametrize("tables", ["sf0.01"])
+@pytest.mark.parametrize("job", ["reader_return_model"])
+def test_nothing_after_the_cutoff_but_training_outcomes_affects_a_score(result, spark, folder_of, tables):
+    facts = read_input(spark, folder_of(tables), "event_facts")
+    is_late = F.col("event_date_parsed") > F.date_sub(day_span(facts)[1], 14)
+    changes = {name: F.when(is_late, "other").otherwise(F.col(name)) for name in HABIT_COLUMNS}
+    scores = return_scores(facts.where(~(is_late & is_held_out())).withColumns({**changes, "user_id": F.lit("other")}))
+    expected = {row.user_pseudo_id: row.score for row in result.rows}
+    assert dict(scores.select("user_pseudo_id", "score").collect()) == pytest.approx(expected, abs=1e-3)
+
+
+def test_rare_category_moves_a_score(spark):
+    """Only subscribers buy, and a purchase is the rarest of thirteen events."""
+    rows = [fact_row(f"u{number}", 0, f"common-{name}") for number in range(100) for name in range(12)]
+    rows += [fact_row(f"u{number}", 0, "purchase", is_pro_user_flag="true") for number in range(30)]
+    rows += [fact_row(f"u{number}", 0, f"common-{number % 12}", is_pro_user_flag="false") for number in range(30, 100)]
+    assert area_under_curve(subscriber_scores(event_facts(spark, *rows)).collect(), "label") == 1
+
+
 def squared_distances(points: np.ndarray, segments: np.ndarray) -> np.ndarray:
     """From each point to the mean of each segment that is in use, in order of the segments."""
     means = np.array([points[segments == segment].mean(axis=0) for segment in np.unique(segments)])
@@ -188,7 +212,7 @@ def test_segments_are_about_as_tight_as_can_be(result, db):
 
 @on_both_tables
 @pytest.mark.parametrize("job", ["page_recommendations"])
-def test_recommendations_are_unread_and_beat_the_most_read_pages(result, db, tables):
+def test_recommendations_equal_scoring_all_unread_pages_and_beat_the_most_read(result, db, tables, spark):
     before, after, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     is_late = "event_date_parsed > (SELECT max(event_date_parsed) - 7 FROM event_facts)"
     views = db.sql(f"SELECT user_pseudo_id, page_url_clean, {is_late} FROM {KNOWN_VIEWS}").fetchall()
@@ -200,11 +224,15 @@ def test_recommendations_are_unread_and_beat_the_most_read_pages(result, db, tab
 
     readers = Counter(page for pages in before.values() for page in pages)
     most_read = sorted(readers, key=lambda page: (-readers[page], page))
+    section = dict(table_of(spark, "page string", *zip(readers)).select("page", url_section("page")).collect())
+    shelves, all_reads = Counter(map(section.get, readers.elements())), readers.total()
     hits = baseline_hits = 0
     assert offered.keys() <= before.keys()
     for visitor, read in before.items():
         unread = [page for page in most_read if page not in read]
-        assert len(set(offered[visitor]).intersection(unread)) == len(offered[visitor]) == min(10, len(unread))
+        interests = Counter(map(section.get, read))
+        weights = {shelf: interests[shelf] / reads + SITE_WEIGHT / all_reads for shelf, reads in shelves.items()}
+        assert offered[visitor] == nsmallest(10, unread, lambda page: (-weights[section[page]] * readers[page], page))
         hits += not after[visitor].isdisjoint(offered[visitor])
         baseline_hits += not after[visitor].isdisjoint(unread[:10])
     assert tables == "awkward" or hits >= 1.1 * baseline_hits
@@ -214,21 +242,25 @@ def test_recommendations_are_unread_and_beat_the_most_read_pages(result, db, tab
 @pytest.mark.parametrize("job", ["automated_traffic_model"])
 def test_automated_sessions_are_told_from_human_ones(result, tables):
     assert all(0 <= row.score <= 1 for row in result.by("user_pseudo_id", "session_id").values())
-    assert all((row.label is None) == (row.user_pseudo_id is None) for row in result.rows)
+    assert len({(row.user_pseudo_id, row.held_out) for row in result.rows}) == len({row[0] for row in result.rows})
     if tables != "awkward":
         verdicts = Counter((row.label, row.automated) for row in result.rows if row.held_out)
+        assert len({row.user_pseudo_id for row in result.rows if row.held_out and row.label}) > 10
         assert area_under_curve(result.rows, "label") >= 0.95
         assert verdicts[True, True] > verdicts[True, False]
-        assert verdicts[False, True] <= 0.01 * verdicts[False, False]
+        # About one verdict in a hundred is wrong, so that many crawlers pass for false alarms.
+        assert verdicts[False, True] <= 0.01 * verdicts[False, False] + 0.01 * verdicts[True, True]
 
 
 def test_crawler_is_still_found_once_it_changes_its_id_every_three_hours(spark, folder_of):
-    raw = read_input(spark, folder_of("sf0.1"), "raw_events")
+    raw, audit, labels = (
+        read_input(spark, folder_of("sf0.1"), name) for name in ("raw_events", "audit_events", "session_labels")
+    )
     crawler, midway = raw.agg(F.mode("user_pseudo_id"), F.median("event_timestamp")).first()
     visitor, time = F.col("user_pseudo_id"), F.col("event_timestamp")
     disguise = F.when((visitor == crawler) & (time > midway), F.concat(F.lit("mask "), slice_start(time, 3 * HOUR)))
-    sessions = score_sessions(raw.withColumn("user_pseudo_id", F.coalesce(disguise, visitor)))
-    masked = sessions.where(visitor.startswith("mask ") & ~F.col("label")).collect()
+    sessions = score_sessions(raw.withColumn("user_pseudo_id", F.coalesce(disguise, visitor)).union(audit), labels)
+    masked = sessions.where(visitor.startswith("mask ")).collect()
     assert sum(row.moments for row in masked if row.automated) >= 0.8 * sum(row.moments for row in masked) > 0
 
 
