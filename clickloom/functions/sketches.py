@@ -10,21 +10,16 @@ from clickloom.schemas import VISITOR
 LOG2_SLOTS = 13
 
 
-def _visitor_hash() -> Column:
-    # The sketches skip empty text, but '' is a visitor id like any other.
+def visitor_hash() -> Column:
+    """A number below 2**63 for the visitor. Sketches skip empty text, but '' is a visitor id like any other."""
     return surrogate_key(F.col(VISITOR))
 
 
 def visitor_sketch() -> Column:
     """Aggregate: a HyperLogLog sketch of the visitors, for unions."""
-    return F.hll_sketch_agg(_visitor_hash(), LOG2_SLOTS)
+    return F.hll_sketch_agg(visitor_hash(), LOG2_SLOTS)
 
 
 def estimate_visitors() -> Column:
     """Aggregate: the estimated number of distinct visitors."""
     return F.hll_sketch_estimate(visitor_sketch())
-
-
-def audience_sketch() -> Column:
-    """Aggregate: a theta sketch of the visitors, which is larger but also supports intersections."""
-    return F.theta_sketch_agg(_visitor_hash(), LOG2_SLOTS)

@@ -12,6 +12,9 @@ from clickloom.schemas import FACT_DAY, PAGE, VISITOR
 from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
 
+# A basket is named by the number of its day, or by this.
+_ALL_DAYS = -(2**31)
+
 
 def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most viewed pages, with query strings folded together."""
@@ -64,11 +67,12 @@ def related_pages(facts: DataFrame) -> DataFrame:
     pages = Lookup(audiences.withColumn("id", F.monotonically_increasing_id()), ["page"])
 
     others = pages.join(reads).where(F.col(VISITOR) != F.col("busiest"))
-    baskets = materialize(others.select(VISITOR, F.explode("days").alias("day"), "id"), "baskets")
+    basket, first_shared = F.col("basket"), F.array_min(F.array_intersect("a.days", "b.days"))
     candidates = materialize(
-        tiled_pairs(baskets, [VISITOR, "day"], "id")
+        tiled_pairs(_baskets(others.select(VISITOR, "id", "days")), [VISITOR, "basket"], "id")
+        .where(F.when(basket == _ALL_DAYS, first_shared.isNotNull()).otherwise(F.unix_date(first_shared) == basket))
         .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
-        .agg(F.count_distinct(VISITOR).alias("shared_readers")),
+        .agg(F.count("*").alias("shared_readers")),
         "candidates",
     )
     shares = candidates.unionByName(_shares_of_busiest(candidates, reads, pages))
@@ -85,6 +89,17 @@ def related_pages(facts: DataFrame) -> DataFrame:
     )
 
 
+def _baskets(reads: DataFrame) -> DataFrame:
+    """Each visitor's pages by day, or all in one basket if it returns to them so often that this gives fewer pairs."""
+    reads = materialize(reads, "reads")
+    by_day = reads.withColumn("day", F.explode("days")).groupBy(VISITOR, "day")
+    days = by_day.agg(F.count("*").alias("pages"), F.count_if(F.col("day") == F.array_min("days")).alias("new"))
+    costs = days.groupBy(VISITOR).agg((F.sum("new") ** 2 < F.sum(F.col("pages") ** 2)).alias("returns"))
+    baskets = F.when(F.col("returns"), F.array(F.lit(_ALL_DAYS))).otherwise(F.transform("days", F.unix_date))
+    marked = Lookup(costs.where("returns"), [VISITOR]).join(reads, "left")
+    return marked.select(*reads.columns, F.explode(baskets).alias("basket"))
+
+
 def _shares_of_busiest(candidates: DataFrame, reads: DataFrame, pages: Lookup) -> DataFrame:
     """A row for each candidate pair and each of its pages' busiest readers who read both on one day."""
     left_out = Lookup(pages.rows.select(F.col("busiest").alias(VISITOR)).distinct(), [VISITOR])

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.dates import week_start
 from clickloom.functions.keys import NOT_AVAILABLE
 from clickloom.functions.measures import PAGE_VIEW, SESSION_START, count_events, has_visitor, is_event
-from clickloom.functions.sketches import LOG2_SLOTS, audience_sketch, estimate_visitors, visitor_sketch
+from clickloom.functions.sketches import estimate_visitors, visitor_hash, visitor_sketch
 from clickloom.operators.fact import with_event_day, with_traffic
 from clickloom.operators.pairs import tiled_pairs
 from clickloom.operators.params import ENGAGED_TIME, PAGE_LOCATION
-from clickloom.schemas import SHARD
+from clickloom.operators.skew import Lookup
+from clickloom.schemas import SHARD, VISITOR
 from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import Output
@@ -18,6 +19,9 @@ from clickloom.sources.tables import Output
 NOTABLE_SHARE = 0.002
 # The sketch has this many counters for each URL that could be notable.
 COUNTERS_PER_URL = 10
+# Even of a million tasks, no reducer then merges more than a thousand sketches.
+MERGE_GROUPS = 1_000
+SKETCH_VISITORS = 2**14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 PERCENTILES = (50, 90, 99)
@@ -85,28 +89,41 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def source_overlap(facts: DataFrame) -> DataFrame:
-    """Union and intersection of the audiences of every two sources. Only one sketch per source is paired."""
-    sketches = with_traffic(facts.where(has_visitor())).groupBy("source").agg(audience_sketch().alias("audience"))
-    pairs = tiled_pairs(materialize(sketches.withColumn("site", F.lit(0)), "audiences"), ["site"], "source")
-    either = F.theta_sketch_estimate(F.theta_union("a.audience", "b.audience", LOG2_SLOTS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a.audience", "b.audience"))
-    return pairs.select(
-        F.col("a.source").alias("source_a"),
-        F.col("b.source").alias("source_b"),
-        either.alias("approx_union"),
-        F.least(both, either).alias("approx_shared"),
-    )
+    """Union and intersection of the audiences of every two sources.
+
+    A source's sketch is those of its visitors whose hash lies below a `rate` that leaves about
+    SKETCH_VISITORS. Two sketches hold the same visitors below the lesser rate, so intersections come from
+    a join on the hash, and only names and sizes are paired.
+    """
+    visits = with_traffic(facts.where(has_visitor())).select("source", VISITOR)
+    rate = F.least(SKETCH_VISITORS / estimate_visitors(), F.lit(1.0)).alias("rate")
+    hashed = Lookup(visits.groupBy("source").agg(rate), ["source"]).join(visits).withColumn("hash", visitor_hash())
+    sketches = materialize(hashed.where(F.col("hash") / 2.0**63 <= F.col("rate")).drop(VISITOR).distinct(), "sketches")
+
+    names = [F.col(f"{side}.source").alias(f"source_{side}") for side in "ab"]
+    matches = tiled_pairs(sketches.drop("rate"), ["hash"], "source").groupBy(*names).count()
+    sizes = sketches.groupBy("source", "rate").agg((F.count("*") / F.col("rate")).alias("size"))
+    pairs = tiled_pairs(sizes.withColumn("site", F.lit(0)), ["site"], "source").select(*names, "a", "b")
+    both = F.least(F.coalesce("count", F.lit(0)) / F.least("a.rate", "b.rate"), "a.size", "b.size")
+    either = F.col("a.size") + F.col("b.size") - both
+    estimates = {"approx_union": F.round(either).cast("long"), "approx_shared": F.round(both).cast("long")}
+    return pairs.join(matches, ["source_a", "source_b"], "left").withColumns(estimates).drop("a", "b", "count")
 
 
 def notable_urls(raw: DataFrame, share: float = NOTABLE_SHARE) -> DataFrame:
     """The URLs with at least `share` of the views, without shuffling the rare ones.
 
-    Each task keeps a frequent-items sketch of fixed size, and only the sketches are merged. A count is
-    never too low, and too high by less than a third of `share`.
+    Each task keeps a frequent-items sketch of fixed size, and only the sketches are merged: first within
+    MERGE_GROUPS, then across them. A count is never too low, and too high by less than a third of `share`.
     """
-    urls = raw.where(is_event(PAGE_VIEW)).select(PAGE_LOCATION.of_nested_row().alias("url"))
-    leading = F.call_function("approx_top_k", "url", F.lit(round(2 / share)), F.lit(round(COUNTERS_PER_URL / share)))
-    totals = urls.dropna().agg(leading.alias("urls"), F.count("*").alias("total_views"))
+    urls = raw.where(is_event(PAGE_VIEW)).select(PAGE_LOCATION.of_nested_row().alias("url")).dropna()
+    counters = F.lit(round(COUNTERS_PER_URL / share))
+    groups = urls.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(
+        F.call_function("approx_top_k_accumulate", "url", counters).alias("sketch"), F.count("*").alias("views")
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    leading = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / share)))
+    totals = groups.groupBy(F.col("views") > 0).agg(leading.alias("urls"), F.sum("views").alias("total_views"))
     listed = totals.select(F.inline("urls").alias("url", "approx_views"), "total_views")
     return listed.where(F.col("approx_views") / F.col("total_views") >= share)
 

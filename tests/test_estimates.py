@@ -120,11 +120,12 @@ def test_audiences_far_larger_than_a_sketch(spark):
     assert (pair.approx_union, pair.approx_shared) == pytest.approx((300_000, 100_000), abs=15_000)
 
 
-def test_notable_urls_among_far_more_than_the_sketch_can_count(spark):
+def test_notable_urls_among_far_more_than_the_sketch_can_count(spark, monkeypatch):
     """Of every thousand views, two go to one address and none to any other that is seen twice."""
+    monkeypatch.setattr("clickloom.reports.estimates.MERGE_GROUPS", 6)
     url = "if(id % 1000 < 2, 'notable', string(id))"
     value = f"named_struct('string_value', {url}, 'int_value', 0L)"
-    raw = spark.range(200_000).selectExpr(
+    raw = spark.range(200_000, numPartitions=40).selectExpr(
         "'page_view' AS event_name", f"array(named_struct('key', 'page_location', 'value', {value})) AS event_params"
     )
     (row,) = notable_urls(raw).collect()

@@ -107,3 +107,13 @@ def test_pages_of_a_crawler_are_not_paired_with_each_other(spark):
         "DATE '2024-03-01' AS event_date_parsed",
     )
     assert_rows(related_pages(views), ("1", "2", 2, 2, 2, 1.0))
+
+
+def test_two_crawlers_that_come_every_day_share_each_pair_once(spark):
+    views = spark.range(2 * 300 * 20).selectExpr(
+        "string(id % 2) AS user_pseudo_id",
+        "string(id div 2 % 300) AS page_url_clean",
+        "'page_view' AS event_name",
+        "DATE '2024-03-01' + int(id div 600) AS event_date_parsed",
+    )
+    assert_rows(related_pages(views).groupBy("shared_readers", "cosine").count(), (2, 1.0, 300 * 299 // 2))
