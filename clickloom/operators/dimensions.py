@@ -39,6 +39,11 @@ def page_lookup(raw: DataFrame) -> DataFrame:
     return _keyed_counts(urls.withColumns(url_parts(PAGE_LOCATION.name)), PAGE_KEY)
 
 
+def stored_page_lookup(facts: DataFrame) -> DataFrame:
+    """Host and clean address for each page key of the fact, which does not keep the path."""
+    return facts.groupBy(PAGE_KEY.name, *PAGE_KEY.parts()[:2]).agg(_event_count())
+
+
 def _event_count() -> Column:
     return F.count("*").alias("event_count")
 
