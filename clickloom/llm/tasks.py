@@ -26,7 +26,7 @@ Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 # NumPy needs some twenty times the size of the texts that it works on at once.
 SLICE_BYTES = 2**20
 # Work is not cut finer than this just to keep all cores busy.
-LEAST_BLOCK_BYTES = 2**17
+LEAST_BLOCK_BYTES = 2**19
 
 # Spark's usual batches hold thousands of rows, which for texts takes hundreds of megabytes in each task.
 TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
