@@ -19,7 +19,7 @@ from clickloom.llm.tasks import block_count, block_of, prepare_session, store, t
 from clickloom.llm.wand import Bm25, Searcher, Shard, term_counts
 from clickloom.session import tuned
 
-SHARD_BYTES = 12 * 2**20
+SHARD_BYTES = 20 * 2**20
 QUERY_BLOCK_BYTES = 8 * 2**20
 FIRST_WAVE_SHARDS = 3
 WAVE_GROWTH = 5

@@ -83,7 +83,7 @@ class Searcher:
     In WAND the short lists run ahead and propose documents. The long lists stay behind and only tell the
     maximum of the block that a document falls into. If that sum reaches the k-th best score so far, the
     document is a pivot, and only then are the long lists moved to it. Here each of these steps is taken for
-    all of a query's documents at once, and pivots are scored best bound first, so the threshold rises early.
+    all of a query's documents at once, and the pivots with the best bounds go first, to raise the threshold.
     """
 
     def __init__(self, shard: Shard, vocabulary: np.ndarray, frequencies: np.ndarray, scoring: Bm25) -> None:
@@ -97,12 +97,12 @@ class Searcher:
         def postings(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             sizes = (ends - starts) * chosen
             places = ranges(starts, sizes)
-            docs = shard.docs[places].astype(np.intp)
+            docs = shard.docs[places]
             impacts = scoring.impacts(np.repeat(idf, sizes), shard.counts[places], shard.lengths[docs])
             return docs, impacts, offsets_of(sizes)
 
         docs, impacts, offsets = postings(~self.is_long)
-        self.short_docs, self.short_impacts = pack(docs, offsets), pack(impacts, offsets)
+        self.short_lists = [(pack(part, offsets).to_numpy(zero_copy_only=False), part.dtype) for part in (docs, impacts)]
         docs, impacts, offsets = postings(self.is_long)
         blocks, long_lists = -(-len(shard.doc_ids) // BLOCK_DOCS), int(self.is_long.sum())
         self.long_impacts = np.zeros((blocks * BLOCK_DOCS, long_lists))
@@ -116,25 +116,23 @@ class Searcher:
         `terms` are distinct places in the vocabulary. `scored` counts the documents that were scored in full.
         """
         is_long = self.is_long[terms]
-        short, long = pa.array(terms[~is_long]), self.long_number[terms[is_long]]
-        docs, impacts = (lists.take(short).buffers()[2] for lists in (self.short_docs, self.short_impacts))
-        known = np.bincount(np.frombuffer(docs, np.intp), np.frombuffer(impacts), len(self.long_impacts))
+        short, long = terms[~is_long], self.long_number[terms[is_long]]
+        known = np.zeros(len(self.long_impacts))
+        np.add.at(known, *(np.frombuffer(b"".join(lists[short].tolist()), dtype) for lists, dtype in self.short_lists))
         bounds = known + self.block_maxima[long].sum(axis=0).repeat(BLOCK_DOCS)
 
-        threshold = max(threshold, SCORE_STEP)
-        pivots = np.flatnonzero(bounds >= threshold)
-        pivots = pivots[np.argsort(-bounds[pivots])]
-        best, scores, batch = np.empty(0, np.int64), np.empty(0), 4 * k
-        while len(pivots):
-            taken, pivots = pivots[:batch], pivots[batch:]
-            exact = known[taken] + self.long_impacts[taken[:, None], long].sum(axis=1)
-            good = exact >= threshold
-            best, scores = np.concatenate([best, self.doc_ids[taken[good]]]), np.concatenate([scores, exact[good]])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                threshold = scores[-1]
-                pivots = pivots[bounds[pivots] >= threshold]
-            self.scored += len(taken)
-            batch *= 4
-        return best, scores
+        def score(docs: np.ndarray) -> np.ndarray:
+            self.scored += len(docs)
+            return known[docs] + self.long_impacts[docs[:, None], long].sum(axis=1)
+
+        threshold, first = max(threshold, SCORE_STEP), 4 * k
+        (pivots,) = (bounds >= threshold).nonzero()
+        if len(pivots) > 4 * first:
+            promising = pivots[bounds[pivots].argpartition(-first)[-first:]]
+            threshold = max(threshold, np.sort(score(promising))[-k])
+            pivots = pivots[bounds[pivots] >= threshold]
+        scores = score(pivots)
+        (good,) = (scores >= threshold).nonzero()
+        doc_ids, scores = self.doc_ids[pivots[good]], scores[good]
+        best = np.lexsort((doc_ids, -scores))[:k]
+        return doc_ids[best], scores[best]
