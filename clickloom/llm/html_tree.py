@@ -77,7 +77,7 @@ def parse_html(html: str) -> tuple[Element, str | None]:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    html, position = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""), 0
+    html, position = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             yield "text", _decode(html[position : markup.start()]), ""

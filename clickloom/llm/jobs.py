@@ -95,7 +95,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies: 85% of their three-word shingles in common."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=3, threshold=0.85))
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, Resemblance(shingle_words=3, threshold=0.85))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

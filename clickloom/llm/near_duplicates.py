@@ -48,10 +48,8 @@ def near_duplicate_classes(
     linked = store(_relabelled(_relabelled(linked, "node", by_stars), "component", merges), "components")
     names = lookup(linked.groupBy("component").agg(F.min("node").alias("component_id")), "component")
     classes = names.join(linked).select(F.col("node").alias("doc_id"), "component_id")
-    component_id = F.coalesce("component_id", "doc_id")
-    return sketches.join(classes, "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    rows = sketches.join(classes, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return rows.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = DEFAULT_RESEMBLANCE) -> DataFrame:
@@ -103,7 +101,7 @@ def _confirmed_stars(leaves: DataFrame, sets: Lookup, rule: Resemblance) -> Data
     pairs = pairs.withColumnRenamed("shingles", "of_centre").join(sets.rows, "doc_id")
     sizes = F.size("shingles").cast("long") + F.size("of_centre")
     common = F.size(F.array_intersect("shingles", "of_centre")).cast("long")
-    return pairs.where(rule.holds(common, sizes - common)).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+    return pairs.where(rule.holds(common, sizes - common)).select("centre", "doc_id").toDF("a", "b")
 
 
 def _relabelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -156,7 +154,8 @@ def _links_between(leaves: DataFrame, sets: DataFrame, rule: Resemblance, tile_s
     row = F.when(F.col("component") != F.col("largest"), F.pmod(F.xxhash64("doc_id"), rows))
     column = F.pmod(F.xxhash64("doc_id"), columns)
     as_centre = F.when(row.isNotNull(), F.sequence(row * columns, row * columns + columns - 1)).otherwise(F.array())
-    tiles = placed.withColumn("tile", F.explode(F.array_union(F.sequence(column, rows * columns - 1, columns), as_centre)))
+    as_leaf = F.sequence(column, rows * columns - 1, columns)
+    tiles = placed.withColumn("tile", F.explode(F.array_union(as_leaf, as_centre)))
     roles = [row.eqNullSafe(F.floor(tile / columns)).alias("is_centre"), (tile % columns == column).alias("is_leaf")]
 
     def peel(members: pa.Table) -> pa.Table:

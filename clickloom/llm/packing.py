@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.llm.arrays import offsets_of, owners, pack, ranges, unpack
-from clickloom.llm.tasks import add_columns, block_count, block_of, prepare_session, slices, text_bytes, unused_name, utf8
+from clickloom.llm.tasks import (
+    add_columns,
+    block_count,
+    block_of,
+    prepare_session,
+    slices,
+    text_bytes,
+    unused_name,
+    utf8,
+)
 from clickloom.llm.tokens import ID_TYPE, WordTokenizer
 from clickloom.llm.vocabularies import on_each_worker
 from clickloom.operators.skew import shuffle_partitions
@@ -75,7 +84,8 @@ def cut_pieces(
             rows, starts = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * sequence_tokens
             lengths = np.minimum(totals[rows] - starts, sequence_tokens)
             piece = {"start": starts, "length": lengths, "doc_tokens": totals[rows]}
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **piece, "ids": pack(ids, offsets_of(lengths))})
+            doc_ids, packed = batch["doc_id"].take(rows), pack(ids, offsets_of(lengths))
+            yield pa.record_batch({"doc_id": doc_ids, **piece, "ids": packed})
 
     return docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).mapInArrow(cut, _PIECES)
 

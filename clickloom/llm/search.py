@@ -88,8 +88,8 @@ def search(
     blocks, best = _query_blocks(queries, index.frequencies, block_bytes), None
     for wave, _ in enumerate(_wave_ends(index.shard_count)):
         # Each block of queries meets each shard. Tasks read both from storage, so neither is shuffled.
-        pairs = index.shards.where(F.col("wave") == wave).crossJoin(_with_thresholds(blocks, best, k) if wave else blocks)
-        lists = pairs.mapInArrow(search_shards, _HITS)
+        asking = _with_thresholds(blocks, best, k) if wave else blocks
+        lists = index.shards.where(F.col("wave") == wave).crossJoin(asking).mapInArrow(search_shards, _HITS)
         hits = lists.select("query_id", F.inline(F.arrays_zip("doc_ids", "scores")).alias("doc_id", "score"))
         hits = hits.union(best.drop("rank")) if wave else hits
         best = store(hits.withColumn("rank", rank).where(F.col("rank") <= k), "hits")

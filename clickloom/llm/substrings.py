@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import fold_windows, owners, pack, run_offsets, unpack
-from clickloom.llm.tasks import add_columns, block_count, block_of, prepare_session, store, text_bytes, unused_name, utf8
+from clickloom.llm.tasks import (
+    add_columns,
+    block_count,
+    block_of,
+    prepare_session,
+    store,
+    text_bytes,
+    unused_name,
+    utf8,
+)
 from clickloom.llm.words import Words, window_hashes
 from clickloom.operators.skew import shuffle_partitions
 
@@ -206,7 +215,8 @@ class _Windows:
         rows, starts, ends = np.hstack([survivors, copied])
         shift = self.passages["start"].to_numpy()[rows] - words.offsets[rows]
         identity = {name: self.passages[name].to_numpy()[rows] for name in ("doc_id", "text_hash")}
-        return pa.table({**identity, "start": starts + shift, "end": ends + shift, "text": pa.array(texts, pa.binary())})
+        span = {"start": starts + shift, "end": ends + shift}
+        return pa.table({**identity, **span, "text": pa.array(texts, pa.binary())})
 
     def _cover(self, chosen: np.ndarray, gap: int) -> np.ndarray:
         """The rows, first words and ends of the runs of chosen windows that start at most `gap` words apart."""

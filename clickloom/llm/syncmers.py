@@ -47,7 +47,8 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), scheme: Syncmers
     starts = F.sequence(F.lit(0), F.greatest(F.length(text) - k, F.lit(0)), F.lit(SEGMENT_KMERS))
     cut = F.transform(starts, lambda at: F.struct(at, F.substring(text, at + 1, SEGMENT_KMERS + k - 1)))
     segments = texts.select(*keys, F.inline(cut).alias(start, segment))
-    kmers = segments.withColumn(inside, F.explode(F.sequence(F.lit(1), F.greatest(F.length(segment) - k + 1, F.lit(1)))))
+    count = F.greatest(F.length(segment) - k + 1, F.lit(1))
+    kmers = segments.withColumn(inside, F.explode(F.sequence(F.lit(1), count)))
 
     def rank(offset: int) -> Column:
         return F.hash(F.substring(segment, F.col(inside) + offset, scheme.s))

@@ -102,7 +102,7 @@ class Searcher:
             return docs, impacts, offsets_of(sizes)
 
         docs, impacts, offsets = postings(~self.is_long)
-        self.short_lists = [(pack(part, offsets).to_numpy(zero_copy_only=False), part.dtype) for part in (docs, impacts)]
+        self.short_lists = [(np.asarray(pack(part, offsets)), part.dtype) for part in (docs, impacts)]
         docs, impacts, offsets = postings(self.is_long)
         blocks, long_lists = -(-len(shard.doc_ids) // BLOCK_DOCS), int(self.is_long.sum())
         self.long_impacts = np.zeros((blocks * BLOCK_DOCS, long_lists))
@@ -121,18 +121,21 @@ class Searcher:
         np.add.at(known, *(np.frombuffer(b"".join(lists[short].tolist()), dtype) for lists, dtype in self.short_lists))
         bounds = known + self.block_maxima[long].sum(axis=0).repeat(BLOCK_DOCS)
 
-        def score(docs: np.ndarray) -> np.ndarray:
-            self.scored += len(docs)
-            return known[docs] + self.long_impacts[docs[:, None], long].sum(axis=1)
-
-        threshold, first = max(threshold, SCORE_STEP), 4 * k
+        threshold = max(threshold, SCORE_STEP)
         (pivots,) = (bounds >= threshold).nonzero()
-        if len(pivots) > 4 * first:
-            promising = pivots[bounds[pivots].argpartition(-first)[-first:]]
-            threshold = max(threshold, np.sort(score(promising))[-k])
-            pivots = pivots[bounds[pivots] >= threshold]
-        scores = score(pivots)
-        (good,) = (scores >= threshold).nonzero()
-        doc_ids, scores = self.doc_ids[pivots[good]], scores[good]
-        best = np.lexsort((doc_ids, -scores))[:k]
-        return doc_ids[best], scores[best]
+        pivots = pivots[bounds[pivots].argsort()[::-1]]
+        best, scores, batch = np.empty(0, np.int64), np.empty(0), 8 * k
+        while len(pivots):
+            taken, pivots = pivots[:batch], pivots[batch:]
+            exact = known[taken] + self.long_impacts.take(taken, axis=0).take(long, axis=1).sum(axis=1)
+            self.scored, batch = self.scored + len(taken), 2 * batch
+            (good,) = (exact >= threshold).nonzero()
+            if not len(good):
+                continue
+            best, scores = np.concatenate([best, self.doc_ids[taken[good]]]), np.concatenate([scores, exact[good]])
+            order = np.lexsort((best, -scores))[:k]
+            best, scores = best[order], scores[order]
+            if len(best) == k:
+                threshold = scores[-1]
+                pivots = pivots[bounds[pivots] >= threshold]
+        return best, scores

@@ -163,7 +163,9 @@ def _read_archive(archive: str, with_payload: bool, strict: bool) -> Iterator[pa
     with storage.open_input_file(file) as stream:
         try:
             for record in read_records(stream, strict):
-                rows.append({**_describe(record), "archive": archive, "payload": record.payload if with_payload else None})
+                rows.append(
+                    {**_describe(record), "archive": archive, "payload": record.payload if with_payload else None}
+                )
                 size += len(record.payload or b"") + 512
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, RECORDS)

@@ -39,7 +39,8 @@ def in_small_chunks(rank_path) -> Codec:
 @settings(deadline=None, database=None, max_examples=500)
 @given(TRICKY)
 def test_chunks_change_neither_matches_nor_ids(plain, in_small_chunks, text):
-    assert [match for chunk in safe_chunks(text, 1) for match in regex.findall(PATTERN, chunk)] == regex.findall(PATTERN, text)
+    matches = [match for chunk in safe_chunks(text, 1) for match in regex.findall(PATTERN, chunk)]
+    assert matches == regex.findall(PATTERN, text)
     assert in_small_chunks.encode(text).tolist() == plain.encode_ordinary(text)
 
 

@@ -19,23 +19,33 @@ LAYOUTS = {
     "numbering": ("<ol reversed><li>a<li hidden>x<li>b</ol><ol><li value=5>c<li>d</ol>", "2. a\n1. b\n\n5. c\n6. d"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "preformatted": ("x<pre>\n  a  b\n\n<b>c</b></pre>y", "x\n\n  a  b\n\nc\n\ny"),
-    "table with implied tags": ("<table><td>a<td>bbb<tr><th>cccc<td>d<tr><td><td>e</table>", "a     bbb\ncccc  d\n      e"),
+    "table with implied tags": (
+        "<table><td>a<td>bbb<tr><th>cccc<td>d<tr><td><td>e</table>", "a     bbb\ncccc  d\n      e"
+    ),
     "spans": (
         "<table><tr><td rowspan=2>a<td colspan=2>wide cell<td>z<tr><td>b<td>c<td>y</table>",
         "a  wide cell  z\n   b  c       y",
     ),
     "wide characters": ("<table><tr><td>漢字<td>a<tr><td>x<td>b</table>", "漢字  a\nx     b"),
     "nested table": ("<table><td><table><tr><td>a<tr><td>bb</table><td>c</table>", "a   c\nbb"),
-    "parts of a table": ("<table><caption>c</caption><tfoot><td>f</tfoot><tr><td>b</tr>stray</table>", "c\nstray\nb\nf"),
+    "parts of a table": (
+        "<table><caption>c</caption><tfoot><td>f</tfoot><tr><td>b</tr>stray</table>", "c\nstray\nb\nf"
+    ),
     "cells outside a table": ("<td>a<tr>b", "ab"),
     "scripts and comments": ('a<script>"</p><!--"</script><style>p{}</style><!-- <p>x -->b<!-- open', "ab"),
     "quoted bracket": ("<a title='>' href=\"x>y\">a</a>", "a"),
-    "hidden": ("<p hidden>x<p>a<span style='color:red; DISPLAY : none !important'>x</span><template><p>x</template>", "a"),
-    "visibility": ("<div style=visibility:hidden>x<b style='visibility: visible'>a</b></div><i aria-hidden>b</i>", "a\nb"),
+    "hidden": (
+        "<p hidden>x<p>a<span style='color:red; DISPLAY : none !important'>x</span><template><p>x</template>", "a"
+    ),
+    "visibility": (
+        "<div style=visibility:hidden>x<b style='visibility: visible'>a</b></div><i aria-hidden>b</i>", "a\nb"
+    ),
     "folded": ("<details><summary>a</summary>x<p>x</details><details open>b</details><dialog>x</dialog>", "a\nb"),
     "vector image": ("<svg><defs/><title>x</title><text>a</text></svg>", "a"),
 }
-MARKUP = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "p div b ul li table tr td caption pre br h1 a dd".split()]
+MARKUP = [
+    f"<{slash}{tag}>" for slash in ("", "/") for tag in "p div b ul li table tr td caption pre br h1 a dd".split()
+]
 
 
 @pytest.mark.parametrize("case", LAYOUTS)

@@ -53,7 +53,8 @@ def test_round_trip_reports_the_digests_of_ids_and_text(spark, folder_of):
 
 
 def test_sample_is_packed_with_under_one_percent_of_padding(spark, folder_of):
-    fills = jobs.packed_pieces(spark, folder_of("sf0.01")).groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
+    pieces = jobs.packed_pieces(spark, folder_of("sf0.01"))
+    fills = pieces.groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
     assert fills.max() == 2_048 and fills.mean() > 0.99 * 2_048
 
 

@@ -58,13 +58,17 @@ def test_item_larger_than_a_bin_is_refused():
 
 def test_sequences_hold_every_id_once_with_little_padding(spark):
     chooser, encode, limit = random.Random(0), whole_text_encoder(PACKING_TOKENIZER), 256
-    rows = [*ODD_DOCUMENTS, *((doc_id, prose(doc_id, chooser.randrange(90))) for doc_id in range(900)), (999, " a" * 255)]
+    rows = [
+        *ODD_DOCUMENTS, *((doc_id, prose(doc_id, chooser.randrange(90))) for doc_id in range(900)), (999, " a" * 255)
+    ]
     docs = documents(spark, rows, clashing=["start", "ids", "offset"])
     packed = store(pack_pieces(cut_pieces(docs, vocabulary_path(PACKING_TOKENIZER), limit), 3, limit), "packed")
     pieces = packed.orderBy("sequence_id", "offset").collect()
 
     lists = [(doc_id, [*encode(text), END_ID]) for doc_id, text in rows]
-    expected = [(doc_id, at, len(ids), ids[at : at + limit]) for doc_id, ids in lists for at in range(0, len(ids), limit)]
+    expected = [
+        (doc_id, at, len(ids), ids[at : at + limit]) for doc_id, ids in lists for at in range(0, len(ids), limit)
+    ]
     unpacked = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces]
     assert_same_rows(((p.doc_id, p.start, p.doc_tokens, ids) for p, ids in zip(pieces, unpacked)), expected)
 

@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     }
     junk = {doc_id: f"w{doc_id}!! " * doc_id for doc_id in range(100, 140)}
     rows = [*ODD_DOCUMENTS, *(clean | planted | junk).items()]
-    docs = documents(spark, rows, clashing=["score", "kept", "n_removed"]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, rows, clashing=["score", "kept", "n_removed"])
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     columns, gone = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         given, docs = docs, store(stage(spark, docs, folder), name)
@@ -38,7 +39,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert gone == {"quality_classifier": set(junk), "minhash_near_dedup": {-2, 200, 201}, "substring_dedup": {203}}
 
     left = dict(ODD_DOCUMENTS) | clean | {202: f"{prose(202, 90)}\n{prose(-202, 90)}", 204: planted[204]}
-    assert_rows(docs, *((doc_id, text, "mine", "mine", "mine", None if text is None else len(text)) for doc_id, text in left.items()))
+    lengths = {doc_id: len(text) for doc_id, text in left.items() if text is not None}
+    assert_rows(docs, *((doc_id, text, *["mine"] * 3, lengths.get(doc_id)) for doc_id, text in left.items()))
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, folder).collect()} == left.keys()
 
 

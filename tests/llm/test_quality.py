@@ -55,7 +55,9 @@ def test_junk_goes_and_odd_rows_get_a_score(spark):
     assert len({row.score for row in scored if not row.text}) == 1
     kept = keep_good(docs, model)
     assert kept.columns == docs.columns
-    assert_rows(kept.where(F.col("doc_id").between(0, 200)).select("doc_id", "text", "score"), *((*row, "mine") for row in good))
+    assert_rows(
+        kept.where(F.col("doc_id").between(0, 200)).select("doc_id", "text", "score"), *((*row, "mine") for row in good)
+    )
 
 
 def test_without_labels_everything_passes(spark):

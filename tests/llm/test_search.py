@@ -22,7 +22,9 @@ def terms_of(text: str | None) -> Counter:
 def score_all(rows: list[Document], query: str, k: int) -> list[tuple[int, float]]:
     bags = [(doc_id, terms_of(text)) for doc_id, text in rows if doc_id is not None]
     frequency, mean = Counter(term for _, bag in bags for term in bag), np.mean([bag.total() for _, bag in bags])
-    idf = {term: math.log(1 + (len(bags) - frequency[term] + 0.5) / (frequency[term] + 0.5)) for term in terms_of(query)}
+    idf = {
+        term: math.log(1 + (len(bags) - frequency[term] + 0.5) / (frequency[term] + 0.5)) for term in terms_of(query)
+    }
     scores = []
     for doc_id, bag in bags:
         damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)

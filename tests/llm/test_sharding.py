@@ -31,7 +31,9 @@ def width(rows: list[tuple], axis: int) -> float:
 
 def test_shards_are_the_leaves_of_the_tree(spark):
     draw = random.Random(0)
-    rows = [(doc_id, prose(doc_id, draw.randint(3, 60)), draw.gauss(0, 1), draw.expovariate(0.01)) for doc_id in range(400)]
+    rows = [
+        (doc_id, prose(doc_id, draw.randint(3, 60)), draw.gauss(0, 1), draw.expovariate(0.01)) for doc_id in range(400)
+    ]
     target = sum(len(row[1]) + 1 for row in rows) * 2 // 9
     placed = assign_shards(table_of(spark, "doc_id long, text string, x double, y double", *rows), ["x", "y"], target)
     leaves = tree_leaves(rows, 5, {axis: width(rows, axis) for axis in (2, 3)})
@@ -63,7 +65,9 @@ def test_hot_source_and_hot_text_are_cut_but_small_groups_stay_whole(spark, tmp_
 
 def test_odd_rows_are_placed_without_python(spark, capsys):
     placed = assign_shards(documents(spark, ODD_DOCUMENTS), [F.length("text")], shards=2)
-    assert_rows(placed.select("doc_id", "size"), *((doc_id, len((text or "").encode()) + 1) for doc_id, text in ODD_DOCUMENTS))
+    assert_rows(
+        placed.select("doc_id", "size"), *((doc_id, len((text or "").encode()) + 1) for doc_id, text in ODD_DOCUMENTS)
+    )
     placed.explain()
     assert "Python" not in capsys.readouterr().out
 

@@ -40,7 +40,9 @@ def test_removal_equals_a_search_of_all_windows(spark):
     for row, (doc_id, text) in enumerate(rows):
         words, gone = words_of(text), levels[5][row]
         longest = max((length for length, marks in levels.items() if marks[row]), default=0)
-        expected.append((doc_id, [word for at, word in enumerate(words) if at not in gone], len(words), len(gone), longest))
+        expected.append(
+            (doc_id, [word for at, word in enumerate(words) if at not in gone], len(words), len(gone), longest)
+        )
     assert_same_rows(((r.doc_id, words_of(r.text), r.n_words, r.n_removed, r.longest_repeat) for r in found), expected)
     assert {row.longest_repeat for row in found} == {0, 5, 10, 40}
     assert {(row.start, row.block, row.text_hash) for row in found} == {("mine",) * 3}

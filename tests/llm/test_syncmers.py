@@ -41,7 +41,9 @@ def test_every_text_has_anchors_to_its_end_and_none_are_far_apart(spark, capsys)
 
 def test_moved_passage_is_found_where_it_went(spark):
     passage, lead = prose(1, 300), prose(2, 300) + " "
-    docs = documents(spark, [(1, f"{passage} {prose(3, 300)}"), (2, lead + passage), (3, prose(4, 600)), (4, "a" * 9_000)])
+    docs = documents(
+        spark, [(1, f"{passage} {prose(3, 300)}"), (2, lead + passage), (3, prose(4, 600)), (4, "a" * 9_000)]
+    )
     prints = fingerprints(docs)
     first = prints.where("doc_id = 1").select("fingerprint").scalar()
     near = dict(prints.select("doc_id", likeness(F.col("fingerprint"), first)).collect())

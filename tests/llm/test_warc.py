@@ -36,7 +36,8 @@ def test_pages_come_back_as_they_were_written(either_route, tmp_path):
         (5, "https://example.org/5", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n漢\x00"),
         (6, "https://example.org/6", prose(6, 400_000)),
     ]
-    pages = table_of(spark, COLUMNS, *rows).repartition(3, "url").withColumns({"payload": F.lit(1), "original": F.lit(1)})
+    pages = table_of(spark, COLUMNS, *rows).repartition(3, "url")
+    pages = pages.withColumns({"payload": F.lit(1), "original": F.lit(1)})
     assert_rows(write_warc(pages, folder).agg(F.sum("records")), [len(rows)])
     records = read_warc(spark, folder)
     revisits = records.where("record_type = 'revisit'").select("page_id", "payload_bytes", "payload_digest", "payload")
@@ -64,7 +65,9 @@ def test_empty_table_gives_no_records(spark, tmp_path):
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 2**15])
 def test_records_are_found_wherever_chunks_end(monkeypatch, chunk_bytes):
     monkeypatch.setattr("clickloom.llm.warc_records.CHUNK_BYTES", chunk_bytes)
-    payloads = [b"", b"x" * 70_000, resource(b"nested"), *(random.Random(size).randbytes(size) for size in range(800, 860))]
+    payloads = [
+        b"", b"x" * 70_000, resource(b"nested"), *(random.Random(size).randbytes(size) for size in range(800, 860))
+    ]
     members = list(map(resource, payloads))
     records = list(read_records(io.BytesIO(b"".join(members))))
     assert [record.payload for record in records] == payloads
