@@ -43,7 +43,8 @@ def recommend_pages(facts: DataFrame, pages: int = 10) -> DataFrame:
     interests = Lookup(shelves, ["shelf"]).join(_on_shelves(reads).groupBy(VISITOR, "shelf").count())
     interests = Lookup(interests, [VISITOR, "shelf"])
 
-    offers = slots.join(_front_slots(interests.rows, pages)).groupBy(VISITOR, PAGE).agg(F.max("readers").alias("readers"))
+    fronts = slots.join(_front_slots(interests.rows, pages))
+    offers = fronts.groupBy(VISITOR, PAGE).agg(F.max("readers").alias("readers"))
     unread = offers.join(reads, [VISITOR, PAGE], "left_anti").withColumn("shelf", url_section(PAGE))
     weight = F.coalesce(F.col("count") / F.col("all_readers"), F.lit(0.0)) + SITE_WEIGHT / max(reads.count(), 1)
     # Spark applies the limit on the position within each task before it brings a visitor's pages together.
