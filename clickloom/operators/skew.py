@@ -118,7 +118,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, heavy: HeavyKeys, how: str =
     return _split_join(heavy.mark(rows), heavy.mark(lookup), heavy.on, F.coalesce(PARTS, F.lit(1)), how, PARTS)
 
 
-def _split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], parts: Column, how: str, *used: str) -> DataFrame:
+def _split_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], parts: Column, how: str, *used: str
+) -> DataFrame:
     # The salt is the number of the input partition: unlike a random number it is the same when a task
     # is retried, and unlike a hash it also splits a run of identical rows.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % parts).drop(*used)

@@ -49,7 +49,8 @@ class PersonalTables(Output):
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
         self.flat, self.fact = self.table("flat", SHARD), self.table("fact", FACT_DAY)
-        self.main_mart, self.content_mart = self.table("main_mart", "event_day"), self.table("content_mart", "event_day")
+        self.main_mart = self.table("main_mart", "event_day")
+        self.content_mart = self.table("content_mart", "event_day")
         self._derived = {
             self.main_mart: main_mart,
             self.content_mart: content_mart,
@@ -94,8 +95,9 @@ class PersonalTables(Output):
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
     def _refresh(self) -> None:
+        refreshes = (partial(refresh, table, self.fact, build) for table, build in self._derived.items())
         with scratch_scope(self.spark):
-            side_by_side(self.spark, *(partial(refresh, table, self.fact, build) for table, build in self._derived.items()))
+            side_by_side(self.spark, *refreshes)
 
 
 class _Forgotten:

@@ -1,4 +1,4 @@
-"""The fact, the marts and the company dimension under names in the catalog, for tools that know nothing of this library."""
+"""The fact, the marts and the company dimension under names in the catalog, for other tools to read."""
 
 import hashlib
 import json
@@ -61,7 +61,7 @@ class NamedTables(Output):
                 commit()
             where = {"database": self.database, "root": Folder(self.spark, self.root).qualified()}
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :root", where)
-            side_by_side(self.spark, *(partial(register, table, f"{self.database}.{name}") for name, table in tables.items()))
+            side_by_side(self.spark, *(partial(register, tables[name], f"{self.database}.{name}") for name in tables))
 
         with scratch_scope(self.spark):
             commits = side_by_side(self.spark, *(partial(write, name) for name in tables))
@@ -72,7 +72,8 @@ class NamedTables(Output):
         stranger, figures = self.spark.newSession(), []
         with tuned(stranger, DAY_FOLDER_SETTINGS):
             for name, (*_, column) in _TABLES.items():
-                by_name, by_folder = stranger.table(f"{self.database}.{name}"), stranger.read.parquet(f"{self.root}/{name}")
+                by_name = stranger.table(f"{self.database}.{name}")
+                by_folder = stranger.read.parquet(f"{self.root}/{name}")
                 for route, rows in {"name": by_name, "folder": by_folder}.items():
                     figures.append(rows.agg(F.lit(name), F.lit(route), total(column or F.lit(1))))
             return reduce(DataFrame.union, figures).collect()

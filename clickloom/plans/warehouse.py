@@ -146,8 +146,9 @@ class Warehouse(Output):
         if applied is None or not gone <= set(map(tuple, self._reissued_visitors.note("replaced", []))):
             self.fact.overwrite(build_fact(self.flat.read(), self.keys), notes)
         elif gone:
-            visitors = self._reissued_visitors.read(dict(gone)).select(VISITOR).union(self.flat.read(new).select(VISITOR))
-            rederive_visitors(self.fact, Lookup(visitors.distinct(), [VISITOR]), self.flat.read(), self.keys, notes)
+            before, now = self._reissued_visitors.read(dict(gone)), self.flat.read(new)
+            visitors = Lookup(before.select(VISITOR).union(now.select(VISITOR)).distinct(), [VISITOR])
+            rederive_visitors(self.fact, visitors, self.flat.read(), self.keys, notes)
         else:
             merge_rows(self.fact, nested[new[0]] if new == list(nested)[:1] else self.flat.read(new), self.keys, notes)
         return True

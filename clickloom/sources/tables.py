@@ -191,12 +191,12 @@ class VersionedTable:
         gone = base.folders if replacing is None else _folders_of(base, replacing)
         kept = sorted(set(base.folders).difference(gone))
         written = self._write(rows, write, is_whole=not kept)
-        changed = set(map(partition_value, written)).difference(map(str, quiet))
+        folders, changed = kept + written, set(map(partition_value, written)).difference(map(str, quiet))
         unchanged = {value: text for value, text in base.fingerprints.items() if value not in changed}
-        fingerprints = {value: unchanged.get(value, write) for value in map(partition_value, kept + written)}
+        fingerprints = {value: unchanged.get(value, write) for value in map(partition_value, folders)}
         noted = ({} if replacing is None else base.notes) | (notes or {})
         replaced = _partition_names(gone) if kept else None
-        version = Version(base.number + 1, rows.schema.jsonValue(), kept + written, fingerprints, noted, write, replaced)
+        version = Version(base.number + 1, rows.schema.jsonValue(), folders, fingerprints, noted, write, replaced)
 
         def commit() -> None:
             self._versions.create_file(_version_file(version.number), json.dumps(asdict(version)).encode())

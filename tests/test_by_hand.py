@@ -31,7 +31,9 @@ def run(spark, tmp_path):
 def test_touch_counts_up_to_exactly_720_hours_before_a_purchase(run):
     touches = {-720 * HOUR - 1: "too old", -720 * HOUR: "oldest", -1: "(direct)", -2: "", 1: "too late"}
     facts = [fact_row("u", time, traffic_source_source=source) for time, source in touches.items()]
-    facts += [fact_row(visitor, 0, "purchase", event_value_in_usd=value) for visitor, value in zip("uuv", [5.0, 9.0, None])]
+    facts += [
+        fact_row(visitor, 0, "purchase", event_value_in_usd=value) for visitor, value in zip("uuv", [5.0, 9.0, None])
+    ]
     columns = "user_pseudo_id string, event_timestamp bigint, value_usd double, first_source string, last_source string"
     found = run("purchase_attribution", f"{columns}, sources bigint", event_facts=facts)
     assert_rows(found, ("u", START, 9.0, "oldest", "", 2), ("v", START, None, "(direct)", "(direct)", 0))
@@ -99,13 +101,19 @@ def test_hours_are_those_of_the_site(run):
 
 def test_reader_in_two_cities_counts_once_above_them(run):
     facts = [fact_row("u", 0, geo_continent="c", geo_region="r", geo_city=city) for city in "xy"]
-    columns = "level int, continent string, country string, region string, city string, pageviews bigint, readers bigint"
+    columns = (
+        "level int, continent string, country string, region string, city string, pageviews bigint, readers bigint"
+    )
     above = [(level, *["c", "N/A", "r"][:level], *[None] * (4 - level), 2, 1) for level in range(4)]
-    assert_rows(run("geo_rollup", columns, event_facts=facts), *above, *((4, "c", "N/A", "r", city, 1, 1) for city in "xy"))
+    assert_rows(
+        run("geo_rollup", columns, event_facts=facts), *above, *((4, "c", "N/A", "r", city, 1, 1) for city in "xy")
+    )
 
 
 def test_profile_ignores_the_account_that_rows_without_visitor_share(run):
-    facts = [fact_row(visitor, 0, user_id="a", user_company=name, user_plan="gold") for visitor, name in zip("uv", "AB")]
+    facts = [
+        fact_row(visitor, 0, user_id="a", user_company=name, user_plan="gold") for visitor, name in zip("uv", "AB")
+    ]
     facts += [fact_row("u", DAY, "login", user_id="a", user_plan="basic"), fact_row(None, 2 * DAY, user_id="a")]
     columns = (
         "user_id string, visitors bigint, first_seen date, last_seen date, active_days bigint, pageviews bigint,"
@@ -117,14 +125,17 @@ def test_profile_ignores_the_account_that_rows_without_visitor_share(run):
 def test_conversion_needs_a_free_moment_strictly_before(run):
     flags = [("u", 0, "false"), ("u", 1, "True"), ("u", 2, "true"), ("tie", 0, "false"), ("tie", 0, "true")]
     facts = [view(visitor, time, f"/{time}", is_pro_user_flag=flag) for visitor, time, flag in flags]
-    columns = "user_pseudo_id string, first_free_at bigint, converted_at bigint, pageviews_before bigint, last_page string"
+    columns = (
+        "user_pseudo_id string, first_free_at bigint, converted_at bigint, pageviews_before bigint, last_page string"
+    )
     assert_rows(run("pro_conversions", columns, event_facts=facts), ("u", START, START + 2, 2, "/1"))
 
 
 def test_growth_compares_with_the_calendar_week_before(run):
     facts = [fact_row("u", day * DAY, user_company="A") for day in (0, 3, 17)] + [fact_row("u", 3 * DAY, user_id="a")]
     columns = (
-        "user_company string, week_start date, pageviews bigint, accounts bigint, previous_pageviews bigint, growth double"
+        "user_company string, week_start date, pageviews bigint, accounts bigint,"
+        " previous_pageviews bigint, growth double"
     )
     weeks = [(MONDAY_BEFORE, 1, 0, 0, None), (MONDAY_AFTER, 2, 1, 1, 2.0), (date(2024, 3, 18), 1, 0, 0, None)]
     assert_rows(run("company_weekly_usage", columns, event_facts=facts), *(("A", *week) for week in weeks))
@@ -132,7 +143,9 @@ def test_growth_compares_with_the_calendar_week_before(run):
 
 def test_account_is_dormant_from_the_fourteenth_idle_day(run):
     facts = [fact_row("u", day * DAY, user_company=name) for day, name in ((0, " IDLE"), (1, "Busy"), (14, None))]
-    sheet = [{"sheet_row": row, "company": name, "account_tier": " a "} for row, name in enumerate(["Idle", "Busy", "New"])]
+    sheet = [
+        {"sheet_row": row, "company": name, "account_tier": " a "} for row, name in enumerate(["Idle", "Busy", "New"])
+    ]
     columns = "company_key string, account_tier string, account_manager string, last_seen date, idle_days int"
     found = run("dormant_accounts", columns, event_facts=facts, company_sheet=sheet)
     assert_rows(found, ("idle", "a", None, FRIDAY, 14), ("new", "a", None, None, None))
@@ -152,7 +165,9 @@ def test_views_exactly_half_an_hour_apart_make_a_transition(run):
 
 
 def test_null_source_is_the_default_but_an_empty_one_is_not(run):
-    facts = [fact_row("u", day * DAY, traffic_source_source=name) for day, name in ((0, None), (1, "(direct)"), (0, ""))]
+    facts = [
+        fact_row("u", day * DAY, traffic_source_source=name) for day, name in ((0, None), (1, "(direct)"), (0, ""))
+    ]
     columns = "traffic_sk bigint, source string, medium string, campaign string, first_seen date, last_seen date"
     assert_rows(
         run("traffic_dimension", f"{columns}, event_count bigint", event_facts=facts),
@@ -163,13 +178,19 @@ def test_null_source_is_the_default_but_an_empty_one_is_not(run):
 
 def test_event_without_a_name_groups_with_unknown(run):
     facts = [fact_row("u", 0, None), fact_row("u", DAY, "Unknown"), fact_row("u", DAY, "Unknown")]
-    columns = "event_sk bigint, event_name string, first_seen date, last_seen date, active_days bigint, event_count bigint"
+    columns = (
+        "event_sk bigint, event_name string, first_seen date, last_seen date, active_days bigint, event_count bigint"
+    )
     assert_rows(run("event_dimension", columns, event_facts=facts), (1, "Unknown", FRIDAY, SATURDAY, 2, 3))
 
 
 def test_lag_may_be_negative_or_unknown(run):
-    raw = [raw_row("u", time, event_date=day) for time, day in enumerate(["20240228", "20240228", "20240302", "20240230"])]
+    raw = [
+        raw_row("u", time, event_date=day) for time, day in enumerate(["20240228", "20240228", "20240302", "20240230"])
+    ]
     columns = "shard_day string, lag_days int, row_count bigint, share double"
-    found = run("late_arrival_profile", f"{columns}, earliest_utc timestamp_ntz, latest_utc timestamp_ntz", raw_events=raw)
+    found = run(
+        "late_arrival_profile", f"{columns}, earliest_utc timestamp_ntz, latest_utc timestamp_ntz", raw_events=raw
+    )
     lags = [(2, 2, 0.5, clock(0), clock(1)), (-1, 1, 0.25, clock(2), clock(2)), (None, 1, 0.25, clock(3), clock(3))]
     assert_rows(found, *(("20240301", *lag) for lag in lags))

@@ -26,7 +26,9 @@ def test_no_file_keeps_the_erased_and_other_days_keep_their_files(spark, tmp_pat
     requests = table_of(spark, "user_pseudo_id string, user_id string", ("erased phone", ""), (None, "erased account"))
     tables = PersonalTables(spark, str(tmp_path))
     tables.store(flatten_events(raw_events(spark, *export)), event_facts(spark, *facts))
-    other_day = {path: time for path, time in files_below(tmp_path).items() if path.parent.name.endswith(("=20240302", "-03-02"))}
+    other_day = {
+        path: time for path, time in files_below(tmp_path).items() if path.parent.name.endswith(("=20240302", "-03-02"))
+    }
 
     assert tables.erase(requests) == []
     assert_rows(tables.flat.read().select("user_pseudo_id"), [None], ["colleague"])
