@@ -7,7 +7,6 @@ therefore scores few documents and seldom returns any.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -176,7 +175,8 @@ def _search_shard(row: dict[str, pa.Scalar], scoring: Bm25, k: int) -> pa.Record
     postings = (_numbers(row[name], lists["sizes"].sum()) for name in ("docs", "counts"))
     shard = Shard(lists["doc_ids"], lists["lengths"], lists["terms"], lists["sizes"], *postings)
     searcher = Searcher(shard, lists["vocabulary"], lists["frequencies"], scoring)
-    queries = np.split(_numbers(row["places"], lists["offsets"][-1]).astype(np.intp), lists["offsets"][1:-1])
-    doc_ids, scores = zip(*map(searcher.top, queries, repeat(k), lists.get("thresholds", repeat(0.0))))
+    terms = _numbers(row["places"], lists["offsets"][-1]).astype(np.intp)
+    thresholds = lists.get("thresholds", np.zeros(len(lists["query_ids"])))
+    doc_ids, scores = zip(*searcher.tops(terms, lists["offsets"], k, thresholds))
     hits = {"doc_ids": pa.array(doc_ids, pa.list_(pa.int64())), "scores": pa.array(scores, pa.list_(pa.float64()))}
     return pa.record_batch({"query_id": lists["query_ids"], **hits}).filter([len(found) > 0 for found in doc_ids])

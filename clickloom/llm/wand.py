@@ -1,7 +1,9 @@
 """One shard's inverted index, and block-max WAND over it (Ding and Suel, SIGIR 2011)."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +13,16 @@ from clickloom.llm.arrays import offsets_of, owners, pack, ranges, run_offsets,
 from clickloom.llm.tasks import slices
 from clickloom.llm.words import Words
 
-BLOCK_DOCS = 8
+Hits = tuple[np.ndarray, np.ndarray]
+
+BLOCK_DOCS = 4
+BATCH_QUERIES = 256
 # The list of a term that more than this share of a shard's documents hold is skipped through by blocks.
-LONG_LIST_SHARE = 1 / 8
+LONG_LIST_SHARE = 1 / 10
 # Each term's part of a score is a multiple of this. Sums are then exact, so equal documents tie on any shard.
 SCORE_STEP = 2.0**-30
 
+_POSTING = np.dtype([("doc", np.intp), ("impact", np.float64)])
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -87,7 +93,11 @@ class Searcher:
     """
 
     def __init__(self, shard: Shard, vocabulary: np.ndarray, frequencies: np.ndarray, scoring: Bm25) -> None:
-        self.doc_ids = shard.doc_ids
+        # The documents form a table with one column for each block, so a row of block bounds adds to all at once.
+        blocks, numbers = -(-len(shard.doc_ids) // BLOCK_DOCS), np.arange(len(shard.doc_ids))
+        cells = numbers % BLOCK_DOCS * blocks + numbers // BLOCK_DOCS
+        self.doc_ids = np.zeros(BLOCK_DOCS * blocks, np.int64)
+        self.doc_ids[cells] = shard.doc_ids
         list_offsets = offsets_of(shard.sizes)
         starts, ends = (list_offsets[np.searchsorted(shard.terms, vocabulary, side)] for side in ("left", "right"))
         self.is_long = ends - starts > LONG_LIST_SHARE * len(shard.doc_ids)
@@ -99,36 +109,54 @@ class Searcher:
             places = ranges(starts, sizes)
             docs = shard.docs[places]
             impacts = scoring.impacts(np.repeat(idf, sizes), shard.counts[places], shard.lengths[docs])
-            return docs, impacts, offsets_of(sizes)
+            return cells[docs], impacts, offsets_of(sizes)
 
         docs, impacts, offsets = postings(~self.is_long)
-        self.short_lists = [(np.asarray(pack(part, offsets)), part.dtype) for part in (docs, impacts)]
+        self.short_lists = np.asarray(pack(np.rec.fromarrays([docs, impacts], _POSTING), offsets))
         docs, impacts, offsets = postings(self.is_long)
-        blocks, long_lists = -(-len(shard.doc_ids) // BLOCK_DOCS), int(self.is_long.sum())
-        self.long_impacts = np.zeros((blocks * BLOCK_DOCS, long_lists))
+        long_lists = int(self.is_long.sum())
+        self.long_impacts = np.zeros((BLOCK_DOCS * blocks, long_lists))
         self.long_impacts[docs, self.long_number[owners(offsets)]] = impacts
-        self.block_maxima = self.long_impacts.reshape(blocks, BLOCK_DOCS, long_lists).max(axis=1).T.copy()
+        maxima = self.long_impacts.reshape(BLOCK_DOCS, blocks, long_lists).max(axis=0).T
+        # Raised by more than a sum in single precision can lose, so that a bound is never too low.
+        self.block_maxima = (maxima * (1 + (long_lists + 2) * 2.0**-23)).astype(np.float32)
         self.scored = 0
 
-    def top(self, terms: np.ndarray, k: int, threshold: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, terms: np.ndarray, k: int, threshold: float = 0.0) -> Hits:
         """The ids and scores of the k best documents that match and reach `threshold`; ties go to the smaller id.
 
         `terms` are distinct places in the vocabulary. `scored` counts the documents that were scored in full.
         """
-        is_long = self.is_long[terms]
-        short, long = terms[~is_long], self.long_number[terms[is_long]]
-        known = np.zeros(len(self.long_impacts))
-        np.add.at(known, *(np.frombuffer(b"".join(lists[short].tolist()), dtype) for lists, dtype in self.short_lists))
-        bounds = known + self.block_maxima[long].sum(axis=0).repeat(BLOCK_DOCS)
+        return next(self.tops(terms, np.array([0, len(terms)]), k, np.array([threshold])))
+
+    def tops(self, terms: np.ndarray, offsets: np.ndarray, k: int, thresholds: np.ndarray) -> Iterator[Hits]:
+        """`top` for each of many queries. Those of a batch get the sums of their block maxima from one product."""
+        for first in range(0, len(thresholds), BATCH_QUERIES):
+            batch = offsets[first : first + BATCH_QUERIES + 1]
+            asked, queries = terms[batch[0] : batch[-1]], owners(batch)
+            is_long, numbers = self.is_long[asked], np.arange(1, len(batch) - 1)
+            long = self.long_number[asked[is_long]]
+            asks = np.zeros((len(batch) - 1, len(self.block_maxima)), np.float32)
+            asks[queries[is_long], long] = 1
+            shorts = np.split(asked[~is_long], np.searchsorted(queries[~is_long], numbers))
+            longs = np.split(long, np.searchsorted(queries[is_long], numbers))
+            yield from map(self._top, shorts, longs, asks @ self.block_maxima, repeat(k), thresholds[first:])
+
+    def _top(self, short: np.ndarray, long: np.ndarray, block_bounds: np.ndarray, k: int, threshold: float) -> Hits:
+        postings = np.frombuffer(b"".join(self.short_lists[short].tolist()), _POSTING)
+        known = np.zeros(len(self.doc_ids))
+        np.add.at(known, postings["doc"], postings["impact"])
+        bounds = (known.reshape(BLOCK_DOCS, -1) + block_bounds.astype(np.float64)).ravel()
 
         threshold = max(threshold, SCORE_STEP)
         (pivots,) = (bounds >= threshold).nonzero()
-        pivots = pivots[bounds[pivots].argsort()[::-1]]
-        best, scores, batch = np.empty(0, np.int64), np.empty(0), 8 * k
+        best, scores, batch = np.empty(0, np.int64), np.empty(0), 4 * k
         while len(pivots):
+            if len(pivots) > batch:
+                pivots = pivots[(-bounds[pivots]).argpartition(batch)]
             taken, pivots = pivots[:batch], pivots[batch:]
-            exact = known[taken] + self.long_impacts.take(taken, axis=0).take(long, axis=1).sum(axis=1)
-            self.scored, batch = self.scored + len(taken), 2 * batch
+            exact = known[taken] + self.long_impacts.take(taken[:, None] * len(self.block_maxima) + long).sum(axis=1)
+            self.scored, batch = self.scored + len(taken), 4 * batch
             (good,) = (exact >= threshold).nonzero()
             if not len(good):
                 continue

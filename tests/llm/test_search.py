@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickloom.llm.arrays import owners
 from clickloom.llm.search import build_index, search
 from clickloom.llm.wand import Bm25, Searcher, Shard, term_counts
 from tests.comparing import assert_rows
@@ -65,6 +66,23 @@ def test_most_documents_are_never_scored():
     assert searcher.scored < 10 * len(rows) / 2
 
 
+@pytest.mark.parametrize("threshold", [0.0, 12.0])
+def test_batches_of_queries_lose_no_hit_to_their_bounds(threshold):
+    texts = [*map(zipf_text, range(600)), zipf_text(0), "", "t1"]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    shard, (terms, counts, offsets) = Shard.of(table), term_counts(table)
+    scoring, places = Bm25(len(texts), shard.lengths.mean()), np.searchsorted(shard.terms, terms)
+    held = np.zeros((len(texts), len(shard.terms)))
+    held[owners(offsets), places] = counts
+    all_scores = (held > 0) @ scoring.impacts(scoring.idf(shard.sizes), held, held.sum(axis=1, keepdims=True)).T
+
+    searcher = Searcher(shard, shard.terms, shard.sizes, scoring)
+    found = searcher.tops(places, offsets, 3, np.full(len(texts), threshold))
+    for (doc_ids, scores), expected in zip(found, all_scores, strict=True):
+        best = [doc for doc in np.argsort(-expected, kind="stable")[:3] if 0 < expected[doc] >= threshold]
+        assert (doc_ids.tolist(), scores.tolist()) == (best, expected[best].tolist())
+
+
 def test_empty_index_finds_nothing(spark):
     queries = documents(spark, [(1, "word")]).withColumnRenamed("doc_id", "query_id")
     assert_rows(search(build_index(documents(spark, [])), queries))
