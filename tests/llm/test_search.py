@@ -83,6 +83,15 @@ def test_batches_of_queries_lose_no_hit_to_their_bounds(threshold):
         assert (doc_ids.tolist(), scores.tolist()) == (best, expected[best].tolist())
 
 
+@pytest.mark.parametrize(("text", "query"), [("", "word"), ("word", ""), ("", "")])
+def test_shard_or_block_of_queries_without_terms_has_no_hits(text, query):
+    shard = Shard.of(pa.table({"doc_id": [1], "text": [text]}))
+    vocabulary = term_counts(pa.table({"text": [query]}))[0]
+    searcher = Searcher(shard, vocabulary, np.zeros(len(vocabulary)), Bm25(1, 1.0))
+    doc_ids, scores = searcher.top(np.arange(len(vocabulary)), 3)
+    assert doc_ids.tolist() == scores.tolist() == []
+
+
 def test_empty_index_finds_nothing(spark):
     queries = documents(spark, [(1, "word")]).withColumnRenamed("doc_id", "query_id")
     assert_rows(search(build_index(documents(spark, [])), queries))
