@@ -39,5 +39,5 @@ HEAVY_KEY_BYTES = Setting("spark.clickloom.heavyKeyBytes", 64 * 2**20)
 BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 16 * 2**20)
 # A heavy key's timeline is cut into slices of this length, which run in parallel.
 SLICE_SECONDS = Setting("spark.clickloom.sliceSeconds", 600)
-# This many of a chain's states are solved as a dense matrix, and all others by joins.
-DENSE_CHAIN_STATES = Setting("spark.clickloom.denseChainStates", 1_000)
+# A task takes at most this many linked states out of a Markov chain at once.
+CHAIN_GROUP_STATES = Setting("spark.clickloom.chainGroupStates", 64)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.measures import PURCHASE, SESSION_START, has_visitor, is_event, total
-from clickloom.operators.chains import NEGLIGIBLE, solve_chain
+from clickloom.operators.chains import solve_chain
 from clickloom.operators.fact import with_traffic
 from clickloom.operators.running import with_previous
 from clickloom.operators.skew import Lookup, per_visitor, with_group_values
@@ -17,6 +17,9 @@ from clickloom.schemas import TIMESTAMP, VISITOR
 from clickloom.sources.readers import read_input
 from clickloom.sources.scratch import materialize
 
+# A difference of probabilities below this is rounding error.
+NEGLIGIBLE = 1e-13
+
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each traffic source by how much the chance of a purchase falls without it."""
@@ -37,7 +40,7 @@ def removal_effects(facts: DataFrame) -> DataFrame:
     moves = sources.join(leaving.toDF("origin", "target", "steps"), on=["origin"]).select(
         "origin", "target", (F.col("steps") / F.col("touches")).alias("chance")
     )
-    solved = solve_chain(sources.rows.select("source", "touches").toDF("state", "weight"), moves)
+    solved = solve_chain(moves)
 
     base = F.lit(purchases / max(paths, 1))
     remaining = base - F.col("touches") / paths / F.col("visits") * F.col("wins")

@@ -1,86 +1,149 @@
 """Absorbing Markov chains, given as sparse matrices with the columns (origin, target, chance).
 
 A null target is the goal. Whatever chance a state does not pass on is lost.
+
+A chain is solved exactly, by taking states out of it in rounds: a walk through them becomes a direct move
+between their neighbours. States with few links go first and hubs last, which keeps the chain sparse. Going
+back through the rounds then gives the expected visits between linked states alone, never between all pairs.
+This is selected inversion (Erisman and Tinney, 1975).
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.config import DENSE_CHAIN_STATES
+from clickloom.config import CHAIN_GROUP_STATES
 from clickloom.functions.measures import total
 from clickloom.operators.skew import Lookup
 from clickloom.sources.scratch import materialize
 
-# A probability below this is lost in floating-point arithmetic.
-NEGLIGIBLE = 1e-13
+_ENTRY = ("origin", "target", "chance")
 
 
-def solve_chain(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """For a walk that starts at each `state`: its expected `visits` there, and the chance that it `wins` the goal.
+@dataclass(frozen=True)
+class _Round:
+    """The walks that stay `inside` a removed group, its `arrivals` from the states left, and its `exits` to them."""
 
-    `states` has the columns (state, weight). The heaviest `spark.clickloom.denseChainStates` are the
-    *hubs*, whose chain is inverted as a dense matrix. All others stay in sparse, distributed products.
-    """
-    most_hubs = DENSE_CHAIN_STATES.of(states.sparkSession)
-    heaviest = [row.state for row in states.orderBy(F.desc("weight"), "state").limit(most_hubs + 1).collect()]
-    visits = _invert(moves, heaviest) if len(heaviest) <= most_hubs else _via_hubs(states, moves, heaviest[:most_hubs])
-    origin, target, chance = map(F.col, visits.columns)
-    return visits.dropna(subset="origin").groupBy(origin.alias("state")).agg(
+    inside: DataFrame
+    arrivals: DataFrame
+    exits: DataFrame
+
+
+def solve_chain(moves: DataFrame) -> DataFrame:
+    """For a walk that starts at each `state`: its expected `visits` there, and the chance that it `wins` the goal."""
+    origin, target, chance = map(F.col, _ENTRY)
+    return linked_visits(moves).dropna(subset="origin").groupBy(origin.alias("state")).agg(
         F.sum(F.when(origin == target, chance)).alias("visits"), total(F.when(target.isNull(), chance)).alias("wins")
     )
 
 
-def _invert(moves: DataFrame, hubs: Sequence[str]) -> DataFrame:
-    """The expected visits between all of the hubs and the goal, given moves among those alone."""
-    index = {state: position for position, state in enumerate([*hubs, None])}
-    staying = np.eye(len(index))
-    for origin, target, chance in moves.collect():
-        staying[index[origin], index[target]] -= chance
-    visits = np.linalg.inv(staying)
-    origins, targets = visits.nonzero()
-    names = pa.array(list(index), pa.string())
-    entries = {"origin": names.take(origins), "target": names.take(targets), "chance": visits[origins, targets]}
-    return moves.sparkSession.createDataFrame(pa.table(entries))
+def linked_visits(moves: DataFrame) -> DataFrame:
+    """The expected visits from each state to itself, to the goal, and to each state that moves to it.
 
+    Further rows are the working entries of the rounds. Their number follows the links that the rounds add,
+    which are few unless the minor states are richly linked among themselves.
+    """
+    # Moves without a chance, from a state itself and from the goal, ask for the visits in the other direction.
+    states = moves.select(F.explode(F.array("origin", "target")).alias("target")).dropna()
+    asked = states.select(F.explode(F.array("target", F.lit(None))), "target", F.lit(0.0))
+    moves = materialize(_added_up(moves.select(*_ENTRY).union(asked)), "moves")
+    rounds: list[_Round] = []
+    while not moves.dropna(subset="origin").isEmpty():
+        removed, moves = _take_out(moves, Lookup(_unlinked_groups(moves, seed=len(rounds)), ["state"]))
+        rounds.append(removed)
+
+    goal = F.lit(None).cast("string")
+    visits = moves.sparkSession.range(1).select(goal, goal, F.lit(1.0)).toDF(*_ENTRY)
+    for removed in reversed(rounds):
+        visits = _put_back(removed, Lookup(visits, ["origin", "target"]))
+    return visits
+
+
+def _unlinked_groups(moves: DataFrame, seed: int) -> DataFrame:
+    """The `group` of each `state` to take out next. Groups are of bounded size, and no move joins two of them.
+
+    A state follows the neighbour with the fewest links, itself included, unless it has over twice as many.
+    Where neighbours follow different leaders, the one with the busier leader waits for a later round.
+    """
+    both_ways = F.stack(F.lit(2), "origin", "target", "target", "origin").alias("state", "neighbour")
+    links, itself = moves.dropna().select(both_ways), F.col("state") == F.col("neighbour")
+    own_degree = F.max(F.when(itself, F.col("degree"))).alias("degree")
+    degrees = Lookup(links.groupBy("neighbour").agg(F.count("*").alias("degree")), ["neighbour"])
+
+    rank = F.struct("degree", F.xxhash64(F.lit(seed), "neighbour").alias("draw"), F.col("neighbour").alias("name"))
+    choices = degrees.join(links).groupBy("state").agg(F.min(rank).alias("leader"), own_degree)
+    followers = Lookup(choices.where(F.col("degree") <= 2 * F.col("leader.degree")), ["state"])
+    contests = followers.join(links, on=["neighbour"]).groupBy("state").agg(
+        F.min("leader").alias("winner"), F.max(F.when(itself, F.col("leader"))).alias("leader"), own_degree
+    )
+    free = contests.where(F.col("leader") == F.col("winner")).withColumn("group", F.col("leader.name"))
+    placed = free.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("degree", "state")))
+    return placed.where(F.col("place") <= max(CHAIN_GROUP_STATES.of(moves.sparkSession), 1)).select("state", "group")
 
-def _via_hubs(states: DataFrame, moves: DataFrame, hubs: Sequence[str]) -> DataFrame:
-    """Terms that add up to the expected visits from each state to itself and to the goal.
 
-    A walk either never meets a hub, or has three legs: to its first hub, on to its last, and from there
-    to its end. Hubs are what links everything to everything, so the products that avoid them stay sparse.
-    """
-    to_goal = F.col("target").isNull()
-    from_hub, to_hub = F.col("origin").isin(hubs), to_goal | F.col("target").isin(hubs)
-    stay = states.select(F.col("state").alias("origin"), F.col("state").alias("target"), F.lit(1.0).alias("chance"))
+def _take_out(moves: DataFrame, groups: Lookup) -> tuple[_Round, DataFrame]:
+    """What it takes to put the groups back, and the chain as the other states see it."""
+    marked = groups.join(moves, "left", on=["target"]).withColumnRenamed("group", "target_group")
+    marked = groups.join(marked, "left", on=["origin"])
+    from_group, to_group = F.col("group").isNotNull(), F.col("target_group").isNotNull()
+    inside = materialize(_visits_within(marked.where(from_group & to_group)), "walks")
+    entering = marked.where(~from_group & to_group).select(*_ENTRY)
+    exits = _product(inside, marked.where(from_group & ~to_group).select(*_ENTRY))
+    left = marked.where(~from_group & ~to_group).select(*_ENTRY).union(_walks(entering, exits).select(*_ENTRY))
+    return _Round(inside, _product(entering, inside), exits), materialize(_added_up(left), "moves")
+
+
+def _visits_within(moves: DataFrame) -> DataFrame:
+    """The expected visits between the states of each group, until a walk first leaves the group."""
+    onward = F.map_from_entries(F.collect_list(F.struct("target", "chance"))).alias("onward")
+    states = moves.repartition("group").groupBy("group", "origin").agg(onward)
+    groups = states.groupBy("group").agg(F.collect_list(F.struct("origin", "onward")).alias("members"))
+
+    def dense_row(state: Column) -> Column:
+        return F.transform("members", lambda other: F.coalesce(state["onward"][other["origin"]], F.lit(0.0)))
+
+    summed = F.aggregate(F.sequence(F.lit(0), F.size("members") - 1), F.transform("members", dense_row), _allow_stops)
+    rows = groups.select("group", F.col("members.origin").alias("names"), F.posexplode(summed).alias("row", "cells"))
+    cells = rows.select("group", "names", "row", F.posexplode("cells").alias("column", "chance"))
+    names, row, column = map(F.col, ("names", "row", "column"))
+    visits = cells.select("group", names[row], names[column], F.col("chance") + (row == column).cast("double"))
+    return visits.toDF("group", *_ENTRY).where(F.col("chance") > 0)
+
+
+def _allow_stops(matrix: Column, state: Column) -> Column:
+    """Add to each entry the walks that pass through this state, however often: a step of Kleene's algorithm."""
+
+    def extend(row: Column) -> Column:
+        stops = row[state] / (1 - matrix[state][state])
+        return F.zip_with(row, matrix[state], lambda direct, onward: direct + stops * onward)
+
+    return F.transform(matrix, extend)
 
-    without_hub = _all_lengths(stay.where(~from_hub), moves.where(~from_hub & ~to_hub))
-    to_first = materialize(stay.where(from_hub).union(_product(without_hub, moves.where(to_hub))), "to-first-hub")
-    hub_moves = _product(moves.where(from_hub), to_first).union(moves.where(from_hub & to_goal))
-    to_last = Lookup(_invert(hub_moves, hubs).toDF("first", "last", "between"), ["first", "last"])
-    home = stay.where(from_hub).union(_product(moves.where(from_hub), without_hub)).toDF("last", "target", "after")
 
-    ends = home.withColumn("origin", F.col("target")).unionByName(stay.drop("target").toDF("origin", "after"), True)
-    walks = to_last.join(to_first.toDF("origin", "first", "before").join(ends, "origin"))
-    return without_hub.union(walks.select("origin", "target", F.col("before") * F.col("between") * F.col("after")))
+def _put_back(removed: _Round, known: Lookup) -> DataFrame:
+    """Extend the visits among the states that a round left to those that it took out."""
+    arrivals = removed.arrivals.toDF("group", "before", "state", "arriving")
+    exits = removed.exits.toDF("group", "state", "after", "leaving")
+    trips = known.join(arrivals.join(exits, ["group", "state"]), on=["after", "before"])
+    outward = trips.select("group", "state", "before", F.col("leaving") * F.col("chance")).toDF("group", *_ENTRY)
+    inward = trips.select("group", "after", "state", F.col("chance") * F.col("arriving"))
+    outward = _added_up(outward, "group")
+    added = outward.union(inward).union(removed.inside).union(_walks(outward, removed.arrivals))
+    return known.rows.union(_added_up(added))
 
 
-def _all_lengths(stay: DataFrame, moves: DataFrame) -> DataFrame:
-    """The sum of all powers of `moves`. Each pass doubles the length of the walks covered."""
-    walks, leap = stay, materialize(moves, "leap")
-    while not leap.isEmpty():
-        walks = materialize(_added_up(walks.union(_product(walks, leap))), "walks")
-        leap = materialize(_product(leap, leap).where(F.col("chance") > NEGLIGIBLE), "leap")
-    return walks
+def _walks(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each entry of `first` followed by one of `second`, within one group. One of the two may lack that column."""
+    keys = ["via", *({"group"} & set(first.columns) & set(second.columns))]
+    first = first.withColumnsRenamed({"target": "via", "chance": "earlier"})
+    joined = first.join(second.withColumnRenamed("origin", "via"), keys)
+    return joined.select("group", "origin", "target", (F.col("earlier") * F.col("chance")).alias("chance"))
 
 
 def _product(first: DataFrame, second: DataFrame) -> DataFrame:
-    walks = first.toDF("origin", "via", "before").join(second.toDF("via", "target", "after"), "via")
-    return _added_up(walks.withColumn("chance", F.col("before") * F.col("after")))
+    return _added_up(_walks(first, second), "group")
 
 
-def _added_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("origin", "target").agg(F.sum("chance").alias("chance"))
+def _added_up(entries: DataFrame, *by: str) -> DataFrame:
+    return entries.groupBy(*by, "origin", "target").agg(F.sum("chance").alias("chance"))

@@ -18,7 +18,7 @@ from tests.rows import write_inputs
 AS_IF_LARGE = {
     config.HEAVY_KEY_ROWS.name: "30",
     config.BROADCAST_BYTES.name: "0",
-    config.DENSE_CHAIN_STATES.name: "2",
+    config.CHAIN_GROUP_STATES.name: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }

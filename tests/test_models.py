@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.config import DENSE_CHAIN_STATES
+from clickloom.config import CHAIN_GROUP_STATES
 from clickloom.functions.dates import HOUR, slice_start
 from clickloom.functions.urls import url_section
 from clickloom.models.anonymous import estimate_anonymous
 from clickloom.models.automation import score_sessions
 from clickloom.models.recommendations import SITE_WEIGHT
 from clickloom.models.visitors import HABIT_COLUMNS, is_held_out, return_scores, subscriber_scores
-from clickloom.operators.chains import solve_chain
+from clickloom.operators.chains import linked_visits, solve_chain
 from clickloom.operators.events import has_valid_date
 from clickloom.operators.fact import day_span
 from clickloom.operators.graphs import connected_components
@@ -116,14 +116,51 @@ def test_removal_effects_equal_solving_one_chain_per_source(result, db):
 def test_chain_with_far_too_many_states_for_a_dense_matrix(spark):
     """A hub leads to any of many spokes, and each spoke back with chance 1/2 and to the goal with 1/4."""
     spokes = 50_000
-    spark.conf.set(DENSE_CHAIN_STATES.name, "3")
-    states = spark.range(-1, spokes).selectExpr("string(id) AS state", "-id AS weight")
+    states = spark.range(spokes).selectExpr("string(id) AS state")
     per_spoke = f"stack(3, '-1', state, 1 / {spokes}, state, '-1', 1 / 2, state, NULL, 1 / 4)"
-    moves = states.where("weight <= 0").selectExpr(f"{per_spoke} AS (origin, target, chance)")
-    solved = solve_chain(states, moves).groupBy(F.round("visits", 10), F.round("wins", 10)).count()
+    moves = states.selectExpr(f"{per_spoke} AS (origin, target, chance)")
+    solved = solve_chain(moves).groupBy(F.round("visits", 10), F.round("wins", 10)).count()
     assert_rows(solved, (2.0, 0.5, 1), (1 + 1 / spokes, 0.5, spokes))
 
 
+def chain_of(spark, chances: np.ndarray):
+    """The moves of a matrix whose last state is the goal, and its expected visits by the names of two states."""
+    names = [*map(str, range(len(chances) - 1)), None]
+    moves = [(names[origin], names[target], float(chances[origin, target])) for origin, target in np.argwhere(chances)]
+    visits = np.linalg.inv(np.eye(len(chances)) - chances)
+    table = spark.createDataFrame(moves, "origin string, target string, chance double")
+    return table, lambda origin, target: visits[int(origin), int(target or -1)]
+
+
+def test_a_ring_of_thousands_of_minor_states_stays_sparse(spark):
+    """Each minor state reaches every other without a hub, so powers of the matrix would hold all pairs."""
+    minor, random = np.arange(2, 2_002), np.random.default_rng(0)
+    chances = np.zeros((len(minor) + 3, len(minor) + 3))
+    chances[minor, np.roll(minor, 1)], chances[minor, np.roll(minor, -1)] = 0.5, 0.4
+    chances[minor, minor % 2], chances[minor, -1] = random.uniform(0, 0.05, (2, len(minor)))
+    chances[:2, minor] = 0.9 / len(minor)
+    moves, expected = chain_of(spark, chances)
+
+    found = {(origin, target): visits for origin, target, visits in linked_visits(moves).collect()}
+    wanted = [(str(state), end) for state in range(len(minor) + 2) for end in (str(state), None)]
+    assert [found[pair] for pair in wanted] == pytest.approx([expected(*pair) for pair in wanted], rel=1e-10)
+    assert len(found) < 25 * len(minor)
+
+
+def test_a_tangled_chain_is_solved_in_small_groups(spark):
+    random = np.random.default_rng(1)
+    chances = random.random((25, 25)) * (random.random((25, 25)) < 0.15)
+    chances[[0, -1]] = 0
+    chances[1, 0] = 1
+    moves, expected = chain_of(spark, chances / (chances.sum(axis=1, keepdims=True) + 0.05))
+    spark.conf.set(CHAIN_GROUP_STATES.name, "6")
+
+    solved = solve_chain(moves).collect()
+    assert len(solved) == 24
+    for state, visits, wins in solved:
+        assert (visits, wins) == pytest.approx((expected(state, state), expected(state, None)), abs=1e-12)
+
+
 @on_both_tables
 @pytest.mark.parametrize("job", ["pro_propensity"])
 def test_subscribers_score_higher(result, db, tables):
