@@ -1,19 +1,24 @@
 """What one task has to hold does not grow with the input, however well that is compressed."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from clickloom.config import HEAVY_KEY_ROWS
 from clickloom.operators.fact import build_fact
 from tests.rows import raw_events, raw_row
 
 ROWS = 3_000
+TASK_ROWS = 200
 
 
 @pytest.fixture
 def export(spark) -> DataFrame:
     """Events in a single partition. Every third is of one heavy visitor."""
     spark.conf.set(HEAVY_KEY_ROWS.name, "100")
+    spark.conf.set("spark.clickloom.taskRows", TASK_ROWS)
     rows = (raw_row(str(time % 900) if time % 3 else "heavy", time) for time in range(ROWS))
     return raw_events(spark, *rows).coalesce(1)
 
@@ -30,3 +35,12 @@ def test_rows_are_parted_into_routes_without_a_sort(spark, export, monkeypatch):
     assert build_fact(export).count() == ROWS
     # Spark sorts the rest of a task's rows as soon as it has as many files open as it may.
     assert min(open_files) > 2
+
+
+@pytest.mark.parametrize("heavy_key_rows", [100, ROWS])
+def test_more_visitors_make_more_tasks_and_not_larger_ones(spark, export, heavy_key_rows):
+    spark.conf.set(HEAVY_KEY_ROWS.name, heavy_key_rows)
+    facts = build_fact(export).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(fact.task for fact in facts if fact.user_pseudo_id != "heavy")
+    assert sizes.total() == 2 * ROWS / 3
+    assert max(sizes.values()) < 1.5 * TASK_ROWS
