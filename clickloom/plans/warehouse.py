@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.config import DEFAULT_ACCOUNT_KEYS, AccountKeys
 from clickloom.functions.keys import row_hash
 from clickloom.operators.companies import company_days, dimension_of_days
-from clickloom.operators.fact import build_fact
+from clickloom.operators.fact import build_fact_by_day
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.marts import content_mart, main_mart
 from clickloom.operators.skew import Lookup
@@ -144,7 +144,7 @@ class Warehouse(Output):
         new = sorted(dict(shards.items() - (applied or {}).items()))
         # Of a shard that was replaced behind the warehouse's back, nobody knows whose rows it had.
         if applied is None or not gone <= set(map(tuple, self._reissued_visitors.note("replaced", []))):
-            self.fact.overwrite(build_fact(self.flat.read(), self.keys), notes)
+            self.fact.overwrite(build_fact_by_day(self.flat.read(), self.keys), notes, arranged=True)
         elif gone:
             before, now = self._reissued_visitors.read(dict(gone)), self.flat.read(new)
             visitors = Lookup(before.select(VISITOR).union(now.select(VISITOR)).distinct(), [VISITOR])

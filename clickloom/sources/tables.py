@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from clickloom.schemas import FLAT_EVENTS, SHARD, check_schema, in_order
-from clickloom.session import DAY_FOLDER_SETTINGS, tuned
+from clickloom.session import COMPACT_WRITE_SETTINGS, DAY_FOLDER_SETTINGS, tuned
 from clickloom.sources.files import Folder, partition_value, text_partition
 from clickloom.sources.scratch import new_folder
 
@@ -151,9 +151,12 @@ class VersionedTable:
         names = _partition_names(version.folders if partitions is None else _folders_of(version, partitions))
         return _read_folders(self.folder, names, StructType.fromJson(version.schema), self.partition_by)
 
-    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Publish `rows` as the whole table. What was noted about its earlier rows goes with them."""
-        self.stage(self.arrange(rows), None, notes)()
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None, *, arranged: bool = False) -> None:
+        """Publish `rows` as the whole table. What was noted about its earlier rows goes with them.
+
+        Pass `arranged` to save a shuffle if the rows of each partition already lie together.
+        """
+        self.stage(rows if arranged else self.arrange(rows), None, notes)()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Publish `rows` in addition to the current ones."""
@@ -210,7 +213,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, write: str, is_whole: bool) -> list[str]:
         target = self._staged / write
         if not self.partition_by:
-            rows.write.parquet(target.path)
+            with tuned(rows.sparkSession, COMPACT_WRITE_SETTINGS):
+                rows.write.parquet(target.path)
             return [write]
         _write_folders(rows, target, self.partition_by, "error")
         names = target.partition_names(self.partition_by)

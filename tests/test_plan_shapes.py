@@ -12,8 +12,12 @@ from clickloom.operators.fact import build_fact
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.marts import content_mart, main_mart
 from clickloom.plans.builds import content_mart_of_export, main_mart_of_export
+from clickloom.plans.loads import load_missing
+from clickloom.plans.warehouse import Warehouse
 from clickloom.reports.audience import views_by_hour
 from clickloom.sources.readers import read_input
+from tests.comparing import assert_rows
+from tests.rows import raw_events, raw_row
 
 
 @pytest.fixture
@@ -75,3 +79,17 @@ def test_event_name_is_filtered_in_the_scan(plan_of):
     plan = plan_of(views_by_hour, "event_facts")
     assert "EqualTo(event_name,page_view)" in plan
     assert "ReadSchema: struct<event_timestamp:bigint,user_pseudo_id:string,platform:string,event_name:string>" in plan
+
+
+def test_warehouse_shuffles_events_without_their_keys_and_stores_them_tightly(spark, tmp_path, monkeypatch, capsys):
+    raw = raw_events(spark, raw_row("u", 0, {"source": "mail"}), raw_row("u", 1, event_date="20240302"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    stage = warehouse.fact.stage
+    monkeypatch.setattr(warehouse.fact, "stage", lambda rows, *rest: rows.explain("formatted") or stage(rows, *rest))
+    load_missing(warehouse.flat, raw)
+    warehouse.publish_fact()
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 2
+    assert not re.search("fact_id|page_sk|page_url_clean", "".join(shuffled))
+    assert {file.suffixes[-2] for file in tmp_path.glob("f*/*/*.parquet")} == {".zstd"}
+    assert_rows(warehouse.fact.read(), *build_fact(raw).collect())
