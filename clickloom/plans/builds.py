@@ -87,7 +87,7 @@ def main_mart_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEY
     def count(delivered: DataFrame, *, heavy: bool) -> DataFrame:
         return events_per_visitor(fact_of_deliveries(delivered, heavy=heavy))
 
-    return main_totals(per_visitor(valid_deliveries(rows, keys), count, counted=rows))
+    return main_totals(per_visitor(valid_deliveries(rows, keys), count, counted=rows, merges=True))
 
 
 def content_mart_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:
@@ -96,7 +96,7 @@ def content_mart_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_
     def count(delivered: DataFrame, *, heavy: bool) -> DataFrame:
         return views_per_reader(label_sources(fact_of_deliveries(delivered, heavy=heavy)), heavy=heavy)
 
-    return content_totals(per_visitor(valid_deliveries(rows, keys), count, counted=rows))
+    return content_totals(per_visitor(valid_deliveries(rows, keys), count, counted=rows, merges=True))
 
 
 def company_dimension_of_export(rows: DataFrame, keys: AccountKeys = DEFAULT_ACCOUNT_KEYS) -> DataFrame:

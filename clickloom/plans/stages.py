@@ -32,7 +32,7 @@ def traffic_fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
         events = events_of_deliveries(delivered, heavy=heavy)
         return fill_traffic(events.select(*SESSION, TIMESTAMP, "details.event_name", *TRAFFIC_COLUMNS), heavy=heavy)
 
-    filled = per_visitor(deliveries(raw, [SESSION_ID, *TRAFFIC]), fill)
+    filled = per_visitor(deliveries(raw, [SESSION_ID, *TRAFFIC]), fill, merges=True)
     return filled.select(*SESSION, TIMESTAMP, "event_name", *OWN_TRAFFIC_COLUMNS.values(), *TRAFFIC_COLUMNS)
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom.config import HEAVY_KEY_ROWS
+from clickloom.operators import fact as fact_operators
+from clickloom.operators.events import merge_deliveries
 from clickloom.operators.fact import build_fact
+from clickloom.plans.builds import main_mart_of_export
 from tests.rows import raw_events, raw_row
 
 ROWS = 3_000
@@ -44,3 +47,16 @@ def test_more_visitors_make_more_tasks_and_not_larger_ones(spark, export, heavy_
     sizes = Counter(fact.task for fact in facts if fact.user_pseudo_id != "heavy")
     assert sizes.total() == 2 * ROWS / 3
     assert max(sizes.values()) < 1.5 * TASK_ROWS
+
+
+def test_deliveries_of_a_heavy_visitor_are_merged_in_bounded_tasks(spark, export, monkeypatch):
+    sizes = []
+
+    def note_sizes(delivered: DataFrame) -> DataFrame:
+        if delivered.sparkSession is spark:
+            sizes.extend(Counter(delivered.select(F.spark_partition_id()).collect()).values())
+        return merge_deliveries(delivered)
+
+    monkeypatch.setattr(fact_operators, "merge_deliveries", note_sizes)
+    assert main_mart_of_export(export).agg(F.sum("event_count")).first()[0] == sum(sizes) == ROWS
+    assert max(sizes) < 1.5 * TASK_ROWS
