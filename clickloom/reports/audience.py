@@ -8,6 +8,7 @@ from clickloom.functions.keys import NOT_AVAILABLE
 from clickloom.functions.measures import PAGE_VIEW, count_visitors, has_visitor, is_event, total
 from clickloom.operators.fact import with_event_day
 from clickloom.operators.params import ENGAGED_TIME, SCROLL_DEPTH, param_columns
+from clickloom.operators.skew import distinct_rows
 from clickloom.schemas import FACT_DAY, SHARD, TIMESTAMP, VISITOR
 from clickloom.sources.readers import read_input
 
@@ -111,7 +112,7 @@ def engagement_by_device(raw: DataFrame) -> DataFrame:
     """Engagement per kind of device. A row that was delivered again, in whichever shard, counts once."""
     fields = {"category": "category", "operating_system": "operating_system", "browser": "web_info_browser"}
     device = [F.coalesce(f"device.{field}", F.lit(NOT_AVAILABLE)).alias(name) for name, field in fields.items()]
-    rows = raw.drop(SHARD).distinct().select(*device, VISITOR, *param_columns(raw, [ENGAGED_TIME, SCROLL_DEPTH]))
+    rows = distinct_rows(raw.drop(SHARD)).select(*device, VISITOR, *param_columns(raw, [ENGAGED_TIME, SCROLL_DEPTH]))
     return rows.groupBy(*fields).agg(
         F.count("*").alias("events"),
         count_visitors().alias("visitors"),

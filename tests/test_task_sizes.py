@@ -11,6 +11,8 @@ from clickloom.operators import fact as fact_operators
 from clickloom.operators.events import merge_deliveries
 from clickloom.operators.fact import build_fact
 from clickloom.plans.builds import main_mart_of_export
+from clickloom.reports.audience import engagement_by_device
+from tests.comparing import assert_rows
 from tests.rows import raw_events, raw_row
 
 ROWS = 3_000
@@ -60,3 +62,18 @@ def test_deliveries_of_a_heavy_visitor_are_merged_in_bounded_tasks(spark, export
     monkeypatch.setattr(fact_operators, "merge_deliveries", note_sizes)
     assert main_mart_of_export(export).agg(F.sum("event_count")).first()[0] == sum(sizes) == ROWS
     assert max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_repeated_rows_are_found_in_bounded_tasks(spark, export, monkeypatch):
+    sizes, distinct = [], type(export).distinct
+
+    def note_sizes(rows: DataFrame) -> DataFrame:
+        if rows.sparkSession is spark:
+            sizes.extend(Counter(rows.select(F.spark_partition_id()).collect()).values())
+        return distinct(rows)
+
+    monkeypatch.setattr(type(export), "distinct", note_sizes)
+    again, other = export.withColumn("shard_day", F.lit("20240302")), export.withColumn("batch_page_id", F.lit(1))
+    assert_rows(engagement_by_device(export.union(again).union(other)).select("events", "visitors"), (2 * ROWS, 601))
+    assert sum(sizes) == 3 * ROWS
+    assert max(sizes) < 2 * TASK_ROWS
