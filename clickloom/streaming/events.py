@@ -10,6 +10,7 @@ from clickloom.operators.events import NESTED_IDENTITY, PACKED_IDENTITY, deliver
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.skew import null_safe_join
 from clickloom.schemas import FLAT_EVENTS, RAW_EVENTS, SHARD, TIMESTAMP
+from clickloom.session import DAY_FOLDER_SETTINGS, tuned
 from clickloom.sources.files import text_partition
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import Notes, Output
@@ -19,7 +20,8 @@ from clickloom.streaming.sinks import checkpoint_of, each_batch_once
 
 def stream_flatten_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten export files as they land, and count what the flat table then holds per shard and parameter."""
-    output = replay_input(spark, data_dir, "raw_events", RAW_EVENTS.names, keep_flat_table)
+    with tuned(spark, DAY_FOLDER_SETTINGS):
+        output = replay_input(spark, data_dir, "raw_events", RAW_EVENTS.names, keep_flat_table)
     flat = spark.read.schema(FLAT_EVENTS).parquet(f"{output.root}/flat")
     return flat.groupBy(text_partition(SHARD).alias(SHARD), "event_params_key").agg(
         F.count("*").alias("flat_rows"),
@@ -38,10 +40,11 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_flat_table(raw: DataFrame, output: Output) -> DataStreamWriter:
     """Append the flattened rows to `flat`, one folder per shard.
 
-    Spark's file sink shows each batch exactly once to whoever reads `flat` as a whole.
+    Spark's file sink shows each batch exactly once to whoever reads `flat` as a whole. A batch is first cut
+    into even pieces of few shards, which a stream started with DAY_FOLDER_SETTINGS writes without sorting them.
     """
     path = f"{output.root}/flat"
-    writer = flatten_events(raw).writeStream.format("parquet").partitionBy(SHARD)
+    writer = flatten_events(raw.hint("rebalance", SHARD)).writeStream.format("parquet").partitionBy(SHARD)
     return writer.options(path=path, checkpointLocation=checkpoint_of(path))
 
 

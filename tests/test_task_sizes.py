@@ -1,17 +1,22 @@
 """What one task has to hold does not grow with the input, however well that is compressed."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom.config import HEAVY_KEY_ROWS
+from clickloom.functions.dates import DAY
 from clickloom.operators import fact as fact_operators
 from clickloom.operators.events import merge_deliveries
 from clickloom.operators.fact import build_fact
 from clickloom.plans.builds import main_mart_of_export
 from clickloom.reports.audience import engagement_by_device
+from clickloom.streaming.events import keep_flat_table
+from clickloom.streaming.feeds import replay
 from tests.comparing import assert_rows
 from tests.rows import raw_events, raw_row
 
@@ -77,3 +82,16 @@ def test_repeated_rows_are_found_in_bounded_tasks(spark, export, monkeypatch):
     assert_rows(engagement_by_device(export.union(again).union(other)).select("events", "visitors"), (2 * ROWS, 601))
     assert sum(sizes) == 3 * ROWS
     assert max(sizes) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize(("days", "files"), [(20, 1), (1, 3)])
+def test_stream_spreads_a_large_file_or_a_large_shard_over_tasks(spark, days, files):
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    raw = raw_events(spark, *(raw_row("u", time % days * DAY + time, platform="WEB") for time in range(ROWS)))
+    sizes = Counter()
+    for file in Path(replay(raw.repartition(files), keep_flat_table, "platform").root).glob("flat/*/*.parquet"):
+        sizes[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert sizes.total() == ROWS
+    assert max(sizes.values()) < ROWS / 2
