@@ -5,8 +5,9 @@ in waves of growing size, and each wave starts from the k-th best scores of thos
 therefore scores few documents and seldom returns any.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,17 @@ from clickloom.llm.tasks import block_count, block_of, prepare_session, store, t
 from clickloom.llm.wand import Bm25, Searcher, Shard, term_counts
 from clickloom.session import tuned
 
+LargeRow = dict[str, pa.Scalar]
+
 SHARD_BYTES = 20 * 2**20
-QUERY_BLOCK_BYTES = 8 * 2**20
+# A shard is read and scored anew for each block of queries, so a block is about as large as a shard.
+QUERY_BLOCK_BYTES = 24 * 2**20
 FIRST_WAVE_SHARDS = 3
 WAVE_GROWTH = 5
 
-_SHARD = (
-    "shard long, doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<int>,"
-    " docs binary, counts binary"
-)
+_SHARD = "shard long, doc_ids array<long>, lengths array<long>, terms binary, sizes binary, docs binary, counts binary"
 _QUERY_BLOCK = "block long, query_ids array<long>, offsets array<long>, places binary, vocabulary array<long>"
+_VOCABULARY = "block long, vocabulary binary, frequencies binary"
 _HITS = "query_id long, doc_ids array<long>, scores array<double>"
 # A row holds megabytes, so Parquet must not gather many before it looks at their size.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
@@ -54,7 +56,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
     waves = (F.when(F.col("shard") < end, number) for number, end in enumerate(_wave_ends(shard_count)))
     shards = texts.groupBy("block").applyInArrow(_index_shard, _SHARD).withColumn("wave", F.coalesce(*waves))
     shards = _store_large_rows(shards.drop("shard"), "index", partition_by="wave")
-    lists = shards.select(F.inline(F.arrays_zip("terms", "sizes")).alias("term", "size"))
+    lists = _map_large_rows(shards.select("terms", "sizes"), _list_sizes, "term long, size long")
     frequencies = store(lists.groupBy("term").agg(F.sum("size").alias("frequency")), "frequencies")
     documents, mean_length = shards.select(F.explode("lengths")).agg(F.count("col"), F.avg("col")).first()
     return Index(shards, shard_count, frequencies, documents, mean_length or 1.0)
@@ -76,19 +78,13 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    scoring = Bm25(index.documents, index.mean_length, k1, b)
-
-    def search_shards(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pairs:
-            for row in range(batch.num_rows):
-                yield _search_shard({name: batch[name][row] for name in batch.schema.names}, scoring, k)
-
+    search_shard = partial(_search_shard, scoring=Bm25(index.documents, index.mean_length, k1, b), k=k)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     blocks, best = _query_blocks(queries, index.frequencies, block_bytes), None
     for wave, _ in enumerate(_wave_ends(index.shard_count)):
         # Each block of queries meets each shard. Tasks read both from storage, so neither is shuffled.
         asking = _with_thresholds(blocks, best, k) if wave else blocks
-        lists = index.shards.where(F.col("wave") == wave).crossJoin(asking).mapInArrow(search_shards, _HITS)
+        lists = _map_large_rows(index.shards.where(F.col("wave") == wave).crossJoin(asking), search_shard, _HITS)
         hits = lists.select("query_id", F.inline(F.arrays_zip("doc_ids", "scores")).alias("doc_id", "score"))
         hits = hits.union(best.drop("rank")) if wave else hits
         best = store(hits.withColumn("rank", rank).where(F.col("rank") <= k), "hits")
@@ -116,16 +112,27 @@ def _store_large_rows(rows: DataFrame, label: str, partition_by: str | None = No
         return store(rows, label, partition_by)
 
 
-def _one_row(key: dict[str, pa.Scalar], lists: dict[str, np.ndarray], **numbers: np.ndarray) -> pa.Table:
-    """A row of arrays. The long ones, of small `numbers`, are kept as bytes in the narrowest type that holds them."""
-    packed = {name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in numbers.items()}
-    return pa.table(
-        {
-            **{name: pa.repeat(value, 1) for name, value in key.items()},
-            **{name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()},
-            **{name: pack(values, np.array([0, len(values)])) for name, values in packed.items()},
-        }
-    )
+def _map_large_rows(rows: DataFrame, compute: Callable[[LargeRow], pa.RecordBatch], schema: str) -> DataFrame:
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield compute({name: batch[name][row] for name in batch.schema.names})
+
+    return rows.mapInArrow(each_row, schema)
+
+
+def _as_list(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _as_bytes(values: np.ndarray) -> pa.Array:
+    """One binary value, which Spark copies in one go, whereas it converts an array element by element."""
+    return pack(values, np.array([0, len(values)]))
+
+
+def _as_narrow_bytes(numbers: np.ndarray) -> pa.Array:
+    """Like `_as_bytes`, in the narrowest unsigned type that holds the numbers."""
+    return _as_bytes(numbers.astype(np.min_scalar_type(numbers.max(initial=0))))
 
 
 def _numbers(packed: pa.BinaryScalar, count: int) -> np.ndarray:
@@ -133,31 +140,67 @@ def _numbers(packed: pa.BinaryScalar, count: int) -> np.ndarray:
     return np.frombuffer(data, f"u{data.size // count if count else 1}")
 
 
+def _counted_terms(terms: pa.BinaryScalar, counts: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.frombuffer(terms.as_buffer(), np.int64)
+    return hashes, _numbers(counts, len(hashes)).astype(np.int64)
+
+
 def _index_shard(docs: pa.Table) -> pa.Table:
     shard = Shard.of(docs)
-    lists = {"doc_ids": shard.doc_ids, "lengths": shard.lengths, "terms": shard.terms, "sizes": np.int32(shard.sizes)}
-    return _one_row({"shard": docs["block"][0]}, lists, docs=shard.docs, counts=shard.counts)
+    return pa.table(
+        {
+            "shard": docs["block"][:1],
+            "doc_ids": _as_list(shard.doc_ids),
+            "lengths": _as_list(shard.lengths),
+            "terms": _as_bytes(shard.terms),
+            "sizes": _as_narrow_bytes(shard.sizes),
+            "docs": _as_narrow_bytes(shard.docs),
+            "counts": _as_narrow_bytes(shard.counts),
+        }
+    )
+
+
+def _list_sizes(shard: LargeRow) -> pa.RecordBatch:
+    terms, sizes = _counted_terms(shard["terms"], shard["sizes"])
+    return pa.record_batch({"term": terms, "size": sizes})
 
 
 def _gather_queries(queries: pa.Table) -> pa.Table:
     """A block of queries, with each one's terms as places in the block's sorted vocabulary."""
-    queries = queries.sort_by("query_id")
-    query_ids = queries["query_id"].to_numpy()
-    terms, _, offsets = term_counts(queries)
+    query_ids = np.sort(queries["query_id"].to_numpy())
+    terms, _, offsets = term_counts(queries.sort_by("query_id"))
     same_query = run_offsets(query_ids)
     terms, _, offsets = tally(terms, offsets[same_query])
     vocabulary, places = np.unique(terms, return_inverse=True)
-    lists = {"query_ids": query_ids[same_query[:-1]], "offsets": offsets, "vocabulary": vocabulary}
-    return _one_row({"block": queries["block"][0]}, lists, places=places)
+    return pa.table(
+        {
+            "block": queries["block"][:1],
+            "query_ids": _as_list(query_ids[same_query[:-1]]),
+            "offsets": _as_list(offsets),
+            "places": _as_narrow_bytes(places),
+            "vocabulary": _as_list(vocabulary),
+        }
+    )
+
+
+def _pack_vocabulary(terms: pa.Table) -> pa.Table:
+    """A block's sorted vocabulary, with each term's number of documents."""
+    terms = terms.sort_by("term")
+    return pa.table(
+        {
+            "block": terms["block"][:1],
+            "vocabulary": _as_bytes(terms["term"].to_numpy()),
+            "frequencies": _as_narrow_bytes(terms["frequency"].fill_null(0).to_numpy()),
+        }
+    )
 
 
 def _query_blocks(queries: DataFrame, frequencies: DataFrame, block_bytes: int) -> DataFrame:
     texts, _ = _dealt(queries, "query_id", block_bytes, tasks=2)
     blocks = _store_large_rows(texts.groupBy("block").applyInArrow(_gather_queries, _QUERY_BLOCK), "queries")
     terms = blocks.select("block", F.explode("vocabulary").alias("term")).join(frequencies, "term", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("term", F.coalesce("frequency", F.lit(0)).alias("frequency"))))
-    known = terms.groupBy("block").agg(in_order["frequency"].alias("frequencies"))
-    return _store_large_rows(blocks.join(known, "block"), "queries")
+    known = terms.groupBy("block").applyInArrow(_pack_vocabulary, _VOCABULARY)
+    return _store_large_rows(blocks.drop("vocabulary").join(known, "block"), "queries")
 
 
 def _with_thresholds(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -169,14 +212,15 @@ def _with_thresholds(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
     return _store_large_rows(blocks.join(thresholds, "block"), "queries")
 
 
-def _search_shard(row: dict[str, pa.Scalar], scoring: Bm25, k: int) -> pa.RecordBatch:
+def _search_shard(row: LargeRow, scoring: Bm25, k: int) -> pa.RecordBatch:
     """One row for each query of the block to which the shard has something to add."""
     lists = {name: value.values.to_numpy() for name, value in row.items() if isinstance(value, pa.ListScalar)}
-    postings = (_numbers(row[name], lists["sizes"].sum()) for name in ("docs", "counts"))
-    shard = Shard(lists["doc_ids"], lists["lengths"], lists["terms"], lists["sizes"], *postings)
-    searcher = Searcher(shard, lists["vocabulary"], lists["frequencies"], scoring)
-    terms = _numbers(row["places"], lists["offsets"][-1]).astype(np.intp)
+    terms, sizes = _counted_terms(row["terms"], row["sizes"])
+    postings = (_numbers(row[name], sizes.sum()) for name in ("docs", "counts"))
+    shard = Shard(lists["doc_ids"], lists["lengths"], terms, sizes, *postings)
+    searcher = Searcher(shard, *_counted_terms(row["vocabulary"], row["frequencies"]), scoring)
+    places = _numbers(row["places"], lists["offsets"][-1])
     thresholds = lists.get("thresholds", np.zeros(len(lists["query_ids"])))
-    doc_ids, scores = zip(*searcher.tops(terms, lists["offsets"], k, thresholds))
+    doc_ids, scores = zip(*searcher.tops(places, lists["offsets"], k, thresholds))
     hits = {"doc_ids": pa.array(doc_ids, pa.list_(pa.int64())), "scores": pa.array(scores, pa.list_(pa.float64()))}
     return pa.record_batch({"query_id": lists["query_ids"], **hits}).filter([len(found) > 0 for found in doc_ids])

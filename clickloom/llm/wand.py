@@ -1,28 +1,41 @@
 """One shard's inverted index, and block-max WAND over it (Ding and Suel, SIGIR 2011)."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickloom.llm.arrays import offsets_of, owners, pack, ranges, run_offsets, tally
+from clickloom.llm.arrays import offsets_of, owners, ranges, run_offsets, tally
 from clickloom.llm.tasks import slices
 from clickloom.llm.words import Words
 
 Hits = tuple[np.ndarray, np.ndarray]
+Postings = tuple[np.ndarray, np.ndarray]
 
-BLOCK_DOCS = 4
-BATCH_QUERIES = 256
-# The list of a term that more than this share of a shard's documents hold is skipped through by blocks.
-LONG_LIST_SHARE = 1 / 10
+BLOCK_DOCS = 2
+# Documents share a block if they have at most a fifth of the length at this quantile of their shard.
+LONG_DOC_QUANTILE = 0.97
+SHORT_DOC_SHARE = 1 / 5
+BATCH_QUERIES = 512
+BATCH_BOUNDS = 2**23
+BATCH_POSTINGS = 2**15
+# Short lists are copied in rows of so many postings, which is faster than posting by posting.
+ROW_POSTINGS = 8
+# Of the lists that hold more than this share of a shard's documents, the longest are skipped through by blocks.
+LONG_LIST_SHARE = 1 / 30
+LONG_LISTS = 1024
+# A query that asks for more than this share of the long lists gets their sum faster from a matrix product.
+PRODUCT_SHARE = 1 / 32
 # Each term's part of a score is a multiple of this. Sums are then exact, so equal documents tie on any shard.
 SCORE_STEP = 2.0**-30
 
-_POSTING = np.dtype([("doc", np.intp), ("impact", np.float64)])
+# Single precision holds whole numbers of twice so many bits exactly.
+_SUM_BITS = 12
+_NO_HITS = np.empty(0, np.int64), np.empty(0)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -82,6 +95,88 @@ class Shard:
         lists = run_offsets(terms)
         return cls(docs["doc_id"].to_numpy(), lengths, terms[lists[:-1]], np.diff(lists), numbers[order], counts[order])
 
+    def lists_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of each term start, and how many there are: none if no document holds it."""
+        places = np.searchsorted(self.terms, terms)
+        is_held = np.append(self.terms, 0)[places] == terms
+        return offsets_of(self.sizes)[places], np.append(self.sizes, 0)[places] * is_held
+
+
+class LongLists:
+    """The impacts of common terms in every cell, and their maximum in each block as a whole number of steps.
+
+    A block's step is so wide that all its maxima add up within `_SUM_BITS`. Two blocks then share one number
+    in single precision, which halves the work, and no sum over any of the lists is rounded or carries over.
+    """
+
+    def __init__(self, sizes: np.ndarray, cells: np.ndarray, impacts: np.ndarray, block_count: int) -> None:
+        lists, blocks = owners(offsets_of(sizes)), cells % block_count
+        self.impacts = np.zeros((BLOCK_DOCS * block_count, len(sizes)))
+        self.impacts[cells, lists] = impacts
+        # Each maximum is rounded up, which takes at most one step.
+        room = 2**_SUM_BITS - 1 - np.minimum(np.bincount(blocks, minlength=block_count), len(sizes))
+        steps = np.bincount(blocks, impacts, block_count) / room + SCORE_STEP
+        maxima = np.zeros((len(sizes), block_count), np.uint16)
+        np.maximum.at(maxima.ravel(), lists * block_count + blocks, np.ceil(impacts / steps[blocks]).astype(np.uint16))
+        low, high = np.hsplit(maxima, 2)
+        self.maxima = high * np.float32(2**_SUM_BITS)
+        self.maxima += low
+        self.steps = steps.astype(np.float32)
+
+    def bounds(self, lists: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query's distinct `lists`, the most that they can add to a document of each block."""
+        sizes = np.diff(offsets)
+        is_wide = sizes > PRODUCT_SHARE * len(self.maxima)
+        asks = np.zeros((is_wide.sum(), len(self.maxima)), np.float32)
+        asks[owners(offsets_of(sizes[is_wide])), lists[np.repeat(is_wide, sizes)]] = 1
+        products = iter(asks @ self.maxima)
+        for wide, asked in zip(is_wide.tolist(), _each(lists, offsets)):
+            sums = (next(products) if wide else np.add.reduce(self.maxima.take(asked, 0))).astype(np.int32)
+            yield np.concatenate([sums & (2**_SUM_BITS - 1), sums >> _SUM_BITS], dtype=np.float32) * self.steps
+
+    def scores(self, lists: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """What exactly these lists add to the documents in `cells`."""
+        return np.add.reduce(self.impacts.take(cells[:, None] * len(self.maxima) + lists), axis=1)
+
+
+class ShortLists:
+    """The postings of rare terms, in rows of ROW_POSTINGS. `offsets` tells the rows of each list.
+
+    Walking them mostly waits for memory, so a posting takes just four bytes: its impact in single precision,
+    rounded up until the last bits are free to hold its cell. The exact impacts are only read for pivots.
+    """
+
+    def __init__(self, sizes: np.ndarray, postings_of: Callable[[np.ndarray], Postings], cell_count: int) -> None:
+        self.offsets, self.cell_mask = offsets_of(-(-sizes // ROW_POSTINGS)), 2 ** cell_count.bit_length() - 1
+        self.postings = np.zeros((self.offsets[-1], ROW_POSTINGS), np.int32)
+        self.impacts = np.zeros(self.postings.shape)
+        held = np.flatnonzero(sizes > 0)
+        for lists in np.split(held, run_offsets(np.cumsum(sizes[held]) // BATCH_POSTINGS)[1:-1]):
+            (cells, impacts), places = postings_of(lists), ranges(self.offsets[lists] * ROW_POSTINGS, sizes[lists])
+            self.postings.ravel()[places] = (impacts.astype(np.float32).view(np.int32) | self.cell_mask) + 1 + cells
+            self.impacts.ravel()[places] = impacts
+
+    def rows(self, lists: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows that hold each query's `lists`."""
+        starts = self.offsets[lists]
+        sizes = self.offsets[1:][lists] - starts
+        return _each(ranges(starts, sizes), offsets_of(sizes)[offsets])
+
+    def walk(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Add the postings in these rows to the `bounds` of their cells, and return the cell of each."""
+        postings = self.postings.take(rows, 0).ravel()
+        cells = (postings & self.cell_mask).astype(np.intp)
+        np.add.at(bounds, cells, postings.view(np.float32))
+        return cells
+
+    def scores(self, rows: np.ndarray, walked: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """What exactly these rows add to the documents in `cells`. `walked` is what `walk` returned for them."""
+        is_wanted = np.zeros(self.cell_mask + 1, bool)
+        is_wanted[cells] = True
+        (found,) = is_wanted.take(walked).nonzero()
+        impacts = self.impacts[rows[found // ROW_POSTINGS], found % ROW_POSTINGS]
+        return np.bincount(walked[found], impacts, len(is_wanted))[cells]
+
 
 class Searcher:
     """A shard's lists for one vocabulary of query terms, scored with the statistics of all shards.
@@ -93,77 +188,87 @@ class Searcher:
     """
 
     def __init__(self, shard: Shard, vocabulary: np.ndarray, frequencies: np.ndarray, scoring: Bm25) -> None:
-        # The documents form a table with one column for each block, so a row of block bounds adds to all at once.
-        blocks, numbers = -(-len(shard.doc_ids) // BLOCK_DOCS), np.arange(len(shard.doc_ids))
-        cells = numbers % BLOCK_DOCS * blocks + numbers // BLOCK_DOCS
-        self.doc_ids = np.zeros(BLOCK_DOCS * blocks, np.int64)
+        cells, block_count = _cells(shard.lengths)
+        self.doc_ids = np.zeros(BLOCK_DOCS * block_count, np.int64)
         self.doc_ids[cells] = shard.doc_ids
-        list_offsets = offsets_of(shard.sizes)
-        starts, ends = (list_offsets[np.searchsorted(shard.terms, vocabulary, side)] for side in ("left", "right"))
-        self.is_long = ends - starts > LONG_LIST_SHARE * len(shard.doc_ids)
-        self.long_number = np.cumsum(self.is_long) - 1
-        idf = scoring.idf(frequencies)
-
-        def postings(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            sizes = (ends - starts) * chosen
-            places = ranges(starts, sizes)
-            docs = shard.docs[places]
-            impacts = scoring.impacts(np.repeat(idf, sizes), shard.counts[places], shard.lengths[docs])
-            return cells[docs], impacts, offsets_of(sizes)
-
-        docs, impacts, offsets = postings(~self.is_long)
-        self.short_lists = np.asarray(pack(np.rec.fromarrays([docs, impacts], _POSTING), offsets))
-        docs, impacts, offsets = postings(self.is_long)
-        long_lists = int(self.is_long.sum())
-        self.long_impacts = np.zeros((BLOCK_DOCS * blocks, long_lists))
-        self.long_impacts[docs, self.long_number[owners(offsets)]] = impacts
-        maxima = self.long_impacts.reshape(BLOCK_DOCS, blocks, long_lists).max(axis=0).T
-        # Raised by more than a sum in single precision can lose, so that a bound is never too low.
-        self.block_maxima = (maxima * (1 + (long_lists + 2) * 2.0**-23)).astype(np.float32)
+        (starts, sizes), lengths = shard.lists_of(vocabulary), shard.lengths.astype(np.float64)
+        long = np.flatnonzero(sizes > LONG_LIST_SHARE * len(shard.doc_ids))
+        long = long[np.argsort(-sizes[long], kind="stable")[:LONG_LISTS]]
+        self.long_number = np.full(len(vocabulary), -1, np.int16)
+        self.long_number[long] = np.arange(len(long))
+
+        def postings_of(terms: np.ndarray) -> Postings:
+            places, idf = ranges(starts[terms], sizes[terms]), scoring.idf(frequencies[terms])
+            docs, counts = shard.docs[places].astype(np.intp), shard.counts[places].astype(np.float64)
+            return cells[docs], scoring.impacts(np.repeat(idf, sizes[terms]), counts, lengths[docs])
+
+        self.long_lists = LongLists(sizes[long], *postings_of(long), block_count)
+        self.short_lists = ShortLists(sizes * (self.long_number < 0), postings_of, len(self.doc_ids))
         self.scored = 0
 
     def top(self, terms: np.ndarray, k: int, threshold: float = 0.0) -> Hits:
         """The ids and scores of the k best documents that match and reach `threshold`; ties go to the smaller id.
 
-        `terms` are distinct places in the vocabulary. `scored` counts the documents that were scored in full.
+        `terms` are distinct places in the vocabulary. `scored` counts the pivots that the long lists were moved to.
         """
         return next(self.tops(terms, np.array([0, len(terms)]), k, np.array([threshold])))
 
     def tops(self, terms: np.ndarray, offsets: np.ndarray, k: int, thresholds: np.ndarray) -> Iterator[Hits]:
         """`top` for each of many queries. Those of a batch get the sums of their block maxima from one product."""
-        for first in range(0, len(thresholds), BATCH_QUERIES):
-            batch = offsets[first : first + BATCH_QUERIES + 1]
-            asked, queries = terms[batch[0] : batch[-1]], owners(batch)
-            is_long, numbers = self.is_long[asked], np.arange(1, len(batch) - 1)
-            long = self.long_number[asked[is_long]]
-            asks = np.zeros((len(batch) - 1, len(self.block_maxima)), np.float32)
-            asks[queries[is_long], long] = 1
-            shorts = np.split(asked[~is_long], np.searchsorted(queries[~is_long], numbers))
-            longs = np.split(long, np.searchsorted(queries[is_long], numbers))
-            yield from map(self._top, shorts, longs, asks @ self.block_maxima, repeat(k), thresholds[first:])
+        step = min(BATCH_QUERIES, -(-BATCH_BOUNDS // len(self.doc_ids)))
+        for first in range(0, len(thresholds), step):
+            batch = offsets[first : first + step + 1]
+            asked, batch = terms[batch[0] : batch[-1]].astype(np.intp), batch - batch[0]
+            numbers = self.long_number[asked]
+            (places,) = (numbers >= 0).nonzero()
+            long = numbers[places].astype(np.intp), np.searchsorted(places, batch)
+            shorts, least = self.short_lists.rows(asked, batch), thresholds[first : first + step].tolist()
+            yield from map(self._top, shorts, _each(*long), self.long_lists.bounds(*long), repeat(k), least)
 
     def _top(self, short: np.ndarray, long: np.ndarray, block_bounds: np.ndarray, k: int, threshold: float) -> Hits:
-        postings = np.frombuffer(b"".join(self.short_lists[short].tolist()), _POSTING)
-        known = np.zeros(len(self.doc_ids))
-        np.add.at(known, postings["doc"], postings["impact"])
-        bounds = (known.reshape(BLOCK_DOCS, -1) + block_bounds.astype(np.float64)).ravel()
-
-        threshold = max(threshold, SCORE_STEP)
-        (pivots,) = (bounds >= threshold).nonzero()
-        best, scores, batch = np.empty(0, np.int64), np.empty(0), 4 * k
+        bounds = np.concatenate([block_bounds] * BLOCK_DOCS)
+        walked = self.short_lists.walk(short, bounds)
+        # The slack is more than a sum in single precision can lose, so that a bound is never too low.
+        threshold, slack = max(threshold, SCORE_STEP), (1 + 2.0**-23) ** (len(short) + 4)
+        if bounds[bounds.argmax()] < threshold / slack:
+            return _NO_HITS
+        (pivots,) = (bounds >= threshold / slack).nonzero()
+        (best, scores), batch = _NO_HITS, 2 * k
         while len(pivots):
             if len(pivots) > batch:
                 pivots = pivots[(-bounds[pivots]).argpartition(batch)]
             taken, pivots = pivots[:batch], pivots[batch:]
-            exact = known[taken] + self.long_impacts.take(taken[:, None] * len(self.block_maxima) + long).sum(axis=1)
             self.scored, batch = self.scored + len(taken), 4 * batch
-            (good,) = (exact >= threshold).nonzero()
-            if not len(good):
+            known = self.long_lists.scores(long, taken)
+            short_bounds = bounds[taken].astype(np.float64) * slack - block_bounds.take(taken, mode="wrap")
+            (hopeful,) = (known + short_bounds >= threshold).nonzero()
+            if not len(hopeful):
                 continue
+            taken = taken[hopeful]
+            exact = known[hopeful] + self.short_lists.scores(short, walked, taken)
+            good = exact >= threshold
             best, scores = np.concatenate([best, self.doc_ids[taken[good]]]), np.concatenate([scores, exact[good]])
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k:
-                threshold = scores[-1]
-                pivots = pivots[bounds[pivots] >= threshold]
+                threshold = float(scores[-1])
+                pivots = pivots[bounds[pivots] >= threshold / slack]
         return best, scores
+
+
+def _each(values: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[start:end] for start, end in pairwise(offsets.tolist()))
+
+
+def _cells(lengths: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each document's cell in a table with one column for each block, and the even number of blocks.
+
+    A row of block bounds then holds for all documents at once. The longest documents come close to the best
+    scores on their own and would be pivots under any looser bound, so only far shorter ones share a block.
+    """
+    shares = lengths <= SHORT_DOC_SHARE * np.quantile(lengths, LONG_DOC_QUANTILE)
+    slots = np.empty(len(lengths), np.intp)
+    slots[~shares] = BLOCK_DOCS * np.arange((~shares).sum())
+    slots[shares] = BLOCK_DOCS * (~shares).sum() + np.arange(shares.sum())
+    block_count = 2 * (int(slots.max()) // (2 * BLOCK_DOCS) + 1)
+    return slots % BLOCK_DOCS * block_count + slots // BLOCK_DOCS, block_count

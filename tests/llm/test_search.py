@@ -11,7 +11,7 @@ import pytest
 
 from clickloom.llm.arrays import owners
 from clickloom.llm.search import build_index, search
-from clickloom.llm.wand import Bm25, Searcher, Shard, term_counts
+from clickloom.llm.wand import LONG_LISTS, Bm25, Searcher, Shard, term_counts
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, Document, documents
 
@@ -38,6 +38,24 @@ def zipf_text(seed: int) -> str:
     return " ".join(f"t{rank}" for rank in random.zipf(1.3, random.integers(5, 150)))
 
 
+def article(seed: int) -> str:
+    """Made-up text with a large vocabulary, of anything from a few words to thousands."""
+    random = np.random.default_rng(seed)
+    return " ".join(f"t{int(rank)}" for rank in 20_000 ** random.random(int(random.lognormal(5, 1))))
+
+
+def score_table(texts: list[str], queries: int, **tuning: float) -> tuple[Searcher, np.ndarray, np.ndarray, np.ndarray]:
+    """A searcher of the texts, and the first of them as queries: their terms, their offsets and all their scores."""
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    shard, (terms, counts, offsets) = Shard.of(table), term_counts(table)
+    scoring, places = Bm25(len(texts), shard.lengths.mean(), **tuning), np.searchsorted(shard.terms, terms)
+    docs = owners(offsets)
+    impacts = scoring.impacts(scoring.idf(shard.sizes)[places], counts, np.bincount(docs, counts)[docs])
+    asked = (np.isin(places, places[docs == query]) for query in range(queries))
+    scores = np.array([np.bincount(docs, impacts * is_asked, len(texts)) for is_asked in asked])
+    return Searcher(shard, shard.terms, shard.sizes, scoring), places, offsets[: queries + 1], scores
+
+
 def test_hits_equal_scoring_every_document(spark):
     copies = [(doc_id, zipf_text(0)) for doc_id in range(1_000, 1_150)]
     rows = [*ODD_DOCUMENTS, *((doc_id, zipf_text(doc_id)) for doc_id in range(300)), *copies]
@@ -83,6 +101,35 @@ def test_batches_of_queries_lose_no_hit_to_their_bounds(threshold):
         assert (doc_ids.tolist(), scores.tolist()) == (best, expected[best].tolist())
 
 
+def test_hardly_any_document_below_a_known_threshold_is_scored():
+    searcher, terms, offsets, scores = score_table([article(seed) for seed in range(2_000)], 100)
+    above_all_others = 1.08 * np.sort(scores)[:, -2]
+    found = [doc_ids.tolist() for doc_ids, _ in searcher.tops(terms, offsets, 10, above_all_others)]
+    assert found == [[query] for query in range(100)]
+    assert searcher.scored < 5 * len(found)
+
+
+@pytest.mark.parametrize("tuning", [{}, {"k1": 0.0}, {"b": 1.0}, {"k1": 50.0, "b": 0.0}])
+@pytest.mark.parametrize("knows_threshold", [False, True])
+def test_rounded_bounds_lose_no_hit_of_very_long_queries_and_no_tie(tuning, knows_threshold):
+    common = " ".join(f"t{rank}" for rank in range(3 * LONG_LISTS))
+    texts = [f"{common} " * 9, "t1 " * 70_000, "", *map(article, range(300)), *[common] * 20, *[article(0)] * 8]
+    searcher, terms, offsets, all_scores = score_table(texts, len(texts), **tuning)
+    found = searcher.tops(terms, offsets, 5, np.sort(all_scores)[:, -5] * knows_threshold)
+    for (doc_ids, scores), expected in zip(found, all_scores, strict=True):
+        best = [doc for doc in np.argsort(-expected, kind="stable")[:5] if expected[doc] > 0]
+        assert (doc_ids.tolist(), scores.tolist()) == (best, expected[best].tolist())
+
+
+def test_hits_do_not_depend_on_the_size_of_query_blocks(spark):
+    rows = [(doc_id, article(doc_id)) for doc_id in range(60)]
+    queries = documents(spark, [*rows[:10], (98, "unknown"), (99, None)]).withColumnRenamed("doc_id", "query_id")
+    index = build_index(documents(spark, rows), shard_bytes=16_000)
+    in_one_block = sorted(search(index, queries, k=3).collect())
+    assert len(in_one_block) == 30
+    assert sorted(search(index, queries, k=3, block_bytes=100).collect()) == in_one_block
+
+
 @pytest.mark.parametrize(("text", "query"), [("", "word"), ("word", ""), ("", "")])
 def test_shard_or_block_of_queries_without_terms_has_no_hits(text, query):
     shard = Shard.of(pa.table({"doc_id": [1], "text": [text]}))
